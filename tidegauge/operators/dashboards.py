@@ -61,7 +61,7 @@ def panel_values(panels: Mapping[str, DataFrame]) -> DataFrame:
     def long_form(name: str, table: DataFrame) -> DataFrame:
         metrics = [column for column, kind in table.dtypes if kind in ("bigint", "double")]
         keys = [column for column in table.columns if column not in metrics]
-        return metrics_to_long(table, keys, metrics).withColumn("panel", F.lit(name))
+        return metrics_to_long(table, keys, metrics).where("value IS NOT NULL").withColumn("panel", F.lit(name))
 
     values = union_all(long_form(name, table) for name, table in panels.items())
     return values.select("panel", *values.drop("panel", "metric", "value").columns, "metric", "value")

@@ -27,6 +27,7 @@ from tidegauge.periods import SECONDS_PER_HOUR, DateRange, epoch_day
 COMPONENTS = ("prediction", "trend", "seasonality", "low", "high")
 
 _Z_90 = NormalDist().inv_cdf(0.95)
+_MODEL = ("season_length", "averaged", "lead")
 _STATE = (
     "level_rate double, slope_rate double, season_rate double, "
     "final_level double, final_slope double, season array<double>, sse double"
@@ -35,14 +36,21 @@ _STATE = (
 
 @dataclass(frozen=True)
 class Model:
-    """A season length, and whether to average over the smoothing rates instead of trusting the best fit."""
+    """A kind of model to fit.
+
+    Attributes:
+        season_length: The number of steps after which the season repeats.
+        averaged: Average over the uncertainty of the smoothing rates instead of trusting the best fit.
+        lead: The best fit is the one that predicts best this many steps ahead.
+    """
 
     season_length: int = 7
     averaged: bool = False
+    lead: int = 1
 
     def __post_init__(self) -> None:
-        if self.season_length < 1:
-            raise ValueError("a season is at least one step long")
+        if min(self.season_length, self.lead) < 1:
+            raise ValueError("the season and the lead are at least one step long")
 
 
 WEEKLY = Model(7)
@@ -76,9 +84,9 @@ def with_global_trend(series: DataFrame) -> DataFrame:
 
 
 def with_models(series: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Repeat each history for every model, as ``season_length`` and ``averaged``."""
-    choices = ", ".join(f"struct({model.season_length:d}, {model.averaged})" for model in models)
-    return series.selectExpr("*", f"inline(array({choices})) AS (season_length, averaged)")
+    """Repeat each history for every model, with a column for each of its attributes."""
+    choices = ", ".join(f"struct({model.season_length:d}, {model.averaged}, {model.lead:d})" for model in models)
+    return series.selectExpr("*", f"inline(array({choices})) AS ({', '.join(_MODEL)})")
 
 
 def fit_models(series: DataFrame) -> DataFrame:
@@ -88,11 +96,11 @@ def fit_models(series: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf(_STATE)
-    def smooth(residuals: pd.Series, season_length: pd.Series, averaged: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(fit_damped_trend, residuals, season_length, averaged))
+    def smooth(residuals: pd.Series, season_length: pd.Series, averaged: pd.Series, lead: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit_damped_trend, residuals, season_length, averaged, lead))
 
     residuals = F.expr("transform(history, (value, i) -> value - (global_end - global_slope * (points - 1 - i)))")
-    fitted = with_global_trend(series).withColumn("state", smooth(residuals, "season_length", "averaged"))
+    fitted = with_global_trend(series).withColumn("state", smooth(residuals, *_MODEL))
     return fitted.select("*", "state.*").drop("history", "state")
 
 
@@ -174,8 +182,8 @@ def compare_models(splits: DataFrame, by: Sequence[str], models: Sequence[Model]
     Ties go to the shorter season.
     """
     series = [*by, "cutoff"]
-    error = F.avg(F.expr("pow(actual - prediction, 2)")).over(Window.partitionBy(*series, "season_length", "averaged"))
-    closest_first = Window.partitionBy(*series).orderBy("mse", "season_length", "averaged")
+    error = F.avg(F.expr("pow(actual - prediction, 2)")).over(Window.partitionBy(*series, *_MODEL))
+    closest_first = Window.partitionBy(*series).orderBy("mse", *_MODEL)
     return (
         holdout_predictions(splits.withColumn("naive_mse", _naive_error()), models)
         # Two models that both fit exactly differ only by rounding, which must count as a tie.
@@ -186,9 +194,7 @@ def compare_models(splits: DataFrame, by: Sequence[str], models: Sequence[Model]
 
 def refit_chosen(series: DataFrame, comparison: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fit to each whole history the model that ``compare_models`` chose for it, keeping its ``holdout_rmsse``."""
-    choice = comparison.where("chosen AND step = 1").selectExpr(
-        *by, "season_length", "averaged", "rmsse AS holdout_rmsse"
-    )
+    choice = comparison.where("chosen AND step = 1").selectExpr(*by, *_MODEL, "rmsse AS holdout_rmsse")
     paired = series.unionByName(choice, allowMissingColumns=True)
     parts = (F.any_value(name, ignoreNulls=True).alias(name) for name in paired.columns if name not in by)
     return fit_models(paired.groupBy(*by).agg(*parts))
@@ -227,13 +233,14 @@ def baseline_scores(splits: DataFrame, by: Sequence[str]) -> DataFrame:
 def hourly_load_forecast(feed: DataFrame, messages: DataFrame, period: DateRange) -> DataFrame:
     """The rows that both logs will get in each hour (``ts``) of the week after the period, never below zero.
 
-    ``last_week`` is the count of the same hour a week earlier.
+    ``last_week`` is the count of the same hour a week earlier. The model is tuned to predict a week ahead: tuned
+    to the next hour, it would carry one busy evening through the whole forecast.
     """
     week, first_hour, hours = 7 * 24, 24 * epoch_day(period.first), 24 * len(period)
     events = app_events(filter_date_range(feed, period), filter_date_range(messages, period))
     hourly = events.groupBy(bucket_number("time", SECONDS_PER_HOUR).alias("hour")).count()
     series = histories(hourly, [], F.col("hour") - first_hour, "count", hours).withColumn("recent", _latest(week))
-    return forecast(fit_forecaster(series, Model(24)), week).select(
+    return forecast(fit_forecaster(series, Model(24, lead=week)), week).select(
         bucket_start(F.col("step") + (first_hour + hours - 1), SECONDS_PER_HOUR).alias("ts"),
         F.expr("bigint(recent[step - 1]) AS last_week"),
         *(F.expr(f"greatest({name}, 0) AS {name}") for name in ("prediction", "low", "high")),

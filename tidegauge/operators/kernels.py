@@ -51,10 +51,10 @@ def fit_local_level(values: np.ndarray) -> dict[str, float]:
     }
 
 
-def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool) -> dict[str, object]:
+def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool, lead: int) -> dict[str, object]:
     """Smooth the residuals of a global trend with a level, a damped slope and an additive season.
 
-    Returns the final state of the rates with the least squared one-step error or, if ``averaged``, the posterior
+    Returns the final state of the rates that predict best ``lead`` steps ahead or, if ``averaged``, the posterior
     mean state under a flat prior. Forecasts are linear in the state, so that state gives the mean forecast.
     """
     level_rate, slope_rate, season_rate = _QUADRATURE_RATES if averaged else _SEARCH_RATES
@@ -62,8 +62,11 @@ def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool)
     phases = np.arange(len(residuals)) % season_length
     phase_means = np.bincount(phases, residuals, season_length) / np.bincount(phases, None, season_length).clip(1)
     season = np.outer(phase_means, np.ones_like(level_rate))
-    level, slope, sse = np.zeros((3, len(level_rate)))
-    for phase, residual in zip(phases, residuals):
+    level, slope, sse, lead_sse = np.zeros((4, len(level_rate)))
+    carry = sum(DAMPING**step for step in range(1, lead + 1))
+    for target, (phase, residual) in enumerate(zip(phases, residuals), start=lead - 1):
+        if lead > 1 and target < len(residuals):
+            lead_sse += (residuals[target] - level - carry * slope - season[phases[target]]) ** 2
         slope *= DAMPING
         level += slope
         error = residual - level - season[phase]
@@ -74,7 +77,7 @@ def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool)
     if averaged:
         weights = _QUADRATURE_WEIGHTS * ((sse.min() + _TINY) / (sse + _TINY)) ** (len(residuals) / 2)
     else:
-        weights = np.arange(len(sse)) == sse.argmin()
+        weights = np.arange(len(sse)) == (lead_sse if lead > 1 else sse).argmin()
     weights = weights / weights.sum()
     return {
         "level_rate": level_rate @ weights,

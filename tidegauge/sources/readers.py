@@ -109,6 +109,6 @@ def _conform(rows: DataFrame, source: Source, schema: StructType) -> DataFrame:
 
 def _widen(column: StructField, stored_type: DataType) -> Column:
     if isinstance(stored_type, TimestampNTZType):
-        since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {column.name})"
+        since_epoch = f"({column.name} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND"
         return F.timestamp_micros(F.expr(since_epoch)).alias(column.name)
     return F.col(column.name).cast(column.dataType)
