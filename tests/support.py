@@ -89,10 +89,10 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(actual: DataFrame | Sequence[dict], expected: DataFrame | Sequence[dict]) -> None:
     """Both hold the same rows in any order. Doubles may differ in their last digits."""
     actual, expected = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not actual:
         return
-    assert list(actual[0]) == list(expected[0])
+    assert list(actual[0]) == list(expected[0]), f"columns {list(actual[0])} instead of {list(expected[0])}"
     inexact = {name for row in actual for name, value in row.items() if isinstance(value, float)}
     names = sorted(actual[0], key=inexact.__contains__)
 

@@ -127,6 +127,15 @@ def test_the_chosen_models_hold_up_against_a_line(spark, tables):
     assert rows[rows.chosen].square.sum() < 1.5 * lines
 
 
+def test_every_country_is_refitted_with_one_model(spark, awkward_tables):
+    chosen = forecasts.select_and_forecast(spark, awkward_tables)
+    rows = table(chosen, "country", "forecast_date")
+    averaged = table(forecasts.forecast_posterior_average(spark, awkward_tables), "country", "forecast_date")
+    assert rows[["country", "forecast_date"]].equals(averaged[["country", "forecast_date"]])
+    weekly = rows.season_length == 7
+    assert weekly.any() and list(rows[weekly].prediction) == pytest.approx(list(averaged[weekly].prediction))
+
+
 def test_backtests_beat_repeating_last_week(spark, sample_tables):
     rows, series = table(forecasts.forecast_rolling_backtest(spark, sample_tables)), audiences(sample_tables)
     assert len(rows) == len(series) * 4 * 7

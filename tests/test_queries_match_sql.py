@@ -1,5 +1,7 @@
 """Every ready-made query whose result can be stated in SQL returns what that SQL does."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_same_rows, sql_records
@@ -14,6 +16,7 @@ from tidegauge.plans import (
     warehouse_sql,
 )
 from tidegauge.plans.catalog import QUERIES
+from tidegauge.session import side_by_side
 
 MODULES = (
     warehouse_sql,
@@ -30,6 +33,14 @@ STATEMENTS = {
 }
 
 
+def check(spark, name, folder):
+    try:
+        assert_same_rows(QUERIES[name](spark, folder), sql_records(folder, STATEMENTS[name]))
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {folder}")
+        raise
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), sql_records(tables, STATEMENTS[name]))
+def test_query_matches_sql(spark, sample_tables, awkward_tables, name):
+    side_by_side(spark, *(partial(check, spark, name, folder) for folder in (sample_tables, awkward_tables)))

@@ -11,6 +11,7 @@ from tests.test_significance import WEEK, unit_frame
 from tidegauge.jobs.experiments import check_split, compare_arms
 from tidegauge.operators.bootstrap import poisson_bootstrap
 from tidegauge.operators.resampling import Pool, aa_pvalues, false_positive_rate
+from tidegauge.operators.significance import ARMS
 from tidegauge.plans import experiments, experiments_sql, resampling
 from tidegauge.plans.settings import AA_ARMS, AA_WEEK, AB_ARMS, AB_WEEK
 from tidegauge.sources.dataset import Dataset
@@ -114,6 +115,15 @@ def test_equal_arms_are_rejected_one_time_in_twenty(spark):
     assert rate["significant_pct"] == pytest.approx(5, abs=1.5)
 
 
+def test_rejection_rates_match_plain_resampling(spark, sample_tables):
+    rates, rng = records(resampling.aa_false_positive_rate(spark, sample_tables)), np.random.default_rng(12)
+    assert len(rates) == 3
+    for rate in rates:
+        a, b = (rng.choice(arm_ctrs(sample_tables, rate[f"{arm}_group"]), (10_000, 500)) for arm in ARMS)
+        t = (a.mean(axis=1) - b.mean(axis=1)) / np.sqrt((a.var(axis=1) + b.var(axis=1)) / 499)
+        assert rate["significant_pct"] == pytest.approx(100 * np.mean(np.abs(t) >= 1.9624), abs=2)
+
+
 def test_the_split_check_publishes_what_it_summarises(spark, sample_tables, tmp_path):
     (summary,) = records(check_split(spark, Dataset(sample_tables).feed, AA_WEEK, AA_ARMS, 3, str(tmp_path), 1_000))
     control, treatment = (arm_ctrs(sample_tables, group) for group in AA_ARMS)
@@ -132,6 +142,11 @@ def test_the_six_method_report(spark, tables):
     assert interval["method"] == "bootstrap" and interval["ci_low"] < interval["effect"] < interval["ci_high"]
 
 
+def test_the_six_method_report_of_every_experiment(spark, awkward_tables):
+    report = experiments.experiment_report(spark, awkward_tables).drop("ci_low", "ci_high")
+    assert_same_rows(report, sql_records(awkward_tables, experiments_sql.EXPERIMENT_STATISTICS))
+
+
 def test_arms_without_users_give_nulls_not_errors(spark, awkward_tables, tmp_path):
     feed = Dataset(awkward_tables).feed
     (summary,) = records(check_split(spark, feed, WEEK, (8, 9), 1, str(tmp_path / "aa")))

@@ -16,6 +16,7 @@ from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.jobs import alerts, audience, campaigns, experiments, exports, forecasts, increments, reports, slices
 from tidegauge.operators.anomalies import BandRule
@@ -140,5 +141,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
     if isinstance(result, DataFrame):
         result.show(truncate=False)
-    else:
+    elif isinstance(result, StreamingQuery):
         result.awaitTermination()

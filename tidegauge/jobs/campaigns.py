@@ -28,7 +28,8 @@ def measure_campaign(
 
     Raises ``ValueError`` if the periods overlap or are out of order.
     """
-    points = impact.within_periods(metric_series(_events(spark, feed, baseline, campaign)), baseline, campaign)
+    series = metric_series(daily_kpis(_events(spark, feed, baseline, campaign)))
+    points = impact.within_periods(series, baseline, campaign)
     fitted = materialize(impact.fit_baselines(points, ["metric"]))
     tables = {
         "summary": impact.with_impact_sentence(impact.impact_summary(fitted, ["metric"])),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators.bootstrap import experiment_report, poisson_bootstrap
+from tidegauge.operators.bootstrap import experiment_report
 from tidegauge.operators.experiments import (
     TEST_COLUMNS,
     arm_summary,
@@ -71,12 +71,11 @@ def compare_arms(
 ) -> DataFrame:
     """A/B test: compare the CTR of (control, treatment) by six methods."""
     units, experiments = load_units(spark, feed, period, [arms])
-    bootstrap = materialize(poisson_bootstrap(units, experiments, seed, replicates))
+    adjusted = with_adjusted_metrics(units, experiments)
     tables = {
-        "report": experiment_report(units, experiments, bootstrap).drop("experiment_id"),
+        "report": experiment_report(units, experiments, seed, replicates).drop("experiment_id"),
         "arms": arm_summary(units, experiments),
-        "histograms": metric_histograms(with_adjusted_metrics(units, experiments), experiments, ["ctr", "smoothed_ctr"]),
-        "bootstrap": bootstrap,
+        "histograms": metric_histograms(adjusted, experiments, ["ctr", "smoothed_ctr"]),
     }
     return Snapshots(spark, output).publish(tables)["report"]
 

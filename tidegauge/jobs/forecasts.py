@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidegauge.operators import forecast
 from tidegauge.operators.events import app_events, feed_events
 from tidegauge.operators.filters import filter_date_range
+from tidegauge.operators.kpis import daily_kpis
 from tidegauge.operators.segments import with_labels
 from tidegauge.periods import ONE_DAY, DateRange
 from tidegauge.session import materialize
@@ -35,8 +36,9 @@ def forecast_audience(
     """
     period = DateRange(first_day, run_date - ONE_DAY)
     logs = (filter_date_range(log, period) for log in (scan_feed(spark, feed), scan_messages(spark, messages)))
-    series = materialize(forecast.audience_histories(app_events(*logs), [], period))
-    comparison = materialize(forecast.compare_models(forecast.time_split(series, period, [cutoff]), []))
+    series = materialize(forecast.audience_histories(daily_kpis(app_events(*logs)), [], period))
+    split = forecast.time_split(series, period, [cutoff])
+    comparison = materialize(forecast.compare_models(split, [], from_launch=False))
     ahead = forecast.daily_forecast(forecast.refit_chosen(series, comparison, []), period.last, horizon)
     tables = {
         "holdout": comparison.select(
@@ -51,7 +53,8 @@ def fit_audience_models(
     spark: SparkSession, feed: Source, period: DateRange, target: str, by: Sequence[str] = ("country",)
 ) -> DataFrame:
     """Fit a weekly model to every group's daily feed audience, and publish them as the table ``models``."""
-    series = forecast.audience_histories(with_labels(feed_events(scan_feed(spark, feed)), by), by, period)
+    kpis = daily_kpis(with_labels(feed_events(scan_feed(spark, feed)), by), by)
+    series = forecast.audience_histories(kpis, by, period)
     models = forecast.fit_forecaster(series).withColumn("last_fitted", F.lit(period.last))
     return Snapshots(spark, target).replace("models", models)
 

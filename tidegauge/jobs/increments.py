@@ -7,6 +7,7 @@ that are there. While the source is still being written to, pass a moment that a
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from tidegauge.functions.clock import event_date
 from tidegauge.operators.cohorts import first_seen
-from tidegauge.operators.quality import day_inventory
 from tidegauge.periods import EPOCH, as_utc
+from tidegauge.session import side_by_side
 from tidegauge.sources import schemas
 from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.readers import Source, scan_feed, scan_messages
@@ -37,8 +38,8 @@ def _increment_end(log: DataFrame, start: int | None, until: datetime | None) ->
     return end if start is None or end > start else None
 
 
-def land_log(log: DataFrame, target: str, until: datetime | None = None) -> DataFrame:
-    """Copy one increment of a log into ``event_date=<day>/load=<number>`` folders, and return the whole copy.
+def land_log(log: DataFrame, target: str, until: datetime | None = None) -> None:
+    """Copy one increment of a log into ``event_date=<day>/load=<number>`` folders.
 
     An increment's end is recorded before its rows are written. A restart therefore repeats exactly the same
     increment into the same folders, and late rows join their day without that day being rewritten.
@@ -54,15 +55,18 @@ def land_log(log: DataFrame, target: str, until: datetime | None = None) -> Data
         rows = _arrivals(log, bounds[load - 1], bounds[load])
         table.replace_partitions(rows.withColumns({"event_date": event_date(), "load": F.lit(load)}))
         (finished / str(bounds[load])).touch()
-    return table.read()
 
 
-def land_logs(
-    spark: SparkSession, feed: Source, messages: Source, target: str, until: datetime | None = None
-) -> DataFrame:
-    """Copy the new rows of both logs into the tables ``feed`` and ``messages``, and list what each day holds."""
-    logs = {"feed": scan_feed(spark, feed), "messages": scan_messages(spark, messages)}
-    return day_inventory({name: land_log(log, f"{target}/{name}", until) for name, log in logs.items()})
+def land_logs(spark: SparkSession, feed: Source, messages: Source, target: str, until: datetime | None = None) -> None:
+    """Copy the new rows of both logs into ``target/feed`` and ``target/messages``, organised by day."""
+    logs = scan_feed(spark, feed), scan_messages(spark, messages)
+    copies = (partial(land_log, log, copy.location, until) for log, copy in zip(logs, landed_logs(target)))
+    side_by_side(spark, *copies)
+
+
+def landed_logs(target: str) -> tuple[Source, Source]:
+    """The two tables that ``land_logs`` fills, as sources for any other job."""
+    return Source(f"{target}/feed", partitioned_by_day=True), Source(f"{target}/messages", partitioned_by_day=True)
 
 
 def update_users(spark: SparkSession, feed: Source, target: str, until: datetime | None = None) -> DataFrame:

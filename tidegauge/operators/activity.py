@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.operators.events import app_events, feed_events, message_events, sum_by
+from tidegauge.operators.events import app_events, feed_events, message_events, sum_by, union_all
 
 USER_DAY = ("event_date", "user_id")
 PROFILE = ("gender", "age", "os")
@@ -72,17 +72,18 @@ def user_days(events: DataFrame) -> DataFrame:
     The profile is that of the user's latest own row; ties take the greatest gender, age and os. A user who only
     received has none.
     """
-    own_rows = events.groupBy(*USER_DAY, *PROFILE).agg(
-        F.max("time").alias("time"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
+    per_profile = (
+        union_all([events.select(*USER_DAY, *PROFILE, "time", "views", "likes"), _correspondence(events)])
+        .groupBy(*USER_DAY, *PROFILE)
+        .agg(F.max("time").alias("time"), *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES))
     )
+    latest_first = Window.partitionBy("user_id", "event_date").orderBy(*map(F.desc, ("time", *PROFILE)))
+    whole_day = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day_totals = {name: F.sum(name).over(whole_day) for name in MEASURES}
     return (
-        own_rows.unionByName(_correspondence(events), allowMissingColumns=True)
-        .groupBy(*USER_DAY)
-        .agg(
-            F.max(F.struct("time", *PROFILE)).alias("latest"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES),
-        )
-        .select(*USER_DAY, *(f"latest.{name}" for name in PROFILE), *MEASURES)
+        per_profile.withColumns({**day_totals, "recency": F.row_number().over(latest_first)})
+        .where("recency = 1")
+        .select(*USER_DAY, *PROFILE, *MEASURES)
     )
 
 

@@ -16,14 +16,14 @@ from tidegauge.functions.ratios import relative_change
 from tidegauge.functions.text import decimals, format_message
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_closed_buckets
-from tidegauge.operators.intraday import monitored_metrics, user_totals
-from tidegauge.operators.segments import SEGMENT, segment_events
+from tidegauge.operators.segments import SEGMENT, segment_totals
 from tidegauge.operators.series import fill_gaps, metrics_to_long
 from tidegauge.periods import Buckets
 
 # A value on the edge of its band is no anomaly, whatever the last bits of the arithmetic say.
 _IS_DROP = "value < low - 1e-9"
 _IS_SPIKE = "value > up + 1e-9"
+_DIRECTION = f"CASE WHEN {_IS_DROP} THEN 'drop' WHEN {_IS_SPIKE} THEN 'spike' END"
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,24 @@ def with_alert_message(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("message", F.when(F.col("is_alert") == 1, text))
 
 
+def incidents(verdicts: DataFrame, by: Sequence[str] = ("metric",), order: str = "ts") -> DataFrame:
+    """Merge consecutive alerts of one ``direction`` into an incident, with its length and most extreme value."""
+    in_order = Window.partitionBy(*by).orderBy(order)
+    begins = ~F.col("direction").eqNullSafe(F.lag("direction").over(in_order))
+    return (
+        verdicts.withColumn("direction", F.expr(_DIRECTION))
+        .withColumn("first_alert", F.when(begins, F.col(order)))
+        .withColumn("first_alert", F.max("first_alert").over(in_order))
+        .where("is_alert = 1")
+        .groupBy(*by, "direction", "first_alert")
+        .agg(
+            F.max(order).alias("last_alert"),
+            F.count("*").alias("alerts"),
+            F.expr("if(direction = 'drop', min(value), max(value)) AS extreme_value"),
+        )
+    )
+
+
 def threshold_sweep(
     series: DataFrame,
     widths: Sequence[float],
@@ -168,7 +186,7 @@ def segment_anomalies(
     events = feed_events(filter_closed_buckets(feed, buckets))
     numbered = events.withColumn("bucket", bucket_number("time", buckets.seconds))
     point, series = [*SEGMENT, "bucket"], [*SEGMENT, "metric"]
-    metrics = monitored_metrics(user_totals(segment_events(numbered, dimensions, ["bucket"]), point), point)
+    metrics = segment_totals(numbered, dimensions, ["bucket"])
     observed = metrics_to_long(metrics, point, ["feed_users", "likes", "views"]).where("value > 0")
     filled = fill_gaps(observed, series, "bucket", "value", buckets.first, buckets.last, rule.reach)
     return (
@@ -180,6 +198,6 @@ def segment_anomalies(
             F.col("value").cast("long"),
             "low",
             "up",
-            F.expr(f"if({_IS_DROP}, 'drop', 'spike') AS direction"),
+            F.expr(_DIRECTION).alias("direction"),
         )
     )

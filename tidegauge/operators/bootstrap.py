@@ -8,17 +8,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.events import sum_by
-from tidegauge.operators.experiments import ARM, EXPERIMENT, bucket_ctr, pooled_ctr, with_adjusted_metrics
+from tidegauge.operators.events import sum_by, union_all
+from tidegauge.operators.experiments import ARM, EXPERIMENT, bucket_ctr, with_adjusted_metrics
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kernels import poisson_sums
 from tidegauge.operators.series import metrics_to_long
-from tidegauge.operators.significance import ARMS, in_arm, mann_whitney, welch_ttest
+from tidegauge.operators.significance import ARMS, both_tests, in_arm
 
 
 def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2000) -> DataFrame:
     """Per experiment and ``replicate``: both arms' pooled CTR under Poisson(1) unit weights, and the difference.
 
+    Replicate 0 is the observed sample, in which every weight is 1.
+
     The weights of m units with the same likes and views add up to one Poisson(m) weight. Drawing that instead
     gives the same distribution at a cost that follows the distinct count pairs, not the users. Each draw is
     seeded by its pair, so the result depends on neither row order nor partitioning.
@@ -30,7 +32,7 @@ def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replic
         for batch in batches:
             for experiment_id, cells in batch.groupby("experiment_id"):
                 sums = poisson_sums(cells[names].values, cells["count"].values, cells["seed"].values, replicates)
-                numbers = range(1, replicates + 1)
+                numbers = range(replicates + 1)
                 yield pd.DataFrame(sums, columns=names).assign(experiment_id=experiment_id, replicate=numbers)
 
     partial_sums = (
@@ -54,37 +56,34 @@ def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replic
     )
 
 
-def bootstrap_difference(units: DataFrame, replicates: DataFrame) -> DataFrame:
+def bootstrap_difference(replicates: DataFrame) -> DataFrame:
     """The observed ``effect`` on pooled CTR, with the replicates' mean, 95% interval and share above zero."""
-    observed = pooled_ctr(units).selectExpr(*EXPERIMENT, "treatment_ctr - control_ctr AS effect")
     return (
-        replicates.unionByName(observed, allowMissingColumns=True)
+        replicates.withColumn("resampled", F.expr("if(replicate > 0, difference, NULL)"))
         .groupBy(*EXPERIMENT)
         .agg(
-            F.expr("max(effect) AS effect"),
-            F.expr("avg(difference) AS mean_effect"),
-            F.expr("percentile(difference, 0.025) AS ci_low"),
-            F.expr("percentile(difference, 0.975) AS ci_high"),
-            F.expr("avg(int(difference > 0)) AS share_positive"),
+            F.expr("max(if(replicate = 0, difference, NULL)) AS effect"),
+            # Decimals add up exactly, so the mean is the same in any row order.
+            F.expr("double(avg(CAST(resampled AS DECIMAL(32, 18)))) AS mean_effect"),
+            F.expr("percentile(resampled, 0.025) AS ci_low"),
+            F.expr("percentile(resampled, 0.975) AS ci_high"),
+            F.expr("avg(int(resampled > 0)) AS share_positive"),
         )
     )
 
 
-def experiment_report(units: DataFrame, experiments: Registry, replicates: DataFrame) -> DataFrame:
+def experiment_report(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2000) -> DataFrame:
     """Six ways to compare CTR, a row per experiment and ``method``, each with its signed effect.
 
     The methods can disagree, which is informative: a change that helps some users and hurts others moves the
-    rank tests but not the mean.
+    rank tests but not the mean. This reads ``units`` several times, so materialize it first.
     """
     users = experiments.pad(with_adjusted_metrics(units, experiments))
     buckets = experiments.pad(bucket_ctr(units)).selectExpr(*ARM, "'bucket' AS metric", "ctr AS value")
     samples = metrics_to_long(users, ARM, ["ctr", "smoothed_ctr"]).unionByName(buckets)
-    sample = [*EXPERIMENT, "metric"]
     prefix = "CASE metric WHEN 'ctr' THEN '' WHEN 'smoothed_ctr' THEN 'smoothed_' ELSE 'bucket_' END"
-    means = welch_ttest(samples, "value", sample)
-    ranks = mann_whitney(samples.where("metric != 'smoothed_ctr'"), "value", sample)
     tests = (
-        means.join(ranks.selectExpr(*sample, "u", "p_value AS u_p_value"), sample, "left")
+        both_tests(samples, "value", [*EXPERIMENT, "metric"])
         .selectExpr(
             *EXPERIMENT,
             "effect",
@@ -93,7 +92,7 @@ def experiment_report(units: DataFrame, experiments: Registry, replicates: DataF
         )
         .where("method != 'smoothed_mann_whitney'")
     )
-    interval = bootstrap_difference(units, replicates).withColumn("method", F.lit("bootstrap"))
-    return tests.unionByName(interval, allowMissingColumns=True).select(
+    interval = bootstrap_difference(poisson_bootstrap(units, experiments, seed, replicates))
+    return union_all([tests, interval.withColumn("method", F.lit("bootstrap"))]).select(
         *EXPERIMENT, "method", "effect", "statistic", "p_value", "ci_low", "ci_high"
     )

@@ -12,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import bucket_start, time_bucket
-from tidegauge.operators.events import COUNTERS, app_events, sum_by, union_all
+from tidegauge.functions.clock import time_bucket
+from tidegauge.operators.events import TOTALS, app_events, sum_by, union_all, with_zeros
 from tidegauge.operators.filters import filter_time
-from tidegauge.operators.intraday import monitored_metrics, user_totals
-from tidegauge.operators.kpis import audience_overlap, daily_kpis, feed_overview
-from tidegauge.operators.segments import SEGMENT, by_segment
-from tidegauge.operators.series import metrics_to_long, zero_points
+from tidegauge.operators.intraday import monitored_metrics_of
+from tidegauge.operators.kpis import by_scope, overlap_of, overview_of, segment_kpis
+from tidegauge.operators.segments import SEGMENT, by_segment, segment_totals
+from tidegauge.operators.series import every_bucket, metrics_to_long
 from tidegauge.periods import Buckets, as_utc
 
 # Messages carry no source or country, so panels that include them have fewer filters.
@@ -41,17 +41,15 @@ def dashboard_base(feed: DataFrame, messages: DataFrame, now: datetime) -> DataF
 
 def dashboard_panels(base: DataFrame, now: datetime) -> dict[str, DataFrame]:
     """The panel tables by name, all derived from one ``dashboard_base``."""
-    feed = by_segment(base.where("feed_rows > 0"), FEED_FILTERS, total=True)
-    app = by_segment(base, APP_FILTERS, total=True)
-    live, quarter = Buckets.since_yesterday(now), [*SEGMENT, "ts"]
-    start = bucket_start(F.col("id"), live.seconds).alias("ts")
-    silence = by_segment(zero_points(base.sparkSession, live.first, live.last, start, COUNTERS), [], total=True)
-    live_users = user_totals(app.where("ts IS NOT NULL"), quarter).unionByName(silence, allowMissingColumns=True)
+    feed = base.where("feed_rows > 0")
+    scopes = segment_totals(by_scope(feed, as_utc(now).date()), FEED_FILTERS, ["scope"], total=True)
+    quarters = segment_totals(base.where("ts IS NOT NULL"), APP_FILTERS, ["ts"], total=True)
+    silence = with_zeros(by_segment(every_bucket(base.sparkSession, Buckets.since_yesterday(now)), [], total=True), TOTALS)
     return {
-        "feed_totals": feed_overview(feed, as_utc(now).date(), SEGMENT),
-        "feed_daily": daily_kpis(feed, SEGMENT),
-        "live_quarter_hours": monitored_metrics(live_users, quarter),
-        "product_overlap": audience_overlap(app, SEGMENT),
+        "feed_totals": overview_of(scopes),
+        "feed_daily": segment_kpis(feed, FEED_FILTERS, total=True),
+        "live_quarter_hours": monitored_metrics_of(sum_by(quarters.unionByName(silence), [*SEGMENT, "ts"], TOTALS)),
+        "product_overlap": overlap_of(segment_totals(base, APP_FILTERS, total=True)),
     }
 
 

@@ -24,7 +24,12 @@ _FEED_ROW = {
 }
 _MESSAGE_ROW = {"feed_rows": "0L", "likes": "0L", "views": "0L", "actions": "0L", "messages": "1L"}
 
+# What a row that sums up one user adds to each audience. Receiving a message makes nobody active.
+_USER_ROW = {"users": "1L", "feed_users": "if(feed_rows > 0, 1L, 0L)", "messenger_users": "if(messages > 0, 1L, 0L)"}
+
 COUNTERS = tuple(_FEED_ROW)
+AUDIENCES = tuple(_USER_ROW)
+TOTALS = (*AUDIENCES, *COUNTERS)
 
 
 def _with_counters(log: DataFrame, counters: dict[str, str]) -> DataFrame:
@@ -54,3 +59,29 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def sum_by(rows: DataFrame, by: Sequence[str], measures: Sequence[str] = COUNTERS) -> DataFrame:
     """Sum the measures per group, keeping their names."""
     return rows.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+
+
+def with_audiences(per_user: DataFrame) -> DataFrame:
+    """Add to counter rows, each of one user, a 1 for every audience that the user belongs to."""
+    return per_user.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _USER_ROW.items()))
+
+
+def totals(events: DataFrame, by: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
+    """Exact audiences and counters per group. Groups listed in ``expected`` appear even without rows, as zeros.
+
+    Summing per user first turns distinct counts into plain sums, which streams can compute too.
+    """
+    per_user = with_audiences(sum_by(events, [*by, "user_id"]))
+    if expected is not None:
+        per_user = union_all([per_user, with_zeros(expected, TOTALS)])
+    return sum_by(per_user, by, TOTALS)
+
+
+def groups_of(table_of_totals: DataFrame) -> list[str]:
+    """The columns that a result of ``totals`` is grouped by."""
+    return [name for name in table_of_totals.columns if name not in TOTALS]
+
+
+def with_zeros(groups: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Give groups zero measures. Added to the input of a sum, they appear in its result without a join."""
+    return groups.selectExpr("*", *(f"0L AS {name}" for name in measures))

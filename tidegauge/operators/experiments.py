@@ -22,8 +22,9 @@ from tidegauge.operators.histograms import histogram
 from tidegauge.operators.joins import Registry, join_lookup
 from tidegauge.operators.segments import SEGMENT, segment_events
 from tidegauge.operators.series import metrics_to_long
-from tidegauge.operators.significance import ARMS, in_arm, mann_whitney, welch_ttest
+from tidegauge.operators.significance import ARMS, both_tests, in_arm, welch_ttest
 from tidegauge.periods import ONE_DAY, DateRange
+from tidegauge.session import materialize
 
 EXPERIMENT = ("experiment_id",)
 ARM = (*EXPERIMENT, "control_group", "treatment_group", "exp_group")
@@ -69,6 +70,7 @@ def with_adjusted_metrics(units: DataFrame, experiments: Registry, alpha: float
 
     ``smoothed_ctr`` credits a user with ``alpha`` extra views at ``global_ctr``, the rate of their own arm.
     ``linearized_likes`` is the likes beyond what their views would earn at ``control_ctr``, in both arms.
+    This reads ``units`` twice, so materialize it first.
     """
     return (
         join_lookup(units, pooled_ctr(units), EXPERIMENT, experiments.size)
@@ -153,10 +155,11 @@ def bucket_quantile(units: DataFrame, buckets: int = 50, level: Fraction = Fract
     )
 
 
-def both_tests(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Welch's test, with the Mann-Whitney test beside it as ``u`` and ``u_p_value``."""
-    ranked = mann_whitney(units, value, by).selectExpr(*by, "u", "p_value AS u_p_value")
-    return welch_ttest(units, value, by).join(ranked, list(by), "left")
+def bucket_tests(units: DataFrame, experiments: Registry, buckets: int = 50) -> DataFrame:
+    """Welch's test and the rank-sum test over each experiment's bucket CTRs."""
+    values = materialize(experiments.pad(bucket_ctr(units, buckets)))
+    # An experiment has at most two rows per bucket, so one shuffle can serve every step of both tests.
+    return both_tests(values.repartition(*EXPERIMENT), "ctr", EXPERIMENT)
 
 
 def split_balance(feed: DataFrame, experiments: Registry) -> DataFrame:
@@ -223,7 +226,7 @@ def metric_scorecard(feed: DataFrame, messages: DataFrame, experiments: Registry
     delivered = message_events(experiments.narrow(messages).where("receiver_id IS NOT NULL"))
     senders = sum_by(experiments.match(delivered), [*EXPERIMENT, "user_id"], ["messages"])
     scored = (
-        with_adjusted_metrics(units, experiments)
+        with_adjusted_metrics(materialize(units), experiments)
         .join(senders, [*EXPERIMENT, "user_id"], "left")
         .withColumn("messages_sent", F.expr("coalesce(messages, 0)"))
     )

@@ -21,7 +21,6 @@ from tidegauge.functions.clock import bucket_number, bucket_start
 from tidegauge.operators.events import app_events
 from tidegauge.operators.filters import filter_date_range
 from tidegauge.operators.kernels import DAMPING, fit_damped_trend
-from tidegauge.operators.kpis import daily_kpis
 from tidegauge.periods import SECONDS_PER_HOUR, DateRange, epoch_day
 
 COMPONENTS = ("prediction", "trend", "seasonality", "low", "high")
@@ -64,9 +63,9 @@ def histories(points: DataFrame, by: Sequence[str], step: Column, value: str, le
     return known.selectExpr(*by, f"transform(sequence(0, {length - 1:d}), i -> coalesce(known[i], 0D)) AS history")
 
 
-def audience_histories(events: DataFrame, by: Sequence[str], period: DateRange) -> DataFrame:
-    """Daily distinct users of counter rows. A series that has rows only outside the period is all zeros."""
-    return histories(daily_kpis(events, by), by, F.datediff("event_date", F.lit(period.first)), "dau", len(period))
+def audience_histories(kpis: DataFrame, by: Sequence[str], period: DateRange) -> DataFrame:
+    """The ``dau`` of a table of daily KPIs as histories. A series with days only outside the period is all zeros."""
+    return histories(kpis, by, F.datediff("event_date", F.lit(period.first)), "dau", len(period))
 
 
 def _total(array: str) -> str:
@@ -159,9 +158,9 @@ def time_split(series: DataFrame, period: DateRange, cutoffs: Sequence[date], ho
     )
 
 
-def _naive_error() -> Column:
-    """The mean squared day-to-day change of ``history`` from the first non-zero one: the scale of RMSSE."""
-    first = "int(array_position(transform(history, value -> value != 0), true))"
+def _naive_error(from_launch: bool = True) -> Column:
+    """The scale of RMSSE: the mean squared day-to-day change of ``history``, optionally from its first non-zero day."""
+    first = "int(array_position(transform(history, value -> value != 0), true))" if from_launch else "1"
     squares = "transform(history, (value, i) -> pow(value - get(history, i - 1), 2))"
     changes = _total(f"slice({squares}, {first} + 1, size(history))")
     return F.expr(f"try_divide({changes}, size(history) - {first})")
@@ -176,16 +175,18 @@ def holdout_predictions(splits: DataFrame, models: Sequence[Model]) -> DataFrame
     )
 
 
-def compare_models(splits: DataFrame, by: Sequence[str], models: Sequence[Model] = CANDIDATES) -> DataFrame:
+def compare_models(
+    splits: DataFrame, by: Sequence[str], models: Sequence[Model] = CANDIDATES, from_launch: bool = True
+) -> DataFrame:
     """Holdout predictions with each model's ``rmsse``. Each series' closest model is ``chosen``.
 
-    Ties go to the shorter season.
+    Ties go to the shorter season. With ``from_launch``, the zeros before a series begins do not shrink its scale.
     """
     series = [*by, "cutoff"]
     error = F.avg(F.expr("pow(actual - prediction, 2)")).over(Window.partitionBy(*series, *_MODEL))
     closest_first = Window.partitionBy(*series).orderBy("mse", *_MODEL)
     return (
-        holdout_predictions(splits.withColumn("naive_mse", _naive_error()), models)
+        holdout_predictions(splits.withColumn("naive_mse", _naive_error(from_launch)), models)
         # Two models that both fit exactly differ only by rounding, which must count as a tie.
         .withColumn("mse", F.when(error > 1e-18, error).otherwise(0))
         .withColumns({"rmsse": F.expr("sqrt(try_divide(mse, naive_mse))"), "chosen": F.rank().over(closest_first) == 1})

@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import bucket_start, time_bucket
+from tidegauge.functions.clock import time_bucket
 from tidegauge.functions.ratios import ctr
-from tidegauge.operators.events import app_events, sum_by
+from tidegauge.operators.events import app_events, groups_of, totals
 from tidegauge.operators.filters import filter_closed_buckets
-from tidegauge.operators.series import metrics_to_long, zero_points
+from tidegauge.operators.series import every_bucket, metrics_to_long
 from tidegauge.periods import Buckets
 
-MONITORED_METRICS = ("feed_users", "messenger_users", "likes", "views", "messages", "ctr")
-_USER_COUNTERS = ("feed_rows", "likes", "views", "messages")
-
-
-def user_totals(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    """First step: a row per group and user, which makes distinct users a plain count, on streams too."""
-    return sum_by(events, [*by, "user_id"], _USER_COUNTERS)
+MONITORED_COUNTS = ("feed_users", "messenger_users", "likes", "views", "messages")
+MONITORED_METRICS = (*MONITORED_COUNTS, "ctr")
 
 
-def monitored_metrics(per_user: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Second step: the six metrics per group, from ``user_totals``. CTR has three decimals."""
-    return (
-        per_user.groupBy(*by)
-        .agg(
-            F.expr("count_if(feed_rows > 0) AS feed_users"),
-            F.expr("count_if(messages > 0) AS messenger_users"),
-            *(F.sum(name).alias(name) for name in ("likes", "views", "messages")),
-        )
-        .withColumn("ctr", ctr(digits=3))
-    )
+def monitored_metrics_of(app_totals: DataFrame) -> DataFrame:
+    """Replace the figures of a table of totals by the six monitored metrics. CTR has three decimals."""
+    return app_totals.select(*groups_of(app_totals), *MONITORED_COUNTS, ctr(digits=3).alias("ctr"))
 
 
 def intraday_metrics(feed: DataFrame, messages: DataFrame, buckets: Buckets, legacy: bool = False) -> DataFrame:
@@ -42,12 +26,9 @@ def intraday_metrics(feed: DataFrame, messages: DataFrame, buckets: Buckets, leg
     ``legacy`` keeps only the buckets in which both logs have rows, and thus hides outages.
     """
     events = app_events(filter_closed_buckets(feed, buckets), filter_closed_buckets(messages, buckets))
-    per_user = user_totals(events.withColumn("ts", time_bucket(minutes=buckets.minutes)), ["ts"])
-    if legacy:
-        return monitored_metrics(per_user, ["ts"]).where("feed_users > 0 AND messenger_users > 0")
-    start = bucket_start(F.col("id"), buckets.seconds).alias("ts")
-    silence = zero_points(feed.sparkSession, buckets.first, buckets.last, start, _USER_COUNTERS)
-    return monitored_metrics(per_user.drop("user_id").unionByName(silence), ["ts"])
+    bucketed = events.withColumn("ts", time_bucket(minutes=buckets.minutes))
+    metrics = monitored_metrics_of(totals(bucketed, ["ts"], expected=every_bucket(feed.sparkSession, buckets)))
+    return metrics.where("feed_users > 0 AND messenger_users > 0") if legacy else metrics
 
 
 def intraday_series(feed: DataFrame, messages: DataFrame, buckets: Buckets, legacy: bool = False) -> DataFrame:

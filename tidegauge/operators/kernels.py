@@ -91,8 +91,11 @@ def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool,
 
 
 def poisson_sums(counts: np.ndarray, means: np.ndarray, seeds: np.ndarray, replicates: int) -> np.ndarray:
-    """Per replicate, the column sums of ``counts`` when each row has a Poisson weight with its own mean and seed."""
+    """The column sums of ``counts`` per replicate, each row weighted by a Poisson draw with its own mean and seed.
+
+    In replicate 0 the weights are the means themselves.
+    """
     sums = np.zeros((counts.shape[1], replicates), dtype=np.int64)
     for row, mean, seed in zip(counts, means, seeds.astype(np.uint64)):
         sums += row[:, None] * np.random.default_rng(seed).poisson(mean, replicates)
-    return sums.T
+    return np.vstack([means @ counts, sums.T])

@@ -3,33 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.ratios import ctr, ratio
 from tidegauge.functions.text import decimals, format_message
-from tidegauge.operators.events import feed_events, sum_by
-from tidegauge.operators.filters import filter_last_days
+from tidegauge.operators.events import app_events, feed_events, groups_of, totals
+from tidegauge.operators.filters import filter_last_days, filter_time
+from tidegauge.operators.segments import segment_totals
 from tidegauge.operators.series import metrics_to_long
+from tidegauge.periods import as_utc
 
 DAILY_METRICS = ("dau", "likes", "views", "ctr", "actions_per_user")
+SCOPES = ("all_time", "last_day")
+
+
+def kpis_of(daily_totals: DataFrame) -> DataFrame:
+    """Replace the figures of a table of totals by the five daily metrics."""
+    return daily_totals.select(
+        *groups_of(daily_totals),
+        F.col("users").alias("dau"),
+        "likes",
+        "views",
+        ctr().alias("ctr"),
+        ratio("actions", "users").alias("actions_per_user"),
+    )
 
 
 def daily_kpis(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five daily metrics, from feed counter rows at any grain that keeps ``user_id``."""
-    per_user = sum_by(events, [*by, "event_date", "user_id"], ["likes", "views", "actions"])
-    return (
-        sum_by(per_user.withColumn("dau", F.lit(1)), [*by, "event_date"], ["dau", "likes", "views", "actions"])
-        .withColumns({"ctr": ctr(), "actions_per_user": ratio("actions", "dau")})
-        .drop("actions")
-    )
+    return kpis_of(totals(events, [*by, "event_date"]))
+
+
+def segment_kpis(events: DataFrame, dimensions: Sequence[str], total: bool = False) -> DataFrame:
+    """The five daily metrics of every segment of the dimensions, each measured on its own rows."""
+    return kpis_of(segment_totals(events, dimensions, total=total))
 
 
-def metric_series(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The five daily metrics in long form. A day without views has no point for ``ctr``."""
-    points = metrics_to_long(daily_kpis(events, by), [*by, "event_date"], DAILY_METRICS)
+def metric_series(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A table of the five daily metrics in long form. A day without views has no point for ``ctr``."""
+    points = metrics_to_long(kpis, [*by, "event_date"], DAILY_METRICS)
     return points.where("value IS NOT NULL").select(*by, "metric", "event_date", "value")
 
 
@@ -50,44 +65,42 @@ def daily_digest(feed: DataFrame, run_date: date) -> DataFrame:
     return kpi_report(feed, run_date, days=1).withColumn("ctr", ctr(digits=3)).withColumn("message", message)
 
 
-def feed_overview(events: DataFrame, today: date, by: Sequence[str] = ()) -> DataFrame:
-    """Users, likes, views and CTR of feed counter rows, for the scopes ``all_time`` and ``last_day``."""
-    counters = ("feed_rows", "likes", "views")
-    is_today = (F.col("event_date") == today).cast("long")
-    today_counters = {f"{name}_today": is_today * F.col(name) for name in counters}
-    per_user = sum_by(events.withColumns(today_counters), [*by, "user_id"], [*counters, *today_counters])
-    scopes = (
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.expr(f"count_if(feed_rows{suffix} > 0) AS users"),
-            F.expr(f"coalesce(sum(likes{suffix}), 0) AS likes"),
-            F.expr(f"coalesce(sum(views{suffix}), 0) AS views"),
-        )
-        for scope, suffix in (("all_time", ""), ("last_day", "_today"))
-    )
-    totals = per_user.groupBy(*by).agg(F.array(*scopes).alias("scopes"))
-    return totals.select(*by, F.inline("scopes")).withColumn("ctr", ctr())
-
-
-def audience_overlap(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per day, the users of only the feed, only the messenger, and both. Receiving a message is no use."""
-    return (
-        sum_by(events, [*by, "event_date", "user_id"], ["feed_rows", "messages"])
-        .groupBy(*by, "event_date")
-        .agg(
-            F.expr("count_if(messages = 0) AS feed_only"),
-            F.expr("count_if(feed_rows = 0) AS messenger_only"),
-            F.expr("count_if(feed_rows > 0 AND messages > 0) AS both_products"),
-            F.expr("count(*) AS total_users"),
-        )
+def by_scope(events: DataFrame, today: date) -> DataFrame:
+    """Put every row in the ``scope`` ``all_time``, and today's rows in ``last_day`` as well."""
+    scopes = F.when(F.col("event_date") == today, F.lit(list(SCOPES))).otherwise(F.lit(list(SCOPES[:1])))
+    return events.withColumn("scope", F.explode(scopes))
+
+
+def overview_of(scope_totals: DataFrame) -> DataFrame:
+    """Replace the figures of a table of totals by users, likes, views and CTR."""
+    return scope_totals.select(*groups_of(scope_totals), "users", "likes", "views", ctr().alias("ctr"))
+
+
+def feed_overview(feed: DataFrame, now: datetime) -> DataFrame:
+    """Users, likes, views and CTR up to ``now``: a row for all time and one for the current day."""
+    events = by_scope(feed_events(filter_time(feed, end=now)), as_utc(now).date())
+    scopes = feed.sparkSession.tvf.explode(F.lit(list(SCOPES))).toDF("scope")
+    return overview_of(totals(events, ["scope"], expected=scopes))
+
+
+def overlap_of(app_totals: DataFrame) -> DataFrame:
+    """Replace the figures of a table of totals by the users of only the feed, only the messenger, and both."""
+    return app_totals.selectExpr(
+        *groups_of(app_totals),
+        "users - messenger_users AS feed_only",
+        "users - feed_users AS messenger_only",
+        "feed_users + messenger_users - users AS both_products",
+        "users AS total_users",
     )
 
 
-def combined_dau(events: DataFrame) -> DataFrame:
+def audience_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per day, the users of only the feed, only the messenger, and both."""
+    return overlap_of(totals(app_events(feed, messages), ["event_date"]))
+
+
+def combined_dau(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The daily audience of the whole app, counting a user of both products once, and of each product."""
-    return audience_overlap(events).selectExpr(
-        "event_date",
-        "total_users AS dau",
-        "feed_only + both_products AS feed_dau",
-        "messenger_only + both_products AS messenger_dau",
+    return totals(app_events(feed, messages), ["event_date"]).selectExpr(
+        "event_date", "users AS dau", "feed_users AS feed_dau", "messenger_users AS messenger_dau"
     )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date, hour_of_day
-from tidegauge.operators.events import feed_events, sum_by
+from tidegauge.operators.events import feed_events, sum_by, with_zeros
 from tidegauge.operators.filters import filter_date_range, filter_days, filter_time
-from tidegauge.operators.kpis import daily_kpis
-from tidegauge.operators.segments import SEGMENT, segment_events, with_labels
-from tidegauge.operators.series import zero_points
-from tidegauge.periods import DateRange, epoch_day, midnight
+from tidegauge.operators.kpis import daily_kpis, segment_kpis
+from tidegauge.operators.segments import SEGMENT, count_each_user_once, forget_single_row_users, with_labels
+from tidegauge.operators.series import every_day
+from tidegauge.periods import DateRange, midnight
+from tidegauge.session import materialize
 
 LOSS_DIMENSIONS = ("os", "country", "city")
 TRAITS = ("os", "country", "city", "source")
@@ -43,8 +43,7 @@ def _against_baseline(daily: DataFrame, by: Sequence[str], day: date, baseline:
 def dau_change(feed: DataFrame, period: DateRange) -> DataFrame:
     """Day-over-day change of DAU on every day of the period; ``drop_rank`` 1 is the steepest fall."""
     daily = daily_kpis(feed_events(filter_date_range(feed, period)))
-    day = F.expr("date_from_unix_date(int(id)) AS event_date")
-    silence = zero_points(feed.sparkSession, epoch_day(period.first), epoch_day(period.last), day, _AUDIENCES)
+    silence = with_zeros(every_day(feed.sparkSession, period), _AUDIENCES)
     fell = F.col("change") < 0
     steepest_first = Window.partitionBy(fell).orderBy("relative_change", "event_date")
     return (
@@ -60,7 +59,7 @@ def hourly_comparison(feed: DataFrame, day: date, baseline: date) -> DataFrame:
     """Active users in each of the 24 hours of a day, against the same hour of the baseline day."""
     events = feed_events(filter_days(feed, [baseline, day])).withColumn("hour_of_day", hour_of_day())
     hourly = _against_baseline(daily_kpis(events, ["hour_of_day"]), ["hour_of_day"], day, baseline)
-    silence = zero_points(feed.sparkSession, 0, 23, F.expr("int(id) AS hour_of_day"), _AUDIENCES)
+    silence = with_zeros(feed.sparkSession.range(24, numPartitions=1).selectExpr("int(id) AS hour_of_day"), _AUDIENCES)
     return sum_by(hourly.unionByName(silence), ["hour_of_day"], _AUDIENCES).selectExpr("*", *_CHANGE)
 
 
@@ -68,8 +67,8 @@ def loss_by_segment(
     feed: DataFrame, day: date, baseline: date, dimensions: Sequence[str] = LOSS_DIMENSIONS
 ) -> DataFrame:
     """The change of every segment's audience and of the total; ``loss_rank`` 1 lost most in its dimension."""
-    events = segment_events(feed_events(filter_days(feed, [baseline, day])), dimensions, total=True)
-    audiences = _against_baseline(daily_kpis(events, SEGMENT), SEGMENT, day, baseline)
+    daily = segment_kpis(feed_events(filter_days(feed, [baseline, day])), dimensions, total=True)
+    audiences = _against_baseline(daily, SEGMENT, day, baseline)
     worst_first = Window.partitionBy("dimension").orderBy("change", "dimension_value")
     return (
         sum_by(audiences, SEGMENT, _AUDIENCES)
@@ -82,7 +81,7 @@ def top_loss_segments(
     feed: DataFrame, period: DateRange, top: int = 5, dimensions: Sequence[str] = LOSS_DIMENSIONS
 ) -> DataFrame:
     """For each day after the period's first, the segments that lost most users since the day before."""
-    daily = daily_kpis(segment_events(feed_events(filter_date_range(feed, period)), dimensions), SEGMENT)
+    daily = segment_kpis(feed_events(filter_date_range(feed, period)), dimensions)
     worst_first = Window.partitionBy("event_date", "dimension").orderBy(F.desc("loss"), "dimension_value")
     return (
         sum_by(_against_previous_day(daily, SEGMENT), ["event_date", *SEGMENT], _AUDIENCES)
@@ -118,16 +117,21 @@ def lost_user_traits(feed: DataFrame, day: date, baseline: date, traits: Sequenc
 
     A null trait means any value. ``expected_lost`` is what the combination would lose at the overall rate.
     """
-    visitors = with_labels(filter_days(feed, [baseline]), traits).select("user_id", *traits).distinct()
-    stayed = filter_days(feed, [day]).select("user_id").distinct().withColumn("stayed", F.lit(True))
-    flagged = visitors.join(stayed, "user_id", "left").selectExpr("user_id", *traits, "int(stayed IS NULL) AS lost")
-    overall_share = flagged.select("user_id", "lost").distinct().agg(F.avg("lost")).scalar()
-    subsets = [subset for size in range(1, len(traits) + 1) for subset in combinations(traits, size)]
-    return (
-        flagged.groupingSets([["user_id", *subset] for subset in subsets], "user_id", *traits)
-        .agg(F.max("lost").alias("lost"))
-        .groupBy(*traits)
-        .agg(F.count("*").alias("baseline_users"), F.sum("lost").alias("lost_users"))
-        .withColumn("loss_share", F.expr("lost_users / baseline_users"))
-        .withColumn("expected_lost", F.col("baseline_users") * overall_share)
+    stayed = F.max(F.col("event_date") == day).over(Window.partitionBy("user_id"))
+    visitors = (
+        with_labels(feed_events(filter_days(feed, [baseline, day])), traits)
+        .select("user_id", "event_date", *traits)
+        .distinct()
+        .withColumns({"baseline_users": F.lit(1), "lost_users": (~stayed).cast("int")})
+        .where(F.col("event_date") == baseline)
+    )
+    # Each bit of ``subset`` says whether one trait keeps its value.
+    combinations = (
+        forget_single_row_users(visitors)
+        .withColumn("subset", F.expr(f"explode(sequence(0, {2 ** len(traits) - 1}))"))
+        .withColumns({name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(traits)})
     )
+    counts = materialize(count_each_user_once(combinations, traits, ["baseline_users", "lost_users"]))
+    shares, everybody = counts.selectExpr("*", "lost_users / baseline_users AS loss_share"), F.coalesce(*traits).isNull()
+    overall_share = shares.where(everybody).select("loss_share").scalar()
+    return shares.where(~everybody).withColumn("expected_lost", F.col("baseline_users") * overall_share)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,46 +12,63 @@ from tidegauge.functions.clock import event_date, load_delay, start_of_day
 from tidegauge.operators.activity import PROFILE
 from tidegauge.operators.events import feed_events, sum_by, union_all
 
-_LOG_DAY = ("log_name", "event_date")
-_FINDINGS = ("row_count", "repeated_rows", "late_rows", "unusable_rows", "incomplete_rows")
+_ROW_COUNTS = ("row_count", "late_rows", "unusable_rows", "incomplete_rows")
 
 
-def _row_findings(log: DataFrame, log_name: str, usable: str, late_after: timedelta) -> DataFrame:
-    """The findings of each distinct row. Rows are told apart by everything but their arrival time."""
+def _audit_log(log: DataFrame, usable: str, late_after: timedelta) -> DataFrame:
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PROFILE)
+    profiles = log.groupBy(event_date().alias("event_date"), "user_id", *PROFILE).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(load_delay() > late_after.total_seconds()).alias("late_rows"),
+        F.expr(f"count_if(({usable}) IS NOT TRUE) AS unusable_rows"),
+        F.expr(f"if({complete}, 0, count(*)) AS incomplete_rows"),
+        F.lit(1).alias("profiles"),
+    )
+    users = sum_by(profiles, ["event_date", "user_id"], [*_ROW_COUNTS, "profiles"])
+    flagged = users.withColumn("conflicting_users", F.expr("int(profiles > 1)"))
+    # Only this count has to shuffle whole rows. They are told apart by everything but their arrival time.
+    distinct_rows = log.drop("loaded_at").distinct().groupBy(event_date().alias("event_date")).count()
     return (
-        log.groupBy(*(name for name in log.columns if name != "loaded_at"))
-        .agg(F.count("*").alias("row_count"), F.count_if(load_delay() > late_after.total_seconds()).alias("late_rows"))
-        .withColumns(
-            {
-                "log_name": F.lit(log_name),
-                "event_date": event_date(),
-                "repeated_rows": F.expr("row_count - 1"),
-                "unusable_rows": F.expr(f"if({usable}, 0, row_count)"),
-                "incomplete_rows": F.expr(f"if({complete}, 0, row_count)"),
-            }
-        )
-        .select(*_LOG_DAY, "user_id", *PROFILE, *_FINDINGS)
+        sum_by(flagged, ["event_date"], [*_ROW_COUNTS, "conflicting_users"])
+        .join(distinct_rows, "event_date")
+        .selectExpr("event_date", "row_count", "row_count - count AS repeated_rows", *_ROW_COUNTS[1:], "conflicting_users")
     )
 
 
 def audit_logs(feed: DataFrame, messages: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per log and day: repeated, late, unusable and incomplete rows, and users with several profiles."""
-    rows = _row_findings(feed, "feed", "action IN ('view', 'like')", late_after).unionByName(
-        _row_findings(messages, "messages", "receiver_id IS NOT NULL", late_after)
+    audits = {
+        "feed": _audit_log(feed, "action IN ('view', 'like')", late_after),
+        "messages": _audit_log(messages, "receiver_id IS NOT NULL", late_after),
+    }
+    return union_all(audit.select(F.lit(name).alias("log_name"), "*") for name, audit in audits.items())
+
+
+def _named(logs: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(log.withColumn("log_name", F.lit(name)) for name, log in logs.items())
+
+
+def arrival_delays(logs: Mapping[str, DataFrame], waits: Sequence[timedelta]) -> DataFrame:
+    """How many of each log's rows a job would miss if it waited ``wait_seconds`` for late ones."""
+    missed = (
+        F.expr(f"struct({seconds} AS wait_seconds, count_if(delay > {seconds}) AS missed_rows)")
+        for seconds in (int(wait.total_seconds()) for wait in waits)
+    )
+    return (
+        _named(logs)
+        .withColumn("delay", load_delay())
+        .groupBy("log_name")
+        .agg(F.count("*").alias("row_count"), F.array(*missed).alias("waits"))
+        .select("log_name", F.inline("waits"), "row_count")
+        .withColumn("missed_share", F.expr("missed_rows / row_count"))
     )
-    profiles = sum_by(rows, [*_LOG_DAY, "user_id", *PROFILE], _FINDINGS).withColumn("profiles", F.lit(1))
-    users = sum_by(profiles, [*_LOG_DAY, "user_id"], [*_FINDINGS, "profiles"])
-    flagged = users.withColumn("conflicting_users", F.expr("int(profiles > 1)"))
-    return sum_by(flagged, _LOG_DAY, [*_FINDINGS, "conflicting_users"])
 
 
 def day_inventory(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, users and the first and last time per ``event_date`` of named logs that are stored by day."""
-    named = (log.select(F.lit(name).alias("log_name"), "event_date", "user_id", "time") for name, log in logs.items())
     return (
-        union_all(named)
-        .groupBy(*_LOG_DAY)
+        _named(logs)
+        .groupBy("log_name", "event_date")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("user_id").alias("users"),
@@ -63,9 +80,8 @@ def day_inventory(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 def reported_and_final_kpis(feed: DataFrame, report_delay: timedelta = timedelta(hours=11)) -> DataFrame:
     """Each day's figures as a report made ``report_delay`` after the day's end saw them, and as they are now."""
-    in_time = F.col("loaded_at") < start_of_day(F.date_add("event_date", 1)) + F.make_dt_interval(
-        secs=F.lit(int(report_delay.total_seconds()))
-    )
+    day_end = F.unix_seconds(start_of_day(F.date_add("event_date", 1)))
+    in_time = F.col("loaded_at") < F.timestamp_seconds(day_end + int(report_delay.total_seconds()))
     counters = ("feed_rows", "likes", "views")
     reported = {f"reported_{name}": in_time.cast("long") * F.col(name) for name in counters}
     return (

@@ -7,16 +7,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.hashing import uniform_index
-from tidegauge.operators.joins import broadcast_if_small, join_lookup
+from tidegauge.operators.joins import broadcast_if_small
 from tidegauge.operators.series import fill_gaps
 from tidegauge.operators.significance import ARMS, moments, welch_from_moments
 
-_SHARDS_PER_ARM = 4_096
+_SHARD = ("exp_group", "shard")
+_SHARDS_PER_ARM = 256
 
 
 @dataclass(frozen=True)
@@ -35,21 +37,18 @@ class Pool:
     def of(cls, units: DataFrame) -> Pool:
         """Number the units within hash shards, then add each shard's offset, so that no task holds an arm.
 
-        This counts the arms at once, and the draws read ``units`` again: materialize it first.
+        This counts the shards at once, and the draws read ``units`` again: materialize it first.
         """
-        shard = ["exp_group", "shard"]
-        eligible = units.where("ctr IS NOT NULL").select(
-            "exp_group", "user_id", "ctr", uniform_index(_SHARDS_PER_ARM, "user_id").alias("shard")
-        )
-        arms, start = {}, 0
-        for group, size in sorted(eligible.groupBy("exp_group").count().collect()):
-            arms[group], start = range(start, start + size), start + size
-        arm_start = F.coalesce(*(F.when(F.col("exp_group") == group, arms[group].start) for group in arms), F.lit(0))
-        earlier_shards = F.sum("count").over(Window.partitionBy("exp_group").orderBy("shard")) - F.col("count")
-        offsets = eligible.groupBy(*shard).count().select(*shard, (arm_start + earlier_shards).alias("offset"))
-        ranked = eligible.withColumn("rank", F.row_number().over(Window.partitionBy(*shard).orderBy("user_id")))
-        numbered = join_lookup(ranked, offsets, shard, len(arms) * _SHARDS_PER_ARM)
-        return cls(numbered.selectExpr("offset + rank - 1 AS position", "exp_group", "user_id", "ctr"), arms)
+        eligible = units.where("ctr IS NOT NULL").withColumn("shard", uniform_index(_SHARDS_PER_ARM, "user_id"))
+        sizes = {(group, shard): size for group, shard, size in eligible.groupBy(*_SHARD).count().collect()}
+        arms, start, offset = {}, 0, F.lit(None).cast("long")
+        for group in sorted({group for group, _ in sizes}):
+            starts = list(accumulate((sizes.get((group, shard), 0) for shard in range(_SHARDS_PER_ARM)), initial=start))
+            shard_start = F.expr(f"array({', '.join(f'{position}L' for position in starts)})[int(shard)]")
+            offset = F.when(F.col("exp_group") == group, shard_start).otherwise(offset)
+            arms[group], start = range(start, starts[-1]), starts[-1]
+        position = offset + F.row_number().over(Window.partitionBy(*_SHARD).orderBy("user_id")) - 1
+        return cls(eligible.select(position.alias("position"), "exp_group", "user_id", "ctr"), arms)
 
     def draw(self, groups: Sequence[int], seed: int, replicates: int, size: int = 500) -> DataFrame:
         """A row per ``sample``, ``replicate`` and ``draw``, holding a unit picked uniformly.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import label
-from tidegauge.operators.events import sum_by
+from tidegauge.operators.events import AUDIENCES, COUNTERS, sum_by, with_audiences
 
 SEGMENT = ("dimension", "dimension_value")
 AUDIENCE_DIMENSIONS = ("os", "source", "country", "city")
@@ -31,8 +31,33 @@ def by_segment(rows: DataFrame, dimensions: Sequence[str], total: bool = False)
     return labelled.unpivot(others, list(dimensions), *SEGMENT)
 
 
-def segment_events(
+def segment_events(events: DataFrame, dimensions: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Counter rows per segment. Each user's rows are summed first, so the raw log is never multiplied."""
+    return by_segment(sum_by(events, [*by, "user_id", *dimensions]), dimensions)
+
+
+def forget_single_row_users(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Null the ``user_id`` of everybody who has just one row in their group, ahead of ``count_each_user_once``.
+
+    Such a row cannot meet another row of its user, however the group is then divided. Most users keep their
+    attributes all day, so this spares most rows the shuffle that an exact distinct count needs.
+    """
+    own_rows = F.count("*").over(Window.partitionBy("user_id", *by))
+    return rows.withColumn("user_id", F.when(own_rows > 1, F.col("user_id")))
+
+
+def count_each_user_once(
+    rows: DataFrame, by: Sequence[str], flags: Sequence[str], counters: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, sum the counters and count the users who have each 0/1 flag. A row without id is its own user."""
+    merged = sum_by(rows, [*by, "user_id"], [*flags, *counters])
+    once = {name: F.expr(f"if(user_id IS NULL, {name}, least({name}, 1))") for name in flags}
+    return sum_by(merged.withColumns(once), by, [*flags, *counters])
+
+
+def segment_totals(
     events: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ("event_date",), total: bool = False
 ) -> DataFrame:
-    """Counter rows per segment. Each user's rows are summed first, so the raw log is never multiplied."""
-    return by_segment(sum_by(events, [*by, "user_id", *dimensions]), dimensions, total)
+    """Exact audiences and counters per segment and group. A user counts in every segment that they have a row in."""
+    rows = forget_single_row_users(with_audiences(sum_by(events, [*by, "user_id", *dimensions])), by)
+    return count_each_user_once(by_segment(rows, dimensions, total), [*SEGMENT, *by], AUDIENCES, COUNTERS)

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.periods import DateRange, epoch_day
+from tidegauge.functions.clock import bucket_start
+from tidegauge.periods import Buckets, DateRange, epoch_day
 
 
 def metrics_to_long(table: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -19,14 +20,16 @@ def metrics_to_long(table: DataFrame, keys: Sequence[str], metrics: Sequence[str
     return doubles.unpivot(list(keys), list(metrics), "metric", "value")
 
 
-def zero_points(spark: SparkSession, first: int, last: int, point: Column, measures: Sequence[str]) -> DataFrame:
-    """A row of zero measures for every ``id`` from ``first`` to ``last``; ``point`` derives its key from ``id``.
+def every_day(spark: SparkSession, period: DateRange) -> DataFrame:
+    """A row for each ``event_date`` of the period."""
+    numbers = spark.range(epoch_day(period.first), epoch_day(period.last) + 1, numPartitions=1)
+    return numbers.selectExpr("date_from_unix_date(int(id)) AS event_date")
 
-    Added to the input of a sum, these rows make silent periods appear without a join.
-    """
-    return spark.range(first, last + 1, numPartitions=1).select(
-        point, *(F.expr(f"0L AS {name}") for name in measures)
-    )
+
+def every_bucket(spark: SparkSession, buckets: Buckets) -> DataFrame:
+    """A row for each of the buckets, with its start ``ts``."""
+    numbers = spark.range(buckets.first, buckets.last + 1, numPartitions=1)
+    return numbers.select(bucket_start(F.col("id"), buckets.seconds).alias("ts"))
 
 
 def fill_gaps(

@@ -76,7 +76,7 @@ def mann_whitney(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     ``u`` counts the pairs in which control is greater, ties as half. No task ranks a whole comparison: units
     collapse to distinct values, those are merged within bins about 0.4% wide, and then the bins are merged.
     """
-    value_bin = "signum(value) * floor(256 * (log2(greatest(abs(value), 1e-300)) + 1000))"
+    value_bin = "int(signum(value) * floor(256 * (log2(least(greatest(abs(value), 1e-300), 1e300)) + 1000)))"
     ties = (
         units.groupBy(*by, F.col(value).alias("value"))
         .agg(*(F.expr(f"count({in_arm(arm, value)}) AS n_{arm}") for arm in ARMS))
@@ -101,3 +101,9 @@ def mann_whitney(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         )
         .withColumn("p_value", 2 * normal_tail(F.expr("if(z < 0, 0, z)")))
     )
+
+
+def both_tests(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Welch's test, with the Mann-Whitney test beside it as ``u`` and ``u_p_value``. Reads ``units`` twice."""
+    ranked = mann_whitney(units, value, by).selectExpr(*by, "u", "p_value AS u_p_value")
+    return welch_ttest(units, value, by).join(ranked, list(by), "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.activity import PROFILE, legacy_user_activity, user_daily_activity
-from tidegauge.operators.events import sum_by
+from tidegauge.operators.events import sum_by, union_all
 from tidegauge.operators.segments import SEGMENT, by_segment
 
 SLICE_KEY = ("event_date", *SEGMENT)
@@ -44,3 +44,13 @@ def one_row_per_key(slices: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*SLICE_MEASURES)).alias("kept"), F.count("*").alias("copies"))
         .select(*SLICE_KEY, "kept.*", "copies")
     )
+
+
+def reconcile_slices(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Two slice tables side by side: a row per key and ``measure``, with 0 where a table lacks the key."""
+    sides = (
+        table.unpivot(list(SLICE_KEY), list(SLICE_MEASURES), "measure", name)
+        for name, table in (("current_value", current), ("legacy_value", legacy))
+    )
+    paired = sum_by(union_all(sides).fillna(0), [*SLICE_KEY, "measure"], ["current_value", "legacy_value"])
+    return paired.withColumn("difference", F.expr("current_value - legacy_value"))

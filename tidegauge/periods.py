@@ -50,9 +50,9 @@ class DateRange:
         return cls(date.fromisoformat(first), date.fromisoformat(last or first))
 
     @property
-    def start(self) -> datetime:
-        """The first instant of the period."""
-        return midnight(self.first)
+    def start(self) -> datetime | None:
+        """The first instant of the period, or None if it runs from the beginning of the calendar."""
+        return None if self.first == date.min else midnight(self.first)
 
     @property
     def end(self) -> datetime | None:

@@ -20,9 +20,13 @@ _COUNTRY_SERIES = ("campaign_id", "country", "metric")
 _EFFECT = ("days", "actual_mean", "expected_mean", "effect", "effect_low", "effect_high", "relative_effect")
 
 
-def _campaign_events(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
+def _kpis(feed: DataFrame, *by: str) -> DataFrame:
+    return daily_kpis(with_labels(feed_events(feed), by), by)
+
+
+def _campaign_kpis(spark: SparkSession, folder: str, *by: str) -> tuple[DataFrame, Registry]:
     campaigns = impact.campaign_registry(read_table(spark, folder, "campaigns"))
-    return with_labels(feed_events(campaigns.narrow(read_feed(spark, folder))), ["country"]), campaigns
+    return _kpis(campaigns.narrow(read_feed(spark, folder)), *by), campaigns
 
 
 def flashmob_impact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,22 +43,22 @@ def campaign_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def impact_level_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The drifting-level model of every country and metric, fitted to the days before the flash mob."""
-    events = with_labels(feed_events(filter_date_range(read_feed(spark, sf_dir), BEFORE_FLASH_MOB)), ["country"])
-    return impact.fit_levels(metric_series(events, ["country"]), ["country", "metric"])
+    kpis = _kpis(filter_date_range(read_feed(spark, sf_dir), BEFORE_FLASH_MOB), "country")
+    return impact.fit_levels(metric_series(kpis, ["country"]), ["country", "metric"])
 
 
 def impact_counterfactual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day by day for every campaign: what the metrics would have been without it, and the effect so far."""
-    events, campaigns = _campaign_events(spark, sf_dir)
+    kpis, campaigns = _campaign_kpis(spark, sf_dir)
     series = ["campaign_id", "metric"]
-    points = impact.within_campaigns(metric_series(events), campaigns)
+    points = impact.within_campaigns(metric_series(kpis), campaigns)
     return impact.counterfactual(impact.fit_baselines(points, series), series)
 
 
 def segment_campaign_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every campaign's mean daily effect on five metrics in every country."""
-    events, campaigns = _campaign_events(spark, sf_dir)
-    points = impact.within_campaigns(metric_series(events, ["country"]), campaigns)
+    kpis, campaigns = _campaign_kpis(spark, sf_dir, "country")
+    points = impact.within_campaigns(metric_series(kpis, ["country"]), campaigns)
     summary = impact.impact_summary(impact.fit_baselines(points, _COUNTRY_SERIES), _COUNTRY_SERIES)
     return summary.select(*_COUNTRY_SERIES, *_EFFECT, "significant")
 
@@ -65,7 +69,7 @@ def campaign_impact_with_controls(spark: SparkSession, sf_dir: str) -> DataFrame
     The campaign table does not say where a campaign ran, so each country is taken as the treated one in turn.
     Growth and app-wide campaigns move the controls too and cancel out; a regional campaign stands out.
     """
-    events, campaigns = _campaign_events(spark, sf_dir)
-    series = impact.series_with_controls(daily_kpis(events, ["country"]), "country")
+    kpis, campaigns = _campaign_kpis(spark, sf_dir, "country")
+    series = impact.series_with_controls(kpis, "country")
     summary = impact.impact_with_controls(impact.within_campaigns(series, campaigns), _COUNTRY_SERIES)
     return summary.select(*_COUNTRY_SERIES, "control_weight", "control_r2", *_EFFECT, "p_value", "significant")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.experiments import compare_arms, compare_linearized
+from tidegauge.operators import bootstrap
 from tidegauge.operators import experiments as ops
-from tidegauge.operators.bootstrap import bootstrap_difference, poisson_bootstrap
 from tidegauge.operators.experiments import EXPERIMENT, TEST_COLUMNS
 from tidegauge.operators.filters import filter_groups
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.segments import SEGMENT
 from tidegauge.operators.significance import mann_whitney, welch_ttest
 from tidegauge.plans.settings import AB_ARMS, AB_WEEK, RUN_DATE, SECOND_AB_ARMS, SEED
-from tidegauge.session import scratch_folder
+from tidegauge.session import materialize, scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_logs, read_table
 
 _UNIT_COUNTS = ("experiment_id", "exp_group", "user_id", "likes", "views")
@@ -28,6 +28,11 @@ def _units(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
     return ops.user_ctr(read_feed(spark, folder), experiments), experiments
 
 
+def _adjusted_units(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
+    units, experiments = _units(spark, folder)
+    return ops.with_adjusted_metrics(materialize(units), experiments), experiments
+
+
 def ab_test_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new recommender's effect on CTR according to six methods."""
     return compare_arms(spark, Dataset(sf_dir).feed, AB_WEEK, AB_ARMS, SEED, scratch_folder(spark, "ab-test"))
@@ -52,9 +57,7 @@ def experiment_arm_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experiment_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distributions of raw CTR, smoothed CTR and linearized likes per experiment and arm."""
-    units, experiments = _units(spark, sf_dir)
-    metrics = ["ctr", "smoothed_ctr", "linearized_likes"]
-    return ops.metric_histograms(ops.with_adjusted_metrics(units, experiments), experiments, metrics)
+    return ops.metric_histograms(*_adjusted_units(spark, sf_dir), ["ctr", "smoothed_ctr", "linearized_likes"])
 
 
 def ctr_welch_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,19 +76,20 @@ def ctr_mann_whitney_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def smoothed_user_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unit's CTR, shrunk toward its arm's so that users with few views add less noise."""
-    return ops.with_adjusted_metrics(*_units(spark, sf_dir)).select(*_UNIT_COUNTS, "global_ctr", "smoothed_ctr")
+    units, _ = _adjusted_units(spark, sf_dir)
+    return units.select(*_UNIT_COUNTS, "global_ctr", "smoothed_ctr")
 
 
 def smoothed_ctr_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Welch's t-test of smoothed CTR for every experiment."""
-    units, experiments = _units(spark, sf_dir)
-    smoothed = experiments.pad(ops.with_adjusted_metrics(units, experiments))
-    return welch_ttest(smoothed, "smoothed_ctr", EXPERIMENT).select(*EXPERIMENT, *TEST_COLUMNS)
+    units, experiments = _adjusted_units(spark, sf_dir)
+    return welch_ttest(experiments.pad(units), "smoothed_ctr", EXPERIMENT).select(*EXPERIMENT, *TEST_COLUMNS)
 
 
 def linearized_user_likes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unit's likes beyond what its views would earn at the control arm's CTR."""
-    return ops.with_adjusted_metrics(*_units(spark, sf_dir)).select(*_UNIT_COUNTS, "control_ctr", "linearized_likes")
+    units, _ = _adjusted_units(spark, sf_dir)
+    return units.select(*_UNIT_COUNTS, "control_ctr", "linearized_likes")
 
 
 def bucket_ctr_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,15 +100,19 @@ def bucket_ctr_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bucket_ctr_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The t-test and the rank-sum test over bucket CTRs for every experiment."""
-    units, experiments = _units(spark, sf_dir)
-    tests = ops.both_tests(experiments.pad(ops.bucket_ctr(units)), "ctr", EXPERIMENT)
-    return tests.select(*EXPERIMENT, *TEST_COLUMNS, "u", "u_p_value")
+    return ops.bucket_tests(*_units(spark, sf_dir)).select(*EXPERIMENT, *TEST_COLUMNS, "u", "u_p_value")
 
 
 def bootstrap_ctr_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bootstrap interval of the change in pooled CTR, for every experiment with views in both arms."""
+    replicates = bootstrap.poisson_bootstrap(*_units(spark, sf_dir), SEED)
+    return bootstrap.bootstrap_difference(replicates).where("effect IS NOT NULL")
+
+
+def experiment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The six-method comparison of CTR for every experiment, which shows where the methods disagree."""
     units, experiments = _units(spark, sf_dir)
-    return bootstrap_difference(units, poisson_bootstrap(units, experiments, SEED)).where("effect IS NOT NULL")
+    return bootstrap.experiment_report(materialize(units), experiments, SEED)
 
 
 def experiment_split_balance(spark: SparkSession, sf_dir: str) -> DataFrame:

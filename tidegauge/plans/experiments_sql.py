@@ -157,23 +157,30 @@ JOIN (
 ) USING (experiment_id)
 """
 
-# The part of ``ab_test_report`` that involves no random draws.
-AB_TEST_STATISTICS = f"""
-WITH {_units(_recommender_tests((1, 2)))}, {_BUCKETS},
-user_test AS {_welch("padded", "ctr")}, bucket_test AS {_welch("padded_buckets", "bucket_ctr")}
-SELECT 'welch' AS method, effect, t AS statistic, p_value FROM user_test
-UNION ALL
-SELECT 'mann_whitney', (SELECT effect FROM user_test), u, p_value FROM {_mann_whitney("padded", "ctr")}
-UNION ALL
-SELECT 'smoothed_welch', effect, t, p_value FROM {_welch("padded", "smoothed_ctr")}
-UNION ALL
-SELECT 'bucket_welch', effect, t, p_value FROM bucket_test
-UNION ALL
-SELECT 'bucket_mann_whitney', (SELECT effect FROM bucket_test), u, p_value
-FROM {_mann_whitney("padded_buckets", "bucket_ctr")}
-UNION ALL
-SELECT 'bootstrap', max(global_ctr) {_IS_TREATMENT} - max(global_ctr) {_IS_CONTROL}, NULL, NULL FROM units
-"""
+
+def _six_methods(registry: str) -> str:
+    return f"""
+    WITH {_units(registry)}, {_BUCKETS},
+    user_test AS {_welch("padded", "ctr")}, bucket_test AS {_welch("padded_buckets", "bucket_ctr")}
+    SELECT experiment_id, 'welch' AS method, effect, t AS statistic, p_value FROM user_test
+    UNION ALL
+    SELECT experiment_id, 'mann_whitney', effect, u, ranks.p_value
+    FROM {_mann_whitney("padded", "ctr")} ranks JOIN user_test USING (experiment_id)
+    UNION ALL
+    SELECT experiment_id, 'smoothed_welch', effect, t, p_value FROM {_welch("padded", "smoothed_ctr")}
+    UNION ALL
+    SELECT experiment_id, 'bucket_welch', effect, t, p_value FROM bucket_test
+    UNION ALL
+    SELECT experiment_id, 'bucket_mann_whitney', effect, u, ranks.p_value
+    FROM {_mann_whitney("padded_buckets", "bucket_ctr")} ranks JOIN bucket_test USING (experiment_id)
+    UNION ALL
+    SELECT experiment_id, 'bootstrap', max(global_ctr) {_IS_TREATMENT} - max(global_ctr) {_IS_CONTROL}, NULL, NULL
+    FROM padded GROUP BY experiment_id"""
+
+
+# The parts of ``experiment_report`` and ``ab_test_report`` that involve no random draws.
+EXPERIMENT_STATISTICS = _six_methods("experiments")
+AB_TEST_STATISTICS = f"SELECT * EXCLUDE (experiment_id) FROM ({_six_methods(_recommender_tests((1, 2)))})"
 
 LINEARIZED_AB_TEST = f"""
 WITH {_units(_recommender_tests((1, 2), (0, 3)))}, metrics AS (

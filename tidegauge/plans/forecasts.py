@@ -6,18 +6,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs.forecasts import fit_audience_models, forecast_audience
+from tidegauge.jobs.forecasts import fit_audience_models, forecast_audience, forecast_from_models
 from tidegauge.operators import forecast
 from tidegauge.operators.events import feed_events
-from tidegauge.operators.segments import AUDIENCE_DIMENSIONS, SEGMENT, segment_events, with_labels
+from tidegauge.operators.kpis import daily_kpis, segment_kpis
+from tidegauge.operators.segments import AUDIENCE_DIMENSIONS, SEGMENT, with_labels
 from tidegauge.plans.settings import FORECAST_CUTOFF, FORECAST_DAYS, HISTORY, RUN_DATE
-from tidegauge.session import scratch_folder
+from tidegauge.session import materialize, scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_logs
 
 
 def _histories(spark: SparkSession, folder: str, attribute: str) -> DataFrame:
     events = with_labels(feed_events(read_feed(spark, folder)), [attribute])
-    return forecast.audience_histories(events, [attribute], HISTORY)
+    return forecast.audience_histories(daily_kpis(events, [attribute]), [attribute], HISTORY)
 
 
 def dau_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,6 +34,13 @@ def forecast_model_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.select("country", "global_slope", "global_end", *rates, "final_level", "final_slope", "sse")
 
 
+def stored_model_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every country's forecast and its components, made from the stored model table alone."""
+    models = scratch_folder(spark, "models")
+    fit_audience_models(spark, Dataset(sf_dir).feed, HISTORY, models)
+    return forecast_from_models(spark, models, FORECAST_DAYS)
+
+
 def forecast_posterior_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every country's forecast, averaged over the uncertainty of the smoothing rates."""
     models = forecast.fit_forecaster(_histories(spark, sf_dir, "country"), forecast.Model(7, averaged=True))
@@ -54,10 +62,18 @@ def forecast_holdout_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def select_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every country's forecast from the model that did best on its own holdout, refitted on all days."""
+    series = materialize(_histories(spark, sf_dir, "country"))
+    comparison = forecast.compare_models(forecast.time_split(series, HISTORY, [FORECAST_CUTOFF]), ["country"])
+    ahead = forecast.daily_forecast(forecast.refit_chosen(series, comparison, ["country"]), HISTORY.last, FORECAST_DAYS)
+    return ahead.select("country", "forecast_date", "season_length", "holdout_rmsse", *forecast.COMPONENTS)
+
+
 def segment_dau_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thirty days of audience for every system, source, country and city, with bounds, trend and season."""
-    events = segment_events(feed_events(read_feed(spark, sf_dir)), AUDIENCE_DIMENSIONS)
-    models = forecast.fit_forecaster(forecast.audience_histories(events, SEGMENT, HISTORY))
+    kpis = segment_kpis(feed_events(read_feed(spark, sf_dir)), AUDIENCE_DIMENSIONS)
+    models = forecast.fit_forecaster(forecast.audience_histories(kpis, SEGMENT, HISTORY))
     ahead = forecast.daily_forecast(models, HISTORY.last, FORECAST_DAYS)
     return ahead.select(*SEGMENT, "forecast_date", *forecast.COMPONENTS)
 

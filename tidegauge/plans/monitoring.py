@@ -42,6 +42,11 @@ def anomaly_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return anomalies.detect_anomalies(intraday.intraday_series(*read_logs(spark, sf_dir), HISTORY_QUARTERS))
 
 
+def alert_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Past alerts merged into incidents: when each metric dropped or spiked, for how long and how far."""
+    return anomalies.incidents(anomaly_history(spark, sf_dir))
+
+
 def segment_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts of every operating system, country and city: local faults that the totals hide."""
     return anomalies.segment_anomalies(read_feed(spark, sf_dir), ["os", "country", "city"], HISTORY_QUARTERS)

@@ -65,6 +65,16 @@ SELECT metric, ts, value, q25, q75, q75 - q25 AS iqr, low, up FROM ({banded("ser
 
 ANOMALY_HISTORY = f"WITH {LOGS}, {quarter_metrics(_ALL_QUARTERS)} {_VERDICTS}"
 
+ALERT_INCIDENTS = f"""
+SELECT metric, direction, min(ts) AS first_alert, max(ts) AS last_alert, count(*) AS alerts,
+       if(direction = 'drop', min(value), max(value)) AS extreme_value
+FROM (
+    SELECT *, epoch(ts) / 900 - row_number() OVER (PARTITION BY metric, direction ORDER BY ts) AS run
+    FROM (SELECT *, if(value < low, 'drop', 'spike') AS direction FROM ({ANOMALY_HISTORY}) WHERE is_alert = 1)
+)
+GROUP BY metric, direction, run
+"""
+
 SEGMENT_ANOMALIES = f"""
 WITH {LOGS}, observed AS (
     SELECT dimension, dimension_value, {QUARTER} AS ts,

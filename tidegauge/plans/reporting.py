@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs import audience, reports
 from tidegauge.operators import kpis, sketches
-from tidegauge.operators.events import app_events, feed_events
-from tidegauge.operators.filters import filter_complete_days, filter_time
-from tidegauge.operators.segments import AUDIENCE_DIMENSIONS, SEGMENT, segment_events, with_labels
+from tidegauge.operators.events import feed_events
+from tidegauge.operators.filters import filter_complete_days
+from tidegauge.operators.segments import AUDIENCE_DIMENSIONS, SEGMENT, with_labels
 from tidegauge.operators.series import head_and_latest
 from tidegauge.plans.settings import AB_WEEK, NOW, RUN_DATE
 from tidegauge.session import scratch_folder
@@ -63,7 +63,7 @@ def daily_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segment_metric_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five daily metrics of every system, source, country and city, in long form."""
-    return kpis.metric_series(segment_events(feed_events(read_feed(spark, sf_dir)), AUDIENCE_DIMENSIONS), SEGMENT)
+    return kpis.metric_series(kpis.segment_kpis(feed_events(read_feed(spark, sf_dir)), AUDIENCE_DIMENSIONS), SEGMENT)
 
 
 def series_head_and_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,17 +77,17 @@ def series_head_and_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def combined_dau(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audience of the whole app and of each product on every complete day."""
     logs = (filter_complete_days(log, RUN_DATE) for log in read_logs(spark, sf_dir))
-    return kpis.combined_dau(app_events(*logs))
+    return kpis.combined_dau(*logs)
 
 
 def feed_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed dashboard's headline: users, likes, views and CTR for all time and for today."""
-    return kpis.feed_overview(feed_events(filter_time(read_feed(spark, sf_dir), end=NOW)), RUN_DATE)
+    return kpis.feed_overview(read_feed(spark, sf_dir), NOW)
 
 
 def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many people each day use only the feed, only the messenger, or both."""
-    return kpis.audience_overlap(app_events(*read_logs(spark, sf_dir)))
+    return kpis.audience_overlap(*read_logs(spark, sf_dir))
 
 
 def dashboard_tables_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from tidegauge.plans.settings import AA_ARMS, AA_WEEK, AB_ARMS, AB_WEEK, SEED
 from tidegauge.session import scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed
 
+_WITH_YARDSTICKS = [AA_ARMS, *((arm, arm) for arm in AA_ARMS)]
+
 
 def _untreated_pool(spark: SparkSession, folder: str) -> resampling.Pool:
     units, _ = load_units(spark, Dataset(folder).feed, AA_WEEK, [AA_ARMS])
@@ -44,13 +46,17 @@ def aa_pvalues(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def aa_pvalue_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How uniform the resampled p-values are, with each arm against itself as the yardstick."""
-    pairs = [AA_ARMS, *((arm, arm) for arm in AA_ARMS)]
-    counts = resampling.pvalue_histogram(resampling.aa_pvalues(_untreated_pool(spark, sf_dir), pairs, SEED))
+    counts = resampling.pvalue_histogram(resampling.aa_pvalues(_untreated_pool(spark, sf_dir), _WITH_YARDSTICKS, SEED))
     return counts.withColumnsRenamed({"control_group": "group_a", "treatment_group": "group_b"})
 
 
+def aa_false_positive_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often resampled tests tell the untreated arms apart, beside how often they tell an arm from itself."""
+    return resampling.false_positive_rate(resampling.aa_pvalues(_untreated_pool(spark, sf_dir), _WITH_YARDSTICKS, SEED))
+
+
 def bootstrap_ctr_replicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """2,000 Poisson bootstrap replicates of both arms' pooled CTR in the recommender test."""
     experiment = comparisons(spark, AB_WEEK, [AB_ARMS])
     units = user_ctr(filter_groups(read_feed(spark, sf_dir), AB_ARMS), experiment)
-    return poisson_bootstrap(units, experiment, SEED).drop("experiment_id")
+    return poisson_bootstrap(units, experiment, SEED).where("replicate > 0").drop("experiment_id")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs import exports, increments, reports, slices
 from tidegauge.operators import activity, quality
-from tidegauge.periods import EPOCH, DateRange, midnight
+from tidegauge.operators.filters import filter_complete_days
+from tidegauge.operators.slices import daily_slices, reconcile_slices
+from tidegauge.periods import DateRange, midnight
 from tidegauge.plans.settings import HISTORY, RUN_DATE
 from tidegauge.session import scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_logs, read_table
+from tidegauge.sources.readers import scan_feed, scan_messages
 
 
 def daily_slices_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,16 +36,23 @@ def daily_slices_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_slices_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The slice table filled for every day before the run date."""
-    all_past_days = DateRange(EPOCH.date(), HISTORY.last)
+    all_past_days = DateRange(date.min, HISTORY.last)
     return slices.backfill_slices(spark, *Dataset(sf_dir).logs, all_past_days, scratch_folder(spark, "slices"))
 
 
+def slice_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every past slice figure changes when a table moves from the legacy counting rules to the current ones."""
+    logs = [filter_complete_days(log, RUN_DATE) for log in read_logs(spark, sf_dir)]
+    return reconcile_slices(daily_slices(*logs), daily_slices(*logs, legacy=True))
+
+
 def event_log_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each day holds after both logs were landed in two increments and the second was run again."""
     logs, target = Dataset(sf_dir).logs, scratch_folder(spark, "landed-logs")
-    increments.land_logs(spark, *logs, target, until=midnight(date(2023, 7, 15)))
-    increments.land_logs(spark, *logs, target)
-    return increments.land_logs(spark, *logs, target)
+    for until in (midnight(date(2023, 7, 15)), None, None):
+        increments.land_logs(spark, *logs, target, until)
+    feed, messages = increments.landed_logs(target)
+    return quality.day_inventory({"feed": scan_feed(spark, feed), "messages": scan_messages(spark, messages)})
 
 
 def feed_export_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,6 +67,13 @@ def event_log_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.audit_logs(*read_logs(spark, sf_dir))
 
 
+def log_arrival_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of rows that each waiting time would miss, for choosing watermarks and restatement windows."""
+    feed, messages = read_logs(spark, sf_dir)
+    waits = [timedelta(minutes=minutes) for minutes in (1, 15, 60, 11 * 60, 24 * 60, 96 * 60)]
+    return quality.arrival_delays({"feed": feed, "messages": messages}, waits)
+
+
 def late_rows_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's KPIs as the morning report saw them and as they ended up."""
     return reports.restate_kpis(spark, Dataset(sf_dir).feed, RUN_DATE, scratch_folder(spark, "daily-kpis"))

@@ -57,25 +57,46 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-DAILY_SLICES_ETL_AS_CODED = f"""
+_ALL_LEGACY_SLICES = f"""
 WITH {LOGS}, feed_groups AS (
     SELECT event_date, user_id, gender, os, age, {VIEWS} AS views, {LIKES} AS likes FROM feed GROUP BY ALL
 ), sent_groups AS (
     SELECT event_date, user_id, gender, os, age,
            count(receiver_id) AS messages_sent, count(DISTINCT receiver_id) AS users_sent
-    FROM messages WHERE event_date = '2023-07-29' GROUP BY ALL
+    FROM messages GROUP BY ALL
 ), received_groups AS (
-    SELECT receiver_id, count(*) AS received, count(DISTINCT user_id) AS senders
-    FROM messages WHERE event_date = '2023-07-29' GROUP BY receiver_id, gender, os, age
+    SELECT event_date AS received_on, receiver_id, count(*) AS received, count(DISTINCT user_id) AS senders
+    FROM messages GROUP BY event_date, receiver_id, gender, os, age
 ), activity AS (
     SELECT *, coalesce(received, 0) AS messages_received, coalesce(senders, 0) AS users_received
     FROM sent_groups
     JOIN feed_groups USING (event_date, user_id, gender, os, age)
-    LEFT JOIN received_groups ON user_id = receiver_id
+    LEFT JOIN received_groups ON user_id = receiver_id AND event_date = received_on
 ), {_SLICES}
 SELECT * FROM slices
 """
 
+DAILY_SLICES_ETL_AS_CODED = f"{_ALL_LEGACY_SLICES} WHERE event_date = '2023-07-29'"
+
+SLICE_RECONCILIATION = f"""
+SELECT event_date, dimension, dimension_value, measure, coalesce(new_total, 0) AS current_value,
+       coalesce(old_total, 0) AS legacy_value, current_value - legacy_value AS difference
+FROM (FROM ({ALL_DAILY_SLICES}) UNPIVOT (new_total FOR measure IN ({", ".join(_MEASURES)})))
+FULL JOIN (FROM ({_ALL_LEGACY_SLICES}) UNPIVOT (old_total FOR measure IN ({", ".join(_MEASURES)})))
+USING (event_date, dimension, dimension_value, measure)
+WHERE event_date < '2023-07-30'
+"""
+
+LOG_ARRIVAL_DELAYS = f"""
+WITH {LOGS}, arrivals AS (
+    SELECT log_name, epoch(loaded_at - time) AS delay, unnest([60, 900, 3600, 39600, 86400, 345600]) AS wait_seconds
+    FROM (SELECT 'feed' AS log_name, * FROM feed UNION ALL BY NAME SELECT 'messages' AS log_name, * FROM messages)
+)
+SELECT log_name, wait_seconds, count(*) FILTER (delay > wait_seconds) AS missed_rows, count(*) AS row_count,
+       missed_rows / row_count AS missed_share
+FROM arrivals GROUP BY log_name, wait_seconds
+"""
+
 EVENT_LOG_LANDING = f"""
 WITH {LOGS}
 SELECT log_name, event_date, count(*) AS row_count, count(DISTINCT user_id) AS users,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tidegauge.sources.folders import Location
+from tidegauge.sources.readers import load_unless_empty
 from tidegauge.sources.schemas import SchemaError, check_schema
 
 
@@ -68,19 +68,19 @@ class ParquetTable:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _check_stored_columns(self) -> None:
-        try:
-            stored = self.spark.read.parquet(self.location.path).schema
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
-            raise
-        check_schema(stored, self.schema, self.location.path)
-        if unexpected := [name for name in stored.names if name not in self.schema.names]:
+        """Compare the declared schema with the last partition's, which spares listing a large table's files."""
+        entries = [name for name in self.location.names() if not name.startswith(("_", "."))]
+        if not entries:
+            return
+        if self.partition_by and not all(name.startswith(f"{self.partition_by[0]}=") for name in entries):
+            raise SchemaError(f"{self.location.path}: not partitioned by {self.partition_by[0]}")
+        reader = self.spark.read.format("parquet").option("basePath", self.location.path)
+        stored = load_unless_empty(reader, (self.location / entries[-1]).path)
+        if stored is None:
+            return
+        check_schema(stored.schema, self.schema, self.location.path)
+        if unexpected := [name for name in stored.columns if name not in self.schema.names]:
             raise SchemaError(f"{self.location.path}: unexpected columns {', '.join(unexpected)}")
-        if self.partition_by:
-            allowed = ("_", ".", f"{self.partition_by[0]}=")
-            if not all(name.startswith(allowed) for name in self.location.names()):
-                raise SchemaError(f"{self.location.path}: not partitioned by {self.partition_by[0]}")
 
 
 class DayTable(ParquetTable):

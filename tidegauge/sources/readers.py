@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
 
@@ -58,9 +59,7 @@ def scan_messages(spark: SparkSession, source: Source) -> DataFrame:
 
 def scan_stream(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     """Follow the files of a table as they appear. Files that are already there are checked first."""
-    location = Location(spark, source.location)
-    has_data = any(not name.startswith(("_", ".")) for name in location.names())
-    stored = _load(spark, source, schema).schema if has_data else _as_stored(schema, source)
+    stored, location = _load(spark, source, schema).schema, Location(spark, source.location)
     path = location.path
     if location.is_file():
         # A file stream follows a folder or a pattern, so a single file is named by a pattern.
@@ -70,6 +69,16 @@ def scan_stream(spark: SparkSession, source: Source, schema: StructType) -> Data
     return _conform(rows, source, schema)
 
 
+def load_unless_empty(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """Load files with the columns that they store; None for a folder that has no files yet."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def _options(source: Source) -> dict[str, str]:
     return {**(_STRICT_CSV if source.format == "csv" else {}), **source.options}
 
@@ -80,9 +89,11 @@ def _load(spark: SparkSession, source: Source, schema: StructType | None = None)
         return reader.table(source.location)
     if source.format == "jdbc":
         return reader.format("jdbc").option("dbtable", source.location).load()
-    if source.format == "csv" and schema is not None:
-        reader = reader.schema(_as_stored(schema, source))
-    return reader.format(source.format).load(source.location)
+    reader = reader.format(source.format)
+    if schema is None:
+        return reader.load(source.location)
+    stored = None if source.format == "csv" else load_unless_empty(reader, source.location)
+    return reader.schema(_as_stored(schema, source)).load(source.location) if stored is None else stored
 
 
 def _declared(schema: StructType, source: Source) -> StructType:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections import deque
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidegauge.session import side_by_side
 from tidegauge.sources.folders import Location
 
 
@@ -55,13 +55,7 @@ class Snapshots:
         number = int(versions[-1].partition("_")[0]) + 1 if versions else 1
         version = f"{number:010d}_{uuid.uuid4().hex[:8]}_{label}"
         paths = {name: (self._root / version / name).path for name in tables}
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self._spark)(rows.write.parquet), paths[name])
-                for name, rows in tables.items()
-            ]
-            for write in writes:
-                write.result()
+        side_by_side(self._spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
         (self._markers / version).touch()
         self._own_versions.append(version)
         if len(self._own_versions) > self.KEPT_VERSIONS:

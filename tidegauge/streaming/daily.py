@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.jobs.slice_table import SliceTable
 from tidegauge.operators.activity import USER_DAY, condense_events, user_days
-from tidegauge.operators.events import app_events, feed_events, sum_by
+from tidegauge.operators.events import COUNTERS, app_events, feed_events, sum_by
 from tidegauge.operators.kpis import daily_kpis
 from tidegauge.operators.slices import dimension_slices
 from tidegauge.sources import schemas
@@ -59,13 +59,13 @@ def follow_kpis(
     spark: SparkSession, feed: Source, target: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``daily_kpis`` current, correcting past days for late rows."""
-    table, counters = Snapshots(spark, target), ["likes", "views", "actions"]
+    table = Snapshots(spark, target)
 
     def refresh(rows: DataFrame, _days: list[date]) -> None:
         table.upsert("daily_kpis", daily_kpis(rows).drop("actions_per_user"), ["event_date"])
 
-    events = feed_events(scan_stream(spark, feed, schemas.FEED)).select(*USER_DAY, *counters)
-    return _follow_by_day(events, lambda batch: sum_by(batch, USER_DAY, counters), refresh, progress, every)
+    events = feed_events(scan_stream(spark, feed, schemas.FEED)).select(*USER_DAY, *COUNTERS)
+    return _follow_by_day(events, lambda batch: sum_by(batch, USER_DAY), refresh, progress, every)
 
 
 def follow_slices(

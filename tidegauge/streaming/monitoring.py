@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.clock import bucket_number, bucket_start, load_delay
-from tidegauge.functions.ratios import ctr
+from tidegauge.functions.clock import bucket_number, load_delay
 from tidegauge.jobs.alerts import AlertOutbox
 from tidegauge.operators.anomalies import DEFAULT_RULE, BandRule, detect_anomalies, with_alert_message
-from tidegauge.operators.events import app_events, sum_by
-from tidegauge.operators.intraday import MONITORED_METRICS, monitored_metrics, user_totals
-from tidegauge.operators.series import metrics_to_long, zero_points
+from tidegauge.operators.events import app_events, sum_by, totals, union_all, with_zeros
+from tidegauge.operators.intraday import MONITORED_COUNTS, MONITORED_METRICS, monitored_metrics_of
+from tidegauge.operators.series import every_bucket, metrics_to_long
 from tidegauge.periods import Buckets
 from tidegauge.session import materialize
 from tidegauge.sources import schemas
@@ -37,7 +36,7 @@ def closed_quarters(feed: DataFrame, messages: DataFrame, lateness_seconds: int
     windowed = events.withWatermark("time", f"{lateness_seconds:d} seconds").withColumn(
         "window", F.window("time", f"{_QUARTER_SECONDS} seconds")
     )
-    metrics = monitored_metrics(user_totals(windowed, ["window"]), ["window"])
+    metrics = monitored_metrics_of(totals(windowed, ["window"]))
     return metrics.select(F.col("window.start").alias("ts"), *MONITORED_METRICS)
 
 
@@ -61,11 +60,9 @@ def follow_metrics(
 
 def _without_gaps(quarters: DataFrame, buckets: Buckets) -> DataFrame:
     """The metrics of every one of the buckets in long form, with zero counts for those that emitted nothing."""
-    counts = [name for name in MONITORED_METRICS if name != "ctr"]
-    start = bucket_start(F.col("id"), buckets.seconds).alias("ts")
-    silence = zero_points(quarters.sparkSession, buckets.first, buckets.last, start, counts)
-    filled = sum_by(quarters.drop("ctr").unionByName(silence), ["ts"], counts).withColumn("ctr", ctr(digits=3))
-    return metrics_to_long(filled, ["ts"], MONITORED_METRICS)
+    silence = with_zeros(every_bucket(quarters.sparkSession, buckets), MONITORED_COUNTS)
+    filled = sum_by(union_all([quarters, silence]), ["ts"], MONITORED_COUNTS)
+    return metrics_to_long(monitored_metrics_of(filled), ["ts"], MONITORED_METRICS)
 
 
 def follow_alerts(
