@@ -45,7 +45,8 @@ EDGES = [
 GOOD_LINE = ["7", "9", "view", "2023-07-23 10:00:00", "1", "30", "iOS", "2", "ads", "Norland", "Ash"]
 # Field position and replacement; most of them are corrupted on purpose.
 FIELD_VARIANTS = [
-    *((0, text) for text in ["user_id", r"\N", "", "+7", " 7", "7\n", "7.0", "-0", "007", "٧", str(2**63), str(-(2**63))]),
+    *((0, text) for text in ["user_id", r"\N", "", "+7", " 7", "7\n", "7.0", "-0", "007", "٧"]),
+    *((0, str(number)) for number in [2**63, -(2**63)]),
     *((5, text) for text in [r"\N", "-", "1e3", str(2**31), str(2**31 - 1), "0" * 30 + "1"]),
     *((3, f"2023-07-23 {text}") for text in ["24:00:00", "10:60:00", "10:00:60", "1:00:00", "10:00:00Z", "10:00:00\n"]),
     *((3, f"{text} 00:00:00") for text in ["2023-02-29", "2024-02-29", "1969-12-31", "1970-01-01", "2023-13-01"]),
@@ -78,13 +79,14 @@ def _logs(rng: random.Random) -> tuple[list[dict], list[dict]]:
         for user in [HOT_USER, *rng.sample(present, 2)]:
             for _ in range(rng.randint(1, 5)):
                 action = rng.choices(["view", "like", "LIKE", "", None], [12, 5, 1, 1, 1])[0]
-                post_id = rng.choice([None, *range(40)])
-                row = feed_row(user, time, action, rng.choice(DELAYS), post_id=post_id, **attributes(user, [*ATTRIBUTES]))
+                post_id, delay = rng.choice([None, *range(40)]), rng.choice(DELAYS)
+                row = feed_row(user, time, action, delay, post_id=post_id, **attributes(user, list(ATTRIBUTES)))
                 feed += [row] * rng.choice([1] * 9 + [2])
             for _ in range(rng.randint(0, 2)):
                 receiver = rng.choice([SUPPORT, SUPPORT, None, user, *rng.sample(present, 2)])
                 profile = attributes(user, ["gender", "age", "os"])
-                messages.append(message_row(rng.choice([user, user, 300]), receiver, time, rng.choice(DELAYS), **profile))
+                sender = rng.choice([user, user, 300])
+                messages.append(message_row(sender, receiver, time, rng.choice(DELAYS), **profile))
     feed.append(feed_row(400, "2023-07-30 09:00:00", country="Latecomer", city="Newtown"))
     feed.append(feed_row(401, "2023-05-01 09:00:00", source="beta"))
     feed += [feed_row(user, "2023-06-20 09:00:00", "like", exp_group=5) for user in (402, 403)]

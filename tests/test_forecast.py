@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import frame, records, sql_records
 from tidegauge.jobs.forecasts import fit_audience_models, forecast_audience, forecast_from_models
-from tidegauge.operators import forecast
+from tidegauge.operators import forecast, holdout
 from tidegauge.plans import forecasts, reporting_sql
 from tidegauge.plans.settings import FORECAST_CUTOFF, HISTORY, RUN_DATE
 from tidegauge.sources.dataset import Dataset
@@ -34,18 +34,21 @@ def run_model(values, a, b, c):
         level, slope, sse = level + 0.8 * slope + a * error, 0.8 * slope + a * b * error, sse + error**2
         season[step % 7] = season[step % 7] + c * (1 - a) * error
     reach = np.cumsum(0.8 ** np.arange(1, 31))
-    return sse, np.array([line(values, step) + level + far * slope + season[step % 7] for step, far in zip(AHEAD, reach)])
+    ahead = [line(values, step) + level + far * slope + season[step % 7] for step, far in zip(AHEAD, reach)]
+    return sse, np.array(ahead)
 
 
 def audiences(tables, dimension="country"):
     """The daily audience of each value of a dimension, over the complete days."""
     points = pd.DataFrame(sql_records(tables, reporting_sql.SEGMENT_METRIC_SERIES))
-    grouped = points[(points.dimension == dimension) & (points.metric == "dau")].groupby("dimension_value")
-    return {name: rows.set_index("event_date").value.reindex(list(HISTORY), fill_value=0).values for name, rows in grouped}
+    dau = points[(points.dimension == dimension) & (points.metric == "dau")].set_index("event_date")
+    grouped = dau.groupby("dimension_value").value
+    return {name: series.reindex(list(HISTORY), fill_value=0).values for name, series in grouped}
 
 
 def series_frame(spark, **series):
-    return frame(spark, [(name, list(map(float, values))) for name, values in series.items()], "name string, history array<double>")
+    rows = [(name, list(map(float, values))) for name, values in series.items()]
+    return frame(spark, rows, "name string, history array<double>")
 
 
 def table(rows, *order):
@@ -53,7 +56,8 @@ def table(rows, *order):
 
 
 def test_stored_models_are_the_best_fit_and_forecast_without_logs(spark, tables, tmp_path):
-    models, series = records(fit_audience_models(spark, Dataset(tables).feed, HISTORY, str(tmp_path))), audiences(tables)
+    series = audiences(tables)
+    models = records(fit_audience_models(spark, Dataset(tables).feed, HISTORY, str(tmp_path)))
     predictions = table(forecast_from_models(spark, str(tmp_path)), "forecast_date").groupby("country").prediction
     grid = np.array(list(product(np.linspace(0, 1, 11), repeat=3))).T
     assert {model["country"] for model in models} == set(series)
@@ -66,23 +70,25 @@ def test_stored_models_are_the_best_fit_and_forecast_without_logs(spark, tables,
 
 
 def test_the_averaged_forecast_matches_a_finer_integration(spark, tables):
-    predictions = table(forecasts.forecast_posterior_average(spark, tables), "forecast_date").groupby("country").prediction
+    predictions = table(forecasts.forecast_posterior_average(spark, tables), "forecast_date")
     # The density is steepest near the cube's faces, so the cells are finest there.
     angles = np.array(list(product((np.arange(40) + 0.5) * np.pi / 40, repeat=3))).T
     grid, volumes = (1 - np.cos(angles)) / 2, np.sin(angles).prod(axis=0)
     for country, values in audiences(tables).items():
         sse, ahead = run_model(values, *grid)
         weights = volumes * (sse / sse.min()) ** -28.5 if values.any() else volumes
-        assert predictions.get_group(country).values == pytest.approx(ahead @ weights / weights.sum(), abs=0.02 * values.std())
+        predicted = predictions[predictions.country == country].prediction.values
+        assert predicted == pytest.approx(ahead @ weights / weights.sum(), abs=0.02 * values.std())
 
 
 def test_planted_signals_are_continued_and_choose_their_season(spark):
     noise = np.random.default_rng(8).normal(0, 2, 87)
     steps = np.arange(87)
-    signals = {"weekly": 500 + 4 * steps + WEEK_SHAPE[steps % 7] + noise, "straight": 10 + steps / 3, "silent": 0 * steps}
+    weekly = 500 + 4 * steps + WEEK_SHAPE[steps % 7] + noise
+    signals = {"weekly": weekly, "straight": 10 + steps / 3, "silent": 0 * steps}
     series = series_frame(spark, **{name: values[:57] for name, values in signals.items()})
-    comparison = forecast.compare_models(forecast.time_split(series, HISTORY, [FORECAST_CUTOFF]), ["name"])
-    ahead = table(forecast.forecast(forecast.refit_chosen(series, comparison, ["name"]), 30), "step")
+    comparison = holdout.compare_models(holdout.time_split(series, HISTORY, [FORECAST_CUTOFF]), ["name"])
+    ahead = table(forecast.forecast(holdout.refit_chosen(series, comparison, ["name"]), 30), "step")
     assert set(ahead.season_length) == {7}
     for name, tolerance in {"weekly": 12, "straight": 1e-9, "silent": 0}.items():
         assert ahead[ahead.name == name].prediction.values == pytest.approx(signals[name][57:], abs=tolerance)
@@ -97,19 +103,21 @@ def test_bounds_cover_most_held_out_values(spark):
 
 
 def test_series_shorter_than_a_season_still_get_a_forecast(spark):
-    ahead = table(forecast.forecast(forecast.fit_forecaster(series_frame(spark, one=[4], two=[1, 3])), 2), "name", "step")
+    models = forecast.fit_forecaster(series_frame(spark, one=[4], two=[1, 3]))
+    ahead = table(forecast.forecast(models, 2), "name", "step")
     assert list(ahead.prediction) == [4, 4, 5, 7]
 
 
 def test_a_cutoff_outside_the_history_is_refused(spark):
     with pytest.raises(ValueError, match="no days to fit"):
-        forecast.time_split(series_frame(spark, flat=[1] * 57), HISTORY, [HISTORY.first])
+        holdout.time_split(series_frame(spark, flat=[1] * 57), HISTORY, [HISTORY.first])
 
 
 def test_the_holdout_never_influences_its_predictions(spark):
     values = np.random.default_rng(10).poisson(40, 57)
-    splits = forecast.time_split(series_frame(spark, a=values, b=values + 99 * (STEPS >= 27)), HISTORY, [FORECAST_CUTOFF])
-    rows = table(forecast.holdout_predictions(splits, forecast.CANDIDATES), "season_length", "step")
+    series = series_frame(spark, a=values, b=values + 99 * (STEPS >= 27))
+    splits = holdout.time_split(series, HISTORY, [FORECAST_CUTOFF])
+    rows = table(holdout.holdout_predictions(splits, holdout.CANDIDATES), "season_length", "step")
     assert list(rows[rows.name == "a"].prediction) == list(rows[rows.name == "b"].prediction)
 
 
@@ -161,11 +169,12 @@ def test_segment_forecasts_decompose_and_stay_near_their_lines(spark, tables):
 
 def test_the_capacity_forecast_uses_the_holdout_winner(spark, sample_tables, tmp_path):
     logs = Dataset(sample_tables).logs
-    ahead = table(forecast_audience(spark, *logs, HISTORY.first, RUN_DATE, FORECAST_CUTOFF, str(tmp_path)), "forecast_date")
-    holdout = table(Snapshots(spark, str(tmp_path)).read("holdout"), "season_length", "event_date")
+    published = forecast_audience(spark, *logs, HISTORY.first, RUN_DATE, FORECAST_CUTOFF, str(tmp_path))
+    ahead = table(published, "forecast_date")
+    held_out = table(Snapshots(spark, str(tmp_path)).read("holdout"), "season_length", "event_date")
     values = np.array([row["dau"] for row in sql_records(sample_tables, f"{reporting_sql.COMBINED_DAU} ORDER BY 1")])
-    scores = holdout.groupby("season_length").rmsse.first()
-    assert list(holdout.actual) == list(values[27:]) * 2
+    scores = held_out.groupby("season_length").rmsse.first()
+    assert list(held_out.actual) == list(values[27:]) * 2
     assert list(ahead.forecast_date) == [RUN_DATE + timedelta(days=day) for day in range(30)]
     assert set(zip(ahead.season_length, ahead.holdout_rmsse)) == {(scores.idxmin(), scores.min())}
     assert scores.min() < np.sqrt(np.mean((values[27:] - values[26]) ** 2) / np.mean(np.diff(values[:27]) ** 2))
@@ -173,8 +182,9 @@ def test_the_capacity_forecast_uses_the_holdout_winner(spark, sample_tables, tmp
 
 
 def test_the_load_forecast_keeps_the_daily_rhythm(spark, tables):
-    times = sql_records(tables, "SELECT epoch(time) AS at FROM (FROM feed_actions UNION ALL BY NAME FROM message_actions)")
-    counts, _ = np.histogram([row["at"] for row in times], HISTORY.start.timestamp() - 0.5 + 3_600 * np.arange(57 * 24 + 1))
+    both_logs = "(FROM feed_actions UNION ALL BY NAME FROM message_actions)"
+    seconds = [row["seconds"] for row in sql_records(tables, f"SELECT epoch(time) AS seconds FROM {both_logs}")]
+    counts, _ = np.histogram(seconds, HISTORY.start.timestamp() - 0.5 + 3_600 * np.arange(57 * 24 + 1))
     ahead = table(forecasts.hourly_load_forecast(spark, tables), "ts")
     assert list(ahead.ts) == [HISTORY.end + timedelta(hours=hour) for hour in range(168)]
     assert list(ahead.last_week) == list(counts[-168:])

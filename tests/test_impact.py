@@ -7,12 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import frame, records, sql_records
+from tests.support import assert_same_rows, feed_row, frame, records, sql_records, write_logs, write_table
 from tidegauge.jobs.campaigns import measure_campaign, measure_regional_campaign
 from tidegauge.operators import impact
 from tidegauge.periods import DateRange
 from tidegauge.plans import campaigns, reporting_sql
 from tidegauge.plans.settings import BEFORE_FLASH_MOB, FLASH_MOB
+from tidegauge.sources import schemas
 from tidegauge.sources.dataset import Dataset
 from tidegauge.sources.snapshots import Snapshots
 
@@ -45,17 +46,20 @@ def test_level_fits_reach_the_maximum_likelihood(spark, tables):
     baselines = {key: list(series[DAYS[0] : DAYS[40]]) for key, series in country_series(tables).items()}
     fits = {(row["country"], row["metric"]): row for row in records(campaigns.impact_level_fit(spark, tables))}
     assert set(fits) == {key for key, values in baselines.items() if len(values) >= 7 and len(set(values)) > 1}
+    ratios = np.geomspace(1e-8, 1e3, 1_000).tolist()
     for key, row in fits.items():
         assert row["n"] == len(baselines[key]) and 0 <= row["q"] <= 1_000
-        assert (row["final_level"], row["noise_variance"], row["score"]) == pytest.approx(run_filter(baselines[key], row["q"]))
-        assert row["score"] > max(run_filter(baselines[key], q)[2] for q in np.geomspace(1e-8, 1e3, 1_000)) - 0.005
+        outcome = row["final_level"], row["noise_variance"], row["score"]
+        assert outcome == pytest.approx(run_filter(baselines[key], row["q"]))
+        assert row["score"] > max(run_filter(baselines[key], q)[2] for q in ratios) - 0.005
 
 
 def test_intervals_cover_noise_and_exclude_a_planted_step(spark):
     rng = np.random.default_rng(2)
     walks = 100 + rng.normal(0, 0.7, (300, 48)).cumsum(axis=1) + rng.normal(0, 1, (300, 48))
     walks[:20, 41:] += 15
-    summary = {int(row["metric"]): row for row in records(impact.impact_summary(fit(spark, dict(enumerate(walks))), ["metric"]))}
+    fitted = fit(spark, dict(enumerate(walks)))
+    summary = {int(row["metric"]): row for row in records(impact.impact_summary(fitted, ["metric"]))}
     assert all(summary[number]["significant"] for number in range(20))
     assert np.mean([summary[number]["effect"] for number in range(20)]) == pytest.approx(15, abs=1)
     assert 0.02 < np.mean([summary[number]["significant"] for number in range(20, 300)]) < 0.12
@@ -67,7 +71,8 @@ def test_flat_and_short_series(spark):
     flat, stepped = records(impact.with_impact_sentence(impact.impact_summary(fitted, ["metric"])), "metric")
     assert (flat["effect"], flat["p_value"], flat["significant"]) == (0, 0.5, False)
     assert (stepped["total_effect"], stepped["relative_effect"], stepped["p_value"]) == (14, None, 0)
-    assert stepped["summary"] == "stepped increased by 2.0000 a day against an expected 0.0000; the effect is significant."
+    sentence = "stepped increased by 2.0000 a day against an expected 0.0000; the effect is significant."
+    assert stepped["summary"] == sentence
 
 
 def test_days_between_the_periods_widen_the_bounds(spark):
@@ -78,9 +83,9 @@ def test_days_between_the_periods_widen_the_bounds(spark):
 
 
 def test_every_campaign_and_country_with_enough_points_is_judged(spark, tables):
-    expected = {}
+    expected, all_series = {}, country_series(tables)
     for campaign in sql_records(tables, "FROM campaigns"):
-        for key, series in country_series(tables).items():
+        for key, series in all_series.items():
             fitted = series[campaign["pre_start"] : campaign["start_date"] - timedelta(days=1)]
             judged = series[campaign["start_date"] : campaign["end_date"]]
             if len(fitted) >= 7 and len(judged):
@@ -101,30 +106,30 @@ def test_the_report_sums_up_the_counterfactual(spark, awkward_tables, tmp_path):
 
 
 def test_overlapping_periods_are_refused(spark, awkward_tables, tmp_path):
+    too_long = DateRange(DAYS[0], FLASH_MOB.first)
     with pytest.raises(ValueError, match="must end before"):
-        measure_campaign(spark, Dataset(awkward_tables).feed, DateRange(DAYS[0], FLASH_MOB.first), FLASH_MOB, str(tmp_path))
+        measure_campaign(spark, Dataset(awkward_tables).feed, too_long, FLASH_MOB, str(tmp_path))
 
 
-def test_controls_separate_a_regional_effect_from_growth(spark):
+def test_controls_separate_a_regional_effect_from_growth(spark, tmp_path):
     rng = np.random.default_rng(6)
-    growth = 1_000 + 30 * np.arange(48) + 150 * (np.arange(48) % 7 < 2)
-    lift = {"treated": 400, "spared": 0, "large": 0, "small": 0}
+    growth = 100 + 3 * np.arange(48) + 15 * (np.arange(48) % 7 < 2)
     rows = []
-    for (country, extra), share in zip(lift.items(), (1, 1, 3, 0.5)):
+    for user, (country, share, lift) in enumerate([("north", 1, 40), ("south", 1, 0), ("east", 3, 0), (None, 0.5, 0)]):
         for step, day in enumerate(DAYS):
-            views = int(share * growth[step] + rng.normal(0, 10) + extra * (step > 40))
-            rows.append((country, day, 50, 10, views, 10 / views, views / 50))
-    schema = "country string, event_date date, dau long, likes long, views long, ctr double, actions_per_user double"
-    series = impact.series_with_controls(frame(spark, rows, schema), "country", ["treated", "spared"])
-    summary = impact.impact_with_controls(impact.within_periods(series, BEFORE_FLASH_MOB, FLASH_MOB), ["country", "metric"])
-    spared, treated = records(summary.where("metric = 'views'"), "country")
-    assert treated["significant"] and treated["effect_low"] < 400 < treated["effect_high"]
-    assert not spared["significant"] and abs(spared["effect"]) < 20
-
-
-def test_naming_one_country_equals_its_turn_in_the_screening(spark, awkward_tables, tmp_path):
-    feed = Dataset(awkward_tables).feed
-    named = measure_regional_campaign(spark, feed, BEFORE_FLASH_MOB, FLASH_MOB, ["Norland"], str(tmp_path))
-    screened = campaigns.campaign_impact_with_controls(spark, awkward_tables).where("campaign_id = 1 AND country = 'Norland'")
-    effects = [[row["effect_high"] for row in records(rows, "metric")] for rows in (named, screened)]
-    assert len(effects[0]) == 5 and effects[0] == pytest.approx(effects[1])
+            views = int(share * growth[step] + rng.normal(0, 2) + lift * (day >= FLASH_MOB.first))
+            rows += [feed_row(user, str(day), country=country)] * views
+    feed, _ = write_logs(tmp_path, rows)
+    write_table(tmp_path / "campaigns.parquet", [(1, DAYS[0], FLASH_MOB.first, FLASH_MOB.last)], schemas.CAMPAIGNS)
+
+    named = measure_regional_campaign(spark, feed, BEFORE_FLASH_MOB, FLASH_MOB, ["north"], str(tmp_path / "report"))
+    *placebos, treated = records(named.where("metric = 'views'"), "treated")
+    assert treated["significant"] and treated["effect_low"] < 40 < treated["effect_high"]
+    assert len(placebos) == 3 and all(abs(row["relative_effect"]) < 0.02 for row in placebos)
+    inferred = campaigns.campaign_impact_with_controls(spark, str(tmp_path)).drop("campaign_id")
+    assert_same_rows(inferred, named.select(inferred.columns))
+
+
+def test_controls_cope_with_gaps_and_tiny_countries(spark, awkward_tables):
+    rows = records(campaigns.campaign_impact_with_controls(spark, awkward_tables))
+    assert rows and all(row["effect_low"] <= row["effect"] <= row["effect_high"] for row in rows)

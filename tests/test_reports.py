@@ -103,7 +103,8 @@ def test_longer_audiences_need_only_the_stored_sketches(spark, tmp_path):
 
 
 def test_estimated_quantiles_hold_their_ranks(spark, tables):
-    ctrs = {(row["event_date"], row["exp_group"]): row["ctrs"] for row in sql_records(tables, reporting_sql.DAILY_USER_CTRS)}
+    exact = sql_records(tables, reporting_sql.DAILY_USER_CTRS)
+    ctrs = {(row["event_date"], row["exp_group"]): row["ctrs"] for row in exact}
     quantiles = records(reporting.approx_ctr_quantiles(spark, tables))
     assert len(quantiles) == 6 * len(ctrs)
     for row in quantiles:

@@ -54,7 +54,8 @@ def test_bootstrap_replicates_follow_per_unit_weights(spark, tables):
 
 
 def test_bootstrap_intervals_of_all_experiments(spark, awkward_tables):
-    intervals = {row["experiment_id"]: row for row in records(experiments.bootstrap_ctr_difference(spark, awkward_tables))}
+    rows = records(experiments.bootstrap_ctr_difference(spark, awkward_tables))
+    intervals = {row["experiment_id"]: row for row in rows}
     assert sorted(intervals) == [1, 2, 3, 7]
     for same_ctr in (3, 7):
         assert set(intervals[same_ctr].values()) == {same_ctr, 0.0}

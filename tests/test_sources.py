@@ -32,7 +32,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
 def test_narrower_types_and_other_names_are_read_without_loss(spark, tmp_path):
     stored = schemas.columns(extra=schemas.TEXT, who=schemas.INT, time=TimestampNTZType())
     path = write_table(tmp_path / "log.parquet", [("x", 7, datetime(2023, 3, 12, 2, 30))], stored).location
-    rows = scan(spark, Source(path, renames={"who": "user_id"}), schemas.columns(time=schemas.TIME, user_id=schemas.LONG))
+    declared = schemas.columns(time=schemas.TIME, user_id=schemas.LONG)
+    rows = scan(spark, Source(path, renames={"who": "user_id"}), declared)
     assert rows.dtypes == [("time", "timestamp"), ("user_id", "bigint")]
     assert records(rows) == [{"time": at("2023-03-12 02:30:00"), "user_id": 7}]
 

@@ -36,7 +36,8 @@ class Replay:
             for name in LOGS:
                 rows = pq.read_table(f"{self.tables}/{name}.parquet").to_pylist()
                 ordered = [row for row in rows if sum(row["loaded_at"] >= cut for cut in CUTS) == part]
-                write_table(self.folder / name / f"{part}.parquet", ordered if in_order else rows[part::3], TABLES[name])
+                delivery = ordered if in_order else rows[part::3]
+                write_table(self.folder / name / f"{part}.parquet", delivery, TABLES[name])
             if part == 1 and fail_after:
                 self._fail(start, *fail_after)
             start().awaitTermination()
@@ -111,5 +112,6 @@ def test_a_running_stream_closes_a_quarter_an_hour_after_its_end_and_forgets_it(
         state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
     finally:
         query.stop()
-    assert [(row["ts"], row["feed_users"]) for row in records(spark.read.parquet(target))] == [(at("2023-07-01 10:00"), 5)]
+    (closed,) = records(spark.read.parquet(target))
+    assert (closed["ts"], closed["feed_users"]) == (at("2023-07-01 10:00:00"), 5)
     assert state_rows == 1

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.operators import impact
+from tidegauge.operators.controls import regional_impact
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_days
 from tidegauge.operators.kpis import daily_kpis, metric_series
@@ -48,5 +50,5 @@ def measure_regional_campaign(
 ) -> DataFrame:
     """Publish a campaign's effect in the countries where it ran, net of what all other countries did."""
     kpis = daily_kpis(with_labels(_events(spark, feed, baseline, campaign), ["country"]), ["country"])
-    points = impact.within_periods(impact.series_with_controls(kpis, "country", countries), baseline, campaign)
-    return Snapshots(spark, output).replace("summary", impact.impact_with_controls(points, ["country", "metric"]))
+    flagged = impact.within_periods(kpis, baseline, campaign).withColumn("treated", F.col("country").isin(*countries))
+    return Snapshots(spark, output).replace("summary", regional_impact(flagged, "country"))

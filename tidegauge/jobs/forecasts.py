@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.operators import forecast
+from tidegauge.operators import forecast, holdout
 from tidegauge.operators.events import app_events, feed_events
 from tidegauge.operators.filters import filter_date_range
 from tidegauge.operators.kpis import daily_kpis
@@ -37,9 +37,9 @@ def forecast_audience(
     period = DateRange(first_day, run_date - ONE_DAY)
     logs = (filter_date_range(log, period) for log in (scan_feed(spark, feed), scan_messages(spark, messages)))
     series = materialize(forecast.audience_histories(daily_kpis(app_events(*logs)), [], period))
-    split = forecast.time_split(series, period, [cutoff])
-    comparison = materialize(forecast.compare_models(split, [], from_launch=False))
-    ahead = forecast.daily_forecast(forecast.refit_chosen(series, comparison, []), period.last, horizon)
+    split = holdout.time_split(series, period, [cutoff])
+    comparison = materialize(holdout.compare_models(split, [], from_launch=False))
+    ahead = forecast.daily_forecast(holdout.refit_chosen(series, comparison, []), period.last, horizon)
     tables = {
         "holdout": comparison.select(
             "season_length", "averaged", "event_date", "actual", *forecast.COMPONENTS, "rmsse", "chosen"

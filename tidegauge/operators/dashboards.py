@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import time_bucket
-from tidegauge.operators.events import TOTALS, app_events, sum_by, union_all, with_zeros
+from tidegauge.operators.events import TOTALS, app_events, groups_of, sum_by, union_all, with_zeros
 from tidegauge.operators.filters import filter_time
 from tidegauge.operators.intraday import monitored_metrics_of
 from tidegauge.operators.kpis import by_scope, overlap_of, overview_of, segment_kpis
@@ -39,16 +39,25 @@ def dashboard_base(feed: DataFrame, messages: DataFrame, now: datetime) -> DataF
     return sum_by(known, ["event_date", "ts", "user_id", *FEED_FILTERS])
 
 
+def _including(totals: DataFrame, groups: DataFrame) -> DataFrame:
+    """The totals with a row of zeros for each of the groups that they lack."""
+    return sum_by(union_all([totals, with_zeros(groups, TOTALS)]), groups_of(totals), TOTALS)
+
+
 def dashboard_panels(base: DataFrame, now: datetime) -> dict[str, DataFrame]:
-    """The panel tables by name, all derived from one ``dashboard_base``."""
+    """The panel tables by name, all derived from one ``dashboard_base``.
+
+    A headline without activity today, and a silent quarter hour of the unfiltered view, show as zeros.
+    """
     feed = base.where("feed_rows > 0")
     scopes = segment_totals(by_scope(feed, as_utc(now).date()), FEED_FILTERS, ["scope"], total=True)
+    all_filters = by_segment(feed.select(*FEED_FILTERS).distinct(), FEED_FILTERS, total=True)
     quarters = segment_totals(base.where("ts IS NOT NULL"), APP_FILTERS, ["ts"], total=True)
-    silence = with_zeros(by_segment(every_bucket(base.sparkSession, Buckets.since_yesterday(now)), [], total=True), TOTALS)
+    all_quarters = by_segment(every_bucket(base.sparkSession, Buckets.since_yesterday(now)), [], total=True)
     return {
-        "feed_totals": overview_of(scopes),
+        "feed_totals": overview_of(_including(scopes, all_filters.withColumn("scope", F.lit("last_day")))),
         "feed_daily": segment_kpis(feed, FEED_FILTERS, total=True),
-        "live_quarter_hours": monitored_metrics_of(sum_by(quarters.unionByName(silence), [*SEGMENT, "ts"], TOTALS)),
+        "live_quarter_hours": monitored_metrics_of(_including(quarters, all_quarters)),
         "product_overlap": overlap_of(segment_totals(base, APP_FILTERS, total=True)),
     }
 

@@ -1,22 +1,23 @@
 """Forecasts for any number of series at once, with a damped local trend model.
 
-The model is a least-squares line, plus a level with a damped slope, plus an additive season. A series is
-one row, whose ``history`` array has an entry per calendar step, so its size never depends on the number of
-events. Fitting gives a row of parameters per series, from which forecasts are plain column arithmetic.
-Forecast steps count from 1, the first step after the fitted values.
+The model is a least-squares line, plus a level with a damped slope, plus an additive season. A series is one row
+whose ``history`` array has an entry per calendar step, so its size never depends on the number of events. Fitting
+gives a row of parameters per series, from which forecasts are plain column arithmetic. Forecast steps count from 1,
+the first step after the history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 from statistics import NormalDist
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.arrays import array_sum, last_entries
 from tidegauge.functions.clock import bucket_number, bucket_start
 from tidegauge.operators.events import app_events
 from tidegauge.operators.filters import filter_date_range
@@ -26,7 +27,7 @@ from tidegauge.periods import SECONDS_PER_HOUR, DateRange, epoch_day
 COMPONENTS = ("prediction", "trend", "seasonality", "low", "high")
 
 _Z_90 = NormalDist().inv_cdf(0.95)
-_MODEL = ("season_length", "averaged", "lead")
+_HOURS_PER_WEEK = 7 * 24
 _STATE = (
     "level_rate double, slope_rate double, season_rate double, "
     "final_level double, final_slope double, season array<double>, sse double"
@@ -52,8 +53,8 @@ class Model:
             raise ValueError("the season and the lead are at least one step long")
 
 
+MODEL_COLUMNS = tuple(field.name for field in fields(Model))
 WEEKLY = Model(7)
-CANDIDATES = (Model(7, averaged=True), Model(24))
 
 
 def histories(points: DataFrame, by: Sequence[str], step: Column, value: str, length: int) -> DataFrame:
@@ -68,24 +69,22 @@ def audience_histories(kpis: DataFrame, by: Sequence[str], period: DateRange) ->
     return histories(kpis, by, F.datediff("event_date", F.lit(period.first)), "dau", len(period))
 
 
-def _total(array: str) -> str:
-    return f"aggregate({array}, 0D, (total, term) -> total + term)"
-
-
 def with_global_trend(series: DataFrame) -> DataFrame:
     """Add the number of ``points`` and the least-squares line: ``global_slope``, and ``global_end`` at the last."""
-    moment = _total("transform(history, (value, i) -> value * (i - (points - 1) / 2))")
+    moment = array_sum(F.expr("transform(history, (value, i) -> value * (i - (points - 1) / 2))"))
+    spread = F.expr("greatest(pow(points, 3) - points, 1) / 12")
+    mean = array_sum("history") / F.col("points")
     return (
         series.withColumn("points", F.size("history"))
-        .withColumn("global_slope", F.expr(f"coalesce(try_divide(12 * {moment}, pow(points, 3) - points), 0)"))
-        .withColumn("global_end", F.expr(f"{_total('history')} / points + global_slope * (points - 1) / 2"))
+        .withColumn("global_slope", moment / spread)
+        .withColumn("global_end", mean + F.expr("global_slope * (points - 1) / 2"))
     )
 
 
 def with_models(series: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Repeat each history for every model, with a column for each of its attributes."""
+    """Repeat each series for every model, with a column for each of the model's attributes."""
     choices = ", ".join(f"struct({model.season_length:d}, {model.averaged}, {model.lead:d})" for model in models)
-    return series.selectExpr("*", f"inline(array({choices})) AS ({', '.join(_MODEL)})")
+    return series.selectExpr("*", f"inline(array({choices})) AS ({', '.join(MODEL_COLUMNS)})")
 
 
 def fit_models(series: DataFrame) -> DataFrame:
@@ -99,150 +98,81 @@ def fit_models(series: DataFrame) -> DataFrame:
         return pd.DataFrame(map(fit_damped_trend, residuals, season_length, averaged, lead))
 
     residuals = F.expr("transform(history, (value, i) -> value - (global_end - global_slope * (points - 1 - i)))")
-    fitted = with_global_trend(series).withColumn("state", smooth(residuals, *_MODEL))
-    return fitted.select("*", "state.*").drop("history", "state")
+    return (
+        with_global_trend(series)
+        .withColumn("state", smooth(residuals, *MODEL_COLUMNS))
+        .selectExpr("*", "state.*", "state.sse / greatest(points - season_length - 1, 1) AS noise_variance")
+        .drop("history", "state")
+    )
 
 
 def fit_forecaster(series: DataFrame, model: Model = WEEKLY) -> DataFrame:
-    """Fit one kind of model to every history."""
+    """Fit one kind of model to every series."""
     return fit_models(with_models(series, [model]))
 
 
-def _damped(steps: str) -> str:
-    """SQL for how far a slope of 1 carries the level in so many steps."""
+def _carry(steps: str) -> str:
+    """SQL for how far a damped slope of 1 carries the level in so many steps."""
     return f"({DAMPING}D * (1 - pow({DAMPING}D, {steps})) / (1 - {DAMPING}D))"
 
 
-def _with_predictions(steps: DataFrame) -> DataFrame:
-    """Evaluate each row's model at its ``step``.
+def _error_variance() -> Column:
+    """The variance at ``step``: that step's noise, what earlier noise leaves in the state, and the line's own error."""
+    left_in_level = f"level_rate * (1 + slope_rate * {_carry('lag')})"
+    left_in_season = "if(lag % season_length = 0, season_rate * (1 - level_rate), 0)"
+    weight = f"if(lag = 0, 1, {left_in_level} + {left_in_season})"
+    noise = F.expr(f"transform(sequence(0, step - 1), lag -> pow({weight}, 2))")
+    line = F.expr("1 / points + 12 * pow(step + (points - 1) / 2, 2) / greatest(pow(points, 3) - points, 1)")
+    return F.col("noise_variance") * (array_sum(noise) + line)
 
-    The bounds add up the one-step errors that the state passes on, and the error of the line itself.
-    """
-    passed_on = f"""level_rate * (1 + slope_rate * {_damped("lag")})
-        + if(lag % season_length = 0, season_rate * (1 - level_rate), 0)"""
-    state_error = _total(f"transform(sequence(0, step - 1), lag -> if(lag = 0, 1, pow({passed_on}, 2)))")
-    line_error = "1 / points + 12 * pow(step + (points - 1) / 2, 2) / greatest(pow(points, 3) - points, 1)"
-    noise = "sse / greatest(points - season_length - 1, 1)"
+
+def forecast(models: DataFrame, horizon: Column | int) -> DataFrame:
+    """A row per model and ``step``: ``prediction`` = ``trend`` + ``seasonality``, with 5% and 95% bounds."""
+    if isinstance(horizon, int) and horizon < 1:
+        raise ValueError("the horizon is at least one step")
+    components = {
+        "trend": F.expr(f"global_end + global_slope * step + final_level + final_slope * {_carry('step')}"),
+        "seasonality": F.expr("season[(step - 1) % season_length]"),
+        "margin": _Z_90 * F.sqrt(_error_variance()),
+    }
     return (
-        steps.selectExpr(
-            "*",
-            f"global_end + global_slope * step + final_level + final_slope * {_damped('step')} AS trend",
-            "season[(step - 1) % season_length] AS seasonality",
-            f"{_Z_90}D * sqrt({noise} * ({state_error} + {line_error})) AS margin",
-        )
+        models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumns(components)
         .withColumn("prediction", F.expr("trend + seasonality"))
         .selectExpr("*", "prediction - margin AS low", "prediction + margin AS high")
         .drop("margin")
     )
 
 
-def forecast(models: DataFrame, horizon: int) -> DataFrame:
-    """A row per model and ``step``: ``prediction`` = ``trend`` + ``seasonality``, with 5% and 95% bounds."""
-    if horizon < 1:
-        raise ValueError("the horizon is at least one step")
-    return _with_predictions(models.withColumn("step", F.expr(f"explode(sequence(1, {horizon:d}))")))
-
-
 def daily_forecast(models: DataFrame, last_fitted: Column | date, horizon: int) -> DataFrame:
     """``forecast`` for daily series, with each step's ``forecast_date``."""
     return forecast(models, horizon).withColumn("forecast_date", F.date_add(F.lit(last_fitted), F.col("step")))
 
 
-def time_split(series: DataFrame, period: DateRange, cutoffs: Sequence[date], horizon: int | None = None) -> DataFrame:
-    """Per ``cutoff``, keep the days before it as ``history`` and the next ``horizon`` (or all) as ``holdout``."""
-    if outside := [cutoff for cutoff in cutoffs if not period.first < cutoff <= period.last]:
-        raise ValueError(f"the cutoff {outside[0]} leaves no days to fit or none to hold out in {period}")
-    trained = F.datediff("cutoff", F.lit(period.first))
-    return series.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).withColumns(
-        {"history": F.slice("history", 1, trained), "holdout": F.slice("history", trained + 1, horizon or len(period))}
-    )
-
-
-def _naive_error(from_launch: bool = True) -> Column:
-    """The scale of RMSSE: the mean squared day-to-day change of ``history``, optionally from its first non-zero day."""
-    first = "int(array_position(transform(history, value -> value != 0), true))" if from_launch else "1"
-    squares = "transform(history, (value, i) -> pow(value - get(history, i - 1), 2))"
-    changes = _total(f"slice({squares}, {first} + 1, size(history))")
-    return F.expr(f"try_divide({changes}, size(history) - {first})")
-
-
-def holdout_predictions(splits: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Fit each model to a split's ``history`` alone and predict its holdout: a row per ``step``, with ``actual``."""
-    fitted = fit_models(with_models(splits, models))
-    steps = fitted.withColumn("step", F.expr("explode(sequence(1, size(holdout)))"))
-    return _with_predictions(steps).withColumns(
-        {"actual": F.expr("holdout[step - 1]"), "event_date": F.expr("date_add(cutoff, step - 1)")}
-    )
-
-
-def compare_models(
-    splits: DataFrame, by: Sequence[str], models: Sequence[Model] = CANDIDATES, from_launch: bool = True
-) -> DataFrame:
-    """Holdout predictions with each model's ``rmsse``. Each series' closest model is ``chosen``.
-
-    Ties go to the shorter season. With ``from_launch``, the zeros before a series begins do not shrink its scale.
-    """
-    series = [*by, "cutoff"]
-    error = F.avg(F.expr("pow(actual - prediction, 2)")).over(Window.partitionBy(*series, *_MODEL))
-    closest_first = Window.partitionBy(*series).orderBy("mse", *_MODEL)
-    return (
-        holdout_predictions(splits.withColumn("naive_mse", _naive_error(from_launch)), models)
-        # Two models that both fit exactly differ only by rounding, which must count as a tie.
-        .withColumn("mse", F.when(error > 1e-18, error).otherwise(0))
-        .withColumns({"rmsse": F.expr("sqrt(try_divide(mse, naive_mse))"), "chosen": F.rank().over(closest_first) == 1})
-    )
-
-
-def refit_chosen(series: DataFrame, comparison: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fit to each whole history the model that ``compare_models`` chose for it, keeping its ``holdout_rmsse``."""
-    choice = comparison.where("chosen AND step = 1").selectExpr(*by, *_MODEL, "rmsse AS holdout_rmsse")
-    paired = series.unionByName(choice, allowMissingColumns=True)
-    parts = (F.any_value(name, ignoreNulls=True).alias(name) for name in paired.columns if name not in by)
-    return fit_models(paired.groupBy(*by).agg(*parts))
-
-
-def _latest(count: int) -> Column:
-    """The last ``count`` entries of ``history``, with nulls in front if there are fewer."""
-    return F.expr(f"transform(sequence(-{count:d}, -1), back -> get(history, size(history) + back))")
-
-
-def backtest(splits: DataFrame, model: Model = WEEKLY) -> DataFrame:
-    """Holdout predictions beside ``last_season``, the latest fitted value at the same point of the season."""
-    predictions = holdout_predictions(splits.withColumn("recent", _latest(model.season_length)), [model])
-    return predictions.withColumn("last_season", F.expr("recent[(step - 1) % season_length]"))
-
-
-def baseline_scores(splits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``rmse`` and ``rmsse`` of three forecasts that need no fitting: the yardstick for any ``model``."""
-    baselines = {
-        "last_value": "history[points - 1]",
-        "last_week": "get(history, points - 7 + i % 7)",
-        "line": "global_end + global_slope * (i + 1)",
-    }
-    errors = (
-        f"{_total(f'transform(holdout, (actual, i) -> pow(actual - ({guess}), 2))')} / size(holdout) AS {name}"
-        for name, guess in baselines.items()
-    )
-    return (
-        with_global_trend(splits.withColumn("naive_mse", _naive_error()))
-        .selectExpr(*by, "naive_mse", *errors)
-        .unpivot([*by, "naive_mse"], list(baselines), "model", "mse")
-        .selectExpr(*by, "model", "sqrt(mse) AS rmse", "sqrt(try_divide(mse, naive_mse)) AS rmsse")
-    )
-
-
 def hourly_load_forecast(feed: DataFrame, messages: DataFrame, period: DateRange) -> DataFrame:
-    """The rows that both logs will get in each hour (``ts``) of the week after the period, never below zero.
+    """The rows that both logs will get in each hour (``ts``) of the week after the period, beside ``last_week``.
 
-    ``last_week`` is the count of the same hour a week earlier. The model is tuned to predict a week ahead: tuned
-    to the next hour, it would carry one busy evening through the whole forecast.
+    The model is fitted to the square roots of the counts, so that growth and noise are larger at the peaks than at
+    night. It is tuned to predict a day ahead; tuned to the next hour, it would carry one busy evening all week.
     """
-    week, first_hour, hours = 7 * 24, 24 * epoch_day(period.first), 24 * len(period)
+    first_hour = 24 * epoch_day(period.first)
+    hours = 24 * len(period)
     events = app_events(filter_date_range(feed, period), filter_date_range(messages, period))
     hourly = events.groupBy(bucket_number("time", SECONDS_PER_HOUR).alias("hour")).count()
-    series = histories(hourly, [], F.col("hour") - first_hour, "count", hours).withColumn("recent", _latest(week))
-    return forecast(fit_forecaster(series, Model(24, lead=week)), week).select(
+    roots = histories(hourly, [], F.col("hour") - first_hour, "count", hours).select(
+        F.transform("history", lambda count: F.sqrt(count)).alias("history"),
+        last_entries("history", _HOURS_PER_WEEK).alias("recent"),
+    )
+
+    def as_count(root: str) -> Column:
+        return F.expr(f"pow(greatest({root}, 0), 2)")
+
+    # Squaring the mean root would fall short of the mean count by the variance of the noise.
+    mean_count = (as_count("prediction - sqrt(noise_variance)") + as_count("prediction + sqrt(noise_variance)")) / 2
+    return forecast(fit_forecaster(roots, Model(24, lead=24)), _HOURS_PER_WEEK).select(
         bucket_start(F.col("step") + (first_hour + hours - 1), SECONDS_PER_HOUR).alias("ts"),
         F.expr("bigint(recent[step - 1]) AS last_week"),
-        *(F.expr(f"greatest({name}, 0) AS {name}") for name in ("prediction", "low", "high")),
+        mean_count.alias("prediction"),
+        as_count("low").alias("low"),
+        as_count("high").alias("high"),
     )

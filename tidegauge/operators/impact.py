@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.distributions import normal_tail
@@ -21,9 +21,10 @@ from tidegauge.operators.kernels import fit_local_level
 from tidegauge.periods import DateRange
 
 MIN_BASELINE_POINTS = 7
+IN_BASELINE = "event_date <= pre_end"
+IN_CAMPAIGN = "event_date >= start_date"
+
 _Z_95 = NormalDist().inv_cdf(0.975)
-_FITTED = "event_date <= pre_end"
-_JUDGED = "event_date >= start_date"
 
 
 def within_periods(series: DataFrame, baseline: DateRange, campaign: DateRange) -> DataFrame:
@@ -73,8 +74,8 @@ def fit_baselines(points: DataFrame, by: Sequence[str]) -> DataFrame:
     ``level_variance`` includes the drift over any days between the two periods.
     """
     periods = points.groupBy(*by).agg(
-        _in_date_order(_FITTED)["value"].alias("baseline"),
-        _in_date_order(_JUDGED).alias("judged"),
+        _in_date_order(IN_BASELINE)["value"].alias("baseline"),
+        _in_date_order(IN_CAMPAIGN).alias("judged"),
         F.expr("max(datediff(start_date, pre_end) - 1) AS days_between"),
     )
     return _with_level_fit(periods.where("size(judged) > 0")).selectExpr(
@@ -102,8 +103,8 @@ def counterfactual(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _period_means(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The judged days' mean, its forecast, and the variance of that forecast's error."""
+def period_means(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The judged days' mean, its forecast, and the ``variance`` of that forecast's error."""
     return fitted.withColumns({"days": F.size("judged"), "actual": F.col("judged.value")}).selectExpr(
         *by,
         "days",
@@ -113,7 +114,8 @@ def _period_means(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_verdict(means: DataFrame) -> DataFrame:
+def with_verdict(means: DataFrame) -> DataFrame:
+    """Turn ``period_means`` into an effect with its 95% interval, one-sided ``p_value`` and verdict."""
     z = F.expr("if(effect = 0, 0, coalesce(try_divide(abs(effect), sqrt(variance)), double('inf')))")
     return (
         means.withColumn("effect", F.expr("actual_mean - expected_mean"))
@@ -134,9 +136,9 @@ def _with_verdict(means: DataFrame) -> DataFrame:
 def impact_summary(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
     """The mean daily effect with its 95% interval, one-sided ``p_value`` and verdict.
 
-    The counterfactual is flat, so organic growth can pass for an effect; ``impact_with_controls`` removes it.
+    The counterfactual is flat, so organic growth can pass for an effect; ``controls`` can remove it.
     """
-    return _with_verdict(_period_means(fitted, by))
+    return with_verdict(period_means(fitted, by))
 
 
 def with_impact_sentence(summary: DataFrame) -> DataFrame:
@@ -150,77 +152,3 @@ def with_impact_sentence(summary: DataFrame) -> DataFrame:
         F.expr("if(significant, 'significant', 'not significant')"),
     )
     return summary.withColumn("summary", sentence)
-
-
-def series_with_controls(kpis: DataFrame, region: str, treated: Sequence[str] = ()) -> DataFrame:
-    """From daily KPIs per region: each metric's ``value`` beside ``control``, that of the untreated regions.
-
-    Without a list of ``treated`` regions, every region takes that part in turn. Controls are the day's total
-    less the treated share, so regions are never paired with each other.
-    """
-    counts = {"dau": "dau", "likes": "likes", "views": "views", "actions": "rint(actions_per_user * dau)"}
-    is_treated = F.col(region).isin(list(treated)) if treated else F.lit(True)
-    same_day = Window.partitionBy("event_date")
-
-    def elsewhere(count: Column) -> Column:
-        if treated:
-            return F.sum(F.when(~is_treated, count)).over(same_day)
-        return F.sum(count).over(same_day) - count
-
-    controls = {f"control_{name}": elsewhere(F.expr(f"double({sql})")) for name, sql in counts.items()}
-    return (
-        kpis.withColumns(controls)
-        .where(is_treated & (F.col("control_dau") > 0))
-        .selectExpr(
-            region,
-            "event_date",
-            """stack(5,
-                'dau', double(dau), control_dau,
-                'likes', double(likes), control_likes,
-                'views', double(views), control_views,
-                'ctr', ctr, try_divide(control_likes, control_views),
-                'actions_per_user', actions_per_user, control_actions / control_dau
-            ) AS (metric, value, control)""",
-        )
-        .dropna(subset=["value", "control"])
-    )
-
-
-def impact_with_controls(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``impact_summary``, but net of what each point's ``control`` value predicts.
-
-    The baseline gives a regression on the control (``control_weight``, ``control_r2``) and the drifting level
-    is fitted to what remains. The interval widens when the control leaves the range it had in the baseline.
-    """
-    regression = f"if({_FITTED}, value, NULL), control"
-    whole_series = Window.partitionBy(*by)
-    statistics = {
-        "control_weight": f"regr_slope({regression})",
-        "control_r2": f"regr_r2({regression})",
-        "fitted_points": f"regr_count({regression})",
-        "control_squares": f"regr_sxx({regression})",
-        "value_squares": f"regr_syy({regression})",
-        "control_before": f"regr_avgx({regression})",
-        "control_during": f"avg(if({_JUDGED}, control, NULL))",
-    }
-    weight_variance = "try_divide(value_squares * greatest(1 - control_r2, 0), (fitted_points - 2) * control_squares)"
-    remainders = (
-        points.withColumns({name: F.expr(sql).over(whole_series) for name, sql in statistics.items()})
-        .fillna(0, ["control_weight", "control_r2"])
-        .withColumns(
-            {
-                "value": F.expr("value - control_weight * control"),
-                "explained": F.expr("control_weight * control_during"),
-                "doubt": F.expr(f"coalesce({weight_variance}, 0) * pow(control_during - control_before, 2)"),
-            }
-        )
-    )
-    series = [*by, "control_weight", "control_r2", "explained", "doubt"]
-    means = _period_means(fit_baselines(remainders, series), series).withColumns(
-        {
-            "actual_mean": F.expr("actual_mean + explained"),
-            "expected_mean": F.expr("expected_mean + explained"),
-            "variance": F.expr("variance + doubt"),
-        }
-    )
-    return _with_verdict(means.drop("explained", "doubt"))

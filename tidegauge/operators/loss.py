@@ -132,6 +132,7 @@ def lost_user_traits(feed: DataFrame, day: date, baseline: date, traits: Sequenc
         .withColumns({name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(traits)})
     )
     counts = materialize(count_each_user_once(combinations, traits, ["baseline_users", "lost_users"]))
-    shares, everybody = counts.selectExpr("*", "lost_users / baseline_users AS loss_share"), F.coalesce(*traits).isNull()
+    shares = counts.withColumn("loss_share", F.expr("lost_users / baseline_users"))
+    everybody = F.coalesce(*traits).isNull()
     overall_share = shares.where(everybody).select("loss_share").scalar()
     return shares.where(~everybody).withColumn("expected_lost", F.col("baseline_users") * overall_share)

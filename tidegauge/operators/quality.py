@@ -12,7 +12,7 @@ from tidegauge.functions.clock import event_date, load_delay, start_of_day
 from tidegauge.operators.activity import PROFILE
 from tidegauge.operators.events import feed_events, sum_by, union_all
 
-_ROW_COUNTS = ("row_count", "late_rows", "unusable_rows", "incomplete_rows")
+_FLAWS = ("late_rows", "unusable_rows", "incomplete_rows")
 
 
 def _audit_log(log: DataFrame, usable: str, late_after: timedelta) -> DataFrame:
@@ -24,14 +24,14 @@ def _audit_log(log: DataFrame, usable: str, late_after: timedelta) -> DataFrame:
         F.expr(f"if({complete}, 0, count(*)) AS incomplete_rows"),
         F.lit(1).alias("profiles"),
     )
-    users = sum_by(profiles, ["event_date", "user_id"], [*_ROW_COUNTS, "profiles"])
+    users = sum_by(profiles, ["event_date", "user_id"], ["row_count", *_FLAWS, "profiles"])
     flagged = users.withColumn("conflicting_users", F.expr("int(profiles > 1)"))
     # Only this count has to shuffle whole rows. They are told apart by everything but their arrival time.
     distinct_rows = log.drop("loaded_at").distinct().groupBy(event_date().alias("event_date")).count()
     return (
-        sum_by(flagged, ["event_date"], [*_ROW_COUNTS, "conflicting_users"])
+        sum_by(flagged, ["event_date"], ["row_count", *_FLAWS, "conflicting_users"])
         .join(distinct_rows, "event_date")
-        .selectExpr("event_date", "row_count", "row_count - count AS repeated_rows", *_ROW_COUNTS[1:], "conflicting_users")
+        .selectExpr("event_date", "row_count", "row_count - count AS repeated_rows", *_FLAWS, "conflicting_users")
     )
 
 

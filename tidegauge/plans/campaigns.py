@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.jobs.campaigns import measure_campaign
 from tidegauge.operators import impact
 from tidegauge.operators.contests import contest_winners
+from tidegauge.operators.controls import infer_treated, regional_impact
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_date_range
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kpis import daily_kpis, metric_series
 from tidegauge.operators.segments import with_labels
 from tidegauge.plans.settings import BEFORE_FLASH_MOB, FLASH_MOB
-from tidegauge.session import scratch_folder
+from tidegauge.session import materialize, scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_table
 
 _COUNTRY_SERIES = ("campaign_id", "country", "metric")
@@ -64,12 +65,13 @@ def segment_campaign_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def campaign_impact_with_controls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every campaign's effect in each country, net of what the other countries predict for it.
+    """Every campaign's effect in each country, net of what the untreated countries predict for it.
 
-    The campaign table does not say where a campaign ran, so each country is taken as the treated one in turn.
-    Growth and app-wide campaigns move the controls too and cancel out; a regional campaign stands out.
+    The campaign table does not say where a campaign ran, so the countries that stand out are taken as ``treated``.
+    Growth and app-wide campaigns move all countries alike and cancel out.
     """
     kpis, campaigns = _campaign_kpis(spark, sf_dir, "country")
-    series = impact.series_with_controls(kpis, "country")
-    summary = impact.impact_with_controls(impact.within_campaigns(series, campaigns), _COUNTRY_SERIES)
-    return summary.select(*_COUNTRY_SERIES, "control_weight", "control_r2", *_EFFECT, "p_value", "significant")
+    flagged = infer_treated(materialize(impact.within_campaigns(kpis, campaigns)), "country", ["campaign_id"])
+    return regional_impact(flagged, "country", ["campaign_id"]).select(
+        *_COUNTRY_SERIES, "treated", "control_weight", "control_r2", *_EFFECT, "p_value", "significant"
+    )

@@ -61,16 +61,16 @@ def _welch(rows: str, value: str, by: str = "experiment_id") -> str:
     FROM (
         SELECT *, mean_treatment - mean_control AS effect,
                if(testable, -effect / sqrt(error_control + error_treatment), NULL) AS t,
-               if(testable, pow(error_control + error_treatment, 2)
-                   / (pow(error_control, 2) / (n_control - 1) + pow(error_treatment, 2) / (n_treatment - 1)), NULL) AS df
+               pow(error_control, 2) / (n_control - 1) + pow(error_treatment, 2) / (n_treatment - 1) AS unsteadiness,
+               if(testable, pow(error_control + error_treatment, 2) / unsteadiness, NULL) AS df
         FROM (
             SELECT {by},
                    count({value}) {_IS_CONTROL} AS n_control, count({value}) {_IS_TREATMENT} AS n_treatment,
                    avg({value}) {_IS_CONTROL} AS mean_control, avg({value}) {_IS_TREATMENT} AS mean_treatment,
                    var_samp({value}) {_IS_CONTROL} / n_control AS error_control,
                    var_samp({value}) {_IS_TREATMENT} / n_treatment AS error_treatment,
-                   n_control > 1 AND n_treatment > 1
-                       AND count(DISTINCT {value}) {_IS_CONTROL} + count(DISTINCT {value}) {_IS_TREATMENT} > 2 AS testable
+                   count(DISTINCT {value}) {_IS_CONTROL} > 1 OR count(DISTINCT {value}) {_IS_TREATMENT} > 1 AS varies,
+                   n_control > 1 AND n_treatment > 1 AND varies AS testable
             FROM {rows} GROUP BY {by}
         )
     ))"""

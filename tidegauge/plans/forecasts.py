@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.forecasts import fit_audience_models, forecast_audience, forecast_from_models
-from tidegauge.operators import forecast
+from tidegauge.operators import forecast, holdout
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.kpis import daily_kpis, segment_kpis
 from tidegauge.operators.segments import AUDIENCE_DIMENSIONS, SEGMENT, with_labels
@@ -50,14 +50,14 @@ def forecast_posterior_average(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_baseline_rmsse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout error of three simple forecasts for every city: what a fitted model has to beat."""
-    splits = forecast.time_split(_histories(spark, sf_dir, "city"), HISTORY, [FORECAST_CUTOFF])
-    return forecast.baseline_scores(splits, ["city"])
+    splits = holdout.time_split(_histories(spark, sf_dir, "city"), HISTORY, [FORECAST_CUTOFF])
+    return holdout.baseline_scores(splits, ["city"])
 
 
 def forecast_holdout_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two season lengths' holdout predictions and scores for every country, with the better one marked."""
-    splits = forecast.time_split(_histories(spark, sf_dir, "country"), HISTORY, [FORECAST_CUTOFF])
-    return forecast.compare_models(splits, ["country"], [forecast.Model(7), forecast.Model(24)]).selectExpr(
+    splits = holdout.time_split(_histories(spark, sf_dir, "country"), HISTORY, [FORECAST_CUTOFF])
+    return holdout.compare_models(splits, ["country"], [forecast.Model(7), forecast.Model(24)]).selectExpr(
         "country", "season_length", "event_date", "bigint(actual) AS actual", "prediction", "rmsse", "chosen"
     )
 
@@ -65,8 +65,8 @@ def forecast_holdout_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 def select_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every country's forecast from the model that did best on its own holdout, refitted on all days."""
     series = materialize(_histories(spark, sf_dir, "country"))
-    comparison = forecast.compare_models(forecast.time_split(series, HISTORY, [FORECAST_CUTOFF]), ["country"])
-    ahead = forecast.daily_forecast(forecast.refit_chosen(series, comparison, ["country"]), HISTORY.last, FORECAST_DAYS)
+    comparison = holdout.compare_models(holdout.time_split(series, HISTORY, [FORECAST_CUTOFF]), ["country"])
+    ahead = forecast.daily_forecast(holdout.refit_chosen(series, comparison, ["country"]), HISTORY.last, FORECAST_DAYS)
     return ahead.select("country", "forecast_date", "season_length", "holdout_rmsse", *forecast.COMPONENTS)
 
 
@@ -81,8 +81,8 @@ def segment_dau_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_rolling_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-week forecasts per country from four successive cutoffs, beside the week before as a yardstick."""
     cutoffs = [FORECAST_CUTOFF + timedelta(weeks=week) for week in range(4)]
-    splits = forecast.time_split(_histories(spark, sf_dir, "country"), HISTORY, cutoffs, horizon=7)
-    return forecast.backtest(splits).selectExpr(
+    splits = holdout.time_split(_histories(spark, sf_dir, "country"), HISTORY, cutoffs, horizon=7)
+    return holdout.backtest(splits).selectExpr(
         "country", "cutoff", "event_date", "bigint(actual) AS actual", "bigint(last_season) AS last_week", "prediction"
     )
 

@@ -55,7 +55,8 @@ def follow_metrics(
     lateness_seconds: int = 3_600,
 ) -> StreamingQuery:
     """Append the metrics of every closed quarter hour to a Parquet table, exactly once."""
-    return stream_writer(_follow(spark, feed, messages, lateness_seconds), progress, every).format("parquet").start(target)
+    quarters = _follow(spark, feed, messages, lateness_seconds)
+    return stream_writer(quarters, progress, every).format("parquet").start(target)
 
 
 def _without_gaps(quarters: DataFrame, buckets: Buckets) -> DataFrame:
@@ -86,7 +87,8 @@ def follow_alerts(
     history = Snapshots(spark, f"{progress}/history")
 
     def judge(batch: DataFrame, _batch_id: int) -> None:
-        quarters, number = materialize(batch), bucket_number("ts", _QUARTER_SECONDS)
+        quarters = materialize(batch)
+        number = bucket_number("ts", _QUARTER_SECONDS)
         first, last = quarters.agg(F.min(number), F.max(number)).first()
         judged_through = history.label()
         if judged_through is not None:
@@ -97,8 +99,8 @@ def follow_alerts(
         series = _without_gaps(quarters, fresh)
         if judged_through is not None:
             series = series.unionByName(history.read("points"))
-        verdicts = with_alert_message(detect_anomalies(series, rule=rule))
-        alert_table.post(verdicts.where((F.col("ts") >= fresh.start_of(first)) & (F.col("is_alert") == 1)), dashboard_link)
+        verdicts = detect_anomalies(series, rule=rule).where(F.col("ts") >= fresh.start_of(first))
+        alert_table.post(with_alert_message(verdicts.where("is_alert = 1")), dashboard_link)
         history.replace("points", series.where(F.col("ts") > fresh.start_of(last - rule.reach)), label=str(last))
 
     return stream_writer(_follow(spark, feed, messages, lateness_seconds), progress, every).foreachBatch(judge).start()
