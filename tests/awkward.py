@@ -123,7 +123,7 @@ def write_awkward_tables(folder: Path) -> None:
     write_table(folder / "slice_history.parquet", history, schemas.SLICES)
     experiments = [
         (1, day("2023-06-30"), day("2023-07-06"), 1, 2),
-        (2, day("2023-05-01"), day("2031-01-01"), 3, 0),
+        (2, day("2023-05-01"), day("9999-12-31"), 3, 0),
         (3, day("2023-07-01"), day("2023-07-20"), 2, 2),
         (4, day("2023-07-20"), day("2023-07-01"), 1, 2),
         (5, day("2023-07-16"), day("2023-07-16"), 1, 2),

@@ -18,6 +18,8 @@ def test_options_become_typed_arguments(tmp_path):
     settings.write_text(json.dumps({"location": "logs.feed", "format": "table", "renames": {"who": "user_id"}}))
     line = f"compare-linearized --feed {settings} --period 2023-07-01..2023-07-07 --pairs 1,2 0,3 --output out"
     assert vars(build_parser().parse_args(line.split())) == {
+        "master": None,
+        "conf": [],
         "command": compare_linearized,
         "feed": Source("logs.feed", "table", renames={"who": "user_id"}),
         "period": DateRange(date(2023, 7, 1), date(2023, 7, 7)),

@@ -52,6 +52,15 @@ def test_a_rerun_stores_the_day_once_and_leaves_others(spark, logs, tmp_path):
     assert files_of(target, DAYS[1]) == earlier_files
 
 
+def test_a_day_without_logs_is_withdrawn_but_not_deleted(spark, logs, tmp_path):
+    target = tmp_path / "slices"
+    load_slices(spark, *logs, DAYS[2], str(target))
+    files = files_of(target, DAYS[1])
+    assert load_slices(spark, *write_logs(tmp_path / "expired", []), DAYS[2], str(target)).isEmpty()
+    assert files_of(target, DAYS[1]) == files
+    assert load_slices(spark, *logs, DAYS[2], str(target)).count() == 3
+
+
 def test_unbalanced_slices_are_refused(spark, tmp_path):
     table = SliceTable(spark, str(tmp_path))
     rows = [(DAYS[0], name, "x", views, 0, 0, 0, 0, 0) for name, views in [("os", 1), ("age", 1), ("gender", 2)]]

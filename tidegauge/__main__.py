@@ -1,4 +1,4 @@
-"""Lets ``python -m tidegauge`` and ``spark-submit`` run the command line."""
+"""Lets ``python -m tidegauge`` run the command line."""
 
 from tidegauge.cli import main
 

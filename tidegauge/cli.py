@@ -123,13 +123,16 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, k
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. The parsed ``command`` is the function to call with the other values."""
-    parser = argparse.ArgumentParser(prog="tidegauge", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tidegauge", description=__doc__.replace("``", ""))
+    parser.add_argument("--master", help="where Spark runs; by default as Spark is configured")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in COMMANDS:
-        manual, types = inspect.getdoc(function).replace("%", "%%"), get_type_hints(function)
-        name = function.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=manual.splitlines()[0], description=inspect.getdoc(function))
+        manual = inspect.getdoc(function).replace("``", "")
+        summary = manual.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=manual)
         command.set_defaults(command=function)
+        types = get_type_hints(function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter, types[parameter.name])
     return parser
@@ -138,7 +141,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job prints the first rows of its result; a stream is waited for."""
     options = vars(build_parser().parse_args(arguments))
-    result = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+    command = options.pop("command")
+    master = options.pop("master")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = command(SparkSession.getActiveSession() or build_session(master, settings), **options)
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif isinstance(result, StreamingQuery):

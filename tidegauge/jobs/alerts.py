@@ -14,7 +14,7 @@ from tidegauge.periods import Buckets
 from tidegauge.session import materialize
 from tidegauge.sources import schemas
 from tidegauge.sources.partitioned import ParquetTable
-from tidegauge.sources.readers import Source, scan_feed, scan_messages
+from tidegauge.sources.readers import Source, scan_logs
 
 
 class AlertOutbox(ParquetTable):
@@ -43,10 +43,11 @@ def check_metrics(
     Each alert goes to ``outbox/alerts``, after its series and bands since yesterday have gone to ``outbox/charts``.
     ``legacy`` sees only quarter hours in which both logs have rows, and so misses outages.
     """
-    logs = scan_feed(spark, feed), scan_messages(spark, messages)
+    logs = scan_logs(spark, feed, messages)
     series = materialize(intraday_series(*logs, Buckets.since_yesterday(now), legacy))
-    verdicts = with_alert_message(latest_point(detect_anomalies(series, rule=rule), ["metric"], "ts"))
-    alerts, alert_table = verdicts.where("is_alert = 1"), AlertOutbox(spark, outbox)
+    verdicts = materialize(with_alert_message(latest_point(detect_anomalies(series, rule=rule), ["metric"], "ts")))
+    alerts = verdicts.where("is_alert = 1")
+    alert_table = AlertOutbox(spark, outbox)
     if not alerts.isEmpty():
         charts = smoothed_bands(series, rule=rule).join(alerts.selectExpr("metric", "ts AS alert_ts"), "metric")
         ParquetTable(spark, f"{outbox}/charts", charts.schema).append_missing(charts, ["metric", "alert_ts", "ts"])

@@ -17,7 +17,7 @@ from tidegauge.operators.sketches import audience_sketches, rolling_audience
 from tidegauge.periods import DateRange, as_utc
 from tidegauge.session import materialize
 from tidegauge.sources.partitioned import DayTable
-from tidegauge.sources.readers import Source, scan_feed, scan_messages
+from tidegauge.sources.readers import Source, scan_feed, scan_logs
 from tidegauge.sources.snapshots import Snapshots
 
 
@@ -42,7 +42,7 @@ def refresh_dashboards(spark: SparkSession, feed: Source, messages: Source, now:
 
     The logs are read once, and the tables replace their predecessors together or not at all.
     """
-    base = materialize(dashboard_base(scan_feed(spark, feed), scan_messages(spark, messages), now))
+    base = materialize(dashboard_base(*scan_logs(spark, feed, messages), now))
     panels = {name: rows.withColumn("as_of", F.lit(as_utc(now))) for name, rows in dashboard_panels(base, now).items()}
     return panel_values(Snapshots(spark, output).publish(panels))
 

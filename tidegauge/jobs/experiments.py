@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators.bootstrap import experiment_report
 from tidegauge.operators.experiments import (
     TEST_COLUMNS,
     arm_summary,
@@ -18,6 +17,7 @@ from tidegauge.operators.experiments import (
 )
 from tidegauge.operators.filters import filter_groups
 from tidegauge.operators.joins import Registry
+from tidegauge.operators.method_comparison import experiment_report
 from tidegauge.operators.resampling import Pool, aa_pvalues, false_positive_rate, pvalue_histogram
 from tidegauge.periods import DateRange
 from tidegauge.session import materialize
@@ -85,7 +85,8 @@ def compare_linearized(
 ) -> DataFrame:
     """Test linearized likes beside raw CTR for each (control, treatment) pair, to see which is more sensitive."""
     units, experiments = load_units(spark, feed, period, pairs)
-    units, metrics = with_adjusted_metrics(units, experiments), ["ctr", "linearized_likes"]
+    units = with_adjusted_metrics(units, experiments)
+    metrics = ["ctr", "linearized_likes"]
     tables = {
         "tests": metric_tests(units, experiments, metrics).select("experiment_id", *_PAIR, "metric", *TEST_COLUMNS),
         "histograms": metric_histograms(units, experiments, metrics),

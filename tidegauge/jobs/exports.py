@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date
+from tidegauge.operators.frames import union_all
 from tidegauge.session import materialize, side_by_side
 from tidegauge.sources.exports import EXPORT_FIELDS, parse_export_lines, scan_export_lines
 from tidegauge.sources.partitioned import DayTable, ParquetTable
@@ -26,7 +27,8 @@ def ingest_exports(spark: SparkSession, exports: Source, target: str, quarantine
     lines = materialize(parsed.withColumn("raw_line", F.when(~is_ok, F.col("raw_line"))))
     good = lines.where(is_ok).select(*_LINE, *fields, event_date().alias("event_date"))
     bad = lines.where(~is_ok).select(*_LINE, "raw_line", "status")
-    accepted, rejected = DayTable(spark, target, good.schema), ParquetTable(spark, quarantine, bad.schema)
+    accepted = DayTable(spark, target, good.schema)
+    rejected = ParquetTable(spark, quarantine, bad.schema)
     side_by_side(spark, lambda: accepted.append_missing(good, _LINE), lambda: rejected.append_missing(bad, _LINE))
-    stored = accepted.read().withColumn("status", F.lit("ok")).unionByName(rejected.read(), allowMissingColumns=True)
+    stored = union_all([accepted.read().withColumn("status", F.lit("ok")), rejected.read()])
     return stored.select("line_id", "status", *fields)

@@ -15,7 +15,7 @@ from tidegauge.operators.kpis import daily_kpis
 from tidegauge.operators.segments import with_labels
 from tidegauge.periods import ONE_DAY, DateRange
 from tidegauge.session import materialize
-from tidegauge.sources.readers import Source, scan_feed, scan_messages
+from tidegauge.sources.readers import Source, scan_feed, scan_logs
 from tidegauge.sources.snapshots import Snapshots
 
 
@@ -35,7 +35,7 @@ def forecast_audience(
     The unfinished run date is not part of the series.
     """
     period = DateRange(first_day, run_date - ONE_DAY)
-    logs = (filter_date_range(log, period) for log in (scan_feed(spark, feed), scan_messages(spark, messages)))
+    logs = (filter_date_range(log, period) for log in scan_logs(spark, feed, messages))
     series = materialize(forecast.audience_histories(daily_kpis(app_events(*logs)), [], period))
     split = holdout.time_split(series, period, [cutoff])
     comparison = materialize(holdout.compare_models(split, [], from_launch=False))

@@ -19,7 +19,7 @@ from tidegauge.periods import EPOCH, as_utc
 from tidegauge.session import side_by_side
 from tidegauge.sources import schemas
 from tidegauge.sources.partitioned import DayTable
-from tidegauge.sources.readers import Source, scan_feed, scan_messages
+from tidegauge.sources.readers import Source, scan_feed, scan_logs
 from tidegauge.sources.snapshots import Snapshots
 
 
@@ -46,7 +46,8 @@ def land_log(log: DataFrame, target: str, until: datetime | None = None) -> None
     """
     layout = StructType([*log.drop("event_date").schema, *schemas.columns(event_date=schemas.DATE, load=schemas.INT)])
     table = DayTable(log.sparkSession, target, layout, then_by=["load"])
-    begun, finished = table.location / "_loads" / "begun", table.location / "_loads" / "finished"
+    begun = table.location / "_loads" / "begun"
+    finished = table.location / "_loads" / "finished"
     bounds = [None, *sorted(map(int, begun.names()))]
     if (end := _increment_end(log, bounds[-1], until)) is not None:
         (begun / str(end)).touch()
@@ -59,7 +60,7 @@ def land_log(log: DataFrame, target: str, until: datetime | None = None) -> None
 
 def land_logs(spark: SparkSession, feed: Source, messages: Source, target: str, until: datetime | None = None) -> None:
     """Copy the new rows of both logs into ``target/feed`` and ``target/messages``, organised by day."""
-    logs = scan_feed(spark, feed), scan_messages(spark, messages)
+    logs = scan_logs(spark, feed, messages)
     copies = (partial(land_log, log, copy.location, until) for log, copy in zip(logs, landed_logs(target)))
     side_by_side(spark, *copies)
 
@@ -74,7 +75,8 @@ def update_users(spark: SparkSession, feed: Source, target: str, until: datetime
 
     The table and the point it has reached are published in one step, so no row is ever counted twice.
     """
-    log, table = scan_feed(spark, feed), Snapshots(spark, target)
+    log = scan_feed(spark, feed)
+    table = Snapshots(spark, target)
     reached = table.label()
     start, known_users = (None, None) if reached is None else (int(reached), table.read("users"))
     end = _increment_end(log, start, until)

@@ -31,9 +31,7 @@ def post_digest(spark: SparkSession, feed: Source, run_date: date, outbox: str)
     return table.read().where(f"event_date = DATE '{run_date}' - 1")
 
 
-def restate_kpis(
-    spark: SparkSession, feed: Source, run_date: date, target: str, days: int | None = None
-) -> DataFrame:
+def restate_kpis(spark: SparkSession, feed: Source, run_date: date, target: str, days: int | None = None) -> DataFrame:
     """Correct the daily KPI table for rows that missed the morning report, and return the figures side by side.
 
     Days that the table lacks are first stored as they were reported. Only the last ``days`` days are examined, or
@@ -41,7 +39,8 @@ def restate_kpis(
     """
     log = scan_feed(spark, feed)
     log = filter_complete_days(log, run_date) if days is None else filter_last_days(log, run_date, days)
-    figures, table = materialize(reported_and_final_kpis(log)), Snapshots(spark, target)
+    figures = materialize(reported_and_final_kpis(log))
+    table = Snapshots(spark, target)
     kpis = ("dau", "likes", "views")
     as_reported = figures.selectExpr("event_date", *(f"reported_{name} AS {name}" for name in kpis))
     table.upsert("daily_kpis", as_reported, ["event_date"], keep_stored=True)

@@ -14,8 +14,9 @@ from tidegauge.sources import schemas
 from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.snapshots import Snapshots
 
-# Lies in a day's folder, so it disappears whenever the day is written again.
+# These markers lie in a day's folder, so they lapse whenever the day is written again.
 _COMPLETE = "_COMPLETE"
+_WITHDRAWN = "_WITHDRAWN"
 
 
 class UnbalancedSlices(ValueError):
@@ -30,24 +31,34 @@ class SliceTable(DayTable):
         self._repairs = Snapshots(spark, (self.location / "_repairs").path)
         self._apply_pending_repair()
 
+    def read(self) -> DataFrame:
+        """All stored rows but those of withdrawn days."""
+        return super().read().where(~F.col("event_date").isin(self.days_marked(_WITHDRAWN)))
+
+    def stored_days(self) -> list[date]:
+        """The days that have rows, in order."""
+        return sorted(set(super().stored_days()) - self.days_marked(_WITHDRAWN))
+
     def replace_days(self, slices: DataFrame, days: Iterable[date]) -> None:
-        """Let all stored rows of the days give way to ``slices``, unless these are unbalanced."""
+        """Let all stored rows of the days give way to ``slices``, unless these are unbalanced.
+
+        A day that now has no slices is only marked as withdrawn. Its files stay, because the likely cause is that
+        its logs have expired, and then they are the only copy.
+        """
         slices = materialize(slices)
         balance = dict(day_balance(slices).collect())
         if unbalanced := sorted(str(day) for day, balanced in balance.items() if not balanced):
             raise UnbalancedSlices(f"the dimensions' totals differ on {', '.join(unbalanced)}")
         self.replace_partitions(self.one_file_per_day(slices))
-        for day in set(days).intersection(self.stored_days()).difference(balance):
-            slices.limit(0).drop("event_date").write.mode("overwrite").parquet(self.day_folder(day).path)
+        self.mark_days(set(days).difference(balance), _WITHDRAWN)
 
     def mark_complete(self, days: Iterable[date]) -> None:
         """Record that these days were written in full."""
-        for day in set(days).intersection(self.stored_days()):
-            (self.day_folder(day) / _COMPLETE).touch()
+        self.mark_days(days, _COMPLETE)
 
     def complete_days(self) -> set[date]:
         """The days whose last write is known to have finished."""
-        return {day for day in self.stored_days() if (self.day_folder(day) / _COMPLETE).exists()}
+        return self.days_marked(_COMPLETE)
 
     def repair(self, except_days: Collection[date] = ()) -> None:
         """Rewrite the days that store a key more than once, keeping its greatest row.

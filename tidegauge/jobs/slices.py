@@ -14,7 +14,7 @@ from tidegauge.operators.slices import daily_slices
 from tidegauge.periods import ONE_DAY, DateRange
 from tidegauge.sources import schemas
 from tidegauge.sources.partitioned import days_of
-from tidegauge.sources.readers import Source, scan, scan_feed, scan_messages
+from tidegauge.sources.readers import Source, scan, scan_logs
 
 
 def _load(table: SliceTable, feed: DataFrame, messages: DataFrame, days: Sequence[date], legacy: bool = False) -> None:
@@ -29,8 +29,9 @@ def load_slices(
 
     ``legacy`` reproduces the old counting rules, double counting included, for reconciling a migration.
     """
-    logs = scan_feed(spark, feed), scan_messages(spark, messages)
-    table, yesterday = SliceTable(spark, target), [run_date - ONE_DAY]
+    logs = scan_logs(spark, feed, messages)
+    table = SliceTable(spark, target)
+    yesterday = [run_date - ONE_DAY]
     _load(table, *logs, yesterday, legacy)
     return table.read_days(yesterday)
 
@@ -45,8 +46,9 @@ def import_slices(spark: SparkSession, history: Source, target: str) -> DataFram
 
 def reload_slices(spark: SparkSession, feed: Source, messages: Source, period: DateRange, target: str) -> DataFrame:
     """Replace some days with fresh slices, repair keys that are stored twice on others, and return the table."""
-    logs = scan_feed(spark, feed), scan_messages(spark, messages)
-    table, days = SliceTable(spark, target), list(period)
+    logs = scan_logs(spark, feed, messages)
+    table = SliceTable(spark, target)
+    days = list(period)
     _load(table, *logs, days)
     table.repair(except_days=days)
     return table.read()
@@ -55,11 +57,11 @@ def reload_slices(spark: SparkSession, feed: Source, messages: Source, period: D
 def backfill_slices(
     spark: SparkSession, feed: Source, messages: Source, period: DateRange, target: str, days_per_load: int = 31
 ) -> DataFrame:
-    """Load the days of a period that have log rows and are not complete yet, and return the table.
+    """Load the days of a past period that have log rows and are not complete yet, and return the table.
 
     Progress is saved every ``days_per_load`` days, which is the most work that a stop can cost.
     """
-    logs = [filter_date_range(log, period) for log in (scan_feed(spark, feed), scan_messages(spark, messages))]
+    logs = [filter_date_range(log, period) for log in scan_logs(spark, feed, messages)]
     table = SliceTable(spark, target)
     pending = sorted(set(days_of(app_events(*logs))) - table.complete_days())
     for start in range(0, len(pending), days_per_load):

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.operators.events import app_events, feed_events, message_events, sum_by, union_all
+from tidegauge.operators.events import app_events, feed_events, message_events
+from tidegauge.operators.frames import sum_by, union_all
 
 USER_DAY = ("event_date", "user_id")
 PROFILE = ("gender", "age", "os")

@@ -58,7 +58,8 @@ def _earlier_values(in_order: WindowSpec, history: int) -> Column:
 
 def _quantile(earlier: str, history: int, level: float) -> Column:
     below, fraction = divmod(level * (history - 1), 1)
-    lower, upper = f"{earlier}[{below:.0f}]", f"{earlier}[{below + 1:.0f}]"
+    lower = f"{earlier}[{below:.0f}]"
+    upper = f"{earlier}[{below + 1:.0f}]"
     return F.expr(f"if({earlier}[0] IS NULL, NULL, {lower} + {fraction}D * ({upper} - {lower}))")
 
 
@@ -185,7 +186,8 @@ def segment_anomalies(
     """
     events = feed_events(filter_closed_buckets(feed, buckets))
     numbered = events.withColumn("bucket", bucket_number("time", buckets.seconds))
-    point, series = [*SEGMENT, "bucket"], [*SEGMENT, "metric"]
+    point = [*SEGMENT, "bucket"]
+    series = [*SEGMENT, "metric"]
     metrics = segment_totals(numbered, dimensions, ["bucket"])
     observed = metrics_to_long(metrics, point, ["feed_users", "likes", "views"]).where("value > 0")
     filled = fill_gaps(observed, series, "bucket", "value", buckets.first, buckets.last, rule.reach)

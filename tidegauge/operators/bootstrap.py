@@ -1,4 +1,4 @@
-"""Poisson bootstrap of the arms' pooled CTR, and all CTR tests side by side."""
+"""Poisson bootstrap of the arms' pooled CTR."""
 
 from __future__ import annotations
 
@@ -8,15 +8,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.events import sum_by, union_all
-from tidegauge.operators.experiments import ARM, EXPERIMENT, bucket_ctr, with_adjusted_metrics
+from tidegauge.operators.experiments import ARM, EXPERIMENT
+from tidegauge.operators.frames import sum_by
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kernels import poisson_sums
-from tidegauge.operators.series import metrics_to_long
-from tidegauge.operators.significance import ARMS, both_tests, in_arm
+from tidegauge.operators.significance import ARMS, in_arm
 
 
-def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2000) -> DataFrame:
+def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2_000) -> DataFrame:
     """Per experiment and ``replicate``: both arms' pooled CTR under Poisson(1) unit weights, and the difference.
 
     Replicate 0 is the observed sample, in which every weight is 1.
@@ -70,29 +69,3 @@ def bootstrap_difference(replicates: DataFrame) -> DataFrame:
             F.expr("avg(int(resampled > 0)) AS share_positive"),
         )
     )
-
-
-def experiment_report(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2000) -> DataFrame:
-    """Six ways to compare CTR, a row per experiment and ``method``, each with its signed effect.
-
-    The methods can disagree, which is informative: a change that helps some users and hurts others moves the
-    rank tests but not the mean. This reads ``units`` several times, so materialize it first.
-    """
-    users = experiments.pad(with_adjusted_metrics(units, experiments))
-    buckets = experiments.pad(bucket_ctr(units)).selectExpr(*ARM, "'bucket' AS metric", "ctr AS value")
-    samples = metrics_to_long(users, ARM, ["ctr", "smoothed_ctr"]).unionByName(buckets)
-    prefix = "CASE metric WHEN 'ctr' THEN '' WHEN 'smoothed_ctr' THEN 'smoothed_' ELSE 'bucket_' END"
-    tests = (
-        both_tests(samples, "value", [*EXPERIMENT, "metric"])
-        .selectExpr(
-            *EXPERIMENT,
-            "effect",
-            f"""stack(2, {prefix} || 'welch', t, p_value, {prefix} || 'mann_whitney', u, u_p_value)
-                AS (method, statistic, p_value)""",
-        )
-        .where("method != 'smoothed_mann_whitney'")
-    )
-    interval = bootstrap_difference(poisson_bootstrap(units, experiments, seed, replicates))
-    return union_all([tests, interval.withColumn("method", F.lit("bootstrap"))]).select(
-        *EXPERIMENT, "method", "effect", "statistic", "p_value", "ci_low", "ci_high"
-    )

@@ -125,7 +125,8 @@ def retention_gap(retention: DataFrame, first: str = "organic", second: str = "a
 def cohort_followup(retention: DataFrame, cohort_date: date, source: str) -> DataFrame:
     """One cohort's churn day by day, beside that of all other cohorts of the same source."""
     followed = F.col("cohort_date") == cohort_date
-    (size, share), (_, other_share) = _pooled(followed), _pooled(~followed)
+    size, share = _pooled(followed)
+    _, other_share = _pooled(~followed)
     return (
         retention.where(F.col("source") == source)
         .groupBy("day_offset")

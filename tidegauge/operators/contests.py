@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date
 from tidegauge.functions.text import has_hashtag
-from tidegauge.operators.events import feed_events, sum_by
+from tidegauge.operators.events import feed_events
+from tidegauge.operators.frames import sum_by
 from tidegauge.operators.joins import Registry
 
 

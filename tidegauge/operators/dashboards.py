@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import time_bucket
-from tidegauge.operators.events import TOTALS, app_events, groups_of, sum_by, union_all, with_zeros
+from tidegauge.operators.events import COUNTERS, TOTALS, app_events, groups_of
 from tidegauge.operators.filters import filter_time
+from tidegauge.operators.frames import sum_by, union_all, with_zeros
 from tidegauge.operators.intraday import monitored_metrics_of
 from tidegauge.operators.kpis import by_scope, overlap_of, overview_of, segment_kpis
-from tidegauge.operators.segments import SEGMENT, by_segment, segment_totals
+from tidegauge.operators.segments import by_segment, segment_totals
 from tidegauge.operators.series import every_bucket, metrics_to_long
 from tidegauge.periods import Buckets, as_utc
 
@@ -36,7 +37,7 @@ def dashboard_base(feed: DataFrame, messages: DataFrame, now: datetime) -> DataF
     is_live = (F.col("time") >= live.start_of(live.first)) & (F.col("time") < live.start_of(live.last + 1))
     events = app_events(filter_time(feed, end=now), filter_time(messages, end=now))
     known = events.where(F.col("loaded_at") <= as_utc(now)).withColumn("ts", F.when(is_live, time_bucket()))
-    return sum_by(known, ["event_date", "ts", "user_id", *FEED_FILTERS])
+    return sum_by(known, ["event_date", "ts", "user_id", *FEED_FILTERS], COUNTERS)
 
 
 def _including(totals: DataFrame, groups: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ incremental loads give the same figures as one pass over the raw rows. These fun
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date
+from tidegauge.operators.frames import sum_by, union_all, with_zeros
 
 # What one log row adds to each counter. Actions are matched exactly, and repeated rows count again.
 _FEED_ROW = {
@@ -46,21 +46,11 @@ def message_events(messages: DataFrame) -> DataFrame:
     return _with_counters(messages, _MESSAGE_ROW)
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeats. A column that a table lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both logs in one table, which replaces a join between them."""
     return union_all([feed_events(feed), message_events(messages)])
 
 
-def sum_by(rows: DataFrame, by: Sequence[str], measures: Sequence[str] = COUNTERS) -> DataFrame:
-    """Sum the measures per group, keeping their names."""
-    return rows.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
-
-
 def with_audiences(per_user: DataFrame) -> DataFrame:
     """Add to counter rows, each of one user, a 1 for every audience that the user belongs to."""
     return per_user.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _USER_ROW.items()))
@@ -71,7 +61,7 @@ def totals(events: DataFrame, by: Sequence[str], expected: DataFrame | None = No
 
     Summing per user first turns distinct counts into plain sums, which streams can compute too.
     """
-    per_user = with_audiences(sum_by(events, [*by, "user_id"]))
+    per_user = with_audiences(sum_by(events, [*by, "user_id"], COUNTERS))
     if expected is not None:
         per_user = union_all([per_user, with_zeros(expected, TOTALS)])
     return sum_by(per_user, by, TOTALS)
@@ -80,8 +70,3 @@ def totals(events: DataFrame, by: Sequence[str], expected: DataFrame | None = No
 def groups_of(table_of_totals: DataFrame) -> list[str]:
     """The columns that a result of ``totals`` is grouped by."""
     return [name for name in table_of_totals.columns if name not in TOTALS]
-
-
-def with_zeros(groups: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Give groups zero measures. Added to the input of a sum, they appear in its result without a join."""
-    return groups.selectExpr("*", *(f"0L AS {name}" for name in measures))

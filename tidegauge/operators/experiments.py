@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidegauge.functions.distributions import chi_square_tail
 from tidegauge.functions.hashing import hash_bucket
 from tidegauge.functions.ratios import ctr, ratio
-from tidegauge.operators.events import feed_events, message_events, sum_by
+from tidegauge.operators.events import feed_events, message_events
 from tidegauge.operators.filters import filter_complete_days
+from tidegauge.operators.frames import sum_by
 from tidegauge.operators.histograms import histogram
 from tidegauge.operators.joins import Registry, join_lookup
 from tidegauge.operators.segments import SEGMENT, segment_events
@@ -42,7 +43,7 @@ def comparisons(spark: SparkSession, period: DateRange, pairs: Sequence[tuple[in
         f"""SELECT *, DATE '{period.first}' AS start_date, DATE '{period.last}' AS end_date
         FROM VALUES {rows} AS pairs (experiment_id, control_group, treatment_group)"""
     )
-    return Registry(table, size=len(pairs), weeks=len(pairs) * (len(period) // 7 + 2), span=period)
+    return Registry(table, size=len(pairs), days=len(pairs) * len(period), span=period)
 
 
 def experiment_events(feed: DataFrame, experiments: Registry) -> DataFrame:

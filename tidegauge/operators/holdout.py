@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.arrays import array_sum, last_entries
 from tidegauge.functions.ratios import ratio
-from tidegauge.operators.events import union_all
 from tidegauge.operators.forecast import (
     MODEL_COLUMNS,
     WEEKLY,
@@ -24,6 +23,7 @@ from tidegauge.operators.forecast import (
     with_global_trend,
     with_models,
 )
+from tidegauge.operators.frames import union_all
 from tidegauge.periods import DateRange
 
 CANDIDATES = (Model(7, averaged=True), Model(24))

@@ -33,10 +33,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], at_most:
     return salted.join(replicated, [*on, "_salt"]).drop("_salt")
 
 
-def _week(day: str) -> Column:
-    return F.expr(f"floor(unix_date({day}) / 7)")
-
-
 @dataclass(frozen=True)
 class Registry:
     """A table of dated periods, such as experiments or campaigns, with its measured size.
@@ -44,27 +40,23 @@ class Registry:
     Attributes:
         table: A row per period, which runs from the column named by ``start`` through ``end_date``.
         size: The number of rows.
-        weeks: The number of calendar weeks that the periods touch, summed over the rows.
+        days: The sum of the periods' lengths.
         span: From the earliest to the latest day of any period; None if no period has a day.
     """
 
     table: DataFrame
     size: int
-    weeks: int
+    days: int
     span: DateRange | None
     start: str = "start_date"
 
     @classmethod
     def measure(cls, table: DataFrame, start: str = "start_date") -> Registry:
         """Measure the table with one small aggregate."""
-        has_days = F.col(start) <= F.col("end_date")
-        size, weeks, first, last = table.agg(
-            F.count("*"),
-            F.sum(F.when(has_days, _week("end_date") - _week(start) + 1)),
-            F.min(F.when(has_days, F.col(start))),
-            F.max(F.when(has_days, F.col("end_date"))),
+        size, days, first, last = table.selectExpr(
+            "count(*)", f"sum(greatest(datediff(end_date, {start}) + 1, 0))", f"min({start})", "max(end_date)"
         ).first()
-        return cls(table, size, weeks or 0, DateRange(first, last) if weeks else None, start)
+        return cls(table, size, days or 0, DateRange(first, last) if days else None, start)
 
     def narrow(self, log: DataFrame) -> DataFrame:
         """The part of a log that the periods can cover, as a filter that reaches the scan."""
@@ -73,13 +65,19 @@ class Registry:
     def match(self, rows: DataFrame) -> DataFrame:
         """Pair each row with every period that covers its ``event_date``.
 
-        Periods are spread over the weeks they touch, which turns the range join into an equi-join.
+        The calendar is cut into blocks and each period is listed under the blocks that it touches, which turns the
+        range join into an equi-join. With blocks as long as the average period, the list has at most 3 * size rows.
         """
-        weeks = self.table.where(f"{self.start} <= end_date").withColumn(
-            "_week", F.explode(F.sequence(_week(self.start), _week("end_date")))
+        block_days = self.days // max(self.size, 1) + 1
+
+        def block(day: str) -> Column:
+            return F.expr(f"floor(unix_date({day}) / {block_days})")
+
+        listed = self.table.where(f"{self.start} <= end_date").withColumn(
+            "_block", F.explode(F.sequence(block(self.start), block("end_date")))
         )
-        paired = join_lookup(rows.withColumn("_week", _week("event_date")), weeks, ["_week"], self.weeks)
-        return paired.where(f"event_date BETWEEN {self.start} AND end_date").drop("_week")
+        paired = join_lookup(rows.withColumn("_block", block("event_date")), listed, ["_block"], 3 * self.size)
+        return paired.where(f"event_date BETWEEN {self.start} AND end_date").drop("_block")
 
     def pad(self, rows: DataFrame) -> DataFrame:
         """Add a row without values for each period, so that an aggregate also reports the empty ones."""

@@ -30,7 +30,9 @@ _QUADRATURE_WEIGHTS = np.array(list(product(_NODE_WEIGHTS, repeat=3))).prod(axis
 def fit_local_level(values: np.ndarray) -> dict[str, float]:
     """Maximum-likelihood fit of a random-walk level seen through noise, by a Kalman filter per variance ratio."""
     level = np.full_like(_VARIANCE_RATIOS, values[0])
-    gain, squares, log_spreads = np.ones_like(level), np.zeros_like(level), np.zeros_like(level)
+    gain = np.ones_like(level)
+    squares = np.zeros_like(level)
+    log_spreads = np.zeros_like(level)
     for value in values[1:]:
         spread = gain + _VARIANCE_RATIOS + 1
         gain = 1 - 1 / spread
@@ -58,7 +60,8 @@ def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool,
     mean state under a flat prior. Forecasts are linear in the state, so that state gives the mean forecast.
     """
     level_rate, slope_rate, season_rate = _QUADRATURE_RATES if averaged else _SEARCH_RATES
-    slope_gain, season_gain = level_rate * slope_rate, season_rate * (1 - level_rate)
+    slope_gain = level_rate * slope_rate
+    season_gain = season_rate * (1 - level_rate)
     phases = np.arange(len(residuals)) % season_length
     phase_means = np.bincount(phases, residuals, season_length) / np.bincount(phases, None, season_length).clip(1)
     season = np.outer(phase_means, np.ones_like(level_rate))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date, hour_of_day
-from tidegauge.operators.events import feed_events, sum_by, with_zeros
+from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_date_range, filter_days, filter_time
+from tidegauge.operators.frames import sum_by, with_zeros
 from tidegauge.operators.kpis import daily_kpis, segment_kpis
 from tidegauge.operators.segments import SEGMENT, count_each_user_once, forget_single_row_users, with_labels
 from tidegauge.operators.series import every_day

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date, load_delay, start_of_day
 from tidegauge.operators.activity import PROFILE
-from tidegauge.operators.events import feed_events, sum_by, union_all
+from tidegauge.operators.events import feed_events
+from tidegauge.operators.frames import sum_by, union_all
 
 _FLAWS = ("late_rows", "unusable_rows", "incomplete_rows")
 

@@ -5,6 +5,7 @@ Every draw is a hash of the seed and its own coordinates, so a retried task repe
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -37,16 +38,21 @@ class Pool:
     def of(cls, units: DataFrame) -> Pool:
         """Number the units within hash shards, then add each shard's offset, so that no task holds an arm.
 
-        This counts the shards at once, and the draws read ``units`` again: materialize it first.
+        The shard sizes, a fixed number per arm, are fetched at once. Draws read ``units`` again, so materialize it.
         """
         eligible = units.where("ctr IS NOT NULL").withColumn("shard", uniform_index(_SHARDS_PER_ARM, "user_id"))
-        sizes = {(group, shard): size for group, shard, size in eligible.groupBy(*_SHARD).count().collect()}
-        arms, start, offset = {}, 0, F.lit(None).cast("long")
-        for group in sorted({group for group, _ in sizes}):
-            starts = list(accumulate((sizes.get((group, shard), 0) for shard in range(_SHARDS_PER_ARM)), initial=start))
-            shard_start = F.expr(f"array({', '.join(f'{position}L' for position in starts)})[int(shard)]")
-            offset = F.when(F.col("exp_group") == group, shard_start).otherwise(offset)
-            arms[group], start = range(start, starts[-1]), starts[-1]
+        shard_sizes: dict[int, list[int]] = defaultdict(lambda: [0] * _SHARDS_PER_ARM)
+        for group, shard, size in eligible.groupBy(*_SHARD).count().collect():
+            shard_sizes[group][shard] = size
+
+        arms = {}
+        taken = 0
+        offset = F.lit(None).cast("long")
+        for group, sizes in sorted(shard_sizes.items()):
+            shard_starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=taken))
+            offset = F.when(F.col("exp_group") == group, F.expr(f"array({shard_starts})[int(shard)]")).otherwise(offset)
+            arms[group] = range(taken, taken + sum(sizes))
+            taken += sum(sizes)
         position = offset + F.row_number().over(Window.partitionBy(*_SHARD).orderBy("user_id")) - 1
         return cls(eligible.select(position.alias("position"), "exp_group", "user_id", "ctr"), arms)
 
@@ -78,7 +84,7 @@ def aa_pvalues(
     """
     draws = pool.draw([group for pair in pairs for group in pair], seed, replicates, size)
     samples = draws.groupBy("replicate", "sample").agg(*moments("ctr"))
-    side_by_side = (
+    per_arm = (
         F.expr(f"max(if(sample % 2 = {side}, {moment}, NULL)) AS {moment}_{arm}")
         for side, arm in enumerate(ARMS)
         for moment in ("n", "mean", "var")
@@ -86,7 +92,7 @@ def aa_pvalues(
     groups = {f"{arm}_group": F.lit([pair[side] for pair in pairs])[F.col("pair")] for side, arm in enumerate(ARMS)}
     return welch_from_moments(
         samples.groupBy("replicate", F.expr("int(sample DIV 2) AS pair"))
-        .agg(*side_by_side)
+        .agg(*per_arm)
         .where("n_control > 0 AND n_treatment > 0")
         .withColumns({"replicate": F.col("replicate").cast("int"), **groups})
         .drop("pair")

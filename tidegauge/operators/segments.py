@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import label
-from tidegauge.operators.events import AUDIENCES, COUNTERS, sum_by, with_audiences
+from tidegauge.operators.events import AUDIENCES, COUNTERS, with_audiences
+from tidegauge.operators.frames import sum_by
 
 SEGMENT = ("dimension", "dimension_value")
 AUDIENCE_DIMENSIONS = ("os", "source", "country", "city")
@@ -27,13 +28,14 @@ def by_segment(rows: DataFrame, dimensions: Sequence[str], total: bool = False)
     others = [name for name in rows.columns if name not in dimensions]
     labelled = with_labels(rows, dimensions)
     if total:
-        labelled, dimensions = labelled.withColumn("total", F.lit("all")), [*dimensions, "total"]
+        labelled = labelled.withColumn("total", F.lit("all"))
+        dimensions = [*dimensions, "total"]
     return labelled.unpivot(others, list(dimensions), *SEGMENT)
 
 
 def segment_events(events: DataFrame, dimensions: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Counter rows per segment. Each user's rows are summed first, so the raw log is never multiplied."""
-    return by_segment(sum_by(events, [*by, "user_id", *dimensions]), dimensions)
+    return by_segment(sum_by(events, [*by, "user_id", *dimensions], COUNTERS), dimensions)
 
 
 def forget_single_row_users(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,5 +61,6 @@ def segment_totals(
     events: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ("event_date",), total: bool = False
 ) -> DataFrame:
     """Exact audiences and counters per segment and group. A user counts in every segment that they have a row in."""
-    rows = forget_single_row_users(with_audiences(sum_by(events, [*by, "user_id", *dimensions])), by)
-    return count_each_user_once(by_segment(rows, dimensions, total), [*SEGMENT, *by], AUDIENCES, COUNTERS)
+    per_user = with_audiences(sum_by(events, [*by, "user_id", *dimensions], COUNTERS))
+    segmented = by_segment(forget_single_row_users(per_user, by), dimensions, total)
+    return count_each_user_once(segmented, [*SEGMENT, *by], AUDIENCES, COUNTERS)

@@ -48,9 +48,11 @@ def fill_gaps(
     """
     in_order = Window.partitionBy(*by).orderBy(step)
     here = F.col(step)
-    run_start, run_end = F.lit(first), F.least(F.lead(step).over(in_order) - 1, F.lit(last))
+    run_start = F.lit(first)
+    run_end = F.least(F.lead(step).over(in_order) - 1, F.lit(last))
     if longest_run is not None:
-        run_start, run_end = here - longest_run, F.least(run_end, here + longest_run)
+        run_start = here - longest_run
+        run_end = F.least(run_end, here + longest_run)
     run_start = F.greatest(F.when(F.lag(step).over(in_order).isNull(), run_start).otherwise(here), F.lit(first))
     return (
         series.select(*by, here.alias("_seen"), value, run_start.alias("_from"), run_end.alias("_to"))

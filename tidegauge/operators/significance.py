@@ -88,7 +88,8 @@ def mann_whitney(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
             "int(n_control + n_treatment > 0) AS distinct_values",
         )
     )
-    pairs, size = "(double(n_control) * n_treatment)", "double(n_control + n_treatment)"
+    pairs = "(double(n_control) * n_treatment)"
+    size = "double(n_control + n_treatment)"
     variance = f"{pairs} / 12 * ({size} + 1 - tie_term / ({size} * ({size} - 1)))"
     return (
         _merge_ranges(_merge_ranges(ties, [*by, "bin"], "value"), by, "bin")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.ratios import ctr
-from tidegauge.operators.events import feed_events, sum_by
+from tidegauge.operators.events import feed_events
+from tidegauge.operators.frames import sum_by
 from tidegauge.operators.segments import with_labels
 
 # 2^14 HyperLogLog registers: 16 KB at most, with a standard error of 0.8%.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.activity import PROFILE, legacy_user_activity, user_daily_activity
-from tidegauge.operators.events import sum_by, union_all
+from tidegauge.operators.frames import sum_by, union_all
 from tidegauge.operators.segments import SEGMENT, by_segment
 
 SLICE_KEY = ("event_date", *SEGMENT)

@@ -38,7 +38,8 @@ def flashmob_impact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def campaign_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three most liked entries of each hashtag contest."""
-    posts, campaigns = read_table(spark, sf_dir, "posts"), read_table(spark, sf_dir, "campaigns")
+    posts = read_table(spark, sf_dir, "posts")
+    campaigns = read_table(spark, sf_dir, "campaigns")
     return contest_winners(read_feed(spark, sf_dir), posts, campaigns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.experiments import compare_arms, compare_linearized
-from tidegauge.operators import bootstrap
+from tidegauge.operators import bootstrap, method_comparison
 from tidegauge.operators import experiments as ops
 from tidegauge.operators.experiments import EXPERIMENT, TEST_COLUMNS
 from tidegauge.operators.filters import filter_groups
@@ -112,7 +112,7 @@ def bootstrap_ctr_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
 def experiment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six-method comparison of CTR for every experiment, which shows where the methods disagree."""
     units, experiments = _units(spark, sf_dir)
-    return bootstrap.experiment_report(materialize(units), experiments, SEED)
+    return method_comparison.experiment_report(materialize(units), experiments, SEED)
 
 
 def experiment_split_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,7 +122,8 @@ def experiment_split_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experiment_segment_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whom the new recommender helps and hurts: a test of user CTR within every segment."""
-    feed, experiment = filter_groups(read_feed(spark, sf_dir), AB_ARMS), ops.comparisons(spark, AB_WEEK, [AB_ARMS])
+    feed = filter_groups(read_feed(spark, sf_dir), AB_ARMS)
+    experiment = ops.comparisons(spark, AB_WEEK, [AB_ARMS])
     effects = ops.segment_effects(feed, experiment, ["gender", "age", "os", "source", "country"])
     return effects.select(*SEGMENT, *TEST_COLUMNS)
 

@@ -23,7 +23,8 @@ def _histories(spark: SparkSession, folder: str, attribute: str) -> DataFrame:
 
 def dau_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thirty days of the app's audience with trend and season, from the model that did better on a holdout."""
-    logs, output = Dataset(sf_dir).logs, scratch_folder(spark, "forecast")
+    logs = Dataset(sf_dir).logs
+    output = scratch_folder(spark, "forecast")
     return forecast_audience(spark, *logs, HISTORY.first, RUN_DATE, FORECAST_CUTOFF, output, FORECAST_DAYS)
 
 

@@ -55,6 +55,7 @@ def stream_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_experiment_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every running experiment's arm sizes, CTR effect and p-value, kept current."""
-    dataset, (target, progress) = Dataset(sf_dir), _folders(spark, "experiment-stream")
+    dataset = Dataset(sf_dir)
+    target, progress = _folders(spark, "experiment-stream")
     users.follow_experiments(spark, dataset.feed, dataset.source("experiments"), target, progress).awaitTermination()
     return Snapshots(spark, target).read("tests")

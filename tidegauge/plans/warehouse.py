@@ -29,7 +29,8 @@ def daily_slices_etl_as_coded(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_slices_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of the existing slice table, with its last two days reloaded and its repeated keys repaired."""
-    dataset, target = Dataset(sf_dir), scratch_folder(spark, "slices")
+    dataset = Dataset(sf_dir)
+    target = scratch_folder(spark, "slices")
     slices.import_slices(spark, dataset.source("slice_history"), target)
     return slices.reload_slices(spark, *dataset.logs, DateRange.before(RUN_DATE, 2), target)
 
@@ -48,7 +49,8 @@ def slice_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_log_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each day holds after both logs were landed in two increments and the second was run again."""
-    logs, target = Dataset(sf_dir).logs, scratch_folder(spark, "landed-logs")
+    logs = Dataset(sf_dir).logs
+    target = scratch_folder(spark, "landed-logs")
     for until in (midnight(date(2023, 7, 15)), None, None):
         increments.land_logs(spark, *logs, target, until)
     feed, messages = increments.landed_logs(target)
@@ -96,7 +98,8 @@ def user_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_first_seen_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of each user's first and last visit, built up in three increments."""
-    feed, target = Dataset(sf_dir).feed, scratch_folder(spark, "users")
+    feed = Dataset(sf_dir).feed
+    target = scratch_folder(spark, "users")
     increments.update_users(spark, feed, target, until=midnight(date(2023, 7, 1)))
     increments.update_users(spark, feed, target, until=midnight(date(2023, 7, 14)))
     return increments.update_users(spark, feed, target)

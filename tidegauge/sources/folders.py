@@ -41,6 +41,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a pattern."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return [match.getPath().toString() for match in matches or []]
+
     def make_folder(self) -> None:
         """Create this folder unless it exists."""
         self._file_system.mkdirs(self._hadoop_path)

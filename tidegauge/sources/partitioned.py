@@ -12,6 +12,12 @@ from tidegauge.sources.folders import Location
 from tidegauge.sources.readers import load_unless_empty
 from tidegauge.sources.schemas import SchemaError, check_schema
 
+_DAY_PREFIX = "event_date="
+
+
+def _day_of(folder_name: str) -> date:
+    return date.fromisoformat(folder_name.removeprefix(_DAY_PREFIX))
+
 
 def days_of(rows: DataFrame) -> list[date]:
     """The distinct values of ``event_date`` in order: a list no longer than the calendar."""
@@ -24,9 +30,7 @@ class ParquetTable:
     Opening a table creates it if it is absent, and raises ``SchemaError`` if it holds other columns or types.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
@@ -64,6 +68,7 @@ class ParquetTable:
         return self.read()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        check_schema(rows.schema, self.schema, f"rows for {self.location.path}")
         writer = rows.select(self.schema.names).write.format("parquet").option("path", self.location.path)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
@@ -86,14 +91,12 @@ class ParquetTable:
 class DayTable(ParquetTable):
     """A table with a folder per ``event_date``, optionally divided further by the ``then_by`` columns."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, then_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, then_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path, schema, ["event_date", *then_by])
 
     def day_folder(self, day: date) -> Location:
         """Where the rows of one day are kept."""
-        return self.location / f"event_date={day}"
+        return self.location / f"{_DAY_PREFIX}{day}"
 
     def one_file_per_day(self, summaries: DataFrame) -> DataFrame:
         """Arrange a few summary rows per day so that the days are written side by side, each as one file."""
@@ -101,8 +104,16 @@ class DayTable(ParquetTable):
 
     def stored_days(self) -> list[date]:
         """The days that have a folder, in order."""
-        folders = (name.partition("=") for name in self.location.names())
-        return [date.fromisoformat(value) for column, _, value in folders if column == "event_date"]
+        return [_day_of(name) for name in self.location.names() if name.startswith(_DAY_PREFIX)]
+
+    def mark_days(self, days: Iterable[date], marker: str) -> None:
+        """Put a marker file in the folders of those of the days that are stored."""
+        for day in set(days).intersection(self.stored_days()):
+            (self.day_folder(day) / marker).touch()
+
+    def days_marked(self, marker: str) -> set[date]:
+        """The days whose folder holds the marker file."""
+        return {_day_of(path.split("/")[-2]) for path in self.location.glob(f"{_DAY_PREFIX}*/{marker}")}
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days, without listing the files of any other day."""

@@ -57,9 +57,15 @@ def scan_messages(spark: SparkSession, source: Source) -> DataFrame:
     return scan(spark, source, schemas.MESSAGES)
 
 
+def scan_logs(spark: SparkSession, feed: Source, messages: Source) -> tuple[DataFrame, DataFrame]:
+    """Read both logs."""
+    return scan_feed(spark, feed), scan_messages(spark, messages)
+
+
 def scan_stream(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     """Follow the files of a table as they appear. Files that are already there are checked first."""
-    stored, location = _load(spark, source, schema).schema, Location(spark, source.location)
+    stored = _load(spark, source, schema).schema
+    location = Location(spark, source.location)
     path = location.path
     if location.is_file():
         # A file stream follows a folder or a pattern, so a single file is named by a pattern.
@@ -111,7 +117,8 @@ def _as_stored(schema: StructType, source: Source) -> StructType:
 def _conform(rows: DataFrame, source: Source, schema: StructType) -> DataFrame:
     if source.renames:
         rows = rows.withColumnsRenamed(dict(source.renames))
-    found, declared = rows.schema, _declared(schema, source)
+    found = rows.schema
+    declared = _declared(schema, source)
     schemas.check_schema(found, declared, source.location)
     if found == declared:
         return rows

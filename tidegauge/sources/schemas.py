@@ -39,7 +39,8 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
     stored_types = {field.name: field.dataType.simpleString() for field in found}
     problems = []
     for field in declared:
-        wanted, stored = field.dataType.simpleString(), stored_types.get(field.name)
+        wanted = field.dataType.simpleString()
+        stored = stored_types.get(field.name)
         if stored is None:
             problems.append(f"column {field.name} is missing")
         elif stored != wanted and stored not in _ALSO_ACCEPTED.get(wanted, ()):

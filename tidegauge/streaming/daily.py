@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.jobs.slice_table import SliceTable
 from tidegauge.operators.activity import USER_DAY, condense_events, user_days
-from tidegauge.operators.events import COUNTERS, app_events, feed_events, sum_by
+from tidegauge.operators.events import COUNTERS, app_events, feed_events
+from tidegauge.operators.frames import sum_by
 from tidegauge.operators.kpis import daily_kpis
 from tidegauge.operators.slices import dimension_slices
 from tidegauge.sources import schemas
@@ -52,7 +53,9 @@ def _follow_by_day(
             rows.unpersist()
         refresh(filed.read_days(days), days)
 
-    return stream_writer(events, progress, every).foreachBatch(apply_batch).start()
+    # Spark cannot prune columns across foreachBatch, so the stream is narrowed to those that are kept.
+    needed = events.select(condense(events).columns)
+    return stream_writer(needed, progress, every).foreachBatch(apply_batch).start()
 
 
 def follow_kpis(
@@ -61,11 +64,14 @@ def follow_kpis(
     """Keep the table ``daily_kpis`` current, correcting past days for late rows."""
     table = Snapshots(spark, target)
 
+    def condense(batch: DataFrame) -> DataFrame:
+        return sum_by(batch, USER_DAY, COUNTERS)
+
     def refresh(rows: DataFrame, _days: list[date]) -> None:
         table.upsert("daily_kpis", daily_kpis(rows).drop("actions_per_user"), ["event_date"])
 
-    events = feed_events(scan_stream(spark, feed, schemas.FEED)).select(*USER_DAY, *COUNTERS)
-    return _follow_by_day(events, lambda batch: sum_by(batch, USER_DAY), refresh, progress, every)
+    events = feed_events(scan_stream(spark, feed, schemas.FEED))
+    return _follow_by_day(events, condense, refresh, progress, every)
 
 
 def follow_slices(
@@ -78,5 +84,4 @@ def follow_slices(
         table.replace_days(dimension_slices(user_days(rows)), days)
 
     events = app_events(scan_stream(spark, feed, schemas.FEED), scan_stream(spark, messages, schemas.MESSAGES))
-    needed = events.select(condense_events(events).columns)
-    return _follow_by_day(needed, condense_events, refresh, progress, every)
+    return _follow_by_day(events, condense_events, refresh, progress, every)

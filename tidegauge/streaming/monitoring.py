@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegauge.functions.clock import bucket_number, load_delay
 from tidegauge.jobs.alerts import AlertOutbox
 from tidegauge.operators.anomalies import DEFAULT_RULE, BandRule, detect_anomalies, with_alert_message
-from tidegauge.operators.events import app_events, sum_by, totals, union_all, with_zeros
+from tidegauge.operators.events import app_events, totals
+from tidegauge.operators.frames import sum_by, union_all, with_zeros
 from tidegauge.operators.intraday import MONITORED_COUNTS, MONITORED_METRICS, monitored_metrics_of
 from tidegauge.operators.series import every_bucket, metrics_to_long
 from tidegauge.periods import Buckets
