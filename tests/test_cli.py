@@ -2,13 +2,15 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import feed_row, write_logs
-from tidegauge.cli import build_parser, main
+from tidegauge.cli import COMMANDS, build_parser, main
 from tidegauge.jobs.experiments import compare_linearized
 from tidegauge.periods import DateRange
+from tidegauge.plans.catalog import QUERIES
 from tidegauge.sources.readers import Source
 from tidegauge.sources.snapshots import Snapshots
 
@@ -42,3 +44,9 @@ def test_jobs_streams_and_queries_run(spark, tmp_path, capsys):
     assert "actions_per_user" in capsys.readouterr().out
     main(f"follow-new-users --feed {feed.location} --target {tmp_path}/users --progress {tmp_path}/progress".split())
     assert Snapshots(spark, f"{tmp_path}/users").read("new_users").count() == 1
+
+
+def test_every_query_and_command_is_documented():
+    manual = "".join(path.read_text() for path in (Path(__file__).parents[1] / "docs").glob("*.md"))
+    names = [*QUERIES, *(command.__name__.replace("_", "-") for command in COMMANDS)]
+    assert [name for name in names if name not in manual] == []

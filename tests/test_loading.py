@@ -1,6 +1,8 @@
 """Incremental loads and text exports."""
 
-from datetime import date
+import random
+import re
+from datetime import date, datetime
 
 import pytest
 
@@ -10,7 +12,7 @@ from tidegauge.jobs.exports import ingest_exports
 from tidegauge.jobs.increments import land_log, update_users
 from tidegauge.operators.filters import filter_days
 from tidegauge.sources import schemas
-from tidegauge.sources.exports import scan_export_lines
+from tidegauge.sources.exports import parse_export_lines, scan_export_lines
 from tidegauge.sources.folders import Location
 from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.readers import Source, scan_feed
@@ -79,6 +81,39 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert all(line["raw_line"] == f"{line['file_name']} {line['line_id']}" for line in lines)
 
 
+def plain_status(line):
+    fields = [None if field == r"\N" else field for field in line.split("\t")]
+    if len(fields) != 11:
+        return "field_count"
+    if fields[0] is None or fields[3] is None:
+        return "missing_key"
+    for position, bits in {0: 63, 1: 63, 4: 31, 5: 31, 7: 31}.items():
+        text = fields[position]
+        if text is not None and not (re.fullmatch("-?[0-9]+", text) and -(2**bits) <= int(text) < 2**bits):
+            return "bad_number"
+    try:
+        moment = datetime.strptime(fields[3], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return "bad_time"
+    return "ok" if str(moment) == fields[3] and moment.year >= 1970 else "bad_time"
+
+
+def test_randomly_damaged_lines_get_the_status_of_a_plain_parser(spark):
+    # The damage is made up for the test: a few characters of a good line are replaced.
+    rng, lines = random.Random(1), []
+    for _ in range(5_000):
+        line = "\t".join(GOOD_LINE)
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(36)
+            piece = rng.choice([*"0123456789-+ :.T\t\n\r", "", r"\N", "9" * 10, "9" * 19])
+            line = line[:place] + piece + line[place + 1 :]
+        lines.append(line)
+    parsed = parse_export_lines(frame(spark, enumerate(lines), "line_id long, raw_line string"))
+    statuses = [row["status"] for row in records(parsed.select("line_id", "status"), "line_id")]
+    assert statuses == list(map(plain_status, lines))
+    assert len(set(statuses)) == 5
+
+
 def test_export_files_are_ingested_once(spark, tmp_path):
     folder, good = tmp_path / "exports", "\t".join(GOOD_LINE)
     folder.mkdir()

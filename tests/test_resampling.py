@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, records, sql_records
-from tests.test_significance import WEEK, unit_frame
+from tests.units import WEEK, unit_frame
 from tidegauge.jobs.experiments import check_split, compare_arms
 from tidegauge.operators.bootstrap import poisson_bootstrap
 from tidegauge.operators.resampling import Pool, aa_pvalues, false_positive_rate

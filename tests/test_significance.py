@@ -1,36 +1,22 @@
 """Two-sample tests and the metrics that they are run on."""
 
 from collections import Counter
-from datetime import date
 from math import erfc, sqrt
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, records
+from tests.units import ARM_COLUMNS, unit_frame
 from tidegauge.operators import joins
-from tidegauge.operators.experiments import bucket_quantile, comparisons, with_adjusted_metrics
+from tidegauge.operators.experiments import bucket_quantile, with_adjusted_metrics
 from tidegauge.operators.significance import mann_whitney, welch_ttest
-from tidegauge.periods import DateRange
 from tidegauge.plans import experiments
 
-WEEK = DateRange(date(2023, 7, 1), date(2023, 7, 7))
-ARM_COLUMNS = "experiment_id long, control_group int, treatment_group int, exp_group int"
 CONTROL = [(1, 10), (4, 20), (3, 10), (2, 10)]
 TREATMENT = [(3, 10), (8, 20), (5, 10), (12, 20)]
 
 
-def unit_frame(spark, control, treatment):
-    """Units of one experiment from (likes, views) pairs, and its registry."""
-    counts = [(group, *pair) for group, pairs in ((1, control), (2, treatment)) for pair in pairs]
-    rows = [
-        (1, 1, 2, group, user, likes, views, likes / views if views else None)
-        for user, (group, likes, views) in enumerate(counts)
-    ]
-    units = frame(spark, rows, f"{ARM_COLUMNS}, user_id long, likes long, views long, ctr double")
-    return units, comparisons(spark, WEEK, [(1, 2)])
-
-
 def run_tests(test, spark, samples):
     """A test's results for a list of (control values, treatment values)."""
     rows = [
