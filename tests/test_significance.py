@@ -74,6 +74,13 @@ def test_the_bucket_quantile_is_not_interpolated(spark):
     assert [(row["users"], row["bucket_ctr"], row["quantile"]) for row in buckets] == [(11, 5.8, 10), (1, None, None)]
 
 
+@pytest.mark.parametrize("query", [experiments.experiment_user_ctr, experiments.experiment_split_balance])
+def test_summing_days_before_a_crowded_join_gives_the_same_result(spark, awkward_tables, monkeypatch, query):
+    direct = records(query(spark, awkward_tables))
+    monkeypatch.setattr(joins, "CROWDED_OVERLAP", 0)
+    assert_same_rows(query(spark, awkward_tables), direct)
+
+
 def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_tables, monkeypatch):
     broadcast = records(experiments.smoothed_user_ctr(spark, awkward_tables))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)

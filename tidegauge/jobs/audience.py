@@ -11,6 +11,7 @@ from tidegauge.operators.cohorts import daily_retention
 from tidegauge.operators.dashboards import dashboard_base, dashboard_panels, panel_values
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_date_range
+from tidegauge.operators.frames import spread
 from tidegauge.operators.kpis import daily_kpis
 from tidegauge.operators.loss import hourly_comparison, loss_by_segment
 from tidegauge.operators.sketches import audience_sketches, rolling_audience
@@ -57,5 +58,5 @@ def update_audience_sketches(
     log = scan_feed(spark, feed)
     sketches = audience_sketches(log if period is None else filter_date_range(log, period), ["country"])
     table = DayTable(spark, target, sketches.schema)
-    table.replace_partitions(table.one_file_per_day(sketches))
+    table.replace_partitions(spread(sketches, ["event_date"]))
     return rolling_audience(table.read(), ["country"])

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidegauge.operators.frames import spread
 from tidegauge.operators.slices import day_balance, one_row_per_key
 from tidegauge.session import materialize
 from tidegauge.sources import schemas
@@ -49,7 +50,7 @@ class SliceTable(DayTable):
         balance = dict(day_balance(slices).collect())
         if unbalanced := sorted(str(day) for day, balanced in balance.items() if not balanced):
             raise UnbalancedSlices(f"the dimensions' totals differ on {', '.join(unbalanced)}")
-        self.replace_partitions(self.one_file_per_day(slices))
+        self.replace_partitions(spread(slices, ["event_date"]))
         self.mark_days(set(days).difference(balance), _WITHDRAWN)
 
     def mark_complete(self, days: Iterable[date]) -> None:
@@ -74,5 +75,5 @@ class SliceTable(DayTable):
         for version in self._repairs.versions()[-1:]:
             applied = self.location / "_repairs" / "_applied" / version
             if not applied.exists():
-                self.replace_partitions(self.one_file_per_day(self._repairs.read("days")))
+                self.replace_partitions(spread(self._repairs.read("days"), ["event_date"]))
                 applied.touch()

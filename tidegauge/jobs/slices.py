@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.jobs.slice_table import SliceTable
 from tidegauge.operators.events import app_events
 from tidegauge.operators.filters import filter_date_range, filter_days
+from tidegauge.operators.frames import spread
 from tidegauge.operators.slices import daily_slices
 from tidegauge.periods import ONE_DAY, DateRange
 from tidegauge.sources import schemas
@@ -40,7 +41,7 @@ def import_slices(spark: SparkSession, history: Source, target: str) -> DataFram
     """Copy the days of a slice table that is kept elsewhere, as they are. ``history`` is only read."""
     rows = scan(spark, history, schemas.SLICES)
     table = SliceTable(spark, target)
-    table.replace_partitions(table.one_file_per_day(rows))
+    table.replace_partitions(spread(rows, ["event_date"]))
     return table.read()
 
 

@@ -16,6 +16,7 @@ from tidegauge.functions.ratios import relative_change
 from tidegauge.functions.text import decimals, format_message
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_closed_buckets
+from tidegauge.operators.frames import spread
 from tidegauge.operators.segments import SEGMENT, segment_totals
 from tidegauge.operators.series import fill_gaps, metrics_to_long
 from tidegauge.periods import Buckets
@@ -190,7 +191,7 @@ def segment_anomalies(
     series = [*SEGMENT, "metric"]
     metrics = segment_totals(numbered, dimensions, ["bucket"])
     observed = metrics_to_long(metrics, point, ["feed_users", "likes", "views"]).where("value > 0")
-    filled = fill_gaps(observed, series, "bucket", "value", buckets.first, buckets.last, rule.reach)
+    filled = fill_gaps(spread(observed, series), series, "bucket", "value", buckets.first, buckets.last, rule.reach)
     return (
         detect_anomalies(filled, series, "bucket", rule)
         .where("is_alert = 1")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.experiments import ARM, EXPERIMENT
-from tidegauge.operators.frames import sum_by
+from tidegauge.operators.frames import spread, sum_by
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kernels import poisson_sums
 from tidegauge.operators.significance import ARMS, in_arm
@@ -29,12 +29,12 @@ def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replic
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for experiment_id, cells in batch.groupby("experiment_id"):
-                sums = poisson_sums(cells[names].values, cells["count"].values, cells["seed"].values, replicates)
+            for experiment_id, pairs in batch.groupby("experiment_id"):
+                sums = poisson_sums(pairs[names].values, pairs["count"].values, pairs["seed"].values, replicates)
                 numbers = range(replicates + 1)
                 yield pd.DataFrame(sums, columns=names).assign(experiment_id=experiment_id, replicate=numbers)
 
-    partial_sums = (
+    count_pairs = (
         experiments.pad(units)
         .groupBy(*ARM, "likes", "views")
         .count()
@@ -44,10 +44,9 @@ def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replic
             f"xxhash64({seed:d}L, experiment_id, exp_group, likes, views) AS seed",
             *(f"coalesce({total}, 0) AS {name}" for name, total in totals.items()),
         )
-        # These rows are tiny but costly, so they are spread by hand before Spark merges them by size.
-        .repartition(units.sparkSession.sparkContext.defaultParallelism, "seed")
-        .mapInPandas(draw, f"experiment_id long, replicate int, {', '.join(f'{name} long' for name in names)}")
     )
+    schema = f"experiment_id long, replicate int, {', '.join(f'{name} long' for name in names)}"
+    partial_sums = spread(count_pairs, ["seed"]).mapInPandas(draw, schema)
     return (
         sum_by(partial_sums, [*EXPERIMENT, "replicate"], names)
         .selectExpr(*EXPERIMENT, "replicate", *(f"try_divide({arm}_likes, {arm}_views) AS {arm}_ctr" for arm in ARMS))

@@ -21,7 +21,8 @@ def contest_winners(feed: DataFrame, posts: DataFrame, campaigns: DataFrame, pla
     contests = Registry.measure(campaigns.where("hashtag != ''"))
     entries = contests.match(posts.withColumn("event_date", event_date("created_at")))
     entry = ["campaign_id", "post_id"]
-    reactions = sum_by(contests.match(feed_events(contests.narrow(feed))), entry, ["likes", "views"])
+    events = contests.match_counters(feed_events(contests.narrow(feed)), ["post_id"])
+    reactions = sum_by(events, entry, ["likes", "views"])
     best_first = Window.partitionBy("campaign_id").orderBy(F.desc("likes"), "post_id")
     return (
         entries.where(has_hashtag("body", "hashtag"))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.operators.frames import spread
 from tidegauge.operators.impact import IN_BASELINE, IN_CAMPAIGN, fit_baselines, period_means, with_verdict
 
 # The additive figures behind the five daily metrics.
@@ -83,10 +84,10 @@ def regional_impact(kpis: DataFrame, region: str, by: Sequence[str] = ()) -> Dat
     Untreated regions are reported too, as a placebo check: they should show no effect. ``control_r2`` says how well
     the controls explained the baseline.
     """
-    series = [*by, region, "treated", "metric"]
-    carried = [*series, "control_weight", "control_r2", "explained", "doubt"]
-    remainders = _regress_on_controls(_beside_controls(kpis, region, by), series)
-    means = period_means(fit_baselines(remainders, carried), carried).withColumns(
+    series = [*by, region, "metric"]
+    kept = ["treated", "control_weight", "control_r2", "explained", "doubt"]
+    remainders = _regress_on_controls(spread(_beside_controls(kpis, region, by), series), series)
+    means = period_means(fit_baselines(remainders, series, kept), [*series, *kept]).withColumns(
         {
             "actual_mean": F.expr("actual_mean + explained"),
             "expected_mean": F.expr("expected_mean + explained"),

@@ -46,14 +46,21 @@ def comparisons(spark: SparkSession, period: DateRange, pairs: Sequence[tuple[in
     return Registry(table, size=len(pairs), days=len(pairs) * len(period), span=period)
 
 
-def experiment_events(feed: DataFrame, experiments: Registry) -> DataFrame:
-    """Feed counter rows, once for each experiment that covers their day and arm. Accepts a stream."""
-    return experiments.match(feed_events(experiments.narrow(feed))).where(_IN_EITHER_ARM)
+def _covered_events(feed: DataFrame, experiments: Registry, attributes: Sequence[str] = ()) -> DataFrame:
+    """Feed counter rows of any arm, once for each experiment that covers their day."""
+    return experiments.match_counters(feed_events(experiments.narrow(feed)), ["exp_group", "user_id", *attributes])
+
+
+def _unit_days(feed: DataFrame, experiments: Registry) -> DataFrame:
+    """The likes and views of each unit on each of its active days."""
+    days = sum_by(feed_events(experiments.narrow(feed)), ["event_date", "exp_group", "user_id"], ["likes", "views"])
+    return experiments.match(days).where(_IN_EITHER_ARM)
 
 
 def user_ctr(feed: DataFrame, experiments: Registry) -> DataFrame:
     """The units with their likes, views and CTR. Accepts a stream."""
-    return sum_by(experiment_events(feed, experiments), UNIT, ["likes", "views"]).withColumn("ctr", ctr())
+    events = _covered_events(feed, experiments).where(_IN_EITHER_ARM)
+    return sum_by(events, UNIT, ["likes", "views"]).withColumn("ctr", ctr())
 
 
 def pooled_ctr(units: DataFrame) -> DataFrame:
@@ -171,7 +178,7 @@ def split_balance(feed: DataFrame, experiments: Registry) -> DataFrame:
         "unassigned": "exp_group IS NULL",
     }
     users = (
-        experiments.match(feed_events(experiments.narrow(feed)))
+        _covered_events(feed, experiments)
         .where(" OR ".join(memberships.values()))
         .groupBy(*EXPERIMENT, "user_id")
         .agg(*(F.expr(f"bool_or({test}) AS {name}") for name, test in memberships.items()))
@@ -192,9 +199,9 @@ def split_balance(feed: DataFrame, experiments: Registry) -> DataFrame:
 
 def segment_effects(feed: DataFrame, experiments: Registry, dimensions: Sequence[str]) -> DataFrame:
     """Welch's test of user CTR within each segment's own rows. P-values are not adjusted for their number."""
-    events = segment_events(experiment_events(feed, experiments), dimensions, by=ARM)
-    units = sum_by(events, [*SEGMENT, *UNIT], ["likes", "views"]).withColumn("ctr", ctr())
-    return welch_ttest(units, "ctr", [*EXPERIMENT, *SEGMENT])
+    events = _covered_events(feed, experiments, dimensions).where(_IN_EITHER_ARM)
+    units = sum_by(segment_events(events, dimensions, by=ARM), [*SEGMENT, *UNIT], ["likes", "views"])
+    return welch_ttest(units.withColumn("ctr", ctr()), "ctr", [*EXPERIMENT, *SEGMENT])
 
 
 def daily_progress(feed: DataFrame, experiments: Registry, run_date: date) -> DataFrame:
@@ -202,9 +209,8 @@ def daily_progress(feed: DataFrame, experiments: Registry, run_date: date) -> Da
 
     A unit's running CTR is computed once per active day and holds until its next one.
     """
-    events = experiment_events(filter_complete_days(feed, run_date), experiments)
     by_day = Window.partitionBy(*EXPERIMENT, "exp_group", "user_id").orderBy("event_date")
-    spells = sum_by(events, [*UNIT, "end_date", "event_date"], ["likes", "views"]).select(
+    spells = _unit_days(filter_complete_days(feed, run_date), experiments).select(
         *ARM,
         ratio(F.sum("likes").over(by_day), F.sum("views").over(by_day)).alias("ctr"),
         F.col("event_date").alias("start_date"),
@@ -222,10 +228,10 @@ def daily_progress(feed: DataFrame, experiments: Registry, run_date: date) -> Da
 
 def metric_scorecard(feed: DataFrame, messages: DataFrame, experiments: Registry) -> DataFrame:
     """Test five per-user metrics, messenger use among them, to show the side effects of a feed change."""
-    unit_days = sum_by(experiment_events(feed, experiments), [*UNIT, "event_date"], ["likes", "views"])
-    units = sum_by(unit_days.withColumn("active_days", F.lit(1)), UNIT, ["likes", "views", "active_days"])
+    unit_days = _unit_days(feed, experiments).withColumn("active_days", F.lit(1))
+    units = sum_by(unit_days, UNIT, ["likes", "views", "active_days"])
     delivered = message_events(experiments.narrow(messages).where("receiver_id IS NOT NULL"))
-    senders = sum_by(experiments.match(delivered), [*EXPERIMENT, "user_id"], ["messages"])
+    senders = sum_by(experiments.match_counters(delivered, ["user_id"]), [*EXPERIMENT, "user_id"], ["messages"])
     scored = (
         with_adjusted_metrics(materialize(units), experiments)
         .join(senders, [*EXPERIMENT, "user_id"], "left")

@@ -21,6 +21,7 @@ from tidegauge.functions.arrays import array_sum, last_entries
 from tidegauge.functions.clock import bucket_number, bucket_start
 from tidegauge.operators.events import app_events
 from tidegauge.operators.filters import filter_date_range
+from tidegauge.operators.frames import spread
 from tidegauge.operators.kernels import DAMPING, fit_damped_trend
 from tidegauge.periods import SECONDS_PER_HOUR, DateRange, epoch_day
 
@@ -60,7 +61,7 @@ WEEKLY = Model(7)
 def histories(points: DataFrame, by: Sequence[str], step: Column, value: str, length: int) -> DataFrame:
     """Gather each series' points at steps 0 to ``length - 1`` into ``history``; a missing point is 0."""
     inside = F.when(step.between(0, length - 1), F.struct(step.cast("int"), F.col(value).cast("double")))
-    known = points.groupBy(*by).agg(F.map_from_entries(F.collect_list(inside)).alias("known"))
+    known = spread(points, by).groupBy(*by).agg(F.map_from_entries(F.collect_list(inside)).alias("known"))
     return known.selectExpr(*by, f"transform(sequence(0, {length - 1:d}), i -> coalesce(known[i], 0D)) AS history")
 
 

@@ -1,4 +1,4 @@
-"""Three DataFrame idioms that the analyses use again and again."""
+"""DataFrame idioms that the analyses use again and again."""
 
 from __future__ import annotations
 
@@ -22,3 +22,14 @@ def sum_by(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataF
 def with_zeros(groups: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Give groups zero measures. Added to the input of a sum, they appear in its result without a join."""
     return groups.selectExpr("*", *(f"0L AS {name}" for name in measures))
+
+
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Share groups out over all cores, for work that is costly although its rows are few.
+
+    Spark sizes tasks by their bytes, and would give thousands of model fits to a single one. A grouping or window
+    by the same columns reuses this shuffle.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *by) if by else rows

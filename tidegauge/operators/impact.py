@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.distributions import normal_tail
 from tidegauge.functions.text import decimals, format_message
+from tidegauge.operators.frames import spread
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kernels import fit_local_level
 from tidegauge.periods import DateRange
@@ -62,24 +63,28 @@ def _with_level_fit(baselines: DataFrame) -> DataFrame:
 
 def fit_levels(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fit all ``n`` points of each series that varies. ``q`` is the level's variance over the noise's."""
-    baselines = series.groupBy(*by).agg(_in_date_order("true")["value"].alias("baseline"))
+    baselines = spread(series, by).groupBy(*by).agg(_in_date_order("true")["value"].alias("baseline"))
     return _with_level_fit(baselines.where("array_min(baseline) < array_max(baseline)")).selectExpr(
         *by, "size(baseline) AS n", "q", "final_level", "noise_variance", "score"
     )
 
 
-def fit_baselines(points: DataFrame, by: Sequence[str]) -> DataFrame:
+def fit_baselines(points: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """A row per series with enough points to fit and at least one to judge: the model and the ``judged`` points.
 
-    ``level_variance`` includes the drift over any days between the two periods.
+    ``level_variance`` includes the drift over any days between the two periods. ``keep`` names further columns that
+    are the same on all points of a series.
     """
-    periods = points.groupBy(*by).agg(
+    series = spread(points, by).groupBy(*by)
+    periods = series.agg(
         _in_date_order(IN_BASELINE)["value"].alias("baseline"),
         _in_date_order(IN_CAMPAIGN).alias("judged"),
         F.expr("max(datediff(start_date, pre_end) - 1) AS days_between"),
+        *(F.max(name).alias(name) for name in keep),
     )
     return _with_level_fit(periods.where("size(judged) > 0")).selectExpr(
         *by,
+        *keep,
         "judged",
         "final_level",
         "noise_variance",

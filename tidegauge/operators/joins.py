@@ -8,12 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.operators.events import COUNTERS
 from tidegauge.operators.filters import filter_date_range
+from tidegauge.operators.frames import sum_by
 from tidegauge.periods import DateRange
 
 # Lookup rows are a few numbers wide, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 _SALTS = 64
+# The average number of periods running at once beyond which an extra shuffle pays off.
+CROWDED_OVERLAP = 3
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
@@ -79,6 +83,16 @@ class Registry:
         paired = join_lookup(rows.withColumn("_block", block("event_date")), listed, ["_block"], 3 * self.size)
         return paired.where(f"event_date BETWEEN {self.start} AND end_date").drop("_block")
 
+    def match_counters(self, events: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``match`` for counter rows of which only the sums per period and ``by`` are wanted.
+
+        Where periods overlap a lot, summing each day first is cheaper than repeating every row for each of them.
+        """
+        crowded = self.span is not None and self.days > CROWDED_OVERLAP * len(self.span)
+        if crowded and not events.isStreaming:
+            events = sum_by(events, ["event_date", *by], COUNTERS)
+        return self.match(events)
+
     def pad(self, rows: DataFrame) -> DataFrame:
         """Add a row without values for each period, so that an aggregate also reports the empty ones."""
         return rows.unionByName(self.table, allowMissingColumns=True)

@@ -98,10 +98,6 @@ class DayTable(ParquetTable):
         """Where the rows of one day are kept."""
         return self.location / f"{_DAY_PREFIX}{day}"
 
-    def one_file_per_day(self, summaries: DataFrame) -> DataFrame:
-        """Arrange a few summary rows per day so that the days are written side by side, each as one file."""
-        return summaries.repartition(self.spark.sparkContext.defaultParallelism, "event_date")
-
     def stored_days(self) -> list[date]:
         """The days that have a folder, in order."""
         return [_day_of(name) for name in self.location.names() if name.startswith(_DAY_PREFIX)]
