@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, feed_row, frame, message_row, records, write_logs
 from tidegauge.jobs.alerts import AlertOutbox, check_metrics
-from tidegauge.operators.anomalies import BandRule, detect_anomalies, smoothed_bands
+from tidegauge.operators.anomalies import BandRule, detect_against_earlier_days, detect_anomalies, smoothed_bands
 from tidegauge.operators.series import fill_gaps, latest_point
 
 SERIES = "metric string, ts long, value double"
@@ -91,3 +91,10 @@ def test_legacy_mode_misses_the_outage(spark, messenger_outage, tmp_path):
     verdicts = records(check_metrics(spark, *messenger_outage, at("2023-07-10 03:07:00"), outbox, "/live", legacy=True))
     assert {(row["ts"], row["is_alert"]) for row in verdicts} == {(at("2023-07-10 02:30:00"), 0)}
     assert AlertOutbox(spark, outbox).read().isEmpty()
+
+
+def test_a_lasting_outage_keeps_alerting_against_earlier_days(spark):
+    values = [100.0 + quarter % 96 for quarter in range(7 * 96 + 40)] + [0.0] * 20
+    rows = [("views", at("2023-07-01") + timedelta(minutes=15 * step), value) for step, value in enumerate(values)]
+    verdicts = detect_against_earlier_days(frame(spark, rows, "metric string, ts timestamp, value double"))
+    assert [row["value"] for row in records(verdicts.where("is_alert = 1"))] == [0] * 20

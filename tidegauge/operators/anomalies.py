@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import bucket_number, bucket_start
+from tidegauge.functions.clock import bucket_number, bucket_start, time_label
 from tidegauge.functions.ratios import relative_change
 from tidegauge.functions.text import decimals, format_message
 from tidegauge.operators.events import feed_events
@@ -105,6 +105,15 @@ def detect_anomalies(
     )
 
 
+def detect_against_earlier_days(series: DataFrame, rule: BandRule = DEFAULT_RULE) -> DataFrame:
+    """Judge each point against the same time of day on the days before, instead of the points just before it.
+
+    The morning rise is then no anomaly, and a fault keeps alerting after it has lasted longer than the rule's history.
+    """
+    by_time_of_day = series.withColumn("time_of_day", time_label("ts"))
+    return detect_anomalies(by_time_of_day, ["metric", "time_of_day"], "ts", rule).drop("time_of_day")
+
+
 def with_alert_message(verdicts: DataFrame) -> DataFrame:
     """Add a ``message`` that names the metric, its value and its change; null unless the point alerts."""
     value = F.when(F.expr("value = rint(value)"), decimals("value", 0)).otherwise(decimals("value", 3))

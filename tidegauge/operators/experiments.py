@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,6 +123,24 @@ def metric_tests(units: DataFrame, experiments: Registry, metrics: Sequence[str]
     return welch_ttest(values, "value", [*EXPERIMENT, "control_group", "treatment_group", "metric"])
 
 
+def sensitivity(units: DataFrame, experiments: Registry, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """The smallest effect that each CTR metric would detect, from units that have the adjusted metrics.
+
+    ``detectable_lift`` states it as a fraction of the control arm's level, which makes the metrics comparable.
+    Linearized likes average zero there, so their level is that of the likes themselves.
+    """
+    standard_errors = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    mean_likes = F.expr("max(if(metric = 'likes', mean_control, NULL))").over(Window.partitionBy(*EXPERIMENT))
+    level = F.when(F.col("metric") == "linearized_likes", mean_likes).otherwise(F.col("mean_control"))
+    effect = standard_errors * F.sqrt(ratio("var_control", "n_control") + ratio("var_treatment", "n_treatment"))
+    return (
+        metric_tests(units, experiments, ["ctr", "smoothed_ctr", "linearized_likes", "likes"])
+        .withColumns({"detectable_effect": effect, "detectable_lift": ratio(effect, level)})
+        .where("metric != 'likes'")
+        .select(*EXPERIMENT, "metric", "n_control", "n_treatment", "detectable_effect", "detectable_lift")
+    )
+
+
 def metric_histograms(units: DataFrame, experiments: Registry, metrics: Sequence[str], bins: int = 50) -> DataFrame:
     """Histograms of several unit columns per arm, on bins that both arms share."""
     values = metrics_to_long(units, [*EXPERIMENT, "exp_group"], metrics)

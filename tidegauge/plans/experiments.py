@@ -92,6 +92,11 @@ def linearized_user_likes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return units.select(*_UNIT_COUNTS, "control_ctr", "linearized_likes")
 
 
+def experiment_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The smallest lift that raw, smoothed and linearized CTR could have shown in each experiment."""
+    return ops.sensitivity(*_adjusted_units(spark, sf_dir))
+
+
 def bucket_ctr_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fifty hash buckets of users per experiment and arm, each with its CTR and 0.9 quantile of user CTR."""
     units, _ = _units(spark, sf_dir)

@@ -146,6 +146,19 @@ CTR_MANN_WHITNEY_TESTS = f"WITH {_units()} SELECT * FROM {_mann_whitney('padded'
 
 SMOOTHED_CTR_TESTS = f"WITH {_units()} SELECT experiment_id, {_TEST} FROM {_welch('padded', 'smoothed_ctr')}"
 
+# 2.8016 standard errors give a two-sided 5% test a power of 80%.
+EXPERIMENT_SENSITIVITY = f"""
+WITH {_units()}
+SELECT experiment_id, metric, count(value) {_IS_CONTROL} AS n_control, count(value) {_IS_TREATMENT} AS n_treatment,
+       2.801585218113 * sqrt(
+           var_samp(value) {_IS_CONTROL} / n_control + var_samp(value) {_IS_TREATMENT} / n_treatment
+       ) AS detectable_effect,
+       detectable_effect
+           / nullif(avg(if(metric = 'linearized_likes', likes, value)) {_IS_CONTROL}, 0) AS detectable_lift
+FROM padded UNPIVOT INCLUDE NULLS (value FOR metric IN (ctr, smoothed_ctr, linearized_likes))
+GROUP BY experiment_id, metric
+"""
+
 BUCKET_CTR_TABLE = f"WITH {_units()}, {_BUCKETS} SELECT * FROM buckets"
 
 BUCKET_CTR_TESTS = f"""

@@ -42,6 +42,12 @@ def anomaly_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return anomalies.detect_anomalies(intraday.intraday_series(*read_logs(spark, sf_dir), HISTORY_QUARTERS))
 
 
+def time_of_day_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every quarter hour judged against the same time on the days before, which shows slow and lasting faults."""
+    series = intraday.intraday_series(*read_logs(spark, sf_dir), HISTORY_QUARTERS)
+    return anomalies.detect_against_earlier_days(series)
+
+
 def alert_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Past alerts merged into incidents: when each metric dropped or spiked, for how long and how far."""
     return anomalies.incidents(anomaly_history(spark, sf_dir))
