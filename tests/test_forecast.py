@@ -108,6 +108,12 @@ def test_series_shorter_than_a_season_still_get_a_forecast(spark):
     assert list(ahead.prediction) == [4, 4, 5, 7]
 
 
+def test_unstable_rates_do_not_spoil_a_very_long_series(spark):
+    series = series_frame(spark, eight_years=np.random.default_rng(13).normal(100, 1, 8 * 365 * 24))
+    (ahead,) = records(forecast.forecast(forecast.fit_forecaster(series, forecast.Model(24, lead=24)), 1))
+    assert (ahead["low"], ahead["high"]) == pytest.approx((100 - 1.645, 100 + 1.645), abs=0.1)
+
+
 def test_a_cutoff_outside_the_history_is_refused(spark):
     with pytest.raises(ValueError, match="no days to fit"):
         holdout.time_split(series_frame(spark, flat=[1] * 57), HISTORY, [HISTORY.first])

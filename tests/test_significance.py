@@ -9,8 +9,9 @@ import pytest
 from tests.support import assert_same_rows, frame, records
 from tests.units import ARM_COLUMNS, unit_frame
 from tidegauge.operators import joins
-from tidegauge.operators.experiments import bucket_quantile, with_adjusted_metrics
+from tidegauge.operators.buckets import bucket_quantile
 from tidegauge.operators.significance import mann_whitney, welch_ttest
+from tidegauge.operators.units import with_adjusted_metrics
 from tidegauge.plans import experiments
 
 CONTROL = [(1, 10), (4, 20), (3, 10), (2, 10)]

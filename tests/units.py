@@ -3,7 +3,7 @@
 from datetime import date
 
 from tests.support import frame
-from tidegauge.operators.experiments import comparisons
+from tidegauge.operators.units import comparisons
 from tidegauge.periods import DateRange
 
 WEEK = DateRange(date(2023, 7, 1), date(2023, 7, 7))

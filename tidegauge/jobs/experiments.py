@@ -6,19 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators.experiments import (
-    TEST_COLUMNS,
-    arm_summary,
-    comparisons,
-    metric_histograms,
-    metric_tests,
-    user_ctr,
-    with_adjusted_metrics,
-)
+from tidegauge.operators.experiments import TEST_COLUMNS, arm_summary, metric_histograms, metric_tests
 from tidegauge.operators.filters import filter_groups
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.method_comparison import experiment_report
 from tidegauge.operators.resampling import Pool, aa_pvalues, false_positive_rate, pvalue_histogram
+from tidegauge.operators.units import comparisons, user_ctr, with_adjusted_metrics
 from tidegauge.periods import DateRange
 from tidegauge.session import materialize
 from tidegauge.sources.readers import Source, scan_feed

@@ -54,7 +54,9 @@ def land_log(log: DataFrame, target: str, until: datetime | None = None) -> None
         bounds.append(end)
     for load in range(len(finished.names()) + 1, len(bounds)):
         rows = _arrivals(log, bounds[load - 1], bounds[load])
-        table.replace_partitions(rows.withColumns({"event_date": event_date(), "load": F.lit(load)}))
+        filed = rows.withColumns({"event_date": event_date(), "load": F.lit(load)})
+        # Rebalancing gathers a day's few late rows into one file and splits a large day among many tasks.
+        table.replace_partitions(filed.hint("rebalance", "event_date"))
         (finished / str(bounds[load])).touch()
 
 

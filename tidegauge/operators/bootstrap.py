@@ -8,11 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.experiments import ARM, EXPERIMENT
 from tidegauge.operators.frames import spread, sum_by
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kernels import poisson_sums
 from tidegauge.operators.significance import ARMS, in_arm
+from tidegauge.operators.units import ARM, EXPERIMENT
 
 
 def poisson_bootstrap(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2_000) -> DataFrame:

@@ -57,6 +57,7 @@ def new_user_spikes(feed: DataFrame, period: DateRange, rule: BandRule = DEFAULT
 
 
 def _retention(feed: DataFrame, period_start: Column, period_days: int, last_period: date) -> DataFrame:
+    """One window over each user's visits finds their cohort and keeps one visit per period, so no join is needed."""
     visits = feed.groupBy("user_id", period_start.alias("period"), "source").agg(F.min("time").alias("time"))
     in_order = Window.partitionBy("user_id").orderBy("time", F.asc_nulls_last("source"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,97 +1,39 @@
-"""Experiment units and the metrics that are tested on them.
-
-A unit is a user in one arm of one experiment, with the feed rows of that arm during the experiment. Whether
-experiments come from a table or are given ad hoc, they form a ``Registry`` and are analysed in one pass.
-"""
+"""Summaries, health checks and tests of all experiments of a registry at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from fractions import Fraction
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.distributions import chi_square_tail
-from tidegauge.functions.hashing import hash_bucket
 from tidegauge.functions.ratios import ctr, ratio
-from tidegauge.operators.events import feed_events, message_events
+from tidegauge.operators.events import message_events
 from tidegauge.operators.filters import filter_complete_days
 from tidegauge.operators.frames import sum_by
 from tidegauge.operators.histograms import histogram
-from tidegauge.operators.joins import Registry, join_lookup
+from tidegauge.operators.joins import Registry
 from tidegauge.operators.segments import SEGMENT, segment_events
 from tidegauge.operators.series import metrics_to_long
-from tidegauge.operators.significance import ARMS, both_tests, in_arm, welch_ttest
-from tidegauge.periods import ONE_DAY, DateRange
+from tidegauge.operators.significance import ARMS, in_arm, welch_ttest
+from tidegauge.operators.units import (
+    ARM,
+    EXPERIMENT,
+    IN_EITHER_ARM,
+    UNIT,
+    covered_events,
+    unit_days,
+    with_adjusted_metrics,
+)
+from tidegauge.periods import ONE_DAY
 from tidegauge.session import materialize
 
-EXPERIMENT = ("experiment_id",)
-ARM = (*EXPERIMENT, "control_group", "treatment_group", "exp_group")
-UNIT = (*ARM, "user_id")
 TEST_COLUMNS = ("n_control", "n_treatment", "effect", "t", "df", "p_value")
 SCORECARD_METRICS = ("likes", "views", "linearized_likes", "active_days", "messages_sent")
 
-_IN_EITHER_ARM = "exp_group IN (control_group, treatment_group)"
-
-
-def comparisons(spark: SparkSession, period: DateRange, pairs: Sequence[tuple[int, int]]) -> Registry:
-    """Ad hoc experiments over one period, one per (control, treatment) pair, numbered from 1."""
-    rows = ", ".join(f"({number}L, {pair[0]:d}, {pair[1]:d})" for number, pair in enumerate(pairs, start=1))
-    table = spark.sql(
-        f"""SELECT *, DATE '{period.first}' AS start_date, DATE '{period.last}' AS end_date
-        FROM VALUES {rows} AS pairs (experiment_id, control_group, treatment_group)"""
-    )
-    return Registry(table, size=len(pairs), days=len(pairs) * len(period), span=period)
-
-
-def _covered_events(feed: DataFrame, experiments: Registry, attributes: Sequence[str] = ()) -> DataFrame:
-    """Feed counter rows of any arm, once for each experiment that covers their day."""
-    return experiments.match_counters(feed_events(experiments.narrow(feed)), ["exp_group", "user_id", *attributes])
-
-
-def _unit_days(feed: DataFrame, experiments: Registry) -> DataFrame:
-    """The likes and views of each unit on each of its active days."""
-    days = sum_by(feed_events(experiments.narrow(feed)), ["event_date", "exp_group", "user_id"], ["likes", "views"])
-    return experiments.match(days).where(_IN_EITHER_ARM)
-
-
-def user_ctr(feed: DataFrame, experiments: Registry) -> DataFrame:
-    """The units with their likes, views and CTR. Accepts a stream."""
-    events = _covered_events(feed, experiments).where(_IN_EITHER_ARM)
-    return sum_by(events, UNIT, ["likes", "views"]).withColumn("ctr", ctr())
-
-
-def pooled_ctr(units: DataFrame) -> DataFrame:
-    """``control_ctr`` and ``treatment_ctr`` per experiment: ratios of sums, not means of ratios."""
-    return units.groupBy(*EXPERIMENT).agg(
-        *(
-            F.expr(f"try_divide(sum({in_arm(arm, 'likes')}), sum({in_arm(arm, 'views')})) AS {arm}_ctr")
-            for arm in ARMS
-        )
-    )
-
-
-def with_adjusted_metrics(units: DataFrame, experiments: Registry, alpha: float = 5) -> DataFrame:
-    """Add two metrics that are less noisy than raw CTR, and the pooled ratios that they rest on.
-
-    ``smoothed_ctr`` credits a user with ``alpha`` extra views at ``global_ctr``, the rate of their own arm.
-    ``linearized_likes`` is the likes beyond what their views would earn at ``control_ctr``, in both arms.
-    This reads ``units`` twice, so materialize it first.
-    """
-    return (
-        join_lookup(units, pooled_ctr(units), EXPERIMENT, experiments.size)
-        .withColumn("global_ctr", F.expr("if(exp_group = control_group, control_ctr, treatment_ctr)"))
-        .withColumns(
-            {
-                "smoothed_ctr": ratio(F.col("likes") + alpha * F.col("global_ctr"), F.col("views") + alpha),
-                "linearized_likes": F.expr("likes - control_ctr * views"),
-            }
-        )
-    )
-
 
 def arm_summary(units: DataFrame, experiments: Registry) -> DataFrame:
     """Size, totals and CTR of both arms of every experiment, also of those without units."""
@@ -148,47 +90,6 @@ def metric_histograms(units: DataFrame, experiments: Registry, metrics: Sequence
     return counts.withColumnRenamed("count", "users")
 
 
-def bucket_ctr(units: DataFrame, buckets: int = 50) -> DataFrame:
-    """Pool each arm's users into hash buckets, which then serve as units with likes, views and CTR."""
-    bucketed = units.withColumn("bucket", hash_bucket("user_id", buckets))
-    return sum_by(bucketed, [*ARM, "bucket"], ["likes", "views"]).withColumn("ctr", ctr())
-
-
-def bucket_quantile(units: DataFrame, buckets: int = 50, level: Fraction = Fraction(9, 10)) -> DataFrame:
-    """Each hash bucket's ``users``, pooled ``bucket_ctr`` and exact ``quantile`` of user CTR.
-
-    The quantile is the value at position ``floor(level * n) + 1``, without interpolation. It is found among the
-    bucket's distinct values, which are few because a CTR is a ratio of two small counts.
-    """
-    bucket = [*EXPERIMENT, "exp_group", "bucket"]
-    bucketed = units.withColumns({"bucket": hash_bucket("user_id", buckets), "users": F.lit(1)})
-    ascending = Window.partitionBy(*bucket).orderBy("ctr")
-    with_ctr = F.expr("sum(if(ctr IS NULL, 0, users))")
-    position = f"least({level.numerator} * n DIV {level.denominator} + 1, n)"
-    return (
-        sum_by(bucketed, [*bucket, "ctr"], ["users", "likes", "views"])
-        .withColumns(
-            {
-                "reached": with_ctr.over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                "n": with_ctr.over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-        .groupBy(*bucket)
-        .agg(
-            F.sum("users").alias("users"),
-            ratio(F.sum("likes"), F.sum("views")).alias("bucket_ctr"),
-            F.expr(f"min(if(reached >= {position}, ctr, NULL)) AS quantile"),
-        )
-    )
-
-
-def bucket_tests(units: DataFrame, experiments: Registry, buckets: int = 50) -> DataFrame:
-    """Welch's test and the rank-sum test over each experiment's bucket CTRs."""
-    values = materialize(experiments.pad(bucket_ctr(units, buckets)))
-    # An experiment has at most two rows per bucket, so one shuffle can serve every step of both tests.
-    return both_tests(values.repartition(*EXPERIMENT), "ctr", EXPERIMENT)
-
-
 def split_balance(feed: DataFrame, experiments: Registry) -> DataFrame:
     """Check each split: arm sizes against an even one, users in both arms, and users with rows in none."""
     memberships = {
@@ -197,7 +98,7 @@ def split_balance(feed: DataFrame, experiments: Registry) -> DataFrame:
         "unassigned": "exp_group IS NULL",
     }
     users = (
-        _covered_events(feed, experiments)
+        covered_events(feed, experiments)
         .where(" OR ".join(memberships.values()))
         .groupBy(*EXPERIMENT, "user_id")
         .agg(*(F.expr(f"bool_or({test}) AS {name}") for name, test in memberships.items()))
@@ -218,7 +119,7 @@ def split_balance(feed: DataFrame, experiments: Registry) -> DataFrame:
 
 def segment_effects(feed: DataFrame, experiments: Registry, dimensions: Sequence[str]) -> DataFrame:
     """Welch's test of user CTR within each segment's own rows. P-values are not adjusted for their number."""
-    events = _covered_events(feed, experiments, dimensions).where(_IN_EITHER_ARM)
+    events = covered_events(feed, experiments, dimensions).where(IN_EITHER_ARM)
     units = sum_by(segment_events(events, dimensions, by=ARM), [*SEGMENT, *UNIT], ["likes", "views"])
     return welch_ttest(units.withColumn("ctr", ctr()), "ctr", [*EXPERIMENT, *SEGMENT])
 
@@ -229,7 +130,7 @@ def daily_progress(feed: DataFrame, experiments: Registry, run_date: date) -> Da
     A unit's running CTR is computed once per active day and holds until its next one.
     """
     by_day = Window.partitionBy(*EXPERIMENT, "exp_group", "user_id").orderBy("event_date")
-    spells = _unit_days(filter_complete_days(feed, run_date), experiments).select(
+    spells = unit_days(filter_complete_days(feed, run_date), experiments).select(
         *ARM,
         ratio(F.sum("likes").over(by_day), F.sum("views").over(by_day)).alias("ctr"),
         F.col("event_date").alias("start_date"),
@@ -247,8 +148,8 @@ def daily_progress(feed: DataFrame, experiments: Registry, run_date: date) -> Da
 
 def metric_scorecard(feed: DataFrame, messages: DataFrame, experiments: Registry) -> DataFrame:
     """Test five per-user metrics, messenger use among them, to show the side effects of a feed change."""
-    unit_days = _unit_days(feed, experiments).withColumn("active_days", F.lit(1))
-    units = sum_by(unit_days, UNIT, ["likes", "views", "active_days"])
+    days = unit_days(feed, experiments).withColumn("active_days", F.lit(1))
+    units = sum_by(days, UNIT, ["likes", "views", "active_days"])
     delivered = message_events(experiments.narrow(messages).where("receiver_id IS NOT NULL"))
     senders = sum_by(experiments.match_counters(delivered, ["user_id"]), [*EXPERIMENT, "user_id"], ["messages"])
     scored = (

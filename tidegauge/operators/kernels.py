@@ -53,13 +53,9 @@ def fit_local_level(values: np.ndarray) -> dict[str, float]:
     }
 
 
-def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool, lead: int) -> dict[str, object]:
-    """Smooth the residuals of a global trend with a level, a damped slope and an additive season.
-
-    Returns the final state of the rates that predict best ``lead`` steps ahead or, if ``averaged``, the posterior
-    mean state under a flat prior. Forecasts are linear in the state, so that state gives the mean forecast.
-    """
-    level_rate, slope_rate, season_rate = _QUADRATURE_RATES if averaged else _SEARCH_RATES
+def _smooth(residuals: np.ndarray, season_length: int, rates: np.ndarray, lead: int) -> dict[str, np.ndarray]:
+    """Run the damped-trend recursion once for each column of rates. Candidates lie along each result's last axis."""
+    level_rate, slope_rate, season_rate = rates
     slope_gain = level_rate * slope_rate
     season_gain = season_rate * (1 - level_rate)
     phases = np.arange(len(residuals)) % season_length
@@ -77,22 +73,36 @@ def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool,
         slope += slope_gain * error
         season[phase] += season_gain * error
         sse += error**2
-    if averaged:
-        weights = _QUADRATURE_WEIGHTS * ((sse.min() + _TINY) / (sse + _TINY)) ** (len(residuals) / 2)
-    else:
-        weights = np.arange(len(sse)) == (lead_sse if lead > 1 else sse).argmin()
-    weights = weights / weights.sum()
     return {
-        "level_rate": level_rate @ weights,
-        "slope_rate": slope_rate @ weights,
-        "season_rate": season_rate @ weights,
-        "final_level": level @ weights,
-        "final_slope": slope @ weights,
-        "season": np.roll((season * weights).sum(axis=1), -len(residuals)),
-        "sse": sse @ weights,
+        "level_rate": level_rate,
+        "slope_rate": slope_rate,
+        "season_rate": season_rate,
+        "final_level": level,
+        "final_slope": slope,
+        "season": np.roll(season, -len(residuals), axis=0),
+        "sse": sse,
+        "lead_sse": lead_sse if lead > 1 else sse,
     }
 
 
+def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool, lead: int) -> dict[str, np.ndarray]:
+    """Smooth the residuals of a global trend with a level, a damped slope and an additive season.
+
+    Returns the final state of the rates that predict best ``lead`` steps ahead or, if ``averaged``, the posterior
+    mean state under a flat prior. Forecasts are linear in the state, so that state gives the mean forecast.
+    """
+    # Some rates are unstable and overflow on a long series; they are left out below.
+    with np.errstate(over="ignore", invalid="ignore"):
+        fits = _smooth(residuals, season_length, _QUADRATURE_RATES if averaged else _SEARCH_RATES, lead)
+    lead_sse = fits.pop("lead_sse")
+    if not averaged:
+        return {name: values.take(np.nanargmin(lead_sse), axis=-1) for name, values in fits.items()}
+    stable = np.isfinite(fits["sse"])
+    sse = fits["sse"][stable] + _TINY
+    weights = _QUADRATURE_WEIGHTS[stable] * (sse.min() / sse) ** (len(residuals) / 2)
+    return {name: np.average(values[..., stable], axis=-1, weights=weights) for name, values in fits.items()}
+
+
 def poisson_sums(counts: np.ndarray, means: np.ndarray, seeds: np.ndarray, replicates: int) -> np.ndarray:
     """The column sums of ``counts`` per replicate, each row weighted by a Poisson draw with its own mean and seed.
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.bootstrap import bootstrap_difference, poisson_bootstrap
-from tidegauge.operators.experiments import ARM, EXPERIMENT, bucket_ctr, with_adjusted_metrics
+from tidegauge.operators.buckets import bucket_ctr
 from tidegauge.operators.frames import union_all
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.series import metrics_to_long
 from tidegauge.operators.significance import both_tests
+from tidegauge.operators.units import ARM, EXPERIMENT, with_adjusted_metrics
 
 # The name of each test of each metric. Smoothed CTR is not ranked.
 _WELCH = "map('ctr', 'welch', 'smoothed_ctr', 'smoothed_welch', 'bucket_ctr', 'bucket_welch')[metric]"

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.experiments import compare_arms, compare_linearized
 from tidegauge.operators import bootstrap, method_comparison
-from tidegauge.operators import experiments as ops
-from tidegauge.operators.experiments import EXPERIMENT, TEST_COLUMNS
+from tidegauge.operators.buckets import bucket_quantile, bucket_tests
+from tidegauge.operators.experiments import (
+    TEST_COLUMNS,
+    arm_summary,
+    daily_progress,
+    metric_histograms,
+    metric_scorecard,
+    segment_effects,
+    sensitivity,
+    split_balance,
+)
 from tidegauge.operators.filters import filter_groups
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.segments import SEGMENT
 from tidegauge.operators.significance import mann_whitney, welch_ttest
+from tidegauge.operators.units import EXPERIMENT, comparisons, user_ctr, with_adjusted_metrics
 from tidegauge.plans.settings import AB_ARMS, AB_WEEK, RUN_DATE, SECOND_AB_ARMS, SEED
 from tidegauge.session import materialize, scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_logs, read_table
@@ -25,12 +35,12 @@ def _registry(spark: SparkSession, folder: str) -> Registry:
 
 def _units(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
     experiments = _registry(spark, folder)
-    return ops.user_ctr(read_feed(spark, folder), experiments), experiments
+    return user_ctr(read_feed(spark, folder), experiments), experiments
 
 
 def _adjusted_units(spark: SparkSession, folder: str) -> tuple[DataFrame, Registry]:
     units, experiments = _units(spark, folder)
-    return ops.with_adjusted_metrics(materialize(units), experiments), experiments
+    return with_adjusted_metrics(materialize(units), experiments), experiments
 
 
 def ab_test_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,12 +62,12 @@ def experiment_user_ctr(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experiment_arm_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and CTR of both arms of every experiment."""
-    return ops.arm_summary(*_units(spark, sf_dir))
+    return arm_summary(*_units(spark, sf_dir))
 
 
 def experiment_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distributions of raw CTR, smoothed CTR and linearized likes per experiment and arm."""
-    return ops.metric_histograms(*_adjusted_units(spark, sf_dir), ["ctr", "smoothed_ctr", "linearized_likes"])
+    return metric_histograms(*_adjusted_units(spark, sf_dir), ["ctr", "smoothed_ctr", "linearized_likes"])
 
 
 def ctr_welch_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,18 +104,18 @@ def linearized_user_likes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experiment_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The smallest lift that raw, smoothed and linearized CTR could have shown in each experiment."""
-    return ops.sensitivity(*_adjusted_units(spark, sf_dir))
+    return sensitivity(*_adjusted_units(spark, sf_dir))
 
 
 def bucket_ctr_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fifty hash buckets of users per experiment and arm, each with its CTR and 0.9 quantile of user CTR."""
     units, _ = _units(spark, sf_dir)
-    return ops.bucket_quantile(units).withColumnRenamed("quantile", "ctr9")
+    return bucket_quantile(units).withColumnRenamed("quantile", "ctr9")
 
 
 def bucket_ctr_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The t-test and the rank-sum test over bucket CTRs for every experiment."""
-    return ops.bucket_tests(*_units(spark, sf_dir)).select(*EXPERIMENT, *TEST_COLUMNS, "u", "u_p_value")
+    return bucket_tests(*_units(spark, sf_dir)).select(*EXPERIMENT, *TEST_COLUMNS, "u", "u_p_value")
 
 
 def bootstrap_ctr_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,24 +132,24 @@ def experiment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def experiment_split_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each experiment's arms are equally large, and how many users are in both or in none."""
-    return ops.split_balance(read_feed(spark, sf_dir), _registry(spark, sf_dir))
+    return split_balance(read_feed(spark, sf_dir), _registry(spark, sf_dir))
 
 
 def experiment_segment_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whom the new recommender helps and hurts: a test of user CTR within every segment."""
     feed = filter_groups(read_feed(spark, sf_dir), AB_ARMS)
-    experiment = ops.comparisons(spark, AB_WEEK, [AB_ARMS])
-    effects = ops.segment_effects(feed, experiment, ["gender", "age", "os", "source", "country"])
+    experiment = comparisons(spark, AB_WEEK, [AB_ARMS])
+    effects = segment_effects(feed, experiment, ["gender", "age", "os", "source", "country"])
     return effects.select(*SEGMENT, *TEST_COLUMNS)
 
 
 def experiment_daily_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each experiment's CTR effect and p-value developed as its days accumulated."""
-    progress = ops.daily_progress(read_feed(spark, sf_dir), _registry(spark, sf_dir), RUN_DATE)
+    progress = daily_progress(read_feed(spark, sf_dir), _registry(spark, sf_dir), RUN_DATE)
     return progress.select(*EXPERIMENT, "through_date", *TEST_COLUMNS)
 
 
 def experiment_metric_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every experiment tested on five per-user metrics, messenger use among them."""
-    scorecard = ops.metric_scorecard(*read_logs(spark, sf_dir), _registry(spark, sf_dir))
+    scorecard = metric_scorecard(*read_logs(spark, sf_dir), _registry(spark, sf_dir))
     return scorecard.select(*EXPERIMENT, "metric", *TEST_COLUMNS)

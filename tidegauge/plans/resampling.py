@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.jobs.experiments import check_split, load_units
 from tidegauge.operators import resampling
 from tidegauge.operators.bootstrap import poisson_bootstrap
-from tidegauge.operators.experiments import comparisons, user_ctr
 from tidegauge.operators.filters import filter_groups
+from tidegauge.operators.units import comparisons, user_ctr
 from tidegauge.plans.settings import AA_ARMS, AA_WEEK, AB_ARMS, AB_WEEK, SEED
 from tidegauge.session import scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed

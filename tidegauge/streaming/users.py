@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.operators.cohorts import merge_sightings, new_users, sightings
-from tidegauge.operators.experiments import EXPERIMENT, TEST_COLUMNS, user_ctr
+from tidegauge.operators.experiments import TEST_COLUMNS
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.significance import welch_ttest
+from tidegauge.operators.units import EXPERIMENT, user_ctr
 from tidegauge.sources import schemas
 from tidegauge.sources.readers import Source, scan, scan_stream
 from tidegauge.sources.snapshots import Snapshots
