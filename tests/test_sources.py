@@ -70,6 +70,15 @@ def test_day_table_replaces_only_the_days_written(spark, tmp_path):
     assert_same_rows(scan(spark, Source("daily_counts", "table"), COUNTS), table.read())
 
 
+def test_files_left_by_a_killed_append_are_not_published_by_the_retry(spark, tmp_path):
+    rows = [(FIRST, "a", 1)]
+    # Where Hadoop keeps the output of a finished task until its job commits.
+    write_table(tmp_path / "_temporary" / "0" / "task_202307010000_0001_m_000000" / "part.parquet", rows, COUNTS)
+    table = ParquetTable(spark, str(tmp_path), COUNTS)
+    table.append_missing(frame(spark, rows, COUNTS), ["name"])
+    assert table.read().count() == 1
+
+
 def test_a_table_of_another_shape_is_not_written_to(spark, tmp_path):
     rows = frame(spark, [(FIRST, "a", 1)], COUNTS)
     rows.write.parquet(str(tmp_path / "flat"))

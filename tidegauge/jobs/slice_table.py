@@ -59,7 +59,7 @@ class SliceTable(DayTable):
 
     def complete_days(self) -> set[date]:
         """The days whose last write is known to have finished."""
-        return self.days_marked(_COMPLETE)
+        return self.days_marked(_COMPLETE) - self.days_marked(_WITHDRAWN)
 
     def repair(self, except_days: Collection[date] = ()) -> None:
         """Rewrite the days that store a key more than once, keeping its greatest row.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -53,7 +54,9 @@ class ParquetTable:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. Stored rows never change."""
         missing = rows.join(self._stored_beside(rows), list(key), "left_anti")
-        self._writer(missing.hint("rebalance", *self.partition_by)).mode("append").save()
+        writer = self._writer(missing.hint("rebalance", *self.partition_by))
+        # Hadoop commits all files that wait under an attempt number, so sharing one would revive a killed run's rows.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").save()
 
     def register(self, name: str) -> None:
         """Make the table and its current partitions known to Spark's catalog, for SQL users."""
