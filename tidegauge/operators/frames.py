@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,12 +24,15 @@ def with_zeros(groups: DataFrame, measures: Sequence[str]) -> DataFrame:
     return groups.selectExpr("*", *(f"0L AS {name}" for name in measures))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is larger."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Share groups out over all cores, for work that is costly although its rows are few.
 
     Spark sizes tasks by their bytes, and would give thousands of model fits to a single one. A grouping or window
     by the same columns reuses this shuffle.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *by) if by else rows
+    return rows.repartition(task_count(rows.sparkSession), *by) if by else rows

@@ -27,6 +27,11 @@ class Location:
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
@@ -54,6 +59,14 @@ class Location:
         """Create an empty file unless it exists. It appears in one step, so it can mark work as done."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         """Delete this file or folder. Only for paths that the caller named and created in this run."""
         self._file_system.delete(self._hadoop_path, True)
