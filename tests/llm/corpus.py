@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ AWKWARD_TEXTS = [
     "<|endoftext|> and <s>",
     "a" * 20_001,
 ]
+# Batches of short texts in which every kind of white space meets every kind of token.
+SPACES_AND_SIGNS = st.lists(
+    st.text(" \n\t\r\x1c\u00a0\u0085\u2003\u3000'stlaé日1².!©’🙂", max_size=30), min_size=1, max_size=6
+)
 
 
 def prose(seed: object, n_words: int) -> list[str]:

@@ -7,9 +7,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from tests.llm.corpus import AWKWARD_TEXTS, documents, keeps_clutter, prose, stored, text, with_clutter
+from tests.llm.corpus import AWKWARD_TEXTS, SPACES_AND_SIGNS, documents, keeps_clutter, prose, stored, text, with_clutter
 from tests.support import frame, records
 from tidegauge.llm import queries
 from tidegauge.llm.bpe import BytePairCodec, Vocabulary, read_ranks
@@ -48,7 +47,8 @@ def test_the_hash_is_perfect_and_minimal(size):
 def test_merges_go_by_rank_then_from_the_left_and_whole_tokens_need_none():
     tokens = [*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"aa", b"xyz"]
     small = Vocabulary({token: rank for rank, token in enumerate(tokens)})
-    spelled = [[tokens[id_] for id_ in ids] for ids in small.encode(pa.array(["abc", "aaa", "xyz", "xyzx"])).to_pylist()]
+    encoded = small.encode(pa.array(["abc", "aaa", "xyz", "xyzx"]))
+    spelled = [[tokens[rank] for rank in ids] for ids in encoded.to_pylist()]
     assert spelled == [[b"a", b"bc"], [b"aa", b"a"], [b"xyz"], [b"x", b"y", b"z", b"x"]]
 
 
@@ -58,7 +58,7 @@ def test_a_vocabulary_without_all_bytes_is_refused():
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=st.lists(st.text(" \n\t\r\x1c\u00a0\u0085\u2003\u3000'stlaé日1².!©’🙂", max_size=30), min_size=1, max_size=6))
+@given(texts=SPACES_AND_SIGNS)
 def test_any_mix_of_spaces_and_signs_is_encoded_as_the_library_does(vocabulary, library, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(library, texts))

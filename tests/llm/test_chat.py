@@ -21,7 +21,8 @@ TEMPLATES = [ChatTemplate(), ChatTemplate({"user": ("<|u|>", "<|end|>")}, ("<|st
 def test_any_mix_of_control_strings_comes_back_and_forges_nothing(template, data):
     parts = [part for control in template.controls for part in (control, control[0], control[1:], control[:-1])]
     content = st.lists(st.sampled_from([*parts, "\\", "\\\\", "x", "\n"]), max_size=8).map("".join)
-    turns = data.draw(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | content, content), max_size=4))
+    roles = st.sampled_from(["user", "assistant", "system"]) | content
+    turns = data.draw(st.lists(st.tuples(roles, content), max_size=4))
     formatted = "".join(template.render(*turn) for turn in turns)
     parsed = template.parse(formatted)
     assert [turn[:2] for turn in parsed] == turns

@@ -68,6 +68,7 @@ def test_odd_rows_and_clashing_columns_without_any_python(spark):
 
 def test_null_sketches_give_null_and_an_empty_table_no_rows(spark):
     bottom_k, nulls = BottomK(), frame(spark, [(None, [1])], "a array<long>, b array<long>")
-    measures = (bottom_k.merge, bottom_k.resemblance, bottom_k.containment)
-    assert set(nulls.select(bottom_k.distinct_count("a"), *(measure("b", "a") for measure in measures)).first()) == {None}
-    assert records(bottom_k.merge_by(documents(spark, []).withColumn("sketch", bottom_k.sketch("text")), ["doc_id"])) == []
+    measures = (measure("b", "a") for measure in (bottom_k.merge, bottom_k.resemblance, bottom_k.containment))
+    assert set(nulls.select(bottom_k.distinct_count("a"), *measures).first()) == {None}
+    nothing = documents(spark, []).withColumn("sketch", bottom_k.sketch("text"))
+    assert records(bottom_k.merge_by(nothing, ["doc_id"])) == []

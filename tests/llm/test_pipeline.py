@@ -49,7 +49,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
         kept = {row["doc_id"]: row for row in records(docs)}
         gone[name], present = present - set(kept), set(kept)
         assert docs.dtypes == columns
-    assert gone == {"language_id": {100, 101}, "near_dedup": {102, 104}, "substring_dedup": {110}, "decontamination": {111}}
+    assert list(gone.values()) == [{100, 101}, {102, 104}, {110}, {111}]
     assert docs.count() == len(kept) and keeps_clutter(list(kept.values()))
     assert {row[name] for row in kept.values() for name in RESULT_NAMES} == {"mine"}
     assert all(kept[key]["text"] == content for key, content in {**CLEAN, 106: PLANTED[106], 112: PLANTED[112]}.items())
@@ -69,4 +69,5 @@ def test_the_whole_run_gives_ids_that_spell_the_cleaned_texts(spark, folder):
 def test_every_stage_takes_an_empty_table_and_a_row_of_nulls(spark, folder, stage):
     assert records(stage(spark, frame(spark, [], DOCUMENTS), str(folder))) == []
     nulls = with_clutter(frame(spark, [(None,) * 5, (1, "", None, None, None)], DOCUMENTS), *RESULT_NAMES)
-    assert len(records(stage(spark, nulls, str(folder)))) == 2 * (stage is not corpus_pipeline.keep_identified_languages)
+    rejects_them = stage is corpus_pipeline.keep_identified_languages
+    assert len(records(stage(spark, nulls, str(folder)))) == (0 if rejects_them else 2)

@@ -7,11 +7,10 @@ from itertools import accumulate
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, stored, text, with_clutter
+from tests.llm.corpus import AWKWARD_TEXTS, SPACES_AND_SIGNS, documents, prose, stored, text, with_clutter
 from tests.support import records
 from tidegauge.llm import queries
 from tidegauge.llm.library_tokenizer import LibraryTokenizer
@@ -51,7 +50,7 @@ def read_sequentially(folder):
 
 
 @settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text(" \n\t\r\x1c\u00a0\u0085\u2003\u3000'stlaé日1².!©’🙂", max_size=30), min_size=1, max_size=6))
+@given(texts=SPACES_AND_SIGNS)
 def test_batches_are_encoded_as_whole_texts_would_be(encoders, texts):
     batched, plain = encoders
     assert batched.encode(pa.array(texts)).to_pylist() == list(map(plain, texts))

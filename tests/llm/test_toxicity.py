@@ -54,7 +54,8 @@ def model(spark):
 def test_new_and_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     toxic = [comment(1000, ["vexling"]), comment(1001, ["V3XL1NG!"]), comment(1002, ["v.e.x.l.i.n.g", "$lurgot"])]
     clean = [comment(seed) for seed in range(2000, 2050)]
-    scores = [row["score"] for row in records(score_toxicity(documents(spark, enumerate(toxic + clean)), model), "doc_id")]
+    scored = score_toxicity(documents(spark, enumerate(toxic + clean)), model)
+    scores = [row["score"] for row in records(scored, "doc_id")]
     assert min(scores[:3]) >= 0.7 and max(scores[3:]) < 0.1
     assert set(INSULTS) <= set(model.lexicon.terms) and not set(NEUTRAL) & set(model.lexicon.terms)
 

@@ -45,7 +45,7 @@ def test_odd_rules(spark):
     rules = [("A.test", None, "allow"), ("b.test", "/", "allow"), ("b.test", "/", "block"), ("b.test", "/", "allow")]
     rules += [(None, "/", "block"), ("c.test", "/", None), ("c.tes", "t/", "block"), ("c.test/", "", "block")]
     found = judged(spark, rules, ["x://a.test", "x://w.a.test/p", "x://b.test/", "x://c.test/"], default="review")
-    assert [row[2:] for row in found] == [("a.test", "allow"), ("a.test", "allow"), ("b.test/", "block"), (None, "review")]
+    assert [row[2:] for row in found] == [*[("a.test", "allow")] * 2, ("b.test/", "block"), (None, "review")]
 
 
 def test_many_rules_give_what_trying_each_gives(spark):
