@@ -19,7 +19,7 @@ def ingest_exports(spark: SparkSession, exports: Source, target: str, quarantine
     """Store well-formed export lines as typed rows by day, and all others with the reason in ``quarantine``.
 
     ``exports`` is a table of lines or, with the format ``text``, a folder of files. Lines that are already stored
-    are skipped. Returns the status of every stored line, with the typed values of the accepted ones.
+    are skipped. Returns the file, number and status of every stored line, with the typed values of the accepted ones.
     """
     fields = [field.name for field in EXPORT_FIELDS]
     is_ok = F.col("status") == "ok"
@@ -31,4 +31,4 @@ def ingest_exports(spark: SparkSession, exports: Source, target: str, quarantine
     rejected = ParquetTable(spark, quarantine, bad.schema)
     side_by_side(spark, lambda: accepted.append_missing(good, _LINE), lambda: rejected.append_missing(bad, _LINE))
     stored = union_all([accepted.read().withColumn("status", F.lit("ok")), rejected.read()])
-    return stored.select("line_id", "status", *fields)
+    return stored.select(*_LINE, "status", *fields)

@@ -22,16 +22,18 @@ _NULL_FIELD = r"\N"
 def scan_export_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Read a table of export lines or, with the format ``text``, a folder of export files.
 
-    Lines of files are identified by ``file_name`` and their line number. Large files are still read in parallel
-    blocks: a line's number is its place in its block plus the lines of the blocks before.
+    Lines of files are identified by their line number and by ``file_name``, which is the file's full path, because
+    exports in different folders often share a name. Large files are still read in parallel blocks: a line's number is
+    its place in its block plus the lines of the blocks before.
     """
     if source.format != "text":
         return scan(spark, source, schemas.EXPORT_LINES)
     block = ["file_name", "block"]
-    files = spark.read.options(**{"lineSep": "\n", **source.options}).text(source.location)
+    options = {"lineSep": "\n", "recursiveFileLookup": "true", **source.options}
+    files = spark.read.options(**options).text(source.location)
     lines = materialize(
         files.selectExpr(
-            "_metadata.file_name",
+            "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS raw_line",
