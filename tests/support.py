@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -76,6 +78,22 @@ def sql_records(folder: str | Path, statement: str) -> list[dict]:
         return pa.table(connection.sql(statement)).to_pylist()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+
+    def jobs() -> list:
+        context.listenerBus().waitUntilEmpty()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(context.statusStore().jobsList(None))
+
+    counts, last_before = [], next((job.jobId() for job in jobs()), -1)
+    yield counts
+    for job in takewhile(lambda job: job.jobId() > last_before, jobs()):
+        stages = spark.sparkContext.statusTracker().getJobInfo(job.jobId()).stageIds
+        counts.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _comparable(value: object) -> object:
     return value.replace(tzinfo=UTC) if isinstance(value, datetime) and value.tzinfo is None else value
 

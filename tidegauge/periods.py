@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -27,6 +28,11 @@ def epoch_day(day: date) -> int:
     return (day - EPOCH.date()).days
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The number of microseconds from 1970-01-01 to ``moment``."""
+    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
 @dataclass(frozen=True)
 class DateRange:
     """Consecutive days, both ends included."""
@@ -69,6 +75,21 @@ class DateRange:
         return f"{self.first}..{self.last}"
 
 
+def covering_ranges(periods: Iterable[DateRange], at_most: int | None = None) -> list[DateRange]:
+    """The days of the periods as disjoint ranges in order. To stay within ``at_most``, the shortest gaps are closed."""
+    ranges: list[DateRange] = []
+    for period in sorted(periods, key=lambda period: period.first):
+        if ranges and (period.first - ranges[-1].last).days <= 1:
+            ranges[-1] = DateRange(ranges[-1].first, max(ranges[-1].last, period.last))
+        else:
+            ranges.append(period)
+    if at_most is None or len(ranges) <= at_most:
+        return ranges
+    widest_first = sorted(range(1, len(ranges)), key=lambda after: ranges[after - 1].last - ranges[after].first)
+    cuts = [0, *sorted(widest_first[: at_most - 1]), len(ranges)]
+    return [DateRange(ranges[start].first, ranges[end - 1].last) for start, end in pairwise(cuts)]
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Consecutive time buckets of equal length, numbered from the epoch, both ends included."""

@@ -27,11 +27,21 @@ class Location:
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
-        """The full address, with the scheme of its file system."""
+        """The full path with its special characters escaped."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def same_as(self, other: Location) -> bool:
+        """Whether both are the same place, however their paths are spelled."""
+        qualified = self._file_system.makeQualified(self._hadoop_path)
+        return qualified.equals(other._file_system.makeQualified(other._hadoop_path))
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)
@@ -59,6 +69,14 @@ class Location:
         """Create an empty file unless it exists. It appears in one step, so it can mark work as done."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._file_system.create(self._hadoop_path, False)

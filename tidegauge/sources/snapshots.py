@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import deque
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tidegauge.session import side_by_side
 from tidegauge.sources.folders import Location
 
+_NOTES = "_notes.json"
+
 
 class Snapshots:
     """A folder of numbered versions, each holding one or more Parquet tables.
@@ -42,6 +45,11 @@ class Snapshots:
         versions = self.versions()
         return versions[-1].split("_", 2)[2] if versions else None
 
+    def notes(self) -> dict:
+        """The notes that the current version was published with; none if there is no version yet."""
+        files = [self._root / version / _NOTES for version in self.versions()[-1:]]
+        return json.loads(files[0].read_bytes()) if files and files[0].exists() else {}
+
     def read(self, table: str) -> DataFrame:
         """A table of the current version."""
         versions = self.versions()
@@ -49,13 +57,17 @@ class Snapshots:
             raise FileNotFoundError(f"nothing has been published in {self._root.path}")
         return self._spark.read.parquet((self._root / versions[-1] / table).path)
 
-    def publish(self, tables: Mapping[str, DataFrame], label: str = "run") -> dict[str, DataFrame]:
+    def publish(
+        self, tables: Mapping[str, DataFrame], label: str = "run", notes: Mapping | None = None
+    ) -> dict[str, DataFrame]:
         """Write the tables side by side, make them the current version, and return them as stored."""
         versions = self.versions()
         number = int(versions[-1].partition("_")[0]) + 1 if versions else 1
         version = f"{number:010d}_{uuid.uuid4().hex[:8]}_{label}"
         paths = {name: (self._root / version / name).path for name in tables}
         side_by_side(self._spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+        if notes:
+            (self._root / version / _NOTES).write_bytes(json.dumps(notes).encode())
         (self._markers / version).touch()
         self._own_versions.append(version)
         if len(self._own_versions) > self.KEPT_VERSIONS:
