@@ -5,24 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from functools import reduce
-from itertools import groupby
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.periods import Buckets, DateRange, as_utc, midnight
+from tidegauge.periods import Buckets, DateRange, as_utc, covering_ranges, midnight
 
 
-def _between(log: DataFrame, start: datetime | None, end: datetime | None) -> Column:
+def _between(log: DataFrame, start: datetime | None, end: datetime | None, time: str = "time") -> Column:
     by_day = "event_date" in log.columns
     bounds = [F.lit(True)]
     if start is not None:
-        bounds.append(F.col("time") >= as_utc(start))
+        bounds.append(F.col(time) >= as_utc(start))
         if by_day:
             bounds.append(F.col("event_date") >= as_utc(start).date())
     if end is not None:
-        bounds.append(F.col("time") < as_utc(end))
+        bounds.append(F.col(time) < as_utc(end))
         if by_day:
             bounds.append(F.col("event_date") <= (as_utc(end) - timedelta.resolution).date())
     return reduce(and_, bounds)
@@ -38,12 +37,14 @@ def filter_date_range(log: DataFrame, period: DateRange) -> DataFrame:
     return filter_time(log, period.start, period.end)
 
 
+def filter_periods(log: DataFrame, periods: Iterable[DateRange], time: str = "time") -> DataFrame:
+    """Rows whose column ``time`` falls in one of the periods."""
+    return log.where(reduce(or_, (_between(log, period.start, period.end, time) for period in periods), F.lit(False)))
+
+
 def filter_days(log: DataFrame, days: Iterable[date]) -> DataFrame:
     """Rows whose time falls on one of the days. Consecutive days become one range."""
-    numbered = enumerate(sorted(set(days)))
-    runs = ([day for _, day in run] for _, run in groupby(numbered, lambda item: item[1].toordinal() - item[0]))
-    periods = (DateRange(run[0], run[-1]) for run in runs)
-    return log.where(reduce(or_, (_between(log, period.start, period.end) for period in periods), F.lit(False)))
+    return filter_periods(log, covering_ranges(DateRange(day, day) for day in days))
 
 
 def filter_last_days(log: DataFrame, run_date: date, days: int) -> DataFrame:

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.events import COUNTERS
-from tidegauge.operators.filters import filter_date_range
+from tidegauge.operators.filters import filter_periods
 from tidegauge.operators.frames import sum_by
-from tidegauge.periods import DateRange
+from tidegauge.periods import DateRange, covering_ranges
 
 # Lookup rows are a few numbers wide, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 _SALTS = 64
 # The average number of periods running at once beyond which an extra shuffle pays off.
 CROWDED_OVERLAP = 3
+# More ranges than this would make a filter slower than reading the shortest gaps between them.
+_FILTER_RANGES = 32
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None) -> DataFrame:
@@ -45,26 +49,30 @@ class Registry:
         table: A row per period, which runs from the column named by ``start`` through ``end_date``.
         size: The number of rows.
         days: The sum of the periods' lengths.
-        span: From the earliest to the latest day of any period; None if no period has a day.
+        ranges: Disjoint ranges that cover every day of every period.
     """
 
     table: DataFrame
     size: int
     days: int
-    span: DateRange | None
+    ranges: Sequence[DateRange]
     start: str = "start_date"
 
     @classmethod
     def measure(cls, table: DataFrame, start: str = "start_date") -> Registry:
-        """Measure the table with one small aggregate."""
-        size, days, first, last = table.selectExpr(
-            "count(*)", f"sum(greatest(datediff(end_date, {start}) + 1, 0))", f"min({start})", "max(end_date)"
-        ).first()
-        return cls(table, size, days or 0, DateRange(first, last) if days else None, start)
+        """Measure the table with one small aggregate, which has a row per day on which a period starts."""
+        length = F.expr(f"greatest(datediff(end_date, {start}) + 1, 0)")
+        by_start = table.groupBy(start).agg(F.max("end_date"), F.count("*"), F.sum(length)).collect()
+        ranges = covering_ranges((DateRange(first, last) for first, last, _, days in by_start if days), _FILTER_RANGES)
+        return cls(table, sum(size for *_, size, _ in by_start), sum(days for *_, days in by_start), ranges, start)
 
-    def narrow(self, log: DataFrame) -> DataFrame:
-        """The part of a log that the periods can cover, as a filter that reaches the scan."""
-        return filter_date_range(log, self.span) if self.span else log.where(F.lit(False))
+    def narrow(self, log: DataFrame, time: str = "time") -> DataFrame:
+        """The part of a log that the periods can cover, as a filter on its column ``time`` that reaches the scan."""
+        return filter_periods(log, self.ranges, time)
+
+    def covers(self, day: Column) -> Column:
+        """Whether a period can cover a day."""
+        return reduce(or_, (day.between(days.first, days.last) for days in self.ranges), F.lit(False))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Pair each row with every period that covers its ``event_date``.
@@ -88,8 +96,7 @@ class Registry:
 
         Where periods overlap a lot, summing each day first is cheaper than repeating every row for each of them.
         """
-        crowded = self.span is not None and self.days > CROWDED_OVERLAP * len(self.span)
-        if crowded and not events.isStreaming:
+        if self.days > CROWDED_OVERLAP * sum(map(len, self.ranges)):
             events = sum_by(events, ["event_date", *by], COUNTERS)
         return self.match(events)
 

@@ -22,9 +22,11 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 
 
 def audience_sketches(feed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the users per day and group. Sketches can be merged over any period."""
-    # Building a sketch costs far more per row than dropping a user's repeat visits first.
-    visitors = with_labels(feed_events(feed), by).select(*by, "event_date", "user_id").distinct()
+    """A HyperLogLog ``sketch`` of the users per day and group. Sketches can be merged over any period.
+
+    Each task sketches its own rows, so the shuffle carries a sketch per task and group, however many users there are.
+    """
+    visitors = with_labels(feed_events(feed), by)
     return visitors.groupBy(*by, "event_date").agg(F.hll_sketch_agg("user_id", _LOG2_REGISTERS).alias("sketch"))
 
 

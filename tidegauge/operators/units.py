@@ -31,7 +31,7 @@ def comparisons(spark: SparkSession, period: DateRange, pairs: Sequence[tuple[in
         f"""SELECT *, DATE '{period.first}' AS start_date, DATE '{period.last}' AS end_date
         FROM VALUES {rows} AS pairs (experiment_id, control_group, treatment_group)"""
     )
-    return Registry(table, size=len(pairs), days=len(pairs) * len(period), span=period)
+    return Registry(table, size=len(pairs), days=len(pairs) * len(period), ranges=[period])
 
 
 def covered_events(feed: DataFrame, experiments: Registry, attributes: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +46,7 @@ def unit_days(feed: DataFrame, experiments: Registry) -> DataFrame:
 
 
 def user_ctr(feed: DataFrame, experiments: Registry) -> DataFrame:
-    """The units with their likes, views and CTR. Accepts a stream."""
+    """The units with their likes, views and CTR."""
     events = covered_events(feed, experiments).where(IN_EITHER_ARM)
     return sum_by(events, UNIT, ["likes", "views"]).withColumn("ctr", ctr())
 
