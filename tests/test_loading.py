@@ -3,20 +3,23 @@
 import random
 import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from tests.awkward import GOOD_LINE
 from tests.support import assert_same_rows, at, feed_row, frame, records, write_logs
+from tidegauge.jobs.audience import publish_recent_retention
 from tidegauge.jobs.exports import ingest_exports
-from tidegauge.jobs.increments import land_log, update_users
+from tidegauge.jobs.increments import land_log, read_users, update_users
+from tidegauge.operators.cohorts import daily_retention, first_seen
 from tidegauge.operators.filters import filter_days
 from tidegauge.sources import schemas
+from tidegauge.sources.dataset import Dataset
 from tidegauge.sources.exports import parse_export_lines, scan_export_lines
 from tidegauge.sources.folders import Location
 from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.readers import Source, scan_feed
-from tidegauge.sources.snapshots import Snapshots
 
 THREE_DAYS = 3 * 86_400
 ROWS = [
@@ -60,7 +63,7 @@ def test_a_late_row_moves_a_first_visit_once(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "touch", stop)
         update_users(spark, feed, target)
-    assert records(Snapshots(spark, target).read("users")) == first_load
+    assert records(read_users(spark, target)) == first_load
 
     only_new_rows, _ = write_logs(tmp_path / "later", ROWS[2:])
     for source in (only_new_rows, feed):
@@ -70,6 +73,35 @@ def test_a_late_row_moves_a_first_visit_once(spark, tmp_path, monkeypatch):
         ]
 
 
+def test_a_row_that_appears_later_in_the_newest_second_is_taken_once(spark, tmp_path):
+    rows = [feed_row(1, "2023-07-02 10:00:00"), feed_row(1, "2023-07-02 10:00:05")]
+    same_second = [feed_row(2, "2023-07-01 10:00:05", delay=86_400), feed_row(1, "2023-07-02 10:00:05")]
+    runs = [([], None), (same_second, None), ([], at("2023-07-02 10:00:05")), ([], at("2023-07-02 10:00:06"))]
+    for number, (more, until) in enumerate([*runs, ([feed_row(3, "2023-07-02 10:00:06")], None)]):
+        rows += more
+        feed, _ = write_logs(tmp_path / str(number), rows)
+        log = scan_feed(spark, feed)
+        land_log(log, str(tmp_path / "landed"), until)
+        assert_same_rows(scan_feed(spark, Source(str(tmp_path / "landed"))), log)
+        assert_same_rows(update_users(spark, feed, str(tmp_path / "users"), until), first_seen(log))
+
+
+def test_a_load_writes_only_its_own_users(spark, tmp_path):
+    rows = [*(feed_row(user, "2023-07-01") for user in range(500)), feed_row(7, "2023-07-02")]
+    (feed, _), target = write_logs(tmp_path, rows), tmp_path / "users"
+    update_users(spark, feed, str(target), until=at("2023-07-02"))
+    before = set(target.rglob("*.parquet"))
+    assert update_users(spark, feed, str(target), until=at("2023-07-03")).count() == 500
+    assert spark.read.parquet(*map(str, set(target.rglob("*.parquet")) - before)).count() == 1
+
+
+def test_retention_from_the_user_table_equals_that_from_all_history(spark, awkward_tables, tmp_path):
+    feed, run_date = Dataset(awkward_tables).feed, date(2023, 7, 30)
+    recent = records(publish_recent_retention(spark, feed, f"{tmp_path}/users", run_date, f"{tmp_path}/out", days=55))
+    assert recent
+    assert_same_rows(recent, daily_retention(scan_feed(spark, feed), run_date).where("cohort_date >= '2023-06-05'"))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.tsv", "b.tsv"):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 301)))
@@ -78,7 +110,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     in_blocks.conf.set("spark.sql.files.openCostInBytes", "1")
     lines = records(scan_export_lines(in_blocks, Source(str(tmp_path), "text")))
     assert len(lines) == 600
-    assert all(line["raw_line"] == f"{line['file_name']} {line['line_id']}" for line in lines)
+    assert all(line["raw_line"] == f"{Path(line['file_name']).name} {line['line_id']}" for line in lines)
 
 
 def plain_status(line):
@@ -123,10 +155,27 @@ def test_export_files_are_ingested_once(spark, tmp_path):
     ingest_exports(spark, *arguments)
     (folder / "b.tsv").write_text(good)
 
-    statuses = [(row["line_id"], row["status"]) for row in records(ingest_exports(spark, *arguments), "line_id")]
-    assert statuses == [(1, "ok"), (1, "ok"), (2, "ok"), (3, "field_count"), (4, "empty")]
+    lines = records(ingest_exports(spark, *arguments), "file_name", "line_id")
+    assert [(Path(row["file_name"]).name, row["line_id"], row["status"]) for row in lines] == [
+        ("a.tsv", 1, "ok"),
+        ("a.tsv", 2, "ok"),
+        ("a.tsv", 3, "field_count"),
+        ("a.tsv", 4, "empty"),
+        ("b.tsv", 1, "ok"),
+    ]
     assert spark.read.parquet(str(tmp_path / "accepted" / "event_date=2023-07-23")).count() == 3
     assert records(spark.read.parquet(arguments[2]), "line_id") == [
-        {"file_name": "a.tsv", "line_id": 3, "raw_line": "cut\toff", "status": "field_count"},
-        {"file_name": "a.tsv", "line_id": 4, "raw_line": "", "status": "empty"},
+        {"file_name": f"file:{folder}/a.tsv", "line_id": 3, "raw_line": "cut\toff", "status": "field_count"},
+        {"file_name": f"file:{folder}/a.tsv", "line_id": 4, "raw_line": "", "status": "empty"},
+    ]
+
+
+def test_files_of_one_name_in_different_folders_are_each_stored_once(spark, tmp_path):
+    exports, targets = tmp_path / "exports", (str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
+    for day, read_from in [(1, exports / "day=1"), (2, exports), (3, exports)]:
+        (exports / f"day={day}").mkdir(parents=True)
+        (exports / f"day={day}" / "feed.tsv").write_text(("\t".join(GOOD_LINE) + "\n") * day + "\n")
+        stored = records(ingest_exports(spark, Source(str(read_from), "text"), *targets), "file_name", "line_id")
+    assert [(Path(row["file_name"]).parent.name, row["line_id"], row["status"]) for row in stored] == [
+        (f"day={day}", line, "ok" if line <= day else "empty") for day in (1, 2, 3) for line in range(1, day + 2)
     ]

@@ -1,24 +1,22 @@
-"""The tables behind the retention, audience-loss and product dashboards."""
+"""The tables behind the retention and audience dashboards."""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidegauge.operators.cohorts import daily_retention
-from tidegauge.operators.dashboards import dashboard_base, dashboard_panels, panel_values
+from tidegauge.jobs.increments import update_users
+from tidegauge.operators.cohorts import daily_retention, recent_retention
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_date_range
 from tidegauge.operators.frames import spread
 from tidegauge.operators.kpis import daily_kpis
 from tidegauge.operators.loss import hourly_comparison, loss_by_segment
 from tidegauge.operators.sketches import audience_sketches, rolling_audience
-from tidegauge.periods import DateRange, as_utc
-from tidegauge.session import materialize
+from tidegauge.periods import DateRange
 from tidegauge.sources.partitioned import DayTable
-from tidegauge.sources.readers import Source, scan_feed, scan_logs
+from tidegauge.sources.readers import Source, scan_feed
 from tidegauge.sources.snapshots import Snapshots
 
 
@@ -27,6 +25,18 @@ def publish_retention(spark: SparkSession, feed: Source, run_date: date, output:
     return Snapshots(spark, output).replace("cohorts", daily_retention(scan_feed(spark, feed), run_date))
 
 
+def publish_recent_retention(
+    spark: SparkSession, feed: Source, users: str, run_date: date, output: str, days: int = 30
+) -> DataFrame:
+    """Publish the retention of the last days' cohorts as the table ``cohorts``, without reading older feed rows.
+
+    Who is new comes from the user table in the folder ``users``, which is brought up to date first.
+    """
+    period = DateRange.before(run_date, days)
+    cohorts = recent_retention(scan_feed(spark, feed), update_users(spark, feed, users), period)
+    return Snapshots(spark, output).replace("cohorts", cohorts)
+
+
 def diagnose_loss(spark: SparkSession, feed: Source, day: date, baseline: date, output: str) -> DataFrame:
     """Explain a one-day audience drop: publish the DAU series, both days by hour, and the ranked segments."""
     log = scan_feed(spark, feed)
@@ -38,16 +48,6 @@ def diagnose_loss(spark: SparkSession, feed: Source, day: date, baseline: date,
     return Snapshots(spark, output).publish(tables)["segments"]
 
 
-def refresh_dashboards(spark: SparkSession, feed: Source, messages: Source, now: datetime, output: str) -> DataFrame:
-    """Publish all dashboard tables for one moment, and return their values in long form.
-
-    The logs are read once, and the tables replace their predecessors together or not at all.
-    """
-    base = materialize(dashboard_base(*scan_logs(spark, feed, messages), now))
-    panels = {name: rows.withColumn("as_of", F.lit(as_utc(now))) for name, rows in dashboard_panels(base, now).items()}
-    return panel_values(Snapshots(spark, output).publish(panels))
-
-
 def update_audience_sketches(
     spark: SparkSession, feed: Source, target: str, period: DateRange | None = None
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Jobs that take a log in increments, by arrival time, and remember how far they have come.
 
-Each run takes the rows that arrived since the previous one and before ``until``. Without ``until`` it takes all
-that are there. While the source is still being written to, pass a moment that all its writers have passed.
+Each run takes the rows that arrived since the previous one and before ``until``. Without ``until`` it takes all that
+are there, but more rows may yet appear with the newest arrival time. Those of that moment are therefore stored only
+provisionally, and the next run reads them again. If the source's writers can show a row after another one with a later
+arrival time, pass as ``until`` a moment that all of them have passed.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.functions.clock import event_date
-from tidegauge.operators.cohorts import first_seen
-from tidegauge.periods import EPOCH, as_utc
+from tidegauge.operators.cohorts import merge_sightings, sightings
+from tidegauge.periods import epoch_micros
 from tidegauge.session import side_by_side
 from tidegauge.sources import schemas
+from tidegauge.sources.ledger import Ledger, Tally
 from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.readers import Source, scan_feed, scan_logs
-from tidegauge.sources.snapshots import Snapshots
+
+USERS = Tally("users", ["user_id"], merge_sightings)
 
 
 def _arrivals(log: DataFrame, start: int | None, end: int | None) -> DataFrame:
@@ -31,10 +35,13 @@ def _arrivals(log: DataFrame, start: int | None, end: int | None) -> DataFrame:
 
 
 def _increment_end(log: DataFrame, start: int | None, until: datetime | None) -> int | None:
-    """Where the increment that begins at ``start`` ends; None if there is nothing left to take."""
+    """Where the increment that begins at ``start`` ends; None if there is nothing left to take.
+
+    Without ``until`` that is the newest arrival time, whose own rows stay open. It can be ``start`` itself.
+    """
     if until is None:
-        return _arrivals(log, start, None).agg(F.unix_micros(F.max("loaded_at")) + 1).first()[0]
-    end = (as_utc(until) - EPOCH) // timedelta(microseconds=1)
+        return _arrivals(log, start, None).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    end = epoch_micros(until)
     return end if start is None or end > start else None
 
 
@@ -42,22 +49,28 @@ def land_log(log: DataFrame, target: str, until: datetime | None = None) -> None
     """Copy one increment of a log into ``event_date=<day>/load=<number>`` folders.
 
     An increment's end is recorded before its rows are written. A restart therefore repeats exactly the same
-    increment into the same folders, and late rows join their day without that day being rewritten.
+    increment into the same folders, and late rows join their day without that day being rewritten. The open rows go
+    into the folders of the next increment, which will hold them too and so replaces them.
     """
     layout = StructType([*log.drop("event_date").schema, *schemas.columns(event_date=schemas.DATE, load=schemas.INT)])
     table = DayTable(log.sparkSession, target, layout, then_by=["load"])
     begun = table.location / "_loads" / "begun"
     finished = table.location / "_loads" / "finished"
+
+    def write(load: int, start: int | None, end: int) -> None:
+        filed = _arrivals(log, start, end).withColumns({"event_date": event_date(), "load": F.lit(load)})
+        # Rebalancing gathers a day's few late rows into one file and splits a large day among many tasks.
+        table.replace_partitions(filed.hint("rebalance", "event_date"))
+
     bounds = [None, *sorted(map(int, begun.names()))]
-    if (end := _increment_end(log, bounds[-1], until)) is not None:
+    if (end := _increment_end(log, bounds[-1], until)) not in (None, bounds[-1]):
         (begun / str(end)).touch()
         bounds.append(end)
     for load in range(len(finished.names()) + 1, len(bounds)):
-        rows = _arrivals(log, bounds[load - 1], bounds[load])
-        filed = rows.withColumns({"event_date": event_date(), "load": F.lit(load)})
-        # Rebalancing gathers a day's few late rows into one file and splits a large day among many tasks.
-        table.replace_partitions(filed.hint("rebalance", "event_date"))
+        write(load, bounds[load - 1], bounds[load])
         (finished / str(bounds[load])).touch()
+    if until is None and end is not None:
+        write(len(bounds), end, end + 1)
 
 
 def land_logs(spark: SparkSession, feed: Source, messages: Source, target: str, until: datetime | None = None) -> None:
@@ -75,13 +88,20 @@ def landed_logs(target: str) -> tuple[Source, Source]:
 def update_users(spark: SparkSession, feed: Source, target: str, until: datetime | None = None) -> DataFrame:
     """Fold the new feed rows into the table of each user's first and last visit, and return that table.
 
-    The table and the point it has reached are published in one step, so no row is ever counted twice.
+    A load writes only its own users, into a ledger that ``read_users`` reads. They are published in one step with the
+    point that has been reached, so no row is ever counted twice.
     """
     log = scan_feed(spark, feed)
-    table = Snapshots(spark, target)
-    reached = table.label()
-    start, known_users = (None, None) if reached is None else (int(reached), table.read("users"))
-    end = _increment_end(log, start, until)
+    ledger = Ledger(spark, target)
+    end = _increment_end(log, ledger.position, until)
     if end is None:
-        return first_seen(log.limit(0)) if known_users is None else known_users
-    return table.replace("users", first_seen(_arrivals(log, start, end), known_users), label=str(end))
+        return merge_sightings(sightings(log.limit(0))) if ledger.position is None else ledger.read(USERS)
+    ledger.add(USERS, sightings(_arrivals(log, ledger.position, end)))
+    ledger.set_provisional(USERS, sightings(_arrivals(log, end, end + 1) if until is None else log.limit(0)))
+    ledger.commit(end, [USERS])
+    return ledger.read(USERS)
+
+
+def read_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``update_users`` keeps: each user's first and last time, first source and row count."""
+    return Ledger(spark, folder).read(USERS)

@@ -14,18 +14,25 @@ from tidegauge.functions.clock import event_date
 from tidegauge.functions.ratios import ratio
 from tidegauge.functions.text import label
 from tidegauge.operators.anomalies import DEFAULT_RULE, BandRule, detect_anomalies
-from tidegauge.operators.filters import filter_complete_days, filter_time
+from tidegauge.operators.filters import filter_complete_days, filter_date_range, filter_time
 from tidegauge.operators.series import fill_days, fill_gaps
 from tidegauge.periods import ONE_DAY, DateRange
 
+COHORT = ("cohort_date", "source")
+
 
 def sightings(feed: DataFrame) -> DataFrame:
-    """Each feed row in the shape of the user table."""
-    return feed.selectExpr("user_id", "time AS first_time", "time AS last_time", "source", "1L AS row_count")
+    """The feed in the shape of the user table, with a row per user and source.
+
+    Picking one source needs a sort, so the log is first shrunk by this aggregate, which needs none.
+    """
+    return feed.groupBy("user_id", "source").agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("row_count")
+    )
 
 
 def merge_sightings(rows: DataFrame) -> DataFrame:
-    """Reduce sightings, or rows of earlier user tables, to a row per user. Accepts a stream."""
+    """Reduce sightings, or rows of earlier user tables, to a row per user."""
     return rows.groupBy("user_id").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
@@ -34,19 +41,19 @@ def merge_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_seen(feed: DataFrame, known_users: DataFrame | None = None) -> DataFrame:
-    """Each user's first and last time, first source and row count, continuing from ``known_users`` if given."""
-    # Picking a source needs a sort, so the log is first shrunk by an aggregate that needs none.
-    per_source = feed.groupBy("user_id", "source").agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("row_count")
-    )
-    return merge_sightings(per_source if known_users is None else per_source.unionByName(known_users))
+def first_seen(feed: DataFrame) -> DataFrame:
+    """Each user's first and last time, first source and row count."""
+    return merge_sightings(sightings(feed))
+
+
+def with_cohort(users: DataFrame) -> DataFrame:
+    """Give the rows of a user table their ``cohort_date`` and the label of their ``source``."""
+    return users.withColumns({"cohort_date": event_date("first_time"), "source": label("source")})
 
 
 def new_users(users: DataFrame) -> DataFrame:
     """Count the rows of a user table by ``cohort_date`` and ``source``."""
-    cohort = users.groupBy(event_date("first_time").alias("cohort_date"), label("source").alias("source"))
-    return cohort.agg(F.count("*").alias("new_users"))
+    return with_cohort(users).groupBy(*COHORT).agg(F.count("*").alias("new_users"))
 
 
 def new_user_spikes(feed: DataFrame, period: DateRange, rule: BandRule = DEFAULT_RULE) -> DataFrame:
@@ -61,21 +68,23 @@ def _retention(feed: DataFrame, period_start: Column, period_days: int, last_per
     visits = feed.groupBy("user_id", period_start.alias("period"), "source").agg(F.min("time").alias("time"))
     in_order = Window.partitionBy("user_id").orderBy("time", F.asc_nulls_last("source"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    user_periods = visits.select(
+        "period",
+        F.first("source").over(so_far).alias("source"),
+        F.first("period").over(so_far).alias("cohort"),
+        F.lag("period").over(in_order).alias("previous_period"),
+    )
+    return _retention_matrix(user_periods.where("period IS DISTINCT FROM previous_period"), period_days, last_period)
+
+
+def _retention_matrix(user_periods: DataFrame, period_days: int, last_period: date) -> DataFrame:
+    """Count rows that each stand for one user of a ``source`` and ``cohort`` in one ``period``."""
 
     def periods_until(day: Column) -> Column:
         return (F.datediff(day, "cohort") / period_days).cast("int")
 
-    active = (
-        visits.select(
-            "period",
-            F.first("source").over(so_far).alias("source"),
-            F.first("period").over(so_far).alias("cohort"),
-            F.lag("period").over(in_order).alias("previous_period"),
-        )
-        .where("period IS DISTINCT FROM previous_period")
-        .groupBy(label("source").alias("source"), "cohort", periods_until(F.col("period")).alias("offset"))
-        .agg(F.count("*").alias("active_users"))
-    )
+    cell = label("source").alias("source"), "cohort", periods_until(F.col("period")).alias("offset")
+    active = user_periods.groupBy(*cell).agg(F.count("*").alias("active_users"))
     matrix = fill_gaps(active, ["source", "cohort"], "offset", "active_users", 0, periods_until(F.lit(last_period)))
     size = F.first("active_users").over(Window.partitionBy("source", "cohort").orderBy("offset"))
     return matrix.select("source", "cohort", "offset", size.alias("cohort_size"), "active_users").withColumn(
@@ -92,6 +101,15 @@ def daily_retention(feed: DataFrame, run_date: date) -> DataFrame:
     return matrix.withColumnsRenamed({"cohort": "cohort_date", "offset": "day_offset"})
 
 
+def recent_retention(feed: DataFrame, users: DataFrame, period: DateRange) -> DataFrame:
+    """``daily_retention`` of the cohorts of a period, from a current user table and that period's feed rows alone."""
+    newcomers = users.select("user_id", "source", event_date("first_time").alias("cohort"))
+    visits = filter_date_range(feed, period).select("user_id", event_date().alias("period")).distinct()
+    user_days = visits.join(newcomers.where(F.col("cohort").between(period.first, period.last)), "user_id")
+    matrix = _retention_matrix(user_days.where("period >= cohort"), 1, period.last)
+    return matrix.withColumnsRenamed({"cohort": "cohort_date", "offset": "day_offset"})
+
+
 def weekly_retention(feed: DataFrame, run_date: date) -> DataFrame:
     """Like ``daily_retention``, over the weeks from Monday to Sunday that are complete on ``run_date``."""
     monday = run_date - timedelta(days=run_date.weekday())

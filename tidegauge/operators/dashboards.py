@@ -17,8 +17,8 @@ from tidegauge.operators.events import COUNTERS, TOTALS, app_events, groups_of
 from tidegauge.operators.filters import filter_time
 from tidegauge.operators.frames import sum_by, union_all, with_zeros
 from tidegauge.operators.intraday import monitored_metrics_of
-from tidegauge.operators.kpis import by_scope, overlap_of, overview_of, segment_kpis
-from tidegauge.operators.segments import by_segment, segment_totals
+from tidegauge.operators.kpis import overlap_of, overview_of, segment_kpis
+from tidegauge.operators.segments import SEGMENT, by_segment, segment_totals
 from tidegauge.operators.series import every_bucket, metrics_to_long
 from tidegauge.periods import Buckets, as_utc
 
@@ -45,24 +45,38 @@ def _including(totals: DataFrame, groups: DataFrame) -> DataFrame:
     return sum_by(union_all([totals, with_zeros(groups, TOTALS)]), groups_of(totals), TOTALS)
 
 
-def dashboard_panels(base: DataFrame, now: datetime) -> dict[str, DataFrame]:
-    """The panel tables by name, all derived from one ``dashboard_base``.
+def filter_users(base: DataFrame) -> DataFrame:
+    """The feed users of a ``dashboard_base`` under each filter value that they have a row in, possibly repeated."""
+    return by_segment(base.where("feed_rows > 0").select("user_id", *FEED_FILTERS).distinct(), FEED_FILTERS, total=True)
 
-    A headline without activity today, and a silent quarter hour of the unfiltered view, show as zeros.
-    """
-    feed = base.where("feed_rows > 0")
-    scopes = segment_totals(by_scope(feed, as_utc(now).date()), FEED_FILTERS, ["scope"], total=True)
-    all_filters = by_segment(feed.select(*FEED_FILTERS).distinct(), FEED_FILTERS, total=True)
-    quarters = segment_totals(base.where("ts IS NOT NULL"), APP_FILTERS, ["ts"], total=True)
-    all_quarters = by_segment(every_bucket(base.sparkSession, Buckets.since_yesterday(now)), [], total=True)
+
+def daily_panels(base: DataFrame) -> dict[str, DataFrame]:
+    """The panels by day, for the days of a ``dashboard_base``. A day's rows depend on no other day."""
     return {
-        "feed_totals": overview_of(_including(scopes, all_filters.withColumn("scope", F.lit("last_day")))),
-        "feed_daily": segment_kpis(feed, FEED_FILTERS, total=True),
-        "live_quarter_hours": monitored_metrics_of(_including(quarters, all_quarters)),
+        "feed_daily": segment_kpis(base.where("feed_rows > 0"), FEED_FILTERS, total=True),
         "product_overlap": overlap_of(segment_totals(base, APP_FILTERS, total=True)),
     }
 
 
+def headline_panel(feed_daily: DataFrame, audiences: DataFrame, now: datetime) -> DataFrame:
+    """Users, likes, views and CTR of all time and of today, given the ``users`` of all time per filter value.
+
+    A filter value without activity today shows zeros.
+    """
+    counts = feed_daily.select(*SEGMENT, "likes", "views")
+    today = feed_daily.where(F.col("event_date") == as_utc(now).date()).withColumnRenamed("dau", "users")
+    scopes = {"all_time": [counts, audiences], "last_day": [today, audiences.drop("users")]}
+    parts = (part.withColumn("scope", F.lit(scope)) for scope, parts in scopes.items() for part in parts)
+    return overview_of(sum_by(union_all(parts), [*SEGMENT, "scope"], ["users", "likes", "views"]).fillna(0))
+
+
+def live_panel(base: DataFrame, now: datetime) -> DataFrame:
+    """The monitored metrics per quarter hour since yesterday. A silent one of the unfiltered view shows zeros."""
+    quarters = segment_totals(base.where("ts IS NOT NULL"), APP_FILTERS, ["ts"], total=True)
+    all_quarters = by_segment(every_bucket(base.sparkSession, Buckets.since_yesterday(now)), [], total=True)
+    return monitored_metrics_of(_including(quarters, all_quarters))
+
+
 def panel_values(panels: Mapping[str, DataFrame]) -> DataFrame:
     """All panels in one long table, for export or comparison: a row per ``panel``, key and ``metric``."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs import audience, reports
+from tidegauge.jobs import audience, dashboards, reports
 from tidegauge.operators import kpis, sketches
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_complete_days
@@ -92,7 +92,7 @@ def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_tables_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every value of every dashboard panel and filter, from tables published together for one moment."""
-    return audience.refresh_dashboards(spark, *Dataset(sf_dir).logs, NOW, scratch_folder(spark, "dashboards"))
+    return dashboards.refresh_dashboards(spark, *Dataset(sf_dir).logs, NOW, scratch_folder(spark, "dashboards"))
 
 
 def approx_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
