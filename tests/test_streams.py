@@ -1,21 +1,24 @@
 """Streams end up with the batch result when rows come in several batches, with a failure and restarts between."""
 
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, feed_row, records, sql_records, write_table
+from tests.support import assert_same_rows, at, feed_row, message_row, records, shuffled_rows, sql_records, write_table
 from tidegauge.jobs.alerts import AlertOutbox
 from tidegauge.jobs.slice_table import SliceTable
 from tidegauge.plans import streams_sql
 from tidegauge.sources import schemas
 from tidegauge.sources.dataset import TABLES, Dataset
+from tidegauge.sources.ledger import Ledger
 from tidegauge.sources.readers import Source
 from tidegauge.sources.snapshots import Snapshots
 from tidegauge.streaming import daily, monitoring, users
+from tidegauge.streaming.runner import watch
 
 LOGS = ("feed_actions", "message_actions")
 # Arrival times at which a new batch begins: the first inside a silent day, the second in a busy hour.
@@ -96,7 +99,61 @@ def test_new_users(spark, replay):
 def test_experiment_monitor(spark, replay):
     arguments = spark, replay.feed, Dataset(replay.tables).source("experiments"), replay.target, replay.progress
     replay.run(lambda: users.follow_experiments(*arguments), in_order=False, fail_after=(Snapshots, "replace"))
-    replay.check(Snapshots(spark, replay.target).read("tests"), streams_sql.STREAM_EXPERIMENT_MONITOR)
+    complete_tests = Snapshots(spark, replay.target).read("tests").where("missed_rows = 0")
+    replay.check(complete_tests.drop("missed_rows"), streams_sql.STREAM_EXPERIMENT_MONITOR)
+
+
+def test_a_batch_that_fails_before_its_commit_counts_once(spark, replay):
+    arguments = spark, replay.feed, replay.target, replay.progress
+    replay.run(lambda: daily.follow_kpis(*arguments), in_order=False, fail_after=(Ledger, "add"))
+    replay.check(Snapshots(spark, replay.target).read("daily_kpis"), streams_sql.STREAM_DAILY_KPIS)
+
+
+def experiments_of_july(path, *ids):
+    return write_table(path, [(id_, date(2023, 7, 1), date(2023, 7, 31), 0, 1) for id_ in ids], schemas.EXPERIMENTS)
+
+
+@pytest.mark.parametrize(
+    "follow", [daily.follow_kpis, daily.follow_slices, users.follow_new_users, users.follow_experiments]
+)
+def test_a_one_row_batch_after_large_ones_shuffles_only_its_own_user(spark, tmp_path, follow):
+    messages = [message_row(user, user + 1, "2023-07-01") for user in range(2000)]
+    others = {
+        daily.follow_slices: [write_table(tmp_path / "messages.parquet", messages, schemas.MESSAGES)],
+        users.follow_experiments: [experiments_of_july(tmp_path / "experiments.parquet", 1)],
+    }
+    sources = Source(str(tmp_path / "feed")), *others.get(follow, [])
+    largest_shuffles = []
+    for part, ids in enumerate([range(2000), range(1000, 3000), [1500]]):
+        rows = [feed_row(user, "2023-07-01", exp_group=user % 2) for user in ids]
+        write_table(tmp_path / "feed" / f"{part}.parquet", rows, schemas.FEED)
+        with shuffled_rows(spark) as by_stage:
+            follow(spark, *sources, str(tmp_path / "target"), str(tmp_path / "progress")).awaitTermination()
+        largest_shuffles.append(max(by_stage))
+    assert largest_shuffles[1] >= 2000 and largest_shuffles[2] < 20
+
+
+def test_an_experiment_that_was_registered_late_says_how_many_rows_it_missed(spark, tmp_path):
+    feed, target = Source(str(tmp_path / "feed")), str(tmp_path / "target")
+    for part, registered in enumerate([[1], [1, 2]]):
+        rows = [feed_row(user, "2023-07-01", exp_group=user % 2) for user in range(4)]
+        write_table(tmp_path / "feed" / f"{part}.parquet", rows, schemas.FEED)
+        experiments = experiments_of_july(tmp_path / f"experiments{part}.parquet", *registered)
+        users.follow_experiments(spark, feed, experiments, target, str(tmp_path / "progress")).awaitTermination()
+    assert dict(Snapshots(spark, target).read("tests").select("experiment_id", "missed_rows").collect()) == {1: 0, 2: 4}
+
+
+def test_rows_that_the_watermark_drops_are_recorded(spark, tmp_path):
+    deliveries = [
+        ([feed_row(1, "2023-07-01 15:00:00")], []),
+        ([feed_row(1, "2023-07-01 16:00:00")], [message_row(1, 2, "2023-07-01 10:00:00")]),
+    ]
+    sources, progress = [Source(str(tmp_path / name)) for name in LOGS], str(tmp_path / "progress")
+    for part, logs in enumerate(deliveries):
+        for name, rows in zip(LOGS, logs):
+            write_table(tmp_path / name / f"{part}.parquet", rows, TABLES[name])
+        watch(spark, monitoring.follow_metrics(spark, *sources, str(tmp_path / "target"), progress), progress)
+    assert [record.name.partition(",")[2] for record in Path(progress, "dropped").glob("batch*")] == ["rows=1"]
 
 
 def test_a_running_stream_closes_a_quarter_an_hour_after_its_end_and_forgets_it(spark, tmp_path):

@@ -14,6 +14,8 @@ USER_DAY = ("event_date", "user_id")
 PROFILE = ("gender", "age", "os")
 MESSAGE_MEASURES = ("messages_sent", "users_sent", "messages_received", "users_received")
 MEASURES = ("views", "likes", *MESSAGE_MEASURES)
+PAIR = (*USER_DAY, "receiver_id")
+OWN_ACTIVITY = (*USER_DAY, *PROFILE, "time", "views", "likes")
 
 
 def user_feed_activity(feed: DataFrame) -> DataFrame:
@@ -40,30 +42,41 @@ def messages_received(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _correspondence(events: DataFrame) -> DataFrame:
-    """Two rows per day, sender and receiver: one credited to each of them.
+def credit_pairs(pairs: DataFrame) -> DataFrame:
+    """Two rows for each row of ``messages`` and ``pairs`` per day, sender and receiver: one credited to each of them.
 
     Distinct correspondents thereby become a plain sum, so an account that everybody writes to is no hot key.
     """
-    pairs = sum_by(events.where("messages > 0"), [*USER_DAY, "receiver_id"], ["messages"])
     return pairs.selectExpr(
         "event_date",
         f"""stack(2,
-            user_id, if(receiver_id IS NULL, 0L, messages), if(receiver_id IS NULL, 0L, 1L), 0L, 0L,
-            receiver_id, 0L, 0L, messages, 1L
+            user_id, if(receiver_id IS NULL, 0L, messages), if(receiver_id IS NULL, 0L, pairs), 0L, 0L,
+            receiver_id, 0L, 0L, messages, pairs
         ) AS (user_id, {", ".join(MESSAGE_MEASURES)})""",
     ).where("user_id IS NOT NULL")
 
 
+def _correspondence(events: DataFrame) -> DataFrame:
+    return credit_pairs(sum_by(events.where("messages > 0"), PAIR, ["messages"]).selectExpr("*", "1L AS pairs"))
+
+
 def user_message_activity(messages: DataFrame) -> DataFrame:
     """Messages and distinct correspondents, sent and received, per day and user."""
     return sum_by(_correspondence(message_events(messages)), USER_DAY, MESSAGE_MEASURES)
 
 
-def condense_events(events: DataFrame) -> DataFrame:
-    """The fewest rows that ``user_days`` cannot tell from ``events``, even when mixed with further events."""
-    return events.groupBy(*USER_DAY, "receiver_id", *PROFILE).agg(
-        F.max("time").alias("time"), *(F.sum(name).alias(name) for name in ("views", "likes", "messages"))
+def merge_user_days(parts: DataFrame) -> DataFrame:
+    """Reduce parts of user-days to one row each: the summed measures, and the profile with the latest ``time``."""
+    per_profile = parts.groupBy(*USER_DAY, *PROFILE).agg(
+        F.max("time").alias("time"), *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES)
+    )
+    latest_first = Window.partitionBy("user_id", "event_date").orderBy(*map(F.desc, ("time", *PROFILE)))
+    whole_day = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day_totals = {name: F.sum(name).over(whole_day) for name in MEASURES}
+    return (
+        per_profile.withColumns({**day_totals, "recency": F.row_number().over(latest_first)})
+        .where("recency = 1")
+        .drop("recency")
     )
 
 
@@ -73,19 +86,7 @@ def user_days(events: DataFrame) -> DataFrame:
     The profile is that of the user's latest own row; ties take the greatest gender, age and os. A user who only
     received has none.
     """
-    per_profile = (
-        union_all([events.select(*USER_DAY, *PROFILE, "time", "views", "likes"), _correspondence(events)])
-        .groupBy(*USER_DAY, *PROFILE)
-        .agg(F.max("time").alias("time"), *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES))
-    )
-    latest_first = Window.partitionBy("user_id", "event_date").orderBy(*map(F.desc, ("time", *PROFILE)))
-    whole_day = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    day_totals = {name: F.sum(name).over(whole_day) for name in MEASURES}
-    return (
-        per_profile.withColumns({**day_totals, "recency": F.row_number().over(latest_first)})
-        .where("recency = 1")
-        .select(*USER_DAY, *PROFILE, *MEASURES)
-    )
+    return merge_user_days(union_all([events.select(*OWN_ACTIVITY), _correspondence(events)])).drop("time")
 
 
 def user_daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:

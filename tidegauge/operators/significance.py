@@ -54,6 +54,20 @@ def welch_ttest(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return welch_from_moments(units.groupBy(*by).agg(*per_arm))
 
 
+def weighted_welch_ttest(rows: DataFrame, value: str, weight: str, by: Sequence[str]) -> DataFrame:
+    """``welch_ttest`` of a frequency table, in which a row stands for ``weight`` units with the same value."""
+    centres, per_arm = {}, []
+    for arm in ARMS:
+        own = in_arm(arm, value)
+        units = f"sum(if({own} IS NULL, 0, {weight}))"
+        total, size = (F.expr(sql).over(Window.partitionBy(*by)) for sql in (f"sum({weight} * {own})", units))
+        centres[f"centre_{arm}"] = F.try_divide(total, size)
+        squares = f"sum({weight} * pow({own} - centre_{arm}, 2)) * int(min({own}) < max({own}))"
+        per_arm += [f"{units} AS n_{arm}", f"max(centre_{arm}) AS mean_{arm}"]
+        per_arm += [f"try_divide({squares}, {units} - 1) AS var_{arm}"]
+    return welch_from_moments(rows.withColumns(centres).groupBy(*by).agg(*map(F.expr, per_arm)))
+
+
 def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge disjoint value ranges. Each range's control values also beat all treatment values of lower ranges."""
     lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -58,4 +58,4 @@ def stream_experiment_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     dataset = Dataset(sf_dir)
     target, progress = _folders(spark, "experiment-stream")
     users.follow_experiments(spark, dataset.feed, dataset.source("experiments"), target, progress).awaitTermination()
-    return Snapshots(spark, target).read("tests")
+    return Snapshots(spark, target).read("tests").drop("missed_rows")

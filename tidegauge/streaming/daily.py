@@ -1,61 +1,40 @@
 """Daily tables for which no row is too late.
 
 Exact distinct counts need every user of every day, and any day may still get a row. Holding that in a state store
-would make it grow for ever. Instead each batch is reduced and filed by day, and only the days that it touches
-are read back and recomputed. Older days cost nothing but storage.
+would make it grow for ever, so it is kept in a ledger. A batch looks up only its own user-days there, and the
+difference between their old and new rows is added to the day's totals. No day is ever aggregated again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.jobs.slice_table import SliceTable
-from tidegauge.operators.activity import USER_DAY, condense_events, user_days
-from tidegauge.operators.events import COUNTERS, app_events, feed_events
-from tidegauge.operators.frames import sum_by
-from tidegauge.operators.kpis import daily_kpis
-from tidegauge.operators.slices import dimension_slices
+from tidegauge.operators.activity import OWN_ACTIVITY, PAIR, PROFILE, USER_DAY, credit_pairs, merge_user_days
+from tidegauge.operators.events import app_events, feed_events
+from tidegauge.operators.frames import union_all
+from tidegauge.operators.kpis import kpis_of
+from tidegauge.operators.segments import by_segment
+from tidegauge.operators.slices import SLICE_KEY, SLICE_MEASURES
 from tidegauge.sources import schemas
-from tidegauge.sources.partitioned import DayTable, days_of
+from tidegauge.sources.ledger import Ledger, Tally, signed
 from tidegauge.sources.readers import Source, scan_stream
 from tidegauge.sources.snapshots import Snapshots
-from tidegauge.streaming.runner import stream_writer
-
-
-def _follow_by_day(
-    events: DataFrame,
-    condense: Callable[[DataFrame], DataFrame],
-    refresh: Callable[[DataFrame, list[date]], None],
-    progress: str,
-    every: str | None,
-) -> StreamingQuery:
-    """File each condensed batch under its days, then ``refresh`` those days from all that is filed for them.
-
-    A replayed batch replaces its own folders, so it is never counted twice.
-    """
+from tidegauge.streaming.runner import follow_tallies
 
-    def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
-        return condense(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+_FEED_COUNTS = ("likes", "views", "actions")
+_VISITS = Tally.of_sums("visits", USER_DAY, _FEED_COUNTS)
+_DAYS = Tally.of_sums("days", ["event_date"], ["users", *_FEED_COUNTS])
 
-    filed = DayTable(events.sparkSession, f"{progress}/days", numbered(events, 0).schema, then_by=["batch"])
+_PAIRS = Tally.of_sums("pairs", PAIR, ["messages"])
+_USER_DAYS = Tally("user_days", USER_DAY, merge_user_days)
+_SLICES = Tally.of_sums("slices", SLICE_KEY, [*SLICE_MEASURES, "users"])
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = numbered(batch, batch_id).persist()
-        try:
-            days = days_of(rows)
-            filed.replace_partitions(rows.hint("rebalance", "event_date"))
-        finally:
-            rows.unpersist()
-        refresh(filed.read_days(days), days)
 
-    # Spark cannot prune columns across foreachBatch, so the stream is narrowed to those that are kept.
-    needed = events.select(condense(events).columns)
-    return stream_writer(needed, progress, every).foreachBatch(apply_batch).start()
+def _touched_days(ledger: Ledger, tally: Tally) -> DataFrame:
+    return ledger.read(tally).where(F.col("event_date").isin(ledger.last_days(tally)))
 
 
 def follow_kpis(
@@ -64,14 +43,14 @@ def follow_kpis(
     """Keep the table ``daily_kpis`` current, correcting past days for late rows."""
     table = Snapshots(spark, target)
 
-    def condense(batch: DataFrame) -> DataFrame:
-        return sum_by(batch, USER_DAY, COUNTERS)
+    def add_batch(ledger: Ledger, batch: DataFrame) -> None:
+        ledger.add(_DAYS, signed(ledger.add(_VISITS, batch), _FEED_COUNTS, "users"))
 
-    def refresh(rows: DataFrame, _days: list[date]) -> None:
-        table.upsert("daily_kpis", daily_kpis(rows).drop("actions_per_user"), ["event_date"])
+    def refresh(ledger: Ledger) -> None:
+        table.upsert("daily_kpis", kpis_of(_touched_days(ledger, _DAYS)).drop("actions_per_user"), ["event_date"])
 
-    events = feed_events(scan_stream(spark, feed, schemas.FEED))
-    return _follow_by_day(events, condense, refresh, progress, every)
+    events = feed_events(scan_stream(spark, feed, schemas.FEED)).select(*USER_DAY, *_FEED_COUNTS)
+    return follow_tallies(events, [_VISITS, _DAYS], add_batch, refresh, progress, every)
 
 
 def follow_slices(
@@ -80,8 +59,14 @@ def follow_slices(
     """Keep the slice table current. A later row that changes a user's profile moves their whole day."""
     table = SliceTable(spark, target)
 
-    def refresh(rows: DataFrame, days: list[date]) -> None:
-        table.replace_days(dimension_slices(user_days(rows)), days)
+    def add_batch(ledger: Ledger, batch: DataFrame) -> None:
+        pairs = signed(ledger.add(_PAIRS, batch.where("receiver_id IS NOT NULL")), ["messages"], "pairs")
+        activity = union_all([batch.select(*OWN_ACTIVITY), credit_pairs(pairs)])
+        ledger.add(_SLICES, by_segment(signed(ledger.add(_USER_DAYS, activity), SLICE_MEASURES, "users"), PROFILE))
+
+    def refresh(ledger: Ledger) -> None:
+        table.replace_days(_touched_days(ledger, _SLICES).where("users > 0"), ledger.last_days(_SLICES))
 
     events = app_events(scan_stream(spark, feed, schemas.FEED), scan_stream(spark, messages, schemas.MESSAGES))
-    return _follow_by_day(events, condense_events, refresh, progress, every)
+    needed = events.select(*OWN_ACTIVITY, "receiver_id", "messages")
+    return follow_tallies(needed, [_PAIRS, _USER_DAYS, _SLICES], add_batch, refresh, progress, every)

@@ -1,12 +1,59 @@
-"""What all streams have in common: saved progress and a trigger."""
+"""What all streams have in common: saved progress, a trigger, and batches that count exactly once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+import logging
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-def stream_writer(rows: DataFrame, progress: str, every: str | None, output_mode: str = "append") -> DataStreamWriter:
+from tidegauge.sources.folders import Location
+from tidegauge.sources.ledger import Ledger, Tally
+
+
+def stream_writer(rows: DataFrame, progress: str, every: str | None) -> DataStreamWriter:
     """A writer that lacks only its sink."""
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{progress}/checkpoint")
+    writer = rows.writeStream.option("checkpointLocation", f"{progress}/checkpoint")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def follow_tallies(
+    rows: DataFrame,
+    tallies: Sequence[Tally],
+    add_batch: Callable[[Ledger, DataFrame], object],
+    refresh: Callable[[Ledger], object],
+    progress: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Add each batch to the tallies of a ledger, then ``refresh`` the stream's target from them.
+
+    A batch that is replayed after its commit only refreshes. Spark cannot prune columns across ``foreachBatch``, so
+    ``rows`` should have only those that are needed.
+    """
+    ledger = Ledger(rows.sparkSession, f"{progress}/ledger")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if ledger.position is None or batch_id > ledger.position:
+            add_batch(ledger, batch)
+            ledger.commit(batch_id, tallies)
+        refresh(ledger)
+
+    return stream_writer(rows, progress, every).foreachBatch(apply_batch).start()
+
+
+def watch(spark: SparkSession, query: StreamingQuery, progress: str, poll_seconds: int = 5) -> None:
+    """Wait for a stream to end. Each batch in which the watermark dropped rows is logged and recorded.
+
+    The record is an empty file ``progress/dropped/batch=<number>,rows=<count>``. Rows are counted after they were
+    summed per user and quarter hour. They mean that one log's files were picked up long after the other's.
+    """
+    running = True
+    while running:
+        running = not query.awaitTermination(poll_seconds)
+        for batch in query.recentProgress:
+            rows = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            record = Location(spark, progress) / "dropped" / f"batch={batch.batchId},rows={rows}"
+            if rows and not record.exists():
+                logging.getLogger(__name__).warning("the watermark dropped %d rows in batch %d", rows, batch.batchId)
+                record.touch()

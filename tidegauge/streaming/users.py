@@ -1,23 +1,38 @@
 """Results that rest on one running row per user.
 
-Spark's state store carries those rows from batch to batch, spread by user and combined on the map side. After each
-batch they are summarised where they lie, so a late row can move a user from one result row to another.
+A ledger carries those rows from batch to batch. A batch is reduced on the map side and looks up only its own users.
+Each of them leaves the result row that their old values counted in and enters that of the new ones, so a late row can
+move a user, and the users who were not in the batch are never summarised again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.operators.cohorts import merge_sightings, new_users, sightings
+from tidegauge.functions.ratios import ctr
+from tidegauge.jobs.increments import USERS
+from tidegauge.operators.cohorts import COHORT, sightings, with_cohort
+from tidegauge.operators.events import feed_events
 from tidegauge.operators.experiments import TEST_COLUMNS
+from tidegauge.operators.frames import sum_by, union_all
 from tidegauge.operators.joins import Registry
-from tidegauge.operators.significance import welch_ttest
-from tidegauge.operators.units import EXPERIMENT, user_ctr
+from tidegauge.operators.significance import weighted_welch_ttest
+from tidegauge.operators.units import ARM, EXPERIMENT, IN_EITHER_ARM, UNIT
 from tidegauge.sources import schemas
+from tidegauge.sources.ledger import Ledger, Tally, signed
 from tidegauge.sources.readers import Source, scan, scan_stream
 from tidegauge.sources.snapshots import Snapshots
-from tidegauge.streaming.runner import stream_writer
+from tidegauge.streaming.runner import follow_tallies
+
+_COHORTS = Tally.of_sums("cohorts", COHORT, ["new_users"])
+
+_UNITS = Tally.of_sums("units", UNIT, ["likes", "views"])
+# Far fewer rows than units, and being whole numbers they stay exact however many batches are added.
+_COUNT_PAIRS = Tally.of_sums("count_pairs", [*ARM, "likes", "views"], ["units"])
+# A day's feed rows: all of them under a null experiment, and under each experiment those that it was shown.
+_ROWS_SEEN = Tally.of_sums("rows_seen", ["event_date", *EXPERIMENT], ["feed_rows"])
 
 
 def follow_new_users(
@@ -26,11 +41,14 @@ def follow_new_users(
     """Keep the table ``new_users`` current: first-seen users per day and acquisition source."""
     table = Snapshots(spark, target)
 
-    def refresh(users: DataFrame, _batch_id: int) -> None:
-        table.replace("new_users", new_users(users))
+    def add_batch(ledger: Ledger, batch: DataFrame) -> None:
+        ledger.add(_COHORTS, with_cohort(signed(ledger.add(USERS, sightings(batch)), count="new_users")))
 
-    users = merge_sightings(sightings(scan_stream(spark, feed, schemas.FEED)))
-    return stream_writer(users, progress, every, "complete").foreachBatch(refresh).start()
+    def refresh(ledger: Ledger) -> None:
+        table.replace("new_users", ledger.read(_COHORTS).where("new_users > 0"))
+
+    rows = scan_stream(spark, feed, schemas.FEED).select("user_id", "time", "source")
+    return follow_tallies(rows, [USERS, _COHORTS], add_batch, refresh, progress, every)
 
 
 def follow_experiments(
@@ -38,13 +56,31 @@ def follow_experiments(
 ) -> StreamingQuery:
     """Keep the table ``tests`` current: arm sizes and Welch's test of user CTR for each experiment with units.
 
-    An experiment counts the rows that arrive after a start of the stream that found it registered.
+    An experiment counts the rows that arrive after a start of the stream that found it registered. ``missed_rows``
+    tells how many feed rows of its days came before that; the test is complete only where it is 0.
     """
     table = Snapshots(spark, target)
+    registry = Registry.measure(scan(spark, experiments, schemas.EXPERIMENTS))
 
-    def refresh(units: DataFrame, _batch_id: int) -> None:
-        table.replace("tests", welch_ttest(units, "ctr", EXPERIMENT).select(*EXPERIMENT, *TEST_COLUMNS))
+    def add_batch(ledger: Ledger, batch: DataFrame) -> None:
+        in_periods = batch.where(registry.covers(F.col("event_date")))
+        unit_days = sum_by(in_periods, ["event_date", "exp_group", "user_id"], ["likes", "views"])
+        changes = ledger.add(_UNITS, registry.match(unit_days).where(IN_EITHER_ARM))
+        ledger.add(_COUNT_PAIRS, signed(changes, count="units"))
+        days = sum_by(batch, ["event_date"], ["feed_rows"])
+        ledger.add(_ROWS_SEEN, union_all([days, registry.match(days)]))
 
-    registry = Registry.measure(scan(spark, experiments, schemas.EXPERIMENTS))
-    units = user_ctr(scan_stream(spark, feed, schemas.FEED), registry)
-    return stream_writer(units, progress, every, "complete").foreachBatch(refresh).start()
+    def refresh(ledger: Ledger) -> None:
+        count_pairs = ledger.read(_COUNT_PAIRS).where("units > 0").withColumn("ctr", ctr())
+        tests = weighted_welch_ttest(count_pairs, "ctr", "units", EXPERIMENT).select(*EXPERIMENT, *TEST_COLUMNS)
+        table.replace("tests", tests.join(_missed_rows(ledger.read(_ROWS_SEEN), registry), list(EXPERIMENT), "left"))
+
+    events = feed_events(scan_stream(spark, feed, schemas.FEED))
+    needed = events.select("event_date", "exp_group", "user_id", "likes", "views", "feed_rows")
+    return follow_tallies(needed, [_UNITS, _COUNT_PAIRS, _ROWS_SEEN], add_batch, refresh, progress, every)
+
+
+def _missed_rows(seen: DataFrame, registry: Registry) -> DataFrame:
+    due = registry.match(seen.where("experiment_id IS NULL").drop(*EXPERIMENT))
+    shown = seen.where("experiment_id IS NOT NULL").withColumn("feed_rows", -F.col("feed_rows"))
+    return sum_by(union_all([due, shown]), EXPERIMENT, ["feed_rows"]).withColumnRenamed("feed_rows", "missed_rows")
