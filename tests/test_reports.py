@@ -4,10 +4,12 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 
 from tests.support import assert_same_rows, at, feed_row, message_row, records, sql_records, write_logs
-from tidegauge.jobs.audience import diagnose_loss, refresh_dashboards, update_audience_sketches
+from tidegauge.jobs.audience import diagnose_loss, update_audience_sketches
+from tidegauge.jobs.dashboards import refresh_dashboards
 from tidegauge.jobs.reports import post_digest, report_week, restate_kpis
 from tidegauge.periods import DateRange
 from tidegauge.plans import reporting, reporting_sql
+from tidegauge.sources.dataset import Dataset
 from tidegauge.sources.snapshots import Snapshots
 
 RUN_DATE = date(2023, 7, 10)
@@ -49,6 +51,13 @@ def test_restating_corrects_late_days_and_keeps_the_rest(spark, tmp_path):
     assert [(row["dau"], row["likes"], row["views"]) for row in stored] == [(1, 0, 1), (1, 1, 0), (2, 1, 3)]
 
 
+def test_a_day_that_was_stored_before_its_report_was_due_is_corrected(spark, tmp_path):
+    rows, target = [feed_row(1, "2023-07-09 23:00:00"), feed_row(2, "2023-07-09 23:00:00", delay=5 * 3_600)], tmp_path
+    for arrived in (1, 2):
+        figures = restate_kpis(spark, write_logs(tmp_path / str(arrived), rows[:arrived])[0], RUN_DATE, str(target))
+    assert not figures.first().restated and Snapshots(spark, str(target)).read("daily_kpis").first().dau == 2
+
+
 def test_a_loss_diagnosis_publishes_its_charts(spark, tmp_path):
     output = str(tmp_path / "loss")
     diagnose_loss(spark, write_logs(tmp_path, FEED)[0], RUN_DATE, date(2023, 7, 9), output)
@@ -79,6 +88,28 @@ def test_dashboards_show_one_moment(spark, tmp_path):
     assert shown("product_overlap", "both_products", "Android") == [1]
 
 
+def test_refreshed_dashboards_equal_rebuilt_ones(spark, awkward_tables, tmp_path):
+    def refresh(moment, folder):
+        return records(refresh_dashboards(spark, *Dataset(awkward_tables).logs, at(moment), str(tmp_path / folder)))
+
+    first = refresh("2023-07-14 12:00:00", "refreshed")
+    refresh("2023-07-29 10:05:00", "refreshed")
+    assert_same_rows(refresh("2023-07-30 18:07:00", "refreshed"), refresh("2023-07-30 18:07:00", "rebuilt"))
+    assert_same_rows(refresh("2023-07-14 12:00:00", "refreshed"), first)
+
+
+def test_a_second_refresh_recomputes_only_days_with_new_arrivals(spark, tmp_path):
+    rows = [feed_row(1, "2023-07-01"), feed_row(2, "2023-07-02"), feed_row(1, "2023-07-10")]
+    refresh_dashboards(spark, *write_logs(tmp_path / "before", rows), at("2023-07-10 10:00:00"), str(tmp_path / "out"))
+    # The second log also holds a made-up old arrival, which would show if its day were computed again.
+    rows += [feed_row(3, "2023-07-02", delay=8.5 * 86_400), feed_row(4, "2023-07-01")]
+    refresh_dashboards(spark, *write_logs(tmp_path / "after", rows), at("2023-07-10 13:00:00"), str(tmp_path / "out"))
+    panels = Snapshots(spark, str(tmp_path / "out"))
+    days = records(panels.read("feed_daily").where("dimension = 'total'"), "event_date")
+    assert [row["dau"] for row in days] == [1, 2, 1]
+    assert panels.read("feed_totals").where("dimension = 'total' AND scope = 'all_time'").first().users == 3
+
+
 def test_dashboard_filters_agree_with_the_segment_series(spark, sample_tables):
     shared = "dimension IN ('os', 'source', 'country')"
     panel = reporting.dashboard_tables_refresh(spark, sample_tables).where(f"panel = 'feed_daily' AND {shared}")

@@ -34,8 +34,9 @@ def post_digest(spark: SparkSession, feed: Source, run_date: date, outbox: str)
 def restate_kpis(spark: SparkSession, feed: Source, run_date: date, target: str, days: int | None = None) -> DataFrame:
     """Correct the daily KPI table for rows that missed the morning report, and return the figures side by side.
 
-    Days that the table lacks are first stored as they were reported. Only the last ``days`` days are examined, or
-    all if that is not given.
+    Days that the table lacks are first stored as they were reported. Then every day whose stored figures differ from
+    the final ones is corrected, also one that an earlier run stored before all its punctual rows were there. Only the
+    last ``days`` days are examined, or all if that is not given.
     """
     log = scan_feed(spark, feed)
     log = filter_complete_days(log, run_date) if days is None else filter_last_days(log, run_date, days)
@@ -43,8 +44,8 @@ def restate_kpis(spark: SparkSession, feed: Source, run_date: date, target: str,
     table = Snapshots(spark, target)
     kpis = ("dau", "likes", "views")
     as_reported = figures.selectExpr("event_date", *(f"reported_{name} AS {name}" for name in kpis))
-    table.upsert("daily_kpis", as_reported, ["event_date"], keep_stored=True)
-    table.upsert("daily_kpis", figures.where("restated").select("event_date", *kpis), ["event_date"])
+    stored = table.upsert("daily_kpis", as_reported, ["event_date"], keep_stored=True)
+    table.upsert("daily_kpis", figures.select(stored.columns).subtract(stored), ["event_date"])
     return figures
 
 
