@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import assert_same_rows, feed_row, frame, message_row, records, write_logs, write_table
 from tidegauge.jobs.slice_table import SliceTable, UnbalancedSlices
-from tidegauge.jobs.slices import backfill_slices, import_slices, load_slices, reload_slices
+from tidegauge.jobs.slices import backfill_slices, import_slices, load_slices, reload_slices, withdraw_slices
+from tidegauge.jobs.warehouse import export_sql
 from tidegauge.operators.slices import SLICE_MEASURES
 from tidegauge.periods import DateRange
 from tidegauge.sources import schemas
@@ -61,6 +62,34 @@ def test_a_day_without_logs_is_withdrawn_but_not_deleted(spark, logs, tmp_path):
     assert load_slices(spark, *logs, DAYS[2], str(target)).count() == 3
 
 
+@pytest.mark.parametrize("name", ["new_slices", "managed_slices"])
+def test_sql_on_the_name_shows_every_load_and_no_withdrawn_day(spark, logs, tmp_path, name):
+    def shown():
+        return dict(spark.sql(f"SELECT day(event_date), count(*) FROM {name} GROUP BY 1").collect())
+
+    if name == "managed_slices":
+        spark.sql(f"CREATE TABLE {name} ({schemas.SLICES.toDDL()}) USING parquet PARTITIONED BY (event_date)")
+    backfill_slices(spark, *logs, DateRange(DAYS[1], DAYS[3]), name)
+    files = spark.table(name).inputFiles()
+    assert shown() == {2: 3, 3: 3, 4: 3}
+    reload_slices(spark, *write_logs(tmp_path / "expired", []), DateRange(DAYS[1], DAYS[1]), name)
+    withdraw_slices(spark, DateRange(DAYS[2], DAYS[2]), name)
+    assert shown() == {4: 3} and spark.read.parquet(*files).count() == 9
+    for run_date in (DAYS[2], DAYS[4]):
+        load_slices(spark, *logs, run_date, name)
+    assert shown() == {2: 3, 4: 3}
+
+
+def test_an_export_holds_the_whole_typed_result_and_a_rerun_replaces_it(spark, logs, tmp_path):
+    names, output = ("named_feed", "named_messages", "named_slices"), str(tmp_path / "export")
+    statement = "SELECT time, explode(sequence(1, 100)) copy, (SELECT count(*) FROM named_slices) n FROM named_feed"
+    for _ in range(2):
+        result = export_sql(spark, *logs, *names, statement, output)
+    assert (result.count(), result.dtypes) == (1100, [("time", "timestamp"), ("copy", "int"), ("n", "bigint")])
+    with pytest.raises(ValueError, match="exists, but not at"):
+        export_sql(spark, *write_logs(tmp_path / "other", []), *names, statement, output)
+
+
 def test_unbalanced_slices_are_refused(spark, tmp_path):
     table = SliceTable(spark, str(tmp_path))
     rows = [(DAYS[0], name, "x", views, 0, 0, 0, 0, 0) for name, views in [("os", 1), ("age", 1), ("gender", 2)]]

@@ -12,6 +12,7 @@ from tidegauge.operators.frames import spread
 from tidegauge.operators.slices import day_balance, one_row_per_key
 from tidegauge.session import materialize
 from tidegauge.sources import schemas
+from tidegauge.sources.names import folder_of, is_name
 from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.snapshots import Snapshots
 
@@ -25,13 +26,31 @@ class UnbalancedSlices(ValueError):
 
 
 class SliceTable(DayTable):
-    """Nine columns, a folder per day. Opening the table finishes a repair that was interrupted."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.SLICES)
+    """Nine columns, a folder per day. Opening the table finishes a repair that was interrupted.
+
+    The target is a path, or a name in Spark's catalog such as ``reports.slices``. A name is kept in step with every
+    load, and is the way for others to read the table: the bare folder also holds the files of withdrawn days.
+    """
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._name = target if is_name(target) else None
+        if self._name and spark.catalog.tableExists(target):
+            schemas.check_schema(spark.table(target).schema, schemas.SLICES, target)
+        super().__init__(spark, folder_of(spark, target) if self._name else target, schemas.SLICES)
+        self._update_catalog()
         self._repairs = Snapshots(spark, (self.location / "_repairs").path)
         self._apply_pending_repair()
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the days that they fall in."""
+        super().replace_partitions(rows)
+        self._update_catalog()
+
+    def withdraw(self, days: Iterable[date]) -> None:
+        """Hide the rows of these days until they are loaded again. Their files stay."""
+        self.mark_days(days, _WITHDRAWN)
+        self._update_catalog()
+
     def read(self) -> DataFrame:
         """All stored rows but those of withdrawn days."""
         return super().read().where(~F.col("event_date").isin(self.days_marked(_WITHDRAWN)))
@@ -51,7 +70,7 @@ class SliceTable(DayTable):
         if unbalanced := sorted(str(day) for day, balanced in balance.items() if not balanced):
             raise UnbalancedSlices(f"the dimensions' totals differ on {', '.join(unbalanced)}")
         self.replace_partitions(spread(slices, ["event_date"]))
-        self.mark_days(set(days).difference(balance), _WITHDRAWN)
+        self.withdraw(set(days).difference(balance))
 
     def mark_complete(self, days: Iterable[date]) -> None:
         """Record that these days were written in full."""
@@ -71,6 +90,10 @@ class SliceTable(DayTable):
         self._repairs.replace("days", keys.withColumn("has_repeats", has_repeats).where("has_repeats"))
         self._apply_pending_repair()
 
+    def _update_catalog(self) -> None:
+        if self._name:
+            self.register(self._name)
+
     def _apply_pending_repair(self) -> None:
         for version in self._repairs.versions()[-1:]:
             applied = self.location / "_repairs" / "_applied" / version

@@ -1,4 +1,7 @@
-"""Loading the slice table: every night, again for some days, and for all of history."""
+"""Loading the slice table: every night, again for some days, and for all of history.
+
+Each job's ``target`` is the table's name in Spark's catalog, or a path.
+"""
 
 from __future__ import annotations
 
@@ -55,6 +58,11 @@ def reload_slices(spark: SparkSession, feed: Source, messages: Source, period: D
     return table.read()
 
 
+def withdraw_slices(spark: SparkSession, period: DateRange, target: str) -> None:
+    """Take the slices of some days out of the table until they are loaded again, without deleting their files."""
+    SliceTable(spark, target).withdraw(period)
+
+
 def backfill_slices(
     spark: SparkSession, feed: Source, messages: Source, period: DateRange, target: str, days_per_load: int = 31
 ) -> DataFrame:

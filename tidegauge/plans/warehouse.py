@@ -2,20 +2,52 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs import exports, increments, reports, slices
+from tidegauge.jobs import exports, increments, reports, slices, warehouse
 from tidegauge.operators import activity, quality
 from tidegauge.operators.filters import filter_complete_days
 from tidegauge.operators.slices import daily_slices, reconcile_slices
-from tidegauge.periods import DateRange, midnight
+from tidegauge.periods import ONE_DAY, DateRange, midnight
 from tidegauge.plans.settings import HISTORY, RUN_DATE
 from tidegauge.session import scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_logs, read_table
 from tidegauge.sources.readers import scan_feed, scan_messages
 
+# The stored slices of each past day and dimension, beside what the logs say they should add up to.
+SLICE_AUDIT = """
+WITH log_rows AS (
+    SELECT time, bigint(action <=> 'view') AS views, bigint(action <=> 'like') AS likes, 0L AS messages FROM {feed}
+    UNION ALL
+    SELECT time, 0L, 0L, bigint(receiver_id IS NOT NULL) FROM {messages}
+), logged AS (
+    SELECT date_from_unix_date(int(floor(unix_seconds(time) / 86400))) AS event_date,
+           sum(views) AS views, sum(likes) AS likes, sum(messages) AS messages
+    FROM log_rows WHERE time < TIMESTAMP '{run_date} 00:00:00Z' GROUP BY 1
+), stored_keys AS (
+    SELECT event_date, dimension, sum(views) AS views, sum(likes) AS likes, sum(messages_sent) AS messages,
+           count(*) AS copies
+    FROM {slices} WHERE event_date < DATE '{run_date}' GROUP BY event_date, dimension, dimension_value
+), stored_dimensions AS (
+    SELECT event_date, dimension,
+           struct(sum(views) AS views, sum(likes) AS likes, sum(messages) AS messages, count_if(copies > 1) AS repeats)
+               AS totals
+    FROM stored_keys GROUP BY event_date, dimension
+), stored AS (
+    SELECT event_date, map_from_entries(collect_list((dimension, totals))) AS totals
+    FROM stored_dimensions GROUP BY event_date
+)
+SELECT event_date, dimension,
+       totals[dimension].views AS stored_views, totals[dimension].likes AS stored_likes,
+       totals[dimension].messages AS stored_messages, coalesce(totals[dimension].repeats, 0) AS repeated_keys,
+       coalesce(views, 0) AS log_views, coalesce(likes, 0) AS log_likes, coalesce(messages, 0) AS log_messages,
+       stored_views <=> log_views AND stored_likes <=> log_likes AND stored_messages <=> log_messages AS agrees
+FROM (SELECT *, explode(array('gender', 'os', 'age')) AS dimension FROM logged FULL JOIN stored USING (event_date))
+"""
+
 
 def daily_slices_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly load: yesterday's activity by gender, os and age, as stored in the slice table."""
@@ -41,6 +73,19 @@ def daily_slices_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return slices.backfill_slices(spark, *Dataset(sf_dir).logs, all_past_days, scratch_folder(spark, "slices"))
 
 
+def warehouse_sql_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An exported SQL audit of the named slice table, after yesterday was loaded and the day before withdrawn."""
+    dataset, folder = Dataset(sf_dir), scratch_folder(spark, "warehouse")
+    database = f"warehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": f"{folder}/tables"})
+    names = {table: f"{database}.{table}" for table in ("feed", "messages", "slices")}
+    slices.import_slices(spark, dataset.source("slice_history"), names["slices"])
+    slices.load_slices(spark, *dataset.logs, RUN_DATE, names["slices"])
+    slices.withdraw_slices(spark, DateRange.before(RUN_DATE - ONE_DAY, 1), names["slices"])
+    audit = SLICE_AUDIT.format(run_date=RUN_DATE, **names)
+    return warehouse.export_sql(spark, *dataset.logs, *names.values(), audit, f"{folder}/export")
+
+
 def slice_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How every past slice figure changes when a table moves from the legacy counting rules to the current ones."""
     logs = [filter_complete_days(log, RUN_DATE) for log in read_logs(spark, sf_dir)]
@@ -61,7 +106,7 @@ def feed_export_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line of the feed's text export with its status, and typed values where it was accepted."""
     folder = scratch_folder(spark, "feed-export")
     lines = Dataset(sf_dir).source("feed_export")
-    return exports.ingest_exports(spark, lines, f"{folder}/accepted", f"{folder}/quarantine")
+    return exports.ingest_exports(spark, lines, f"{folder}/accepted", f"{folder}/quarantine").drop("file_name")
 
 
 def event_log_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

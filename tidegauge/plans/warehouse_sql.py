@@ -189,3 +189,26 @@ SELECT user_id, min(time) AS first_time, max(time) AS last_time,
        first(source ORDER BY time, source NULLS LAST) AS source, count(*) AS row_count
 FROM feed GROUP BY user_id
 """
+
+WAREHOUSE_SQL_EXPORT = f"""
+WITH {LOGS}, slices AS (
+    FROM slice_history WHERE event_date NOT IN ('2023-07-28', '2023-07-29')
+    UNION ALL BY NAME FROM ({DAILY_SLICES_ETL})
+), stored AS (
+    SELECT event_date, dimension, sum(views)::BIGINT AS stored_views, sum(likes)::BIGINT AS stored_likes,
+           sum(messages_sent)::BIGINT AS stored_messages,
+           count(DISTINCT dimension_value) FILTER (copies > 1) AS repeats
+    FROM (SELECT *, count(*) OVER (PARTITION BY event_date, dimension, dimension_value) AS copies FROM slices)
+    GROUP BY ALL
+), days AS (
+    SELECT event_date FROM feed UNION SELECT event_date FROM messages UNION SELECT event_date FROM slices
+)
+SELECT event_date, dimension, stored_views, stored_likes, stored_messages, coalesce(repeats, 0) AS repeated_keys,
+       coalesce(views, 0) AS log_views, coalesce(likes, 0) AS log_likes, coalesce(sent, 0) AS log_messages,
+       coalesce(stored_views = log_views AND stored_likes = log_likes AND stored_messages = log_messages, false)
+           AS agrees
+FROM (SELECT event_date, unnest(['gender', 'os', 'age']) AS dimension FROM days WHERE event_date < '2023-07-30')
+LEFT JOIN stored USING (event_date, dimension)
+LEFT JOIN (SELECT event_date, {VIEWS} AS views, {LIKES} AS likes FROM feed GROUP BY ALL) USING (event_date)
+LEFT JOIN (SELECT event_date, count(receiver_id) AS sent FROM messages GROUP BY ALL) USING (event_date)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tidegauge.sources.folders import Location
+from tidegauge.sources.names import check_name
 from tidegauge.sources.readers import load_unless_empty
 from tidegauge.sources.schemas import SchemaError, check_schema
 
@@ -58,14 +59,6 @@ class ParquetTable:
         # Hadoop commits all files that wait under an attempt number, so sharing one would revive a killed run's rows.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").save()
 
-    def register(self, name: str) -> None:
-        """Make the table and its current partitions known to Spark's catalog, for SQL users."""
-        if not self.spark.catalog.tableExists(name):
-            self._writer(self.read().limit(0)).mode("append").saveAsTable(name)
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could have the same key as one of ``rows``."""
         return self.read()
@@ -120,5 +113,20 @@ class DayTable(ParquetTable):
         reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
         return reader.parquet(*folders).select(self.schema.names)
 
+    def register(self, name: str) -> None:
+        """Let SQL on a catalog name show exactly the stored days. The table is created if it is absent."""
+        if not self.spark.catalog.tableExists(check_name(name)):
+            writer = self._writer(self.read_days([])).option("path", self.location.full_path)
+            writer.mode("append").saveAsTable(name)
+        listed = {_day_of(partition) for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        stored = set(self.stored_days())
+        if added := " ".join(f"PARTITION (event_date = '{day}')" for day in stored - listed):
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
+        for day in listed - stored:
+            # A managed table deletes the files of a partition that it drops, so the partition first lets go of them.
+            self.spark.sql(f"ALTER TABLE {name} PARTITION (event_date = '{day}') SET LOCATION '_no_rows'")
+            self.spark.sql(f"ALTER TABLE {name} DROP PARTITION (event_date = '{day}')")
+        self.spark.catalog.refreshTable(name)
+
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         return self.read_days(days_of(rows) if self.stored_days() else [])
