@@ -8,7 +8,8 @@ import pytest
 
 from tests.support import assert_same_rows, at, feed_row, frame, message_row, records, write_logs
 from tidegauge.jobs.alerts import AlertOutbox, check_metrics
-from tidegauge.operators.anomalies import BandRule, detect_against_earlier_days, detect_anomalies, smoothed_bands
+from tidegauge.operators.anomalies import BandRule, detect_anomalies, smoothed_bands
+from tidegauge.operators.lasting_faults import detect_lasting_faults
 from tidegauge.operators.series import fill_gaps, latest_point
 
 SERIES = "metric string, ts long, value double"
@@ -93,8 +94,41 @@ def test_legacy_mode_misses_the_outage(spark, messenger_outage, tmp_path):
     assert AlertOutbox(spark, outbox).read().isEmpty()
 
 
-def test_a_lasting_outage_keeps_alerting_against_earlier_days(spark):
-    values = [100.0 + quarter % 96 for quarter in range(7 * 96 + 40)] + [0.0] * 20
+def alerts_by_day(spark, factors, series=1):
+    """The alerts per series and day of noisy quarter hours with a daily rhythm, scaled by a factor for each day."""
+    rng, rhythm = np.random.default_rng(5), 200 + 150 * np.sin(np.arange(96) * np.pi / 48)
+    rows = [
+        (str(number), at("2023-06-01") + timedelta(minutes=15 * step), float(value))
+        for number in range(series)
+        for step, value in enumerate(rng.poisson(np.outer(factors, rhythm).ravel()))
+    ]
+    verdicts = detect_lasting_faults(frame(spark, rows, "metric string, ts timestamp, value double"))
+    return np.reshape([row["is_alert"] for row in records(verdicts, "metric", "ts")], (series, -1, 96)).sum(axis=2)
+
+
+def test_a_sudden_outage_alerts_from_its_first_quarter_hour(spark):
+    values = [100.0 + quarter % 96 for quarter in range(14 * 96 + 40)] + [0.0] * 20
     rows = [("views", at("2023-07-01") + timedelta(minutes=15 * step), value) for step, value in enumerate(values)]
-    verdicts = detect_against_earlier_days(frame(spark, rows, "metric string, ts timestamp, value double"))
+    verdicts = detect_lasting_faults(frame(spark, rows, "metric string, ts timestamp, value double"))
     assert [row["value"] for row in records(verdicts.where("is_alert = 1"))] == [0] * 20
+
+
+@pytest.mark.parametrize("days", [5, 30])
+def test_an_outage_alerts_on_all_its_days_and_not_long_after(spark, days):
+    (alerts,) = alerts_by_day(spark, [1] * 30 + [0] * days + [1] * 8)
+    assert alerts[30 : 30 + days].tolist() == [96] * days and alerts[31 + days :].max() <= 2
+
+
+def test_a_decline_of_two_percent_a_day_is_caught_within_days_and_stays_caught(spark):
+    (alerts,) = alerts_by_day(spark, [*[1] * 30, *0.98 ** np.arange(1, 36)])
+    assert alerts[33:].tolist() == [96] * 32
+
+
+@pytest.mark.parametrize("growth", [0, 0.01])
+def test_noise_and_steady_growth_stay_quiet(spark, growth):
+    assert alerts_by_day(spark, 1 + growth * np.arange(60), series=8)[:, 12:].mean() < 1
+
+
+def test_a_permanent_change_becomes_the_norm_in_the_end(spark):
+    (alerts,) = alerts_by_day(spark, [1] * 20 + [2] * 100)
+    assert alerts[25:60].min() == 96 and alerts[-20:].mean() < 1

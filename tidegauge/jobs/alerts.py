@@ -7,25 +7,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions.clock import event_date
 from tidegauge.operators.anomalies import DEFAULT_RULE, BandRule, detect_anomalies, smoothed_bands, with_alert_message
 from tidegauge.operators.intraday import intraday_series
 from tidegauge.operators.series import latest_point
 from tidegauge.periods import Buckets
 from tidegauge.session import materialize
 from tidegauge.sources import schemas
-from tidegauge.sources.partitioned import ParquetTable
+from tidegauge.sources.partitioned import DayTable
 from tidegauge.sources.readers import Source, scan_logs
 
 
-class AlertOutbox(ParquetTable):
-    """The table ``alerts`` in an outbox folder: at most one row per metric and quarter hour, awaiting delivery."""
+class AlertOutbox:
+    """The table ``alerts`` in an outbox folder: at most one row per metric and quarter hour, awaiting delivery.
+
+    It is stored by day, so posting compares new alerts only with those of their own days.
+    """
 
     def __init__(self, spark: SparkSession, outbox: str) -> None:
-        super().__init__(spark, f"{outbox}/alerts", schemas.ALERTS)
+        self._table = DayTable(spark, f"{outbox}/alerts", schemas.ALERTS)
+
+    def read(self) -> DataFrame:
+        """All alerts."""
+        return self._table.read().drop("event_date")
 
     def post(self, alerts: DataFrame, dashboard_link: str) -> None:
         """Add the alerts that are not there yet."""
-        self.append_missing(alerts.withColumn("dashboard_link", F.lit(dashboard_link)), ["metric", "ts"])
+        filed = alerts.withColumns({"dashboard_link": F.lit(dashboard_link), "event_date": event_date("ts")})
+        self._table.append_missing(filed, ["metric", "ts"])
 
 
 def check_metrics(
@@ -49,7 +58,8 @@ def check_metrics(
     alerts = verdicts.where("is_alert = 1")
     alert_table = AlertOutbox(spark, outbox)
     if not alerts.isEmpty():
-        charts = smoothed_bands(series, rule=rule).join(alerts.selectExpr("metric", "ts AS alert_ts"), "metric")
-        ParquetTable(spark, f"{outbox}/charts", charts.schema).append_missing(charts, ["metric", "alert_ts", "ts"])
+        occasions = alerts.select("metric", F.col("ts").alias("alert_ts"), event_date("ts").alias("event_date"))
+        charts = smoothed_bands(series, rule=rule).join(occasions, "metric")
+        DayTable(spark, f"{outbox}/charts", charts.schema).append_missing(charts, ["metric", "alert_ts", "ts"])
         alert_table.post(alerts, dashboard_link)
     return verdicts

@@ -1,4 +1,4 @@
-"""The three inner loops that run in NumPy, inside Spark tasks, on rows that Spark has already reduced.
+"""The inner loops that run in NumPy, inside Spark tasks, on rows that Spark has already reduced.
 
 The two model fits are sequential in time, so they are vectorised across candidate parameters instead.
 """
@@ -6,7 +6,9 @@ The two model fits are sequential in time, so they are vectorised across candida
 from __future__ import annotations
 
 import sys
+import warnings
 from itertools import product
+from statistics import NormalDist
 
 import numpy as np
 from pyspark import cloudpickle
@@ -26,6 +28,10 @@ _NODES, _NODE_WEIGHTS = np.polynomial.legendre.leggauss(14)
 _QUADRATURE_RATES = np.array(list(product((_NODES + 1) / 2, repeat=3))).T.copy()
 _QUADRATURE_WEIGHTS = np.array(list(product(_NODE_WEIGHTS, repeat=3))).prod(axis=1)
 
+# The standard normal distribution function, as a table to interpolate in.
+_Z_SCORES = np.linspace(-6, 6, 1201)
+_NORMAL_SHARES = np.array([NormalDist().cdf(z) for z in _Z_SCORES])
+
 
 def fit_local_level(values: np.ndarray) -> dict[str, float]:
     """Maximum-likelihood fit of a random-walk level seen through noise, by a Kalman filter per variance ratio."""
@@ -85,22 +91,103 @@ def _smooth(residuals: np.ndarray, season_length: int, rates: np.ndarray, lead:
     }
 
 
+def _posterior(residuals: np.ndarray, season_length: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The fits at the quadrature nodes, and their posterior weights under a flat prior on the rates."""
+    # Some rates are unstable and overflow on a long series. They are left out, with all others that weigh nothing.
+    with np.errstate(over="ignore", invalid="ignore"):
+        fits = _smooth(residuals, season_length, _QUADRATURE_RATES, lead=1)
+    sse = np.nan_to_num(fits.pop("lead_sse"), nan=np.inf, posinf=np.inf) + _TINY
+    weights = _QUADRATURE_WEIGHTS * (sse.min() / sse) ** (len(residuals) / 2)
+    likely = weights > 1e-12 * weights.sum()
+    return {name: values[..., likely] for name, values in fits.items()}, weights[likely] / weights[likely].sum()
+
+
 def fit_damped_trend(residuals: np.ndarray, season_length: int, averaged: bool, lead: int) -> dict[str, np.ndarray]:
     """Smooth the residuals of a global trend with a level, a damped slope and an additive season.
 
     Returns the final state of the rates that predict best ``lead`` steps ahead or, if ``averaged``, the posterior
-    mean state under a flat prior. Forecasts are linear in the state, so that state gives the mean forecast.
+    mean state under a flat prior. Forecasts are linear in the state, so that state gives the mean forecast, and the
+    posterior's moments give its spread: ``phase_variance`` of the level plus each seasonal term, ``slope_variance``,
+    and ``phase_covariance`` between the two. They are 0 for a best fit.
     """
-    # Some rates are unstable and overflow on a long series; they are left out below.
-    with np.errstate(over="ignore", invalid="ignore"):
-        fits = _smooth(residuals, season_length, _QUADRATURE_RATES if averaged else _SEARCH_RATES, lead)
-    lead_sse = fits.pop("lead_sse")
-    if not averaged:
-        return {name: values.take(np.nanargmin(lead_sse), axis=-1) for name, values in fits.items()}
-    stable = np.isfinite(fits["sse"])
-    sse = fits["sse"][stable] + _TINY
-    weights = _QUADRATURE_WEIGHTS[stable] * (sse.min() / sse) ** (len(residuals) / 2)
-    return {name: np.average(values[..., stable], axis=-1, weights=weights) for name, values in fits.items()}
+    if averaged:
+        fits, weights = _posterior(residuals, season_length)
+    else:
+        with np.errstate(over="ignore", invalid="ignore"):
+            fits = _smooth(residuals, season_length, _SEARCH_RATES, lead)
+        best = np.nanargmin(fits.pop("lead_sse"))
+        fits, weights = {name: values[..., [best]] for name, values in fits.items()}, np.ones(1)
+    means = {name: values @ weights for name, values in fits.items()}
+    phase = fits["final_level"] + fits["season"] - (means["final_level"] + means["season"])[:, None]
+    slope = fits["final_slope"] - means["final_slope"]
+    spreads = {"phase_variance": phase**2, "phase_covariance": phase * slope, "slope_variance": slope**2}
+    return means | {name: values @ weights for name, values in spreads.items()}
+
+
+def posterior_bounds(residuals: np.ndarray, season_length: int, horizon: int) -> dict[str, np.ndarray]:
+    """For each step ahead, the 5th and 95th percentile of the residual over both the rates and future noise.
+
+    Given the rates a step is normal, so it is a mixture of normals, whose percentiles are found by bisection.
+    ``parameter_sd`` is the spread of their means.
+    """
+    fits, weights = _posterior(residuals, season_length)
+    steps = np.arange(1, horizon + 1)
+    carry = np.cumsum(DAMPING**steps)[:, None]
+    means = fits["final_level"] + carry * fits["final_slope"] + fits["season"][(steps - 1) % season_length]
+    echoes = fits["level_rate"] * (1 + fits["slope_rate"] * carry)
+    echoes[steps % season_length == 0] += fits["season_rate"] * (1 - fits["level_rate"])
+    deviations = np.sqrt(fits["sse"] / len(residuals) * (1 + np.cumsum(echoes**2, axis=0) - echoes**2) + _TINY)
+
+    def percentile(level: float) -> np.ndarray:
+        low, high = (means - 2 * deviations).min(axis=1), (means + 2 * deviations).max(axis=1)
+        for _ in range(24):
+            middle = (low + high) / 2
+            too_low = np.interp((middle[:, None] - means) / deviations, _Z_SCORES, _NORMAL_SHARES) @ weights < level
+            low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
+        return (low + high) / 2
+
+    spread = np.sqrt((means - (means @ weights)[:, None]) ** 2 @ weights)
+    return {"low": percentile(0.05), "high": percentile(0.95), "parameter_sd": spread}
+
+
+def bands_of_calm_days(
+    buckets: np.ndarray,
+    values: np.ndarray,
+    per_day: int,
+    lag_days: int,
+    days: int,
+    min_days: int,
+    memory_days: int,
+    width: float,
+) -> np.ndarray:
+    """Five rows: each point's band, the mean of the day that ends with it, and the band of that mean.
+
+    Whether a day is calm depends on its bands, and these on which earlier days were, so days are judged in order.
+    """
+    places = buckets - buckets.min() // per_day * per_day
+    points = np.full((places.max() // per_day + 1, per_day), np.nan)
+    points.flat[places] = values
+    low, up, day_mean, day_low, day_up = bands = np.full((5, *points.shape), np.nan)
+    calm: list[int] = []
+    with warnings.catch_warnings(action="ignore", category=RuntimeWarning):
+        day_mean.flat[per_day - 1 :] = np.nanmean(np.lib.stride_tricks.sliding_window_view(points.ravel(), per_day), 1)
+        day_mean.flat[: places.min() + per_day - 1] = np.nan
+        for day in range(len(points)):
+            baseline = [earlier for earlier in calm[-memory_days:] if lag_days <= day - earlier <= memory_days][-days:]
+            if len(baseline) >= min_days:
+                q25, q75 = np.nanpercentile(points[baseline], [25, 75], axis=0)
+                # A few days give a rough spread, so each time of day borrows from the hour on either side.
+                spread = np.nanmean([np.roll(q75 - q25, shift) for shift in range(-4, 5)], axis=0)
+                spread = np.maximum(spread, np.nanmean(spread) / 2)
+                low[day], up[day] = q25 - width * spread, q75 + width * spread
+                q25, q75 = np.nanpercentile(day_mean[baseline], [25, 75], axis=0)
+                spread = max(np.nanmean(q75 - q25), np.nanmean(spread) / np.sqrt(per_day))
+                day_low[day], day_up[day] = q25 - width * spread, q75 + width * spread
+            alerts = (points[day] < low[day] - 1e-9) | (points[day] > up[day] + 1e-9)
+            alerts |= (day_mean[day] < day_low[day] - 1e-9) | (day_mean[day] > day_up[day] + 1e-9)
+            if alerts.mean() < 0.25:
+                calm.append(day)
+    return bands.reshape(5, -1)[:, places]
 
 
 def poisson_sums(counts: np.ndarray, means: np.ndarray, seeds: np.ndarray, replicates: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.functions.clock import event_date, time_label
 from tidegauge.jobs.alerts import check_metrics
 from tidegauge.operators import anomalies, intraday
+from tidegauge.operators.lasting_faults import detect_lasting_faults
 from tidegauge.periods import Buckets
 from tidegauge.plans.settings import DASHBOARD_LINK, HISTORY_QUARTERS, NOW
 from tidegauge.session import scratch_folder
@@ -43,9 +44,9 @@ def anomaly_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def time_of_day_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every quarter hour judged against the same time on the days before, which shows slow and lasting faults."""
+    """Every quarter hour judged against the same time on earlier calm days, which shows slow and lasting faults."""
     series = intraday.intraday_series(*read_logs(spark, sf_dir), HISTORY_QUARTERS)
-    return anomalies.detect_against_earlier_days(series)
+    return detect_lasting_faults(series)
 
 
 def alert_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:

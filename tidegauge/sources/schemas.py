@@ -81,6 +81,9 @@ EXPERIMENTS = columns(
 # A row per marketing campaign. Its baseline runs from pre_start to the day before start_date.
 CAMPAIGNS = columns(campaign_id=LONG, pre_start=DATE, start_date=DATE, end_date=DATE, hashtag=TEXT)
 
+# A row per country in which a campaign ran. The list is kept by hand, so rows repeat and spellings vary.
+CAMPAIGN_COUNTRIES = columns(campaign_id=LONG, country=TEXT)
+
 # Activity totals per day and value of gender, os or age.
 SLICES = columns(
     event_date=DATE,
@@ -104,4 +107,5 @@ ALERTS = columns(
     change=DOUBLE,
     message=TEXT,
     dashboard_link=TEXT,
+    event_date=DATE,
 )
