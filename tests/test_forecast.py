@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, records, sql_records
 from tidegauge.jobs.forecasts import fit_audience_models, forecast_audience, forecast_from_models
@@ -197,3 +198,38 @@ def test_the_load_forecast_keeps_the_daily_rhythm(spark, tables):
     assert ((0 <= ahead.low) & (ahead.low <= ahead.prediction) & (ahead.prediction <= ahead.high)).all()
     assert 0.5 < ahead.prediction.sum() / ahead.last_week.sum() < 2
     assert np.corrcoef(ahead.prediction.values.reshape(-1, 24).mean(0), counts.reshape(-1, 24).mean(0))[0, 1] > 0.8
+
+
+def sampled_posterior(values, rng, draws=8000):
+    """Rates drawn from the posterior by importance resampling, with their squared errors and mean forecasts."""
+    roots = rng.random((3, 150_000))
+    sse, ahead = run_model(values, *roots**2)
+    weights = roots.prod(axis=0) * ((sse.min() + 1e-300) / (sse + 1e-300)) ** 28.5
+    chosen = rng.choice(len(sse), draws, p=weights / weights.sum())
+    return roots[:, chosen] ** 2, sse[chosen], ahead[:, chosen]
+
+
+def test_posterior_bounds_hold_their_share_of_simulated_futures(spark, tables):
+    rng, bounds = np.random.default_rng(1), table(forecasts.forecast_posterior_bounds(spark, tables), "forecast_date")
+    for country, values in audiences(tables).items():
+        own, ((a, b, c), sse, means) = bounds[bounds.country == country], sampled_posterior(values, rng)
+        level, slope, season, futures = 0, 0, [0] * 7, []
+        for step, mean in enumerate(means):
+            error = rng.normal(0, np.sqrt(sse / 57))
+            futures.append(mean + level + 0.8 * slope + season[step % 7] + error)
+            level, slope = level + 0.8 * slope + a * error, 0.8 * slope + a * b * error
+            season[step % 7] = season[step % 7] + c * (1 - a) * error
+        assert own.parameter_sd.values == pytest.approx(means.std(axis=1), rel=0.15, abs=0.001)
+        if sse.max() > 1e-9:
+            for bound, share in ((own.low, 0.05), (own.high, 0.95)):
+                assert np.mean(futures < bound.values[:, None], axis=1) == pytest.approx(share, abs=0.015)
+
+
+def test_an_averaged_model_adds_the_spread_between_its_fits_to_its_bounds(spark):
+    series = series_frame(spark, walk=500 + np.random.default_rng(2).normal(0, 9, 57).cumsum())
+    models = forecast.fit_forecaster(series, forecast.Model(7, averaged=True))
+    zeros = {"phase_variance": F.lit([0.0] * 7), "phase_covariance": F.lit([0.0] * 7), "slope_variance": F.lit(0.0)}
+    widened, plain = (table(forecast.forecast(fit, 30), "step") for fit in (models, models.withColumns(zeros)))
+    added = ((widened.high - widened.prediction) ** 2 - (plain.high - plain.prediction) ** 2) / 1.644854**2
+    spread = table(forecast.posterior_forecast_bounds(series, 30), "step").parameter_sd
+    assert spread.min() > 1 and np.sqrt(added.values) == pytest.approx(spread.values, rel=1e-4)

@@ -38,7 +38,7 @@ def forecast_audience(
     logs = (filter_date_range(log, period) for log in scan_logs(spark, feed, messages))
     series = materialize(forecast.audience_histories(daily_kpis(app_events(*logs)), [], period))
     split = holdout.time_split(series, period, [cutoff])
-    comparison = materialize(holdout.compare_models(split, [], from_launch=False))
+    comparison = materialize(holdout.compare_models(split, []))
     ahead = forecast.daily_forecast(holdout.refit_chosen(series, comparison, []), period.last, horizon)
     tables = {
         "holdout": comparison.select(

@@ -22,16 +22,18 @@ from tidegauge.functions.clock import bucket_number, bucket_start
 from tidegauge.operators.events import app_events
 from tidegauge.operators.filters import filter_date_range
 from tidegauge.operators.frames import spread
-from tidegauge.operators.kernels import DAMPING, fit_damped_trend
+from tidegauge.operators.kernels import DAMPING, fit_damped_trend, posterior_bounds
 from tidegauge.periods import SECONDS_PER_HOUR, DateRange, epoch_day
 
 COMPONENTS = ("prediction", "trend", "seasonality", "low", "high")
 
 _Z_90 = NormalDist().inv_cdf(0.95)
 _HOURS_PER_WEEK = 7 * 24
+_RESIDUALS = "transform(history, (value, i) -> value - (global_end - global_slope * (points - 1 - i)))"
 _STATE = (
     "level_rate double, slope_rate double, season_rate double, "
-    "final_level double, final_slope double, season array<double>, sse double"
+    "final_level double, final_slope double, season array<double>, sse double, "
+    "phase_variance array<double>, phase_covariance array<double>, slope_variance double"
 )
 
 
@@ -98,10 +100,9 @@ def fit_models(series: DataFrame) -> DataFrame:
     def smooth(residuals: pd.Series, season_length: pd.Series, averaged: pd.Series, lead: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(fit_damped_trend, residuals, season_length, averaged, lead))
 
-    residuals = F.expr("transform(history, (value, i) -> value - (global_end - global_slope * (points - 1 - i)))")
     return (
         with_global_trend(series)
-        .withColumn("state", smooth(residuals, *MODEL_COLUMNS))
+        .withColumn("state", smooth(F.expr(_RESIDUALS), *MODEL_COLUMNS))
         .selectExpr("*", "state.*", "state.sse / greatest(points - season_length - 1, 1) AS noise_variance")
         .drop("history", "state")
     )
@@ -118,13 +119,18 @@ def _carry(steps: str) -> str:
 
 
 def _error_variance() -> Column:
-    """The variance at ``step``: that step's noise, what earlier noise leaves in the state, and the line's own error."""
+    """The variance at ``step``: that step's noise, what earlier noise leaves in the state, and the line's own error.
+
+    An averaged model adds the spread between the forecasts of all the rates that it averages over.
+    """
     left_in_level = f"level_rate * (1 + slope_rate * {_carry('lag')})"
     left_in_season = "if(lag % season_length = 0, season_rate * (1 - level_rate), 0)"
     weight = f"if(lag = 0, 1, {left_in_level} + {left_in_season})"
     noise = F.expr(f"transform(sequence(0, step - 1), lag -> pow({weight}, 2))")
     line = F.expr("1 / points + 12 * pow(step + (points - 1) / 2, 2) / greatest(pow(points, 3) - points, 1)")
-    return F.col("noise_variance") * (array_sum(noise) + line)
+    phase, carry = "[(step - 1) % season_length]", _carry("step")
+    rates = f"phase_variance{phase} + 2 * {carry} * phase_covariance{phase} + pow({carry}, 2) * slope_variance"
+    return F.col("noise_variance") * (array_sum(noise) + line) + F.expr(f"greatest({rates}, 0)")
 
 
 def forecast(models: DataFrame, horizon: Column | int) -> DataFrame:
@@ -150,6 +156,28 @@ def daily_forecast(models: DataFrame, last_fitted: Column | date, horizon: int)
     return forecast(models, horizon).withColumn("forecast_date", F.date_add(F.lit(last_fitted), F.col("step")))
 
 
+def posterior_forecast_bounds(series: DataFrame, horizon: int, season_length: int = 7) -> DataFrame:
+    """A row per series and ``step``: exact 5% and 95% bounds over both the smoothing rates and future noise.
+
+    ``parameter_sd`` is how much the forecast varies with the rates. The line is taken as known.
+    """
+
+    @F.pandas_udf("low array<double>, high array<double>, parameter_sd array<double>")
+    def bound(residuals: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(posterior_bounds(own, season_length, horizon) for own in residuals)
+
+    steps = F.arrays_zip(F.sequence(F.lit(1), F.lit(horizon)).alias("step"), "low", "high", "parameter_sd")
+    line = F.expr("global_end + global_slope * step")
+    return (
+        with_global_trend(series)
+        .withColumn("bounds", bound(F.expr(_RESIDUALS)))
+        .select("*", "bounds.*")
+        .select(*series.drop("history").columns, "global_end", "global_slope", F.inline(steps))
+        .withColumns({"low": line + F.col("low"), "high": line + F.col("high")})
+        .drop("global_end", "global_slope")
+    )
+
+
 def hourly_load_forecast(feed: DataFrame, messages: DataFrame, period: DateRange) -> DataFrame:
     """The rows that both logs will get in each hour (``ts``) of the week after the period, beside ``last_week``.
 

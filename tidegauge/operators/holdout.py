@@ -51,9 +51,9 @@ def time_split(series: DataFrame, period: DateRange, cutoffs: Sequence[date], ho
     )
 
 
-def _naive_error(from_launch: bool) -> Column:
-    """The mean squared day-to-day change of ``history``, optionally from its first non-zero day."""
-    first = F.expr("int(array_position(transform(history, value -> value != 0), true))") if from_launch else F.lit(1)
+def _naive_error() -> Column:
+    """The mean squared day-to-day change of ``history``, from its first non-zero day."""
+    first = F.expr("int(array_position(transform(history, value -> value != 0), true))")
     squares = F.expr("transform(history, (value, i) -> pow(value - get(history, i - 1), 2))")
     changes = F.size("history") - first
     return ratio(array_sum(F.slice(squares, first + 1, changes)), changes)
@@ -70,17 +70,15 @@ def holdout_predictions(splits: DataFrame, models: Sequence[Model]) -> DataFrame
     )
 
 
-def compare_models(
-    splits: DataFrame, by: Sequence[str], models: Sequence[Model] = CANDIDATES, from_launch: bool = True
-) -> DataFrame:
+def compare_models(splits: DataFrame, by: Sequence[str], models: Sequence[Model] = CANDIDATES) -> DataFrame:
     """Holdout predictions with each model's ``rmsse``. Each series' closest model is ``chosen``.
 
-    Ties go to the shorter season. With ``from_launch``, the zeros before a series begins do not shrink its scale.
+    Ties go to the shorter season. The zeros before a series begins do not shrink its scale.
     """
     error = F.avg(F.expr("pow(actual - prediction, 2)")).over(Window.partitionBy(*by, "cutoff", *MODEL_COLUMNS))
     closest_first = Window.partitionBy(*by, "cutoff").orderBy("mse", *MODEL_COLUMNS)
     return (
-        holdout_predictions(splits.withColumn("naive_mse", _naive_error(from_launch)), models)
+        holdout_predictions(splits.withColumn("naive_mse", _naive_error()), models)
         .repartition(*by, "cutoff")
         .withColumn("mse", F.when(error > _NO_ERROR, error).otherwise(0))
         .withColumns({"rmsse": _rmsse(), "chosen": F.rank().over(closest_first) == 1})
@@ -111,7 +109,7 @@ def baseline_scores(splits: DataFrame, by: Sequence[str]) -> DataFrame:
     }
     return (
         with_global_trend(splits)
-        .withColumns({"naive_mse": _naive_error(from_launch=True), **errors})
+        .withColumns({"naive_mse": _naive_error(), **errors})
         .unpivot([*by, "naive_mse"], list(errors), "model", "mse")
         .select(*by, "model", F.sqrt("mse").alias("rmse"), _rmsse().alias("rmsse"))
     )

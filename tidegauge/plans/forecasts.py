@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.jobs.forecasts import fit_audience_models, forecast_audience, forecast_from_models
 from tidegauge.operators import forecast, holdout
@@ -49,6 +50,13 @@ def forecast_posterior_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ahead.select("country", "forecast_date", "prediction")
 
 
+def forecast_posterior_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bounds on every country's forecast that include the uncertainty of the smoothing rates, and their share of it."""
+    bounds = forecast.posterior_forecast_bounds(_histories(spark, sf_dir, "country"), FORECAST_DAYS)
+    forecast_date = F.date_add(F.lit(HISTORY.last), F.col("step")).alias("forecast_date")
+    return bounds.select("country", forecast_date, "low", "high", "parameter_sd")
+
+
 def forecast_baseline_rmsse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout error of three simple forecasts for every city: what a fitted model has to beat."""
     splits = holdout.time_split(_histories(spark, sf_dir, "city"), HISTORY, [FORECAST_CUTOFF])
