@@ -142,3 +142,5 @@ def write_awkward_tables(folder: Path) -> None:
         (6, day("2023-06-10"), day("2023-09-01"), day("2023-09-07"), None),
     ]
     write_table(folder / "campaigns.parquet", campaigns, schemas.CAMPAIGNS)
+    countries = [(1, " norland"), (1, "Norland"), (1, "nowhere"), (2, "Норланд"), (99, "Norland")]
+    write_table(folder / "campaign_countries.parquet", countries, schemas.CAMPAIGN_COUNTRIES)

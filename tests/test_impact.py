@@ -1,6 +1,7 @@
 """Campaign impact: the fit against a plain recursion, and planted effects."""
 
 from datetime import timedelta
+from itertools import product
 from math import log
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from tests.support import assert_same_rows, feed_row, frame, records, sql_records, write_logs, write_table
 from tidegauge.jobs.campaigns import measure_campaign, measure_regional_campaign
 from tidegauge.operators import impact
+from tidegauge.operators.controls import regional_impact
 from tidegauge.periods import DateRange
 from tidegauge.plans import campaigns, reporting_sql
 from tidegauge.plans.settings import BEFORE_FLASH_MOB, FLASH_MOB
@@ -95,13 +97,43 @@ def test_every_campaign_and_country_with_enough_points_is_judged(spark, tables):
     assert all(row["effect_low"] <= row["effect"] <= row["effect_high"] for row in rows)
 
 
+def test_expected_means_and_intervals_are_those_of_the_most_likely_fit(spark, sample_tables):
+    periods = {row["campaign_id"]: row for row in sql_records(sample_tables, "FROM campaigns")}
+    all_series, close = country_series(sample_tables), []
+    for row in records(campaigns.segment_campaign_impact(spark, sample_tables)):
+        campaign, days = periods[row["campaign_id"]], row["days"]
+        series = all_series[row["country"], row["metric"]]
+        fitted = series[campaign["pre_start"] : campaign["start_date"] - timedelta(days=1)].values
+        if fitted.std() > 1e-9:
+            q = max([0, *np.geomspace(1e-5, 1e3, 60)], key=lambda q: run_filter(fitted, q)[2])
+            (level, noise, _), p = run_filter(fitted, q), 1.0
+            for _ in fitted[1:]:
+                p = (p + q) / (p + q + 1)
+            width = 2 * 1.96 * np.sqrt(noise * (p + (q * (days + 1) * (2 * days + 1) / 6 + 1) / days))
+            level_error = abs(row["expected_mean"] - level) / fitted.std()
+            close.append(level_error < 0.1 and 0.9 < (row["effect_high"] - row["effect_low"]) / width < 1.1)
+    assert np.mean(close) > 0.95
+
+
+def test_cumulative_bounds_cover_a_true_effect_of_zero_about_95_times_in_100(spark):
+    rng = np.random.default_rng(8)
+    walks = {str(number): 100 + rng.normal(0, 0.7, 48).cumsum() + rng.normal(size=48) for number in range(600)}
+    days = pd.DataFrame(records(impact.counterfactual(fit(spark, walks), ["metric"])))
+    covered = ((days.cumulative_low < 0) & (days.cumulative_high > 0)).groupby(days.event_date).mean()
+    assert covered.between(0.89, 0.98).all()
+    assert days.cumulative_effect.values == pytest.approx((days.actual_total - days.expected_total).values)
+    assert days.relative_low.values == pytest.approx((days.cumulative_low / days.expected_total).values)
+
+
 def test_the_report_sums_up_the_counterfactual(spark, awkward_tables, tmp_path):
     summary = measure_campaign(spark, Dataset(awkward_tables).feed, BEFORE_FLASH_MOB, FLASH_MOB, str(tmp_path))
     chart = records(Snapshots(spark, str(tmp_path)).read("chart"), "metric", "event_date")
     registered = campaigns.impact_counterfactual(spark, awkward_tables).where("campaign_id = 1").drop("campaign_id")
-    assert records(registered, "metric", "event_date") == chart
-    last_days = {row["metric"]: row["cumulative_effect"] for row in chart}
-    assert {row["metric"]: row["total_effect"] for row in records(summary)} == pytest.approx(last_days)
+    assert_same_rows(registered, [{name: row[name] for name in registered.columns} for row in chart])
+    last_days = {row["metric"]: row for row in chart}
+    for row, figure in product(records(summary), ("effect", "low", "high")):
+        assert row[f"total_{figure}"] == pytest.approx(last_days[row["metric"]][f"cumulative_{figure}"])
+        assert row[f"relative_{figure}"] == pytest.approx(last_days[row["metric"]][f"relative_{figure}"])
     assert len(chart) == 5 * 6
 
 
@@ -121,15 +153,56 @@ def test_controls_separate_a_regional_effect_from_growth(spark, tmp_path):
             rows += [feed_row(user, str(day), country=country)] * views
     feed, _ = write_logs(tmp_path, rows)
     write_table(tmp_path / "campaigns.parquet", [(1, DAYS[0], FLASH_MOB.first, FLASH_MOB.last)], schemas.CAMPAIGNS)
+    write_table(tmp_path / "campaign_countries.parquet", [(1, " North")] * 2, schemas.CAMPAIGN_COUNTRIES)
 
     named = measure_regional_campaign(spark, feed, BEFORE_FLASH_MOB, FLASH_MOB, ["north"], str(tmp_path / "report"))
-    *placebos, treated = records(named.where("metric = 'views'"), "treated")
+    views = {row["country"]: row for row in records(named.where("metric = 'views'"))}
+    assert [views[country]["treated"] for country in ("north", "south", "unknown")] == [True, False, None]
+    treated, placebos = views.pop("north"), views.values()
     assert treated["significant"] and treated["effect_low"] < 40 < treated["effect_high"]
     assert len(placebos) == 3 and all(abs(row["relative_effect"]) < 0.02 for row in placebos)
-    inferred = campaigns.campaign_impact_with_controls(spark, str(tmp_path)).drop("campaign_id")
-    assert_same_rows(inferred, named.select(inferred.columns))
+    registered = campaigns.campaign_impact_with_controls(spark, str(tmp_path)).drop("campaign_id")
+    assert_same_rows(registered, named.select(registered.columns))
+
+
+def simulated_campaigns(spark, count, lifts, listed):
+    """The estimates for views in campaigns over five regions, each with a lift and a flag for being treated."""
+    rng, rows = np.random.default_rng(9), []
+    for campaign, (region, (lift, treated)) in product(range(count), enumerate(zip(lifts, listed))):
+        for step, day in enumerate(DAYS):
+            views = (1000 + 5 * step + 150 * (step % 7 < 2)) * (1 + lift * (day >= FLASH_MOB.first)) + rng.normal(0, 25)
+            rows.append((campaign, str(region), treated, day, 100, 0, int(views), None, None))
+    columns = "campaign long, region string, treated boolean, event_date date, dau long, likes long, views long"
+    kpis = frame(spark, rows, f"{columns}, ctr double, actions_per_user double")
+    summary = regional_impact(impact.within_periods(kpis, BEFORE_FLASH_MOB, FLASH_MOB), "region", ["campaign"])
+    return pd.DataFrame(records(summary.where("metric = 'views'")))
+
+
+@pytest.mark.parametrize("lift", [0, 0.2])
+def test_a_regional_lift_is_found_and_placebos_reject_about_one_time_in_twenty(spark, lift):
+    summary = simulated_campaigns(spark, 150, [lift, 0, 0, 0, 0], [True, False, False, False, False])
+    treated = summary[summary.treated]
+    assert set(summary.design) == {"regional"} and treated.relative_effect.mean() == pytest.approx(lift, abs=0.01)
+    assert treated.significant.all() if lift else treated.significant.mean() < 0.12
+    assert 0.02 < summary[~summary.treated].significant.mean() < 0.08
+
+
+@pytest.mark.parametrize(
+    ("listed", "design"),
+    [([True] * 5, "app_wide"), ([True, *[False] * 4], "no_valid_control"), ([None] * 5, "regions_unknown")],
+)
+def test_an_app_wide_lift_gets_no_estimate_whatever_the_list_says(spark, listed, design):
+    summary = simulated_campaigns(spark, 3, [1.2, 1, 1, 1, 1], listed)
+    assert len(summary) == 15 and set(summary.design) == {design} and summary.effect.isna().all()
+
+
+def test_the_flash_mob_is_app_wide_and_the_photo_days_ran_in_one_country(spark, sample_tables):
+    summary = pd.DataFrame(records(campaigns.campaign_impact_with_controls(spark, sample_tables)))
+    assert set(summary.query("campaign_id == 801").design) == {"app_wide"}
+    photo_days = summary.query("campaign_id == 803 and treated == True")
+    assert set(photo_days.country) == {"Ostrakia"} and photo_days.significant.any()
 
 
 def test_controls_cope_with_gaps_and_tiny_countries(spark, awkward_tables):
-    rows = records(campaigns.campaign_impact_with_controls(spark, awkward_tables))
+    rows = records(campaigns.campaign_impact_with_controls(spark, awkward_tables).where("effect IS NOT NULL"))
     assert rows and all(row["effect_low"] <= row["effect"] <= row["effect_high"] for row in rows)

@@ -1,13 +1,17 @@
 """Properties of the executed plans that decide whether a query still works on logs many times larger."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tidegauge.operators.contests import contest_registry
 from tidegauge.operators.kpis import kpi_report
+from tidegauge.operators.sketches import audience_sketches
+from tidegauge.periods import DateRange, covering_ranges
 from tidegauge.plans.catalog import QUERIES
 from tidegauge.plans.settings import RUN_DATE
-from tidegauge.sources.dataset import read_feed
+from tidegauge.sources.dataset import read_feed, read_table
 
 ONE_PASS_QUERIES = (
     "segment_metric_series",
@@ -37,6 +41,29 @@ def test_a_report_reads_three_columns_of_seven_days(spark, awkward_tables, capsy
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time,.*LessThan\(time,", plan)
 
 
+def test_contests_read_posts_and_feed_only_for_their_own_days(spark, sample_tables, capsys):
+    plan = executed_plan(QUERIES["campaign_top_posts"](spark, sample_tables), capsys)
+    ranges = contest_registry(read_table(spark, sample_tables, "campaigns")).ranges
+    assert len(ranges) > 1
+    for column in ("time", "created_at"):
+        pushed = re.search(rf"PushedFilters: .*\({column},.*", plan)[0]
+        assert pushed.count(f"GreaterThanOrEqual({column},") == pushed.count(f"LessThan({column},") == len(ranges)
+
+
+def test_many_periods_are_covered_by_closing_the_shortest_gaps():
+    def july(first, last):
+        return DateRange(date(2023, 7, first), date(2023, 7, last))
+
+    periods = [july(20, 21), july(1, 5), july(2, 3), july(6, 6), july(9, 9), july(30, 31)]
+    assert covering_ranges(periods) == [july(1, 6), july(9, 9), july(20, 21), july(30, 31)]
+    assert covering_ranges(periods, at_most=2) == [july(1, 9), july(20, 31)]
+
+
+def test_audience_sketches_shuffle_no_users(spark, awkward_tables, capsys):
+    plan = executed_plan(audience_sketches(read_feed(spark, awkward_tables), ["country"]), capsys)
+    assert "partial_hll_sketch_agg" in plan and not re.search(r"hashpartitioning\([^)]*user_id", plan)
+
+
 @pytest.mark.parametrize("name", ONE_PASS_QUERIES)
 def test_the_feed_is_read_once_and_nothing_is_left_to_one_task(spark, awkward_tables, capsys, name):
     plan = executed_plan(QUERIES[name](spark, awkward_tables), capsys)

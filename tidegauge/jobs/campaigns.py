@@ -1,4 +1,4 @@
-"""Estimating what a campaign did to the daily feed metrics."""
+"""Estimating what a campaign did to the daily feed metrics, and how its contest went."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators import impact
-from tidegauge.operators.controls import regional_impact
+from tidegauge.operators.contests import contest_engagement, contest_registry
+from tidegauge.operators.controls import regional_impact, with_treatment
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_days
 from tidegauge.operators.kpis import daily_kpis, metric_series
 from tidegauge.operators.segments import with_labels
 from tidegauge.periods import DateRange
 from tidegauge.session import materialize
-from tidegauge.sources.readers import Source, scan_feed
+from tidegauge.sources import schemas
+from tidegauge.sources.readers import Source, scan, scan_feed, scan_logs
 from tidegauge.sources.snapshots import Snapshots
 
 
@@ -28,6 +30,7 @@ def measure_campaign(
 ) -> DataFrame:
     """Publish a campaign's effect on five metrics: a ``summary`` with verdicts, and a ``chart`` by day.
 
+    Both have 95% bounds on the daily, the total and the relative effect.
     Raises ``ValueError`` if the periods overlap or are out of order.
     """
     series = metric_series(daily_kpis(_events(spark, feed, baseline, campaign)))
@@ -50,5 +53,16 @@ def measure_regional_campaign(
 ) -> DataFrame:
     """Publish a campaign's effect in the countries where it ran, net of what all other countries did."""
     kpis = daily_kpis(with_labels(_events(spark, feed, baseline, campaign), ["country"]), ["country"])
-    flagged = impact.within_periods(kpis, baseline, campaign).withColumn("treated", F.col("country").isin(*countries))
-    return Snapshots(spark, output).replace("summary", regional_impact(flagged, "country"))
+    points = impact.within_periods(kpis, baseline, campaign).withColumn("campaign_id", F.lit(1))
+    listed = spark.range(1, 2).select(F.col("id").alias("campaign_id"), F.explode(F.lit([*countries])).alias("country"))
+    summary = regional_impact(with_treatment(points, listed, "country", ["campaign_id"]), "country", ["campaign_id"])
+    return Snapshots(spark, output).replace("summary", summary.drop("campaign_id"))
+
+
+def report_contests(
+    spark: SparkSession, feed: Source, messages: Source, posts: Source, campaigns: Source, output: str
+) -> DataFrame:
+    """Publish the ``report`` on every hashtag contest: its authors, and its entries' reception beside other posts'."""
+    contests = contest_registry(scan(spark, campaigns, schemas.CAMPAIGNS))
+    report = contest_engagement(*scan_logs(spark, feed, messages), scan(spark, posts, schemas.POSTS), contests)
+    return Snapshots(spark, output).replace("report", report)

@@ -1,4 +1,8 @@
-"""Hashtag contests."""
+"""Hashtag contests.
+
+An entry is a post that was created during a campaign and carries its hashtag. Only likes and views from the same days
+count. Post bodies and the feed are read for those days alone.
+"""
 
 from __future__ import annotations
 
@@ -6,30 +10,88 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import event_date
+from tidegauge.functions.ratios import ctr
 from tidegauge.functions.text import has_hashtag
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.frames import sum_by
 from tidegauge.operators.joins import Registry
+from tidegauge.periods import EPOCH, midnight
+from tidegauge.session import materialize
 
+_POST = ["campaign_id", "post_id"]
+_KIND = ["campaign_id", "is_entry"]
 
-def contest_winners(feed: DataFrame, posts: DataFrame, campaigns: DataFrame, places: int = 3) -> DataFrame:
-    """The most liked entries of each campaign that has a hashtag; ties go to the smaller ``post_id``.
 
-    An entry is a post that was created during the campaign and carries its hashtag. Only likes and views from
-    the same days count.
-    """
-    contests = Registry.measure(campaigns.where("hashtag != ''"))
-    entries = contests.match(posts.withColumn("event_date", event_date("created_at")))
-    entry = ["campaign_id", "post_id"]
-    events = contests.match_counters(feed_events(contests.narrow(feed)), ["post_id"])
-    reactions = sum_by(events, entry, ["likes", "views"])
+def contest_registry(campaigns: DataFrame) -> Registry:
+    """The campaigns that have a hashtag."""
+    return Registry.measure(campaigns.where("hashtag != ''"))
+
+
+def _contest_posts(posts: DataFrame, contests: Registry) -> DataFrame:
+    """The posts of each contest's days, and whether each ``is_entry``."""
+    created = contests.narrow(posts, "created_at").withColumn("event_date", event_date("created_at"))
+    is_entry = has_hashtag("body", "hashtag").eqNullSafe(True)
+    return contests.match(created).select(*_POST, "author_id", "start_date", is_entry.alias("is_entry"))
+
+
+def _reactions(feed: DataFrame, contests: Registry, *by: str) -> DataFrame:
+    events = feed_events(contests.narrow(feed).where("action IN ('like', 'view') AND post_id IS NOT NULL"))
+    return sum_by(contests.match_counters(events, ["post_id", *by]), [*_POST, *by], ["likes", "views"])
+
+
+def contest_winners(feed: DataFrame, posts: DataFrame, contests: Registry, places: int = 3) -> DataFrame:
+    """The most liked entries of each contest; ties go to the smaller ``post_id``."""
     best_first = Window.partitionBy("campaign_id").orderBy(F.desc("likes"), "post_id")
     return (
-        entries.where(has_hashtag("body", "hashtag"))
-        .select(*entry, "author_id")
-        .join(reactions, entry, "left")
+        _contest_posts(posts, contests)
+        .where("is_entry")
+        .join(_reactions(feed, contests), _POST, "left")
         .fillna(0, ["likes", "views"])
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("campaign_id", "place", "post_id", "author_id", "likes", "views")
     )
+
+
+def _with_pair(rows: DataFrame, other: str) -> DataFrame:
+    return rows.withColumns({"smaller_id": F.least("user_id", other), "larger_id": F.greatest("user_id", other)})
+
+
+def friendships(messages: DataFrame) -> DataFrame:
+    """Pairs of different users who have each messaged the other, with the day ``friends_since`` of the first reply."""
+    there, back = (f"min(if(user_id = {sender}, time, NULL))" for sender in ("smaller_id", "larger_id"))
+    return (
+        _with_pair(messages.where("user_id != receiver_id"), "receiver_id")
+        .groupBy("smaller_id", "larger_id")
+        .agg(F.expr(f"{there} AS there"), F.expr(f"{back} AS back"))
+        .dropna()
+        .select("smaller_id", "larger_id", event_date(F.greatest("there", "back")).alias("friends_since"))
+    )
+
+
+def contest_engagement(feed: DataFrame, messages: DataFrame, posts: DataFrame, contests: Registry) -> DataFrame:
+    """For each contest, its entries beside the other posts of its days: who wrote them, and who saw and liked them.
+
+    ``new_authors`` had no post before the contest. ``friend_likes`` and ``friend_views`` came from users who had
+    exchanged messages with the author before it, which shows how much of an entry's success is the author's circle.
+    """
+    last_start = midnight(contests.table.agg(F.max("start_date")).first()[0] or EPOCH.date())
+    written = materialize(_contest_posts(posts, contests))
+
+    earlier_posts = posts.where(F.col("created_at") < last_start)
+    debuts = earlier_posts.groupBy("author_id").agg(event_date(F.min("created_at")).alias("debut"))
+    by_author = written.groupBy(*_KIND, "start_date", "author_id").count().join(debuts, "author_id", "left")
+    authors = by_author.groupBy(*_KIND).agg(
+        F.sum("count").alias("posts"),
+        F.count("author_id").alias("authors"),
+        F.expr("count_if(author_id IS NOT NULL AND (debut < start_date) IS NOT TRUE) AS new_authors"),
+    )
+
+    reactions = _with_pair(_reactions(feed, contests, "user_id").join(written, _POST), "author_id")
+    friends = friendships(messages.where(F.col("time") < last_start))
+    of_friends = {f"friend_{name}": F.expr(f"if(friends_since < start_date, {name}, 0)") for name in ("likes", "views")}
+    counts = ["likes", "views", *of_friends]
+    credited = reactions.join(friends, ["smaller_id", "larger_id"], "left").withColumns(of_friends)
+    by_user = sum_by(credited, [*_KIND, "user_id"], counts).withColumn("viewers", F.expr("bigint(views > 0)"))
+    report = authors.join(sum_by(by_user, _KIND, [*counts, "viewers"]), _KIND, "left").fillna(0, [*counts, "viewers"])
+    return report.select(*authors.columns, "likes", "views", "viewers", ctr().alias("ctr"), *of_friends)

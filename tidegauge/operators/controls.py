@@ -3,20 +3,29 @@
 Growth, weekdays and app-wide events move all regions together. A region's metric is therefore regressed on the same
 metric of the untreated regions during the baseline, and the drifting level of ``impact`` is fitted to the remainder.
 Inputs are daily KPIs per region, with periods as ``impact`` attaches them.
+
+Where a campaign ran has to be known. Choosing the regions that stand out, and then testing them on the same days,
+finds regional campaigns that never were.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.text import UNKNOWN
 from tidegauge.operators.frames import spread
 from tidegauge.operators.impact import IN_BASELINE, IN_CAMPAIGN, fit_baselines, period_means, with_verdict
+from tidegauge.operators.kpis import metric_series
+from tidegauge.operators.series import metrics_to_long
+from tidegauge.session import materialize
 
 # The additive figures behind the five daily metrics.
 _COUNTS = {"dau": "dau", "likes": "likes", "views": "views", "actions": "rint(actions_per_user * dau)"}
+# Controls that leave their own baseline by this share, beyond doubt, were probably treated too.
+MAX_CONTROL_SHIFT = 0.5
 
 
 def _beside_controls(kpis: DataFrame, region: str, by: Sequence[str]) -> DataFrame:
@@ -25,14 +34,13 @@ def _beside_controls(kpis: DataFrame, region: str, by: Sequence[str]) -> DataFra
     That is the untreated total less the region's own share, so regions are never paired with each other.
     """
     same_day = Window.partitionBy(*by, "event_date")
-    shares = {name: F.expr(f"if(treated, 0D, {count})") for name, count in _COUNTS.items()}
+    shares = {name: F.expr(f"if(treated IS FALSE, {count}, 0D)") for name, count in _COUNTS.items()}
     return (
         kpis.withColumns({f"control_{name}": F.sum(own).over(same_day) - own for name, own in shares.items()})
         .where("control_dau > 0")
         .selectExpr(
             *by,
             region,
-            "treated",
             "event_date",
             "pre_end",
             "start_date",
@@ -78,14 +86,46 @@ def _regress_on_controls(points: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def regional_impact(kpis: DataFrame, region: str, by: Sequence[str] = ()) -> DataFrame:
-    """The impact summary of every region and metric, given a ``treated`` flag on the KPIs.
+def with_treatment(kpis: DataFrame, listed: DataFrame, region: str, by: Sequence[str]) -> DataFrame:
+    """Add ``treated`` from a list of each campaign's regions, in which case and surrounding spaces do not matter.
+
+    It is null for the region ``unknown``, and for all regions of a campaign that the list lacks.
+    """
+
+    def spelling(name: str) -> Column:
+        return F.lower(F.trim(name))
+
+    regions = listed.groupBy(*by).agg(F.collect_set(spelling(region)).alias("listed"))
+    treated = F.when(F.col(region) != UNKNOWN, F.array_contains("listed", spelling(region)))
+    return kpis.join(regions, list(by), "left").withColumn("treated", treated).drop("listed")
+
+
+def _designs(kpis: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Whether each campaign has valid controls, judged by how these moved against their own baseline."""
+    day = [*by, "event_date", "pre_end", "start_date"]
+    totals = (F.expr(f"sum({count}) AS {name}") for name, count in _COUNTS.items())
+    controls = metrics_to_long(kpis.where("NOT treated").groupBy(*day).agg(*totals), day, list(_COUNTS))
+    shifts = with_verdict(period_means(fit_baselines(controls, [*by, "metric"]), by))
+    moved = shifts.selectExpr(*by, f"significant AND abs(relative_effect) > {MAX_CONTROL_SHIFT} AS moved")
+    design = """CASE
+        WHEN bool_or(treated) IS NOT TRUE THEN 'regions_unknown'
+        WHEN bool_and(treated) THEN 'app_wide'
+        WHEN bool_or(moved) THEN 'no_valid_control'
+        ELSE 'regional' END AS design"""
+    return kpis.select(*by, "treated").unionByName(moved, allowMissingColumns=True).groupBy(*by).agg(F.expr(design))
 
-    Untreated regions are reported too, as a placebo check: they should show no effect. ``control_r2`` says how well
-    the controls explained the baseline.
+
+def regional_impact(kpis: DataFrame, region: str, by: Sequence[str]) -> DataFrame:
+    """The impact summary of every campaign, region and metric, given a ``treated`` flag on the KPIs.
+
+    Effects are estimated only where the campaign's ``design`` is ``regional`` and the baseline is long enough. They
+    are null if it is ``app_wide``, if ``regions_unknown``, or if there is ``no_valid_control`` because the untreated
+    regions jumped as well. Untreated regions are reported too, as a placebo check: they should show no effect. A region
+    whose flag is null is no control. ``control_r2`` says how well the controls explained the baseline.
     """
+    kpis = materialize(kpis)
     series = [*by, region, "metric"]
-    kept = ["treated", "control_weight", "control_r2", "explained", "doubt"]
+    kept = ["control_weight", "control_r2", "explained", "doubt"]
     remainders = _regress_on_controls(spread(_beside_controls(kpis, region, by), series), series)
     means = period_means(fit_baselines(remainders, series, kept), [*series, *kept]).withColumns(
         {
@@ -94,20 +134,6 @@ def regional_impact(kpis: DataFrame, region: str, by: Sequence[str] = ()) -> Dat
             "variance": F.expr("variance + doubt"),
         }
     )
-    return with_verdict(means.drop("explained", "doubt"))
-
-
-def infer_treated(kpis: DataFrame, region: str, by: Sequence[str], alpha: float = 0.01) -> DataFrame:
-    """Flag as ``treated`` the regions that stand out when each is measured against all the others.
-
-    A region stands out if a metric's lift is significant at ``alpha`` after allowing for the campaign's number of
-    tests. This reads ``kpis`` twice, so materialize it first.
-    """
-    tests = F.count("*").over(Window.partitionBy(*by))
-    standouts = (
-        regional_impact(kpis.withColumn("treated", F.lit(False)), region, by)
-        .withColumn("lifted", (F.col("effect") > 0) & (F.col("p_value") * tests < alpha))
-        .groupBy(*by, region)
-        .agg(F.bool_or("lifted").alias("treated"))
-    )
-    return kpis.join(standouts, [*by, region], "left").fillna({"treated": False})
+    effects = with_verdict(means.drop("explained", "doubt")).withColumn("design", F.lit("regional"))
+    judged = metric_series(kpis.where(IN_CAMPAIGN), [*by, region, "treated"]).select(*series, "treated").distinct()
+    return judged.join(_designs(kpis, by), list(by)).join(effects, [*series, "design"], "left")

@@ -24,6 +24,12 @@ from tidegauge.periods import DateRange
 MIN_BASELINE_POINTS = 7
 IN_BASELINE = "event_date <= pre_end"
 IN_CAMPAIGN = "event_date >= start_date"
+POINTWISE = ("actual", "expected", "low", "high", "effect")
+CUMULATIVE = (
+    "actual_total",
+    "expected_total",
+    *(f"{scale}_{figure}" for scale in ("cumulative", "relative") for figure in ("effect", "low", "high")),
+)
 
 _Z_95 = NormalDist().inv_cdf(0.975)
 
@@ -93,10 +99,20 @@ def fit_baselines(points: DataFrame, by: Sequence[str], keep: Sequence[str] = ()
     )
 
 
+def _mean_variance(days: str) -> str:
+    """SQL for the error variance of the forecast mean of the first judged days, which share level and drift."""
+    return f"(level_variance + (drift_variance * ({days} + 1) * (2 * {days} + 1) / 6 + noise_variance) / {days})"
+
+
 def counterfactual(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Day by day: ``actual``, ``expected`` with 95% bounds, and the pointwise and cumulative effect."""
+    """Day by day: the ``POINTWISE`` and the ``CUMULATIVE`` effect, each with 95% bounds.
+
+    The cumulative effect is also given relative to the expected total, or as null unless that is positive.
+    """
     margin = f"{_Z_95}D * sqrt(level_variance + (step + 1) * drift_variance + noise_variance)"
-    return fitted.selectExpr("*", "posexplode(judged) AS (step, point)").selectExpr(
+    total_margin = f"{_Z_95}D * (step + 1) * sqrt({_mean_variance('(step + 1)')})"
+    so_far = "aggregate(slice(judged, 1, step + 1), 0D, (sum, day) -> sum + ({}))"
+    days = fitted.selectExpr("*", "posexplode(judged) AS (step, point)").selectExpr(
         *by,
         "point.event_date",
         "point.value AS actual",
@@ -104,8 +120,14 @@ def counterfactual(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
         f"final_level - {margin} AS low",
         f"final_level + {margin} AS high",
         "point.value - final_level AS effect",
-        "aggregate(slice(judged, 1, step + 1), 0D, (sum, day) -> sum + (day.value - final_level)) AS cumulative_effect",
+        f"{so_far.format('day.value')} AS actual_total",
+        "(step + 1) * final_level AS expected_total",
+        f"{so_far.format('day.value - final_level')} AS cumulative_effect",
+        f"cumulative_effect - {total_margin} AS cumulative_low",
+        f"cumulative_effect + {total_margin} AS cumulative_high",
     )
+    relative = "if(expected_total > 0, cumulative_{0} / expected_total, NULL) AS relative_{0}"
+    return days.selectExpr("*", *map(relative.format, ("effect", "low", "high")))
 
 
 def period_means(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -115,12 +137,13 @@ def period_means(fitted: DataFrame, by: Sequence[str]) -> DataFrame:
         "days",
         "actual[0] + aggregate(actual, 0D, (sum, value) -> sum + (value - actual[0])) / days AS actual_mean",
         "final_level AS expected_mean",
-        "level_variance + (drift_variance * (days + 1) * (2 * days + 1) / 6 + noise_variance) / days AS variance",
+        f"{_mean_variance('days')} AS variance",
     )
 
 
 def with_verdict(means: DataFrame) -> DataFrame:
-    """Turn ``period_means`` into an effect with its 95% interval, one-sided ``p_value`` and verdict."""
+    """Turn ``period_means`` into the daily, total and relative effect with 95% bounds, a ``p_value`` and a verdict."""
+    sides = ("low", "high")
     z = F.expr("if(effect = 0, 0, coalesce(try_divide(abs(effect), sqrt(variance)), double('inf')))")
     return (
         means.withColumn("effect", F.expr("actual_mean - expected_mean"))
@@ -133,7 +156,12 @@ def with_verdict(means: DataFrame) -> DataFrame:
                 "p_value": normal_tail(z),
             }
         )
-        .withColumn("significant", F.expr("effect_low > 0 OR effect_high < 0"))
+        .selectExpr(
+            "*",
+            *(f"effect_{side} * days AS total_{side}" for side in sides),
+            *(f"if(expected_mean > 0, effect_{side} / expected_mean, NULL) AS relative_{side}" for side in sides),
+            "effect_low > 0 OR effect_high < 0 AS significant",
+        )
         .drop("variance")
     )
 

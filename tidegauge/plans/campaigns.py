@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs.campaigns import measure_campaign
+from tidegauge.jobs.campaigns import measure_campaign, report_contests
 from tidegauge.operators import impact
-from tidegauge.operators.contests import contest_winners
-from tidegauge.operators.controls import infer_treated, regional_impact
+from tidegauge.operators.contests import contest_registry, contest_winners
+from tidegauge.operators.controls import regional_impact, with_treatment
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.filters import filter_date_range
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kpis import daily_kpis, metric_series
 from tidegauge.operators.segments import with_labels
 from tidegauge.plans.settings import BEFORE_FLASH_MOB, FLASH_MOB
-from tidegauge.session import materialize, scratch_folder
+from tidegauge.session import scratch_folder
 from tidegauge.sources.dataset import Dataset, read_feed, read_table
 
 _COUNTRY_SERIES = ("campaign_id", "country", "metric")
@@ -39,8 +39,14 @@ def flashmob_impact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def campaign_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three most liked entries of each hashtag contest."""
     posts = read_table(spark, sf_dir, "posts")
-    campaigns = read_table(spark, sf_dir, "campaigns")
-    return contest_winners(read_feed(spark, sf_dir), posts, campaigns)
+    return contest_winners(read_feed(spark, sf_dir), posts, contest_registry(read_table(spark, sf_dir, "campaigns")))
+
+
+def contest_engagement_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Who entered each contest, how entries fared against other posts, and how many likes came from friends."""
+    dataset = Dataset(sf_dir)
+    sources = *dataset.logs, dataset.source("posts"), dataset.source("campaigns")
+    return report_contests(spark, *sources, scratch_folder(spark, "contests"))
 
 
 def impact_level_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,12 +55,21 @@ def impact_level_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return impact.fit_levels(metric_series(kpis, ["country"]), ["country", "metric"])
 
 
-def impact_counterfactual(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day by day for every campaign: what the metrics would have been without it, and the effect so far."""
-    kpis, campaigns = _campaign_kpis(spark, sf_dir)
+def _counterfactual(spark: SparkSession, folder: str, *figures: str) -> DataFrame:
+    kpis, campaigns = _campaign_kpis(spark, folder)
     series = ["campaign_id", "metric"]
     points = impact.within_campaigns(metric_series(kpis), campaigns)
-    return impact.counterfactual(impact.fit_baselines(points, series), series)
+    return impact.counterfactual(impact.fit_baselines(points, series), series).select(*series, "event_date", *figures)
+
+
+def impact_counterfactual(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Day by day for every campaign: what the metrics would have been without it, and the effect so far."""
+    return _counterfactual(spark, sf_dir, *impact.POINTWISE, "cumulative_effect")
+
+
+def impact_cumulative_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each campaign has added so far, in total and relative to the expected, with 95% bounds on both."""
+    return _counterfactual(spark, sf_dir, *impact.CUMULATIVE)
 
 
 def segment_campaign_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,11 +83,11 @@ def segment_campaign_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def campaign_impact_with_controls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every campaign's effect in each country, net of what the untreated countries predict for it.
 
-    The campaign table does not say where a campaign ran, so the countries that stand out are taken as ``treated``.
-    Growth and app-wide campaigns move all countries alike and cancel out.
+    ``campaign_countries`` says where each ran. ``design`` tells why a campaign has no estimates, if it has none.
     """
     kpis, campaigns = _campaign_kpis(spark, sf_dir, "country")
-    flagged = infer_treated(materialize(impact.within_campaigns(kpis, campaigns)), "country", ["campaign_id"])
+    listed = read_table(spark, sf_dir, "campaign_countries")
+    flagged = with_treatment(impact.within_campaigns(kpis, campaigns), listed, "country", ["campaign_id"])
     return regional_impact(flagged, "country", ["campaign_id"]).select(
-        *_COUNTRY_SERIES, "treated", "control_weight", "control_r2", *_EFFECT, "p_value", "significant"
+        *_COUNTRY_SERIES, "design", "treated", "control_weight", "control_r2", *_EFFECT, "p_value", "significant"
     )

@@ -17,6 +17,7 @@ TABLES = {
     "slice_history": schemas.SLICES,
     "experiments": schemas.EXPERIMENTS,
     "campaigns": schemas.CAMPAIGNS,
+    "campaign_countries": schemas.CAMPAIGN_COUNTRIES,
 }
 
 
