@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, records, sql_records
 from tests.units import WEEK, unit_frame
 from tidegauge.jobs.experiments import check_split, compare_arms
+from tidegauge.operators import joins
 from tidegauge.operators.bootstrap import poisson_bootstrap
 from tidegauge.operators.resampling import Pool, aa_pvalues, false_positive_rate
 from tidegauge.operators.significance import ARMS
@@ -66,6 +67,35 @@ def test_bootstrap_intervals_of_all_experiments(spark, awkward_tables):
     assert interval["share_positive"] == pytest.approx((truth > 0).mean(), abs=0.05)
 
 
+def test_bootstrap_histograms_have_all_bins_and_follow_per_unit_weights(spark, awkward_tables, tmp_path):
+    rows = records(experiments.bootstrap_ctr_histograms(spark, awkward_tables), "bin")
+    charts = dict(list(pd.DataFrame(rows).groupby(["experiment_id", "series"])))
+    assert sorted({experiment_id for experiment_id, _ in charts}) == [1, 2, 3, 7] and len(charts) == 12
+    for (experiment_id, _), chart in charts.items():
+        assert list(chart.bin) == list(range(50))
+        assert chart.replicates.sum() == charts[experiment_id, "difference"].replicates.sum()
+        assert list(charts[experiment_id, "control"].bin_low) == list(charts[experiment_id, "treatment"].bin_low)
+    control, treatment = (brute_force_ctrs(unit_counts(awkward_tables, AB_WEEK, group), group) for group in AB_ARMS)
+    for series, truth in {"control": control, "treatment": treatment, "difference": treatment - control}.items():
+        chart = charts[1, series]
+        assert chart.replicates.sum() == 2_000
+        assert chart.replicates.cumsum().values / 2_000 == pytest.approx(share_below(truth, chart.bin_high), abs=0.05)
+
+    compare_arms(spark, Dataset(awkward_tables).feed, AB_WEEK, AB_ARMS, 1, str(tmp_path))
+    published = Snapshots(spark, str(tmp_path))
+    assert_same_rows(published.read("bootstrap_histograms"), [row for row in rows if row["experiment_id"] == 1])
+    buckets = experiments.bucket_ctr_table(spark, awkward_tables).where("experiment_id = 1")
+    assert_same_rows(published.read("buckets"), buckets)
+
+
+def test_a_pool_that_is_too_large_to_broadcast_gives_the_same_draws(spark, monkeypatch):
+    pool = Pool.of(unit_frame(spark, [(likes, 9) for likes in range(40)], [(1, 2), (2, 5)])[0])
+    from_broadcast = records(pool.draw([1, 2], seed=3, replicates=4, size=25))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert len(from_broadcast) == 200
+    assert_same_rows(pool.draw([1, 2], seed=3, replicates=4, size=25), from_broadcast)
+
+
 def test_draws_depend_on_the_seed_and_not_on_row_order(spark):
     units, experiment = unit_frame(spark, [(likes % 7, 9) for likes in range(60)], [(1, 0), (2, 5)])
     shuffled = units.orderBy("user_id", ascending=False).repartition(5)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.operators.bootstrap import bootstrap_histograms, poisson_bootstrap
+from tidegauge.operators.buckets import bucket_quantile
 from tidegauge.operators.experiments import TEST_COLUMNS, arm_summary, metric_histograms, metric_tests
 from tidegauge.operators.filters import filter_groups
 from tidegauge.operators.joins import Registry
@@ -13,7 +15,7 @@ from tidegauge.operators.method_comparison import experiment_report
 from tidegauge.operators.resampling import Pool, aa_pvalues, false_positive_rate, pvalue_histogram
 from tidegauge.operators.units import comparisons, user_ctr, with_adjusted_metrics
 from tidegauge.periods import DateRange
-from tidegauge.session import materialize
+from tidegauge.session import materialize, materialize_all
 from tidegauge.sources.readers import Source, scan_feed
 from tidegauge.sources.snapshots import Snapshots
 
@@ -62,13 +64,21 @@ def compare_arms(
     output: str,
     replicates: int = 2_000,
 ) -> DataFrame:
-    """A/B test: compare the CTR of (control, treatment) by six methods."""
+    """A/B test: compare the CTR of (control, treatment) by six methods.
+
+    Beside the ``report`` it publishes the ``arms``, their ``buckets``, and the ``histograms`` of user CTR and the
+    ``bootstrap_histograms`` as chart data.
+    """
     units, experiments = load_units(spark, feed, period, [arms])
-    adjusted = with_adjusted_metrics(units, experiments)
+    adjusted, resampled = materialize_all(
+        with_adjusted_metrics(units, experiments), poisson_bootstrap(units, experiments, seed, replicates)
+    )
     tables = {
-        "report": experiment_report(units, experiments, seed, replicates).drop("experiment_id"),
+        "report": experiment_report(adjusted, experiments, resampled).drop("experiment_id"),
         "arms": arm_summary(units, experiments),
+        "buckets": bucket_quantile(units).withColumnRenamed("quantile", "ctr9"),
         "histograms": metric_histograms(adjusted, experiments, ["ctr", "smoothed_ctr"]),
+        "bootstrap_histograms": bootstrap_histograms(resampled, experiments),
     }
     return Snapshots(spark, output).publish(tables)["report"]
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.frames import spread, sum_by
+from tidegauge.operators.histograms import histogram
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.kernels import poisson_sums
 from tidegauge.operators.significance import ARMS, in_arm
@@ -68,3 +69,19 @@ def bootstrap_difference(replicates: DataFrame) -> DataFrame:
             F.expr("avg(int(resampled > 0)) AS share_positive"),
         )
     )
+
+
+def bootstrap_histograms(replicates: DataFrame, experiments: Registry, bins: int = 50) -> DataFrame:
+    """All bins of the ``series`` ``control`` and ``treatment``, which share theirs, and of their ``difference``.
+
+    A replicate in which an arm has no views is left out of all three. This reads ``replicates`` twice, so materialize
+    it first.
+    """
+    values = replicates.where("replicate > 0 AND difference IS NOT NULL").selectExpr(
+        *EXPERIMENT,
+        """stack(3,
+            'arms', 'control', control_ctr, 'arms', 'treatment', treatment_ctr, 'difference', 'difference', difference
+        ) AS (axis, series, value)""",
+    )
+    counts = histogram(values, "value", [*EXPERIMENT, "axis"], ["series"], bins, 2 * experiments.size, keep_empty=True)
+    return counts.drop("axis").withColumnRenamed("count", "replicates")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.joins import join_lookup
+from tidegauge.operators.series import fill_gaps
 
 
 def histogram(
@@ -17,26 +18,27 @@ def histogram(
     split_by: Sequence[str] = (),
     bins: int = 50,
     groups: int | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Count the rows in each non-empty one of ``bins`` equal bins between a group's least and greatest value.
+    """Count the rows in each of ``bins`` equal bins between a group's least and greatest value.
 
     The subgroups of ``split_by`` are counted apart but share their bins, so they can be drawn on one axis.
-    ``groups`` is an upper bound on the number of ``by`` groups, if one is known.
+    ``groups`` is an upper bound on the number of ``by`` groups, if one is known. Bins without rows are left out
+    unless ``keep_empty``.
     """
     present = rows.where(f"{value} IS NOT NULL").select(*by, *split_by, value)
     bounds = present.groupBy(*by).agg(F.min(value).alias("least"), (F.max(value) - F.min(value)).alias("span"))
     # The nudge keeps a value that lies on an edge from being rounded into the bin below.
     number = f"if(span = 0, 0, least(floor({bins:d} * ({value} - least) / span + 1e-9), {bins - 1:d}))"
-    return (
-        join_lookup(present, bounds, by, groups)
-        .groupBy(*by, *split_by, "least", "span", F.expr(f"int({number}) AS bin"))
-        .count()
-        .selectExpr(
-            *by,
-            *split_by,
-            "bin",
-            f"least + bin * span / {bins:d} AS bin_low",
-            f"least + (bin + 1) * span / {bins:d} AS bin_high",
-            "count",
-        )
+    chart = [*by, *split_by, "least", "span"]
+    counts = join_lookup(present, bounds, by, groups).groupBy(*chart, F.expr(f"int({number}) AS bin")).count()
+    if keep_empty:
+        counts = fill_gaps(counts, chart, "bin", "count", 0, bins - 1)
+    return counts.selectExpr(
+        *by,
+        *split_by,
+        "int(bin) AS bin",
+        f"least + bin * span / {bins:d} AS bin_low",
+        f"least + (bin + 1) * span / {bins:d} AS bin_high",
+        "count",
     )

@@ -5,33 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.bootstrap import bootstrap_difference, poisson_bootstrap
+from tidegauge.operators.bootstrap import bootstrap_difference
 from tidegauge.operators.buckets import bucket_ctr
 from tidegauge.operators.frames import union_all
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.series import metrics_to_long
-from tidegauge.operators.significance import both_tests
-from tidegauge.operators.units import ARM, EXPERIMENT, with_adjusted_metrics
+from tidegauge.operators.significance import mann_whitney, welch_ttest
+from tidegauge.operators.units import ARM, EXPERIMENT
 
 # The name of each test of each metric. Smoothed CTR is not ranked.
 _WELCH = "map('ctr', 'welch', 'smoothed_ctr', 'smoothed_welch', 'bucket_ctr', 'bucket_welch')[metric]"
 _MANN_WHITNEY = "map('ctr', 'mann_whitney', 'bucket_ctr', 'bucket_mann_whitney')[metric]"
 
 
-def experiment_report(units: DataFrame, experiments: Registry, seed: int, replicates: int = 2_000) -> DataFrame:
+def experiment_report(units: DataFrame, experiments: Registry, replicates: DataFrame) -> DataFrame:
     """Six ways to compare CTR, a row per experiment and ``method``, each with its signed effect.
 
     The methods can disagree, which is informative: a change that helps some users and hurts others moves the rank
-    tests but not the mean. This reads ``units`` several times, so materialize it first.
+    tests but not the mean. ``units`` have the adjusted metrics and are read several times, so materialize them first.
+    ``replicates`` is their Poisson bootstrap.
     """
-    users = with_adjusted_metrics(units, experiments)
-    buckets = bucket_ctr(units).withColumnRenamed("ctr", "bucket_ctr")
-    values = metrics_to_long(experiments.pad(union_all([users, buckets])), ARM, ["ctr", "smoothed_ctr", "bucket_ctr"])
-    tests = both_tests(values, "value", [*EXPERIMENT, "metric"]).selectExpr(
+    rows = experiments.pad(union_all([units, bucket_ctr(units).withColumnRenamed("ctr", "bucket_ctr")]))
+    by = [*EXPERIMENT, "metric"]
+    means = welch_ttest(metrics_to_long(rows, ARM, ["ctr", "smoothed_ctr", "bucket_ctr"]), "value", by)
+    ranks = mann_whitney(metrics_to_long(rows, ARM, ["ctr", "bucket_ctr"]), "value", by)
+    tests = means.join(ranks.selectExpr(*by, "u", "p_value AS u_p_value"), by, "left").selectExpr(
         *EXPERIMENT,
         "effect",
         f"stack(2, {_WELCH}, t, p_value, {_MANN_WHITNEY}, u, u_p_value) AS (method, statistic, p_value)",
     )
-    interval = bootstrap_difference(poisson_bootstrap(units, experiments, seed, replicates))
-    methods = union_all([tests.where("method IS NOT NULL"), interval.withColumn("method", F.lit("bootstrap"))])
+    interval = bootstrap_difference(replicates).withColumn("method", F.lit("bootstrap"))
+    methods = union_all([tests.where("method IS NOT NULL"), interval])
     return methods.select(*EXPERIMENT, "method", "effect", "statistic", "p_value", "ci_low", "ci_high")

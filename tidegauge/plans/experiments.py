@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.experiments import compare_arms, compare_linearized
-from tidegauge.operators import bootstrap, method_comparison
+from tidegauge.operators import bootstrap, method_comparison, pre_period
 from tidegauge.operators.buckets import bucket_quantile, bucket_tests
 from tidegauge.operators.experiments import (
     TEST_COLUMNS,
@@ -124,10 +124,24 @@ def bootstrap_ctr_difference(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bootstrap.bootstrap_difference(replicates).where("effect IS NOT NULL")
 
 
+def bootstrap_ctr_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Histograms of both arms' bootstrapped pooled CTR and of their difference, for every experiment with views."""
+    units, experiments = _units(spark, sf_dir)
+    replicates = materialize(bootstrap.poisson_bootstrap(units, experiments, SEED))
+    return bootstrap.bootstrap_histograms(replicates, experiments)
+
+
+def pre_period_adjusted_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every experiment's CTR test after removing what each user's previous week explains, which narrows the error."""
+    return pre_period.pre_period_adjusted_tests(read_feed(spark, sf_dir), read_table(spark, sf_dir, "experiments"))
+
+
 def experiment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six-method comparison of CTR for every experiment, which shows where the methods disagree."""
-    units, experiments = _units(spark, sf_dir)
-    return method_comparison.experiment_report(materialize(units), experiments, SEED)
+    units, experiments = _adjusted_units(spark, sf_dir)
+    units = materialize(units)
+    replicates = bootstrap.poisson_bootstrap(units, experiments, SEED)
+    return method_comparison.experiment_report(units, experiments, replicates)
 
 
 def experiment_split_balance(spark: SparkSession, sf_dir: str) -> DataFrame:

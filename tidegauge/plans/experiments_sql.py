@@ -253,3 +253,24 @@ WITH {_units()}, scored AS (
 )
 SELECT experiment_id, metric, {_TEST} FROM {_welch("metrics", "value", "experiment_id, metric")}
 """
+
+PRE_PERIOD_ADJUSTED_TESTS = f"""
+WITH {_units()}, history AS (
+    SELECT experiment_id, user_id, {CTR} AS x
+    FROM registry JOIN feed ON event_date BETWEEN start_date - 7 AND start_date - 1 GROUP BY ALL
+), adjusted AS (
+    SELECT *, if(min(x) OVER own < max(x) OVER own, regr_slope(ctr, x) OVER own, 0) AS theta,
+           ctr - coalesce(theta * (x - avg(x) OVER own), 0) AS value
+    FROM units LEFT JOIN history USING (experiment_id, user_id) WHERE views > 0
+    WINDOW own AS (PARTITION BY experiment_id)
+), sizes AS (
+    SELECT experiment_id, count(*) AS units, count(x) AS units_with_history, max(theta) AS theta,
+           avg(ctr) {_IS_TREATMENT} - avg(ctr) {_IS_CONTROL} AS raw_effect,
+           sqrt(var_samp(value) {_IS_CONTROL} / count(*) {_IS_CONTROL}
+                + var_samp(value) {_IS_TREATMENT} / count(*) {_IS_TREATMENT}) AS error
+    FROM adjusted GROUP BY ALL
+)
+SELECT experiment_id, units, units_with_history, theta, raw_effect, effect,
+       if(error >= 1e-9, error, NULL) AS std_error, if(error >= 1e-9, p_value, NULL) AS p_value
+FROM sizes JOIN {_welch("adjusted", "value")} USING (experiment_id) WHERE n_control > 1 AND n_treatment > 1
+"""
