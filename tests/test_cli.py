@@ -38,7 +38,22 @@ def test_jobs_streams_and_queries_run(spark, tmp_path, capsys):
     feed, _ = write_logs(tmp_path, [feed_row(1, "2023-07-09 12:00:00")])
     main(f"post-digest --feed {feed.location} --run-date 2023-07-10 --outbox {tmp_path}/outbox".split())
     assert "DAU: 1" in capsys.readouterr().out
-    main(f"query --name daily_kpis --tables {tmp_path}".split())
+    main(f"query --name daily_kpis --tables {tmp_path} --output {tmp_path}/kpis".split())
     assert "actions_per_user" in capsys.readouterr().out
     main(f"follow-new-users --feed {feed.location} --target {tmp_path}/users --progress {tmp_path}/progress".split())
     assert Snapshots(spark, f"{tmp_path}/users").read("new_users").count() == 1
+
+
+def test_commands_that_store_nothing_themselves_write_their_whole_result(spark, tmp_path):
+    feed, _ = write_logs(tmp_path, [feed_row(1, f"2023-07-{day:02d}") for day in range(1, 31)])
+    main(f"fit-audience-models --feed {feed.location} --period 2023-07-01..2023-07-30 --target {tmp_path}/fit".split())
+    commands = {
+        "query": ["--name", "daily_kpis", "--tables", str(tmp_path)],
+        "run-sql": ["--statement", "FROM {feed}", "--sources", json.dumps({"feed": feed.location})],
+        "forecast-from-models": ["--models", f"{tmp_path}/fit"],
+    }
+    for command, options in commands.items():
+        with pytest.raises(SystemExit):
+            main([command, *options])
+        main([command, *options, "--output", str(tmp_path / command)])
+        assert spark.read.parquet(str(tmp_path / command)).count() == 30

@@ -18,13 +18,26 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.jobs import alerts, audience, campaigns, experiments, exports, forecasts, increments, reports, slices
+from tidegauge.jobs import (
+    alerts,
+    audience,
+    campaigns,
+    dashboards,
+    experiments,
+    exports,
+    forecasts,
+    increments,
+    reports,
+    slices,
+    warehouse,
+)
 from tidegauge.operators.anomalies import BandRule
 from tidegauge.periods import DateRange
 from tidegauge.plans.catalog import QUERIES
 from tidegauge.session import build_session
 from tidegauge.sources.readers import Source
 from tidegauge.streaming import daily, monitoring, users
+from tidegauge.streaming.runner import watch
 
 
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
@@ -42,7 +55,9 @@ COMMANDS = (
     slices.load_slices,
     slices.import_slices,
     slices.reload_slices,
+    slices.withdraw_slices,
     slices.backfill_slices,
+    warehouse.export_sql,
     reports.report_week,
     reports.post_digest,
     reports.restate_kpis,
@@ -52,11 +67,13 @@ COMMANDS = (
     experiments.compare_arms,
     experiments.compare_linearized,
     audience.publish_retention,
+    audience.publish_recent_retention,
     audience.diagnose_loss,
-    audience.refresh_dashboards,
+    dashboards.refresh_dashboards,
     audience.update_audience_sketches,
     campaigns.measure_campaign,
     campaigns.measure_regional_campaign,
+    campaigns.report_contests,
     forecasts.forecast_audience,
     forecasts.fit_audience_models,
     forecasts.forecast_from_models,
@@ -67,6 +84,8 @@ COMMANDS = (
     users.follow_new_users,
     users.follow_experiments,
 )
+# These store nothing themselves, so the command line writes their result.
+_NEED_OUTPUT = (query, reports.run_sql, forecasts.forecast_from_models)
 
 
 def _source(text: str) -> Source:
@@ -135,17 +154,24 @@ def build_parser() -> argparse.ArgumentParser:
         types = get_type_hints(function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter, types[parameter.name])
+        if function in _NEED_OUTPUT:
+            command.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the whole result")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A job prints the first rows of its result; a stream is waited for."""
+    """Run one command. A result is stored in full, and its first rows are printed. A stream is waited for."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     master = options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    result = command(SparkSession.getActiveSession() or build_session(master, settings), **options)
+    output = options.pop("output") if command in _NEED_OUTPUT else None
+    spark = SparkSession.getActiveSession() or build_session(master, settings)
+    result = command(spark, **options)
+    if output:
+        result.write.parquet(output)
+        result = spark.read.parquet(output)
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        watch(spark, result, options["progress"])
