@@ -8,7 +8,16 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 
-from tests.llm.corpus import AWKWARD_TEXTS, SPACES_AND_SIGNS, documents, keeps_clutter, prose, stored, text, with_clutter
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    SPACES_AND_SIGNS,
+    documents,
+    keeps_clutter,
+    prose,
+    stored,
+    text,
+    with_clutter,
+)
 from tests.support import frame, records
 from tidegauge.llm import queries
 from tidegauge.llm.bpe import BytePairCodec, Vocabulary, read_ranks
