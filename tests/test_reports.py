@@ -6,7 +6,7 @@ from datetime import date
 from tests.support import assert_same_rows, at, feed_row, message_row, records, sql_records, write_logs
 from tidegauge.jobs.audience import diagnose_loss, update_audience_sketches
 from tidegauge.jobs.dashboards import refresh_dashboards
-from tidegauge.jobs.reports import post_digest, report_week, restate_kpis
+from tidegauge.jobs.reports import audit_period, post_digest, report_week, restate_kpis
 from tidegauge.periods import DateRange
 from tidegauge.plans import reporting, reporting_sql
 from tidegauge.sources.dataset import Dataset
@@ -58,6 +58,13 @@ def test_a_day_that_was_stored_before_its_report_was_due_is_corrected(spark, tmp
     assert not figures.first().restated and Snapshots(spark, str(target)).read("daily_kpis").first().dau == 2
 
 
+def test_an_audit_adds_its_own_days_to_the_stored_ones(spark, tmp_path):
+    logs, target = write_logs(tmp_path, FEED), str(tmp_path / "audit")
+    for days in ("2023-07-03..2023-07-09", "2023-07-09..2023-07-10"):
+        audit = records(audit_period(spark, *logs, DateRange.parse(days), target), "event_date")
+    assert [(row["event_date"].day, row["repeated_rows"]) for row in audit] == [(3, 0), (9, 2), (10, 0)]
+
+
 def test_a_loss_diagnosis_publishes_its_charts(spark, tmp_path):
     output = str(tmp_path / "loss")
     diagnose_loss(spark, write_logs(tmp_path, FEED)[0], RUN_DATE, date(2023, 7, 9), output)

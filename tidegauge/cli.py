@@ -61,6 +61,7 @@ COMMANDS = (
     reports.report_week,
     reports.post_digest,
     reports.restate_kpis,
+    reports.audit_period,
     reports.run_sql,
     alerts.check_metrics,
     experiments.check_split,

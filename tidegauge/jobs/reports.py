@@ -1,4 +1,4 @@
-"""Morning reports, their correction for late rows, and analysts' own SQL."""
+"""Morning reports, their correction for late rows, audits of the logs, and analysts' own SQL."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.operators.filters import filter_complete_days, filter_last_days
+from tidegauge.operators.filters import filter_complete_days, filter_date_range, filter_last_days
 from tidegauge.operators.kpis import daily_digest, kpi_report
-from tidegauge.operators.quality import reported_and_final_kpis
+from tidegauge.operators.quality import audit_logs, reported_and_final_kpis
+from tidegauge.periods import DateRange
 from tidegauge.session import materialize
 from tidegauge.sources.partitioned import ParquetTable
-from tidegauge.sources.readers import Source, scan_any, scan_feed
+from tidegauge.sources.readers import Source, scan_any, scan_feed, scan_logs
 from tidegauge.sources.snapshots import Snapshots
 from tidegauge.sources.templates import sql_query
 
@@ -49,6 +50,12 @@ def restate_kpis(spark: SparkSession, feed: Source, run_date: date, target: str,
     return figures
 
 
+def audit_period(spark: SparkSession, feed: Source, messages: Source, period: DateRange, target: str) -> DataFrame:
+    """Audit both logs on the days of a period alone, and store those days in the table ``audit``, which is returned."""
+    logs = (filter_date_range(log, period) for log in scan_logs(spark, feed, messages))
+    return Snapshots(spark, target).upsert("audit", audit_logs(*logs), ["log_name", "event_date"])
+
+
 def run_sql(
     spark: SparkSession,
     statement: str,
