@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links, steps = settle(links.select("a", "b")), []
     while True:
         tasks = math.ceil(links.count() / links_per_task)
-        shares = links.repartitionByRange(max(tasks, 1), "a", "b")
+        # The last pass is only right if one task sees all the links that are left.
+        shares = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
         roots = settle(shares.mapInArrow(partial(_contract, seed=len(steps)), "node long, root long, priority long"))
         if tasks <= 1:
             break
