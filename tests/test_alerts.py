@@ -1,5 +1,6 @@
 """The alert rule and the quarter-hourly job."""
 
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -11,6 +12,8 @@ from tidegauge.jobs.alerts import AlertOutbox, check_metrics
 from tidegauge.operators.anomalies import BandRule, detect_anomalies, smoothed_bands
 from tidegauge.operators.lasting_faults import detect_lasting_faults
 from tidegauge.operators.series import fill_gaps, latest_point
+from tidegauge.plans.monitoring import time_of_day_anomalies
+from tidegauge.plans.settings import FLASH_MOB, HISTORY
 
 SERIES = "metric string, ts long, value double"
 
@@ -132,3 +135,14 @@ def test_noise_and_steady_growth_stay_quiet(spark, growth):
 def test_a_permanent_change_becomes_the_norm_in_the_end(spark):
     (alerts,) = alerts_by_day(spark, [1] * 20 + [2] * 100)
     assert alerts[25:60].min() == 96 and alerts[-20:].mean() < 1
+
+
+def test_lasting_faults_are_judged_without_looking_ahead_even_across_gaps(spark, awkward_tables):
+    verdicts, past = time_of_day_anomalies(spark, awkward_tables), "ts < TIMESTAMP '2023-07-16 09:30:00Z'"
+    assert_same_rows(detect_lasting_faults(verdicts.where(past)), verdicts.where(past))
+
+
+def test_the_doubled_views_of_the_flash_mob_alert_all_week(spark, sample_tables):
+    views = records(time_of_day_anomalies(spark, sample_tables).where("metric = 'views' AND is_alert = 1"))
+    alerts = Counter(row["ts"].date() for row in views)
+    assert min(alerts[day] for day in FLASH_MOB) > 70 and np.median([alerts[day] for day in HISTORY]) < 4

@@ -65,11 +65,6 @@ SELECT metric, ts, value, q25, q75, q75 - q25 AS iqr, low, up FROM ({banded("ser
 
 ANOMALY_HISTORY = f"WITH {LOGS}, {quarter_metrics(_ALL_QUARTERS)} {_VERDICTS}"
 
-TIME_OF_DAY_ANOMALIES = f"""
-WITH {LOGS}, {quarter_metrics(_ALL_QUARTERS)}
-SELECT metric, ts, value, low, up, is_alert, change FROM ({banded("series", "metric, ts::TIME", "ts")})
-"""
-
 ALERT_INCIDENTS = f"""
 SELECT metric, direction, min(ts) AS first_alert, max(ts) AS last_alert, count(*) AS alerts,
        if(direction = 'drop', min(value), max(value)) AS extreme_value
