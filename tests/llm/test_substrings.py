@@ -97,7 +97,7 @@ def test_a_window_that_every_document_holds_floods_no_bucket():
     ]
     load = Counter()
     for block in pa.Table.from_batches(routing._deal_windows(iter(batches), 13, 16)).to_pylist():
-        load[block["bucket"]] += len(block["hashes"])
+        load[block["bucket"]] += len(block["values"])
     assert max(load.values()) < 2.5 * load.total() / 16
 
 

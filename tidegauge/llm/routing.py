@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidegauge.llm.batches import (
@@ -40,6 +40,8 @@ _BUCKET_BYTES = 10 << 20
 _MIN_TASK_BYTES = 128 << 10
 # A lead is the high half of a window's hash, then 31 bits for the shard, then whether it is for a reference passage.
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)
+# Pairs of a document and a 64-bit value, a hash or a lead, travel as two packed arrays per row.
+_BLOCKS = "bucket int, doc_ids binary, values binary"
 
 
 class Fragment(NamedTuple):
@@ -64,11 +66,13 @@ def route_fragments(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFr
     tasks = min(task_count(docs.sparkSession), math.ceil(size / _MIN_TASK_BYTES))
     buckets, shards = tasks * math.ceil(size / _BUCKET_BYTES / tasks), min(math.ceil(size / shard_bytes), 1 << 31)
 
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+
     deal = partial(_deal_windows, min_words=min_words, buckets=buckets)
-    windows = texts.drop("text_key").mapInArrow(deal, "bucket int, doc_ids binary, hashes binary")
-    by_bucket = windows.repartitionById(tasks, "bucket").groupBy("bucket")
-    leads = settle(by_bucket.applyInArrow(lambda blocks: _find_leads(blocks, shards), "doc_id long, leads binary"))
-    led = texts.join(leads.groupBy("doc_id").agg(F.listagg("leads").alias("leads")), "doc_id")
+    windows = texts.drop("text_key").mapInArrow(deal, _BLOCKS)
+    leads = settle(by_bucket(windows).applyInArrow(lambda blocks: _find_leads(blocks, shards, buckets), _BLOCKS))
+    led = texts.join(by_bucket(leads).applyInArrow(_gather_leads, "doc_id long, leads binary"), "doc_id")
     return led.mapInArrow(partial(_cut_fragments, min_words=min_words), spark_type(_FRAGMENTS))
 
 
@@ -80,6 +84,22 @@ def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _to_blocks(keys: np.ndarray, buckets: int, doc_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Pack the pairs into a block per bucket, which the high half of their random key chooses."""
+    targets = (keys >> 32).astype(np.uint32) % np.uint32(buckets)
+    # Equal ids side by side take next to no space once the shuffle is compressed.
+    order = np.argsort(targets.astype(np.int64) << 32 | doc_ids & 0xFFFFFFFF)
+    starts = run_starts(targets := targets[order])
+    bounds = np.append(starts, len(order))
+    columns = [targets[starts].astype(np.int32), pack(doc_ids[order], bounds), pack(values[order], bounds)]
+    return pa.record_batch(columns, ["bucket", "doc_ids", "values"])
+
+
+def _from_blocks(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    doc_ids, _ = unpack(blocks["doc_ids"].combine_chunks(), np.int64)
+    return doc_ids, unpack(blocks["values"].combine_chunks(), np.uint64)[0]
+
+
 def _first_holders(holders: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Order windows by hash. Gives the distinct hashes and the first holder of each, then the repeats.
 
@@ -103,38 +123,30 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], min_words: int, buckets: in
     for batch in batches:
         words, bounds = word_hashes(batch["text"])
         counts = np.maximum(np.diff(bounds) - min_words + 1, 0)
-        doc_ids, ranks = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
         windows = gram_hashes(words, min_words)[ranges(bounds[:-1], counts)]
-        if not len(windows):
-            continue
-        hashes, first, later, repeated = _first_holders(np.repeat(ranks.astype(np.int32), counts), windows)
+        hashes, first, later, repeated = _first_holders(np.repeat(batch["doc_id"].to_numpy(), counts), windows)
         asked = repeated[run_starts(repeated)]
         salted = np.concatenate([asked, repeated])
-        targets = np.concatenate([hashes, hashes[salted] + scramble(doc_ids)[first[salted]]])
-        targets = (targets >> 32).astype(np.uint32) % np.uint32(buckets)
-        holders, hashes = np.concatenate([first, first[asked], later]), np.concatenate([hashes, hashes[salted]])
-        # Equal ids side by side take next to no space once the shuffle is compressed.
-        order = np.argsort(targets.astype(np.int64) * len(doc_ids) + holders)
-        targets = targets[order]
-        starts = run_starts(targets)
-        blocks = np.append(starts, len(order))
-        yield pa.record_batch(
-            [targets[starts].astype(np.int32), pack(doc_ids[holders[order]], blocks), pack(hashes[order], blocks)],
-            ["bucket", "doc_ids", "hashes"],
-        )
-
-
-def _find_leads(blocks: pa.Table, shards: int) -> pa.Table:
-    """For each document with a repeated window in this bucket, its leads."""
-    holders, _ = unpack(blocks["doc_ids"].combine_chunks(), np.int64)
-    hashes, first, later, repeated = _first_holders(holders, unpack(blocks["hashes"].combine_chunks(), np.uint64)[0])
+        yield _to_blocks(hashes, buckets, first, hashes)
+        holders = np.concatenate([first[asked], later])
+        yield _to_blocks(hashes[salted] + scramble(first[salted]), buckets, holders, hashes[salted])
+
+
+def _find_leads(blocks: pa.Table, shards: int, buckets: int) -> pa.Table:
+    """The leads of the repeated windows of one bucket, in blocks by document."""
+    hashes, first, later, repeated = _first_holders(*_from_blocks(blocks))
     leads = hashes[repeated] & _HASH_BITS | (scramble(first[repeated]) % shards) << 1
     asked = run_starts(repeated)
     doc_ids, leads = np.concatenate([later, first[repeated[asked]]]), np.concatenate([leads, leads[asked] | 1])
-    order = np.lexsort((leads, doc_ids))
-    order = order[run_starts(doc_ids[order], leads[order])]
-    starts = run_starts(doc_ids[order])
-    return pa.table({"doc_id": doc_ids[order[starts]], "leads": pack(leads[order], np.append(starts, len(order)))})
+    return pa.table(_to_blocks(scramble(doc_ids), buckets, doc_ids, leads))
+
+
+def _gather_leads(blocks: pa.Table) -> pa.Table:
+    """A row per document of one bucket, with all its leads."""
+    doc_ids, leads = _from_blocks(blocks)
+    order = np.argsort(doc_ids)
+    starts = run_starts(doc_ids := doc_ids[order])
+    return pa.table({"doc_id": doc_ids[starts], "leads": pack(leads[order], np.append(starts, len(order)))})
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
