@@ -13,27 +13,25 @@ from tidegauge.operators.activity import PROFILE
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.frames import sum_by, union_all
 
-_FLAWS = ("late_rows", "unusable_rows", "incomplete_rows")
+_ROW_COUNTS = ("row_count", "repeated_rows", "late_rows", "unusable_rows", "incomplete_rows")
 
 
 def _audit_log(log: DataFrame, usable: str, late_after: timedelta) -> DataFrame:
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PROFILE)
-    profiles = log.groupBy(event_date().alias("event_date"), "user_id", *PROFILE).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(load_delay() > late_after.total_seconds()).alias("late_rows"),
-        F.expr(f"count_if(({usable}) IS NOT TRUE) AS unusable_rows"),
-        F.expr(f"if({complete}, 0, count(*)) AS incomplete_rows"),
-        F.lit(1).alias("profiles"),
+    # Finding repeats has to shuffle whole rows. They are told apart by everything but their arrival time.
+    distinct_rows = log.groupBy(*log.drop("loaded_at").columns).agg(
+        F.count("*").alias("row_count"), F.count_if(load_delay() > late_after.total_seconds()).alias("late_rows")
     )
-    users = sum_by(profiles, ["event_date", "user_id"], ["row_count", *_FLAWS, "profiles"])
+    flaws = {
+        "event_date": event_date(),
+        "repeated_rows": F.expr("row_count - 1"),
+        "unusable_rows": F.expr(f"if({usable}, 0, row_count)"),
+        "incomplete_rows": F.expr(f"if({complete}, 0, row_count)"),
+    }
+    profiles = sum_by(distinct_rows.withColumns(flaws), ["event_date", "user_id", *PROFILE], _ROW_COUNTS)
+    users = sum_by(profiles.withColumn("profiles", F.lit(1)), ["event_date", "user_id"], [*_ROW_COUNTS, "profiles"])
     flagged = users.withColumn("conflicting_users", F.expr("int(profiles > 1)"))
-    # Only this count has to shuffle whole rows. They are told apart by everything but their arrival time.
-    distinct_rows = log.drop("loaded_at").distinct().groupBy(event_date().alias("event_date")).count()
-    return (
-        sum_by(flagged, ["event_date"], ["row_count", *_FLAWS, "conflicting_users"])
-        .join(distinct_rows, "event_date")
-        .selectExpr("event_date", "row_count", "row_count - count AS repeated_rows", *_FLAWS, "conflicting_users")
-    )
+    return sum_by(flagged, ["event_date"], [*_ROW_COUNTS, "conflicting_users"])
 
 
 def audit_logs(feed: DataFrame, messages: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
