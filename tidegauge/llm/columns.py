@@ -50,11 +50,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add columns from a table with at most one row per ``ROW_KEY``, in place of any columns of the same names.
 
-    They are null for a document without such a row or without an id.
+    They are null for a document without such a row.
     """
     name = unused_name()
     found = F.col(name)
-    matching = [own == found[key] for own, key in zip(row_key(), ROW_KEY)]
+    matching = [own.eqNullSafe(found[key]) for own, key in zip(row_key(), ROW_KEY)]
     joined = docs.join(findings.select(F.struct("*").alias(name)), matching, "left")
     return joined.withColumns({column: found[column] for column in names}).drop(name)
 

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.batches import as_lists, bounds_of, fold_characters, gram_hashes, ranges, run_starts, tally
-from tidegauge.llm.columns import batch_function, spark_type, text_of
+from tidegauge.llm.columns import ROW_KEY, batch_function, row_key, spark_type, text_of, with_findings
 from tidegauge.llm.runtime import prepare_workers, settle
+from tidegauge.operators.frames import union_all
 
 _LEAK = pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "passage_chars": pa.int32()})
 # These bound the arrays that one step of a search holds.
@@ -175,19 +176,23 @@ def with_leaks(
 
     Args:
         block_chars: The benchmark is indexed and broadcast in blocks of about this size, each of which takes some 50 MB
-            by default and one pass over the documents. The documents are never shuffled.
+            by default and one pass over the documents. With one block, the documents are not shuffled.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     items = settle(benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct())
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    docs = docs.withColumn("leaks", F.array().cast(spark_type(pa.list_(_LEAK))))
-    for block in range(blocks):
+
+    def leaks_in(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
-        index = spark.sparkContext.broadcast(PassageIndex(own, tolerance))
-        docs = settle(docs) if block else docs
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", _search(text_of(), index))))
-    return docs
+        return _search(text_of(), spark.sparkContext.broadcast(PassageIndex(own, tolerance)))
+
+    if blocks == 1:
+        return docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks_in(0))))
+    searched = union_all(docs.select(*row_key(), leaks_in(block).alias("leaks")) for block in range(blocks))
+    found = searched.withColumn("leak", F.explode("leaks")).groupBy(*ROW_KEY).agg(F.collect_set("leak").alias("leaks"))
+    none = F.array().cast(spark_type(pa.list_(_LEAK)))
+    return with_findings(docs, settle(found), ["leaks"]).withColumn("leaks", F.sort_array(F.coalesce("leaks", none)))
 
 
 def _search(text: Column, index: Broadcast[PassageIndex]) -> Column:
