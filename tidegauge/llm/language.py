@@ -110,27 +110,38 @@ def fit_languages(
     """
     prepare_workers(labelled.sparkSession)
     texts = labelled.select("lang", _if_lettered(text_of()).alias("text"), F.xxhash64("text").alias("draw")).dropna()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = texts.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = settle(drawn.where(F.col("place") <= texts_per_language))
-    languages = sorted(row.lang for row in drawn.select("lang").distinct().take(MAX_MACHINES + 2))
+    draws = settle(texts.select("lang", "draw").distinct())
+    sizes = dict(draws.groupBy("lang").count().take(MAX_MACHINES + 2))
 
     family_of = {language: family for family, members in families.items() for language in members}
     members: dict[str, list[str]] = {}
-    for language in languages:
+    for language in sorted(sizes):
         members.setdefault(family_of.get(language, "other"), []).append(language)
     contests = [members, *({language: [language] for language in family} for family in members.values())]
     duels = [duel for contest in contests for duel in combinations(contest.values(), 2)]
     if len(duels) > MAX_MACHINES:
         raise ValueError(f"the languages need more than {MAX_MACHINES} machines; group them into more even families")
 
-    sample = texts.join(broadcast_if_small(drawn, len(languages) * texts_per_language), ["lang", "draw"])
+    drawn = settle(_smallest_draws(draws, sizes, texts_per_language))
+    sample = texts.join(broadcast_if_small(drawn, len(sizes) * texts_per_language), ["lang", "draw"])
     weights = _train_duels(sample.dropDuplicates(["lang", "draw"]), duels, texts_per_language)
     by_contest = np.split(weights, np.cumsum([math.comb(len(contest), 2) for contest in contests]))
     first, *others = (Tournament(tuple(contest), own.T.copy()) for contest, own in zip(contests, by_contest))
     return LanguageModel(first, dict(zip(members, others)))
 
 
+def _smallest_draws(draws: DataFrame, sizes: Mapping[str, int], count: int) -> DataFrame:
+    """The ``count`` smallest hashes of each language, each with its ``place``.
+
+    Hashes are uniform, so a language's size tells below which value these lie. Only a few more than them are ranked.
+    """
+    with_margin = count + 8 * math.sqrt(count) + 30
+    size = F.map_from_arrays(F.lit([*sizes]).cast("array<string>"), F.lit([*sizes.values()]).cast("array<long>"))
+    low = draws.where((F.col("draw") / 2.0**64 + 0.5) * size[F.col("lang")] <= with_margin)
+    ranked = low.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return ranked.where(F.col("place") <= count)
+
+
 def _train_duels(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], texts_per_side: int) -> np.ndarray:
     """A row of weights for each duel of two lists of languages. A side's languages share its texts evenly."""
     weights = np.zeros((len(duels), 1 << _FEATURE_BITS), np.float32)
