@@ -36,6 +36,16 @@ AWKWARD_TEXTS = [
 SPACES_AND_SIGNS = st.lists(
     st.text(" \n\t\r\x1c\u00a0\u0085\u2003\u3000'stlaé日1².!©’🙂", max_size=30), min_size=1, max_size=6
 )
+# Languages of one family share most of their syllables.
+NORTH, SOUTH = "sk en ing st or det ha li ve", "la co ri te do mi pa ne so"
+SYLLABLES = {
+    "da": f"{NORTH} ød",
+    "sv": f"{NORTH} är",
+    "nb": f"{NORTH} kj",
+    "es": f"{SOUTH} ción",
+    "pt": f"{SOUTH} ção",
+    "zz": "日 本 語 の",
+}
 
 
 def prose(seed: object, n_words: int) -> list[str]:
@@ -44,6 +54,12 @@ def prose(seed: object, n_words: int) -> list[str]:
     return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(4, 9))) for _ in range(n_words)]
 
 
+def speak(language: str, seed: object, n_words: int = 60) -> str:
+    """A random text from the syllables of a language."""
+    draw = random.Random(f"{language} {seed}")
+    return " ".join("".join(draw.choices(SYLLABLES[language].split(), k=draw.randint(1, 3))) for _ in range(n_words))
+
+
 def text(*parts: list[str]) -> str:
     """Lists of words as one text."""
     return " ".join(word for part in parts for word in part)

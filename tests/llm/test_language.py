@@ -1,6 +1,5 @@
 """Language identification, by held-out accuracy. The languages' words are made up from syllables."""
 
-import random
 import statistics
 import zlib
 
@@ -9,27 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import documents, keeps_clutter, plan_of, stored, with_clutter
+from tests.llm.corpus import SYLLABLES, documents, keeps_clutter, plan_of, speak, stored, with_clutter
 from tests.support import frame, records
 from tidegauge.llm import queries
 from tidegauge.llm.language import Tournament, fit_languages, identify_languages
 
-# Languages of one family share most of their syllables.
-NORTH, SOUTH = "sk en ing st or det ha li ve", "la co ri te do mi pa ne so"
-SYLLABLES = {
-    "da": f"{NORTH} ød",
-    "sv": f"{NORTH} är",
-    "nb": f"{NORTH} kj",
-    "es": f"{SOUTH} ción",
-    "pt": f"{SOUTH} ção",
-    "zz": "日 本 語 の",
-}
-
-
-def speak(language, seed, n_words=60):
-    draw = random.Random(f"{language} {seed}")
-    return " ".join("".join(draw.choices(SYLLABLES[language].split(), k=draw.randint(1, 3))) for _ in range(n_words))
-
 
 def labelled(spark, rows):
     return with_clutter(frame(spark, rows, "lang string, text string"))
@@ -53,8 +36,12 @@ def test_close_languages_are_told_apart(model):
     assert statistics.mean(right) > 0.99
 
 
+def test_a_language_that_was_not_taught_scores_low(model):
+    assert model.predict("это выдуманный текст на совсем другом языке")[2] < 0.5 < model.predict(speak("da", 100))[2]
+
+
 def test_a_tie_goes_to_the_first_contestant():
-    assert Tournament(("a", "b", "c"), np.zeros((4, 3))).decide(np.array([1]), np.ones(1)) == ("a", 0.5)
+    assert Tournament(("a", "b", "c"), np.zeros((4, 3))).decide(np.array([1]), np.ones(1)) == ("a", 0)
 
 
 def test_odd_rows_and_clashing_columns(spark, model):

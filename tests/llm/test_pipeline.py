@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.corpus import keeps_clutter, with_clutter
-from tests.llm.test_language import speak
+from tests.llm.corpus import keeps_clutter, speak, with_clutter
 from tests.support import frame, records, write_table
 from tidegauge.llm.bpe import read_ranks
 from tidegauge.llm.queries import MULTILINGUAL_RANKS, tokenizer_file

@@ -41,8 +41,8 @@ FAMILIES = {
 MAX_MACHINES = 2000
 _FEATURE_BITS = 14
 _GRAM_LENGTHS = (1, 2, 3)
-# Turns a margin into a confidence: 0 gives 0.5, and 1, which training demands of its examples, gives 0.998.
-_STEEPNESS = 6.0
+# Turns a margin into a confidence: 0 gives 0, and 1, which training demands of its examples, gives 0.9999.
+_STEEPNESS = 5.0
 _PENALTY, _MAX_EPOCHS, _TOLERANCE = 10.0, 30, 0.02
 _PROFILE = pa.struct({"features": pa.binary(), "values": pa.binary()})
 _PREDICTION = pa.struct({"family_pred": pa.string(), "lang_pred": pa.string(), "score": pa.float64()})
@@ -65,7 +65,7 @@ class Tournament:
         margins[self._pairs] = values @ self.weights.take(features, axis=0)
         margins[self._pairs[::-1]] = -margins[self._pairs]
         worst = margins.min(axis=1)
-        return self.contestants[worst.argmax()], 0.5 + 0.5 * math.tanh(_STEEPNESS * worst.max() / 2)
+        return self.contestants[worst.argmax()], math.tanh(_STEEPNESS * max(worst.max(), 0))
 
 
 @dataclass(frozen=True)
