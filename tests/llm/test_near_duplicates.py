@@ -50,10 +50,10 @@ def mutated(original, changes, draw):
 def test_a_signature_is_the_minimum_under_each_circular_shift():
     similarity = Similarity()
     (shingles,) = similarity.shingle_sets(pa.array([text(prose(1, 3000))]))
-    first, shifts = permutations(0, 200)
+    first, shifts = permutations(0, 205)
     second, places = shifts[:, 0], first[shingles >> (64 - UNIVERSE_BITS)]
     assert np.array_equal(np.sort(first), np.arange(len(first))) and np.array_equal(np.sort(second), np.sort(first))
-    expected = [second[(places + shift) % len(second)].min() for shift in range(200)]
+    expected = [second[(places + shift) % len(second)].min() for shift in range(205)]
     assert similarity.signature(shingles).tolist() == expected
 
 
@@ -66,7 +66,12 @@ def test_signatures_estimate_similarity_and_pairs_at_the_threshold_share_a_bucke
         agreements.append(np.mean(signatures[0] == signatures[1]))
         assert np.equal(*similarity.buckets(signatures)).any()
     assert np.mean(agreements) == pytest.approx(0.8, abs=0.006)
-    assert np.std(agreements) < 1.15 * np.sqrt(0.8 * 0.2 / 200)
+    assert np.std(agreements) < 1.15 * np.sqrt(0.8 * 0.2 / 205)
+
+
+def test_a_lower_threshold_gets_the_bands_that_keep_its_miss_rate():
+    assert (Similarity().bands, Similarity(min_percent=100).bands) == (41, 1)
+    assert (1 - 0.5**3) ** Similarity(min_percent=50, band_size=3).bands == pytest.approx(1e-7, rel=0.1)
 
 
 @pytest.mark.parametrize("links_per_task", [150, 10**6])

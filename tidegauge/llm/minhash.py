@@ -6,8 +6,9 @@ circular shifts of a second one give all coordinates, which are thus read from c
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -39,20 +40,26 @@ class Similarity:
     Attributes:
         shingle_words: Words per shingle.
         min_percent: The Jaccard similarity, in percent, from which two sets are linked.
-        bands: Bands per signature. With the defaults, a pair at exactly 80% is missed once in eight million.
-        band_size: Signature coordinates per band.
+        miss_rate: The chance that a pair at exactly that similarity shares no band. It sets the number of bands.
+        band_size: Signature coordinates per band. Lower it with the similarity, or the bands become very many.
         seed: Chooses the two permutations.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
-    bands: int = 40
+    miss_rate: float = 1e-7
     band_size: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.bands, self.band_size) < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("sizes must be at least 1, and min_percent from 1 to 100")
+        if min(self.shingle_words, self.band_size) < 1 or not 0 < self.min_percent <= 100 or not 0 < self.miss_rate < 1:
+            raise ValueError("sizes must be at least 1, min_percent from 1 to 100, and miss_rate between 0 and 1")
+
+    @cached_property
+    def bands(self) -> int:
+        """Bands per signature; 41 with the defaults."""
+        band_fails = 1 - (self.min_percent / 100) ** self.band_size
+        return math.ceil(math.log(self.miss_rate, band_fails)) if band_fails else 1
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted set of each text."""
