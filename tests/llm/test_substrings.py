@@ -55,11 +55,11 @@ def test_a_worked_example_keeps_the_layout_of_what_is_left(spark):
     assert result[2]["removed_spans"] == [{"start": 2, "end": 6}, {"start": 9, "end": 12}]
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 1500, 10**6])
-def test_any_share_of_broadcast_automata_gives_the_exact_result(spark, broadcast_words):
+@pytest.mark.parametrize("broadcast_bytes", [0, 3000, 10**6])
+def test_any_share_of_broadcast_automata_gives_the_exact_result(spark, broadcast_bytes):
     draw = random.Random(1)
     rows = [(doc_id, text(draw.choices("abc", k=draw.randrange(60)))) for doc_id in draw.sample(range(-999, 999), 200)]
-    cut = remove_repeated_spans(documents(spark, rows, 5), 7, shard_bytes=500, broadcast_words=broadcast_words)
+    cut = remove_repeated_spans(documents(spark, rows, 5), 7, shard_bytes=500, broadcast_bytes=broadcast_bytes)
     assert_like_brute_force(records(cut), rows, 7)
 
 

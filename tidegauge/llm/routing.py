@@ -52,11 +52,10 @@ class Fragment(NamedTuple):
     doc_id: int
     text_key: int
     start: int
-    n_words: int
     words: bytes
 
 
-_FRAGMENTS = pa.schema(zip(Fragment._fields, ["int64", "bool", "int64", "int64", "int64", "int64", "binary"]))
+_FRAGMENTS = pa.schema(zip(Fragment._fields, ["int64", "bool", "int64", "int64", "int64", "binary"]))
 
 
 def route_fragments(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
@@ -138,7 +137,9 @@ def _find_leads(blocks: pa.Table, shards: int, buckets: int) -> pa.Table:
     leads = hashes[repeated] & _HASH_BITS | (scramble(first[repeated]) % shards) << 1
     asked = run_starts(repeated)
     doc_ids, leads = np.concatenate([later, first[repeated[asked]]]), np.concatenate([leads, leads[asked] | 1])
-    return pa.table(_to_blocks(scramble(doc_ids), buckets, doc_ids, leads))
+    order = np.argsort(scramble(doc_ids) + leads)
+    distinct = order[run_starts(doc_ids[order], leads[order])]
+    return pa.table(_to_blocks(scramble(doc_ids[distinct]), buckets, doc_ids[distinct], leads[distinct]))
 
 
 def _gather_leads(blocks: pa.Table) -> pa.Table:
@@ -160,12 +161,12 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterato
             windows = all_windows[first_word : first_word + max(n_words - min_words + 1, 0)]
             word_starts, word_ends = word_edges(text)
             for purpose, start, n_windows in _runs(windows, np.frombuffer(leads, np.uint64)):
-                length = n_windows + min_words - 1
-                words = text[word_starts[start] : word_ends[start + length - 1]]
-                yield Fragment(purpose >> 1, bool(purpose & 1), *key, start, length, words)
+                words = text[word_starts[start] : word_ends[start + n_windows + min_words - 2]]
+                yield Fragment(purpose >> 1, bool(purpose & 1), *key, start, words)
 
     for batch in batches:
-        yield from batches_of(fragments(batch), _FRAGMENTS, 2000)
+        # Repeated rows give the same fragments, and one of each serves them all.
+        yield from batches_of(dict.fromkeys(fragments(batch)), _FRAGMENTS, 2000)
 
 
 def _runs(windows: np.ndarray, leads: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -29,6 +29,7 @@ from tidegauge.llm.routing import Fragment, route_fragments, word_edges
 from tidegauge.llm.runtime import prepare_workers, settle
 from tidegauge.operators.frames import spread
 
+_MAX_BROADCAST_SHARDS = 1000
 _SPANS = pa.schema({name: pa.int64() for name in (*ROW_KEY, "start", "end")})
 _CUT = pa.struct(
     {
@@ -41,7 +42,7 @@ _CUT = pa.struct(
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_words: int = 13, shard_bytes: int = 512 << 10, broadcast_words: int = 200_000
+    docs: DataFrame, min_words: int = 13, shard_bytes: int = 512 << 10, broadcast_bytes: int = 1 << 20
 ) -> DataFrame:
     """Cut from each ``text`` every run of ``min_words`` words or more that a document with a smaller ``doc_id`` holds.
 
@@ -57,13 +58,13 @@ def remove_repeated_spans(
     Args:
         shard_bytes: The average size of a reference shard. Its automaton takes about 400 bytes for each of its words
             that a later document repeats.
-        broadcast_words: The most words that the broadcast automata may hold together. It does not affect the result.
+        broadcast_bytes: The most text that the broadcast automata may hold together. It does not affect the result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     prepare_workers(docs.sparkSession)
     fragments = settle(route_fragments(docs, min_words, shard_bytes))
-    automata = _busiest_automata(fragments, min_words, broadcast_words)
+    automata = _busiest_automata(fragments, broadcast_bytes)
     is_broadcast = F.col("shard").isin(list(automata))
 
     stream = partial(_stream, ready=docs.sparkSession.sparkContext.broadcast(automata), min_words=min_words)
@@ -77,17 +78,18 @@ def remove_repeated_spans(
     return with_fields(with_findings(docs, spans, ["removed_spans"]), cut)
 
 
-def _busiest_automata(fragments: DataFrame, min_words: int, max_words: int) -> dict[int, SuffixAutomaton]:
-    """The automata of the shards that most words are matched against, as far as they hold ``max_words`` together."""
+def _busiest_automata(fragments: DataFrame, max_bytes: int) -> dict[int, SuffixAutomaton]:
+    """The automata of the shards that most text is matched against, as far as they hold ``max_bytes`` together."""
     busiest = (
-        fragments.groupBy("shard")
-        .agg(F.expr("sum(IF(is_reference, n_words, 0)) AS held"), F.expr("sum(IF(is_reference, 0, n_words)) AS asked"))
-        .where(F.col("held") <= max_words)
+        fragments.withColumn("size", F.length("words"))
+        .groupBy("shard")
+        .agg(F.expr("sum(IF(is_reference, size, 0)) AS held"), F.expr("sum(IF(is_reference, 0, size)) AS asked"))
+        .where(F.col("held") <= max_bytes)
         .orderBy(F.desc("asked"), "shard")
-        .take(max_words // min_words)
+        .take(_MAX_BROADCAST_SHARDS)
     )
     totals = accumulate(shard.held for shard in busiest)
-    automata = {shard.shard: SuffixAutomaton() for shard, total in zip(busiest, totals) if total <= max_words}
+    automata = {shard.shard: SuffixAutomaton() for shard, total in zip(busiest, totals) if total <= max_bytes}
     passages = fragments.where(F.col("shard").isin(list(automata)) & F.col("is_reference")).collect()
     for passage in sorted(passages, key=lambda passage: passage.doc_id):
         automata[passage.shard].add(passage.doc_id, bytes(passage.words).split())
