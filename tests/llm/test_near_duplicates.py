@@ -1,6 +1,7 @@
 """Groups of near copies, against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,7 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import AWKWARD_TEXTS, documents, keeps_clutter, prose, sql_over, text, with_clutter, words
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    documents,
+    keeps_clutter,
+    plan_of,
+    prose,
+    sql_over,
+    text,
+    with_clutter,
+    words,
+)
 from tests.support import assert_same_rows, frame, records
 from tidegauge.llm import near_duplicates, queries, queries_sql
 from tidegauge.llm.components import connected_components
@@ -140,7 +151,9 @@ def test_odd_rows_the_exact_threshold_and_clashing_columns(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
-    kept = records(drop_near_duplicates(with_clutter(documents(spark, odd_rows()), "kept")))
+    dropped = drop_near_duplicates(with_clutter(documents(spark, odd_rows()), "kept"))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*xxhash64\(text", plan_of(dropped))) == 1
+    kept = records(dropped)
     verdicts = (verdict for *_, verdict in groups_by_brute_force(odd_rows(), 5))
     expected = {row for row, verdict in zip(odd_rows(), verdicts) if verdict}
     assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected)

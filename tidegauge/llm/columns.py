@@ -54,7 +54,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, names: Sequence[str]) ->
     """
     name = unused_name()
     found = F.col(name)
-    matching = [own.eqNullSafe(found[key]) for own, key in zip(row_key(), ROW_KEY)]
+    # Structs are equal also where both hold a null.
+    matching = F.struct(*row_key()) == F.struct(*(found[key].alias(key) for key in ROW_KEY))
     joined = docs.join(findings.select(F.struct("*").alias(name)), matching, "left")
     return joined.withColumns({column: found[column] for column in names}).drop(name)
 

@@ -70,13 +70,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, one stays, and always the same one.
     """
-    kept, rank = unused_name(), unused_name()
-    keepers = near_duplicate_groups(docs, similarity).where("kept").select(*ROW_KEY, F.col("kept").alias(kept))
+    is_copy, rank = unused_name(), unused_name()
+    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select(*ROW_KEY, F.lit(True).alias(is_copy))
     other_columns = F.to_json(F.struct("*").dropFields("text"))
-    first_of_equals = F.row_number().over(Window.partitionBy(*row_key()).orderBy(other_columns))
+    first_of_equals = F.row_number().over(Window.partitionBy(F.struct(*row_key())).orderBy(other_columns))
     distinct = docs.withColumn(rank, first_of_equals).where(F.col(rank) == 1)
-    marked = with_findings(distinct, settle(keepers.distinct()), [kept])
-    return marked.where(F.col(kept) | F.col("doc_id").isNull()).drop(kept, rank)
+    marked = with_findings(distinct, settle(copies.distinct()), [is_copy])
+    return marked.where(F.col(is_copy).isNull()).drop(is_copy, rank)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
