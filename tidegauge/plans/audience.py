@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs.audience import diagnose_loss, publish_retention
+from tidegauge.jobs.audience import diagnose_loss, publish_recent_retention, publish_retention
 from tidegauge.operators import cohorts, loss
 from tidegauge.operators.filters import filter_complete_days
 from tidegauge.plans.settings import AD_BURST_DAY, DAY_BEFORE_DROP, DROP_DAY, HISTORY, RUN_DATE
@@ -17,6 +17,12 @@ def retention_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_retention(spark, Dataset(sf_dir).feed, RUN_DATE, scratch_folder(spark, "retention"))
 
 
+def recent_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The retention of the last 30 days' cohorts, from the stored user table and those days' feed rows."""
+    folder = scratch_folder(spark, "recent-retention")
+    return publish_recent_retention(spark, Dataset(sf_dir).feed, f"{folder}/users", RUN_DATE, f"{folder}/cohorts")
+
+
 def weekly_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retention of each source's weekly cohorts over complete calendar weeks."""
     return cohorts.weekly_retention(read_feed(spark, sf_dir), RUN_DATE)

@@ -34,6 +34,8 @@ WITH {_DAILY_CHANCES}
 SELECT source, cohort AS cohort_date, age AS day_offset, {_RETENTION} FROM chances GROUP BY ALL
 """
 
+RECENT_COHORT_RETENTION = f"FROM ({RETENTION_BY_SOURCE}) WHERE cohort_date >= '2023-06-30'"
+
 WEEKLY_COHORT_RETENTION = f"""
 WITH {_chances("date_trunc('week', event_date)::DATE", 7, "2023-07-24")}
 SELECT source, cohort AS cohort_week, age AS week_offset, {_RETENTION} FROM chances GROUP BY ALL
