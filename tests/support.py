@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -79,19 +80,25 @@ def sql_records(folder: str | Path, statement: str) -> list[dict]:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
-    context = spark.sparkContext._jsc.sc()
-
-    def jobs() -> list:
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """How many rows each stage of the block wrote to a shuffle, read afterwards from an event log in ``folder``."""
+    folder.mkdir()
+    jvm, context, by_stage = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    arguments = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield by_stage
         context.listenerBus().waitUntilEmpty()
-        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(context.statusStore().jobsList(None))
-
-    counts, last_before = [], next((job.jobId() for job in jobs()), -1)
-    yield counts
-    for job in takewhile(lambda job: job.jobId() > last_before, jobs()):
-        stages = spark.sparkContext.statusTracker().getJobInfo(job.jobId()).stageIds
-        counts.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if "Task Metrics" in event:
+            by_stage[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def _comparable(value: object) -> object:

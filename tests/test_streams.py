@@ -127,9 +127,9 @@ def test_a_one_row_batch_after_large_ones_shuffles_only_its_own_user(spark, tmp_
     for part, ids in enumerate([range(2000), range(1000, 3000), [1500]]):
         rows = [feed_row(user, "2023-07-01", exp_group=user % 2) for user in ids]
         write_table(tmp_path / "feed" / f"{part}.parquet", rows, schemas.FEED)
-        with shuffled_rows(spark) as by_stage:
+        with shuffled_rows(spark, tmp_path / f"events{part}") as by_stage:
             follow(spark, *sources, str(tmp_path / "target"), str(tmp_path / "progress")).awaitTermination()
-        largest_shuffles.append(max(by_stage))
+        largest_shuffles.append(max(by_stage.values()))
     assert largest_shuffles[1] >= 2000 and largest_shuffles[2] < 20
 
 
