@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from tidegauge.llm.batches import SPACE, as_lists, pack, unpack
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 350_000
+CACHED_PIECES = 500_000
 # Longer pieces seldom recur, and without them the cache has a bounded size in bytes too.
-_MAX_CACHED_BYTES = 64
+_MAX_CACHED_BYTES = 32
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -35,7 +35,7 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes batches of texts, remembering the ids of at most ``capacity`` pieces, the most frequent so far."""
+    """Encodes batches of texts, remembering the ids of at most ``capacity`` pieces from one to the next."""
 
     def __init__(self, encode_pieces: Callable[[pa.Array], pa.ListArray], capacity: int = CACHED_PIECES) -> None:
         self._encode_pieces = encode_pieces
@@ -46,15 +46,28 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         pieces, bounds = cut_pieces(texts)
-        known = len(self._pieces)
-        # Entries are numbered as they first appear, so the known pieces keep their numbers.
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        numbers = numbered.indices[known:]
-        ids = pa.concat_arrays([self._ids, self._encode_pieces(numbered.dictionary[known:])])
-        uses = np.bincount(numbers.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        short = np.flatnonzero(pc.binary_length(numbered.dictionary).to_numpy() <= _MAX_CACHED_BYTES)
-        kept = np.sort(short[np.argsort(uses[short], kind="stable")[-self._capacity :]])
-        self._pieces, self._ids, self._uses = numbered.dictionary.take(kept), ids.take(kept), uses[kept]
-        encoded = ids.take(numbers)
+        distinct = pc.dictionary_encode(pieces)
+        entries = self._entries_of(distinct.dictionary)[distinct.indices.to_numpy()]
+        encoded = self._ids.take(entries)
+        np.add.at(self._uses, entries, 1)
+        if len(self._pieces) > self._capacity or self._pieces.nbytes > self._capacity * _MAX_CACHED_BYTES:
+            self._keep_most_used(self._capacity * 2 // 3)
         return as_lists(encoded.values, encoded.offsets.to_numpy()[bounds])
+
+    def _entries_of(self, pieces: pa.Array) -> np.ndarray:
+        """Where the cache holds each of some distinct pieces, after encoding those that it lacked."""
+        # Hashing the batch and probing with the cache needs a far smaller table than the reverse.
+        found = pc.index_in(self._pieces, pieces)
+        entries = np.full(len(pieces), -1, np.int32)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._pieces) + np.arange(len(missing))
+        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces.take(missing))])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(missing)])
+        self._uses = np.append(self._uses, np.zeros_like(missing))
+        return entries
+
+    def _keep_most_used(self, count: int) -> None:
+        short = np.flatnonzero(pc.binary_length(self._pieces).to_numpy() <= _MAX_CACHED_BYTES)
+        kept = np.sort(short[np.argsort(self._uses[short], kind="stable")[::-1][:count]])
+        self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept]
