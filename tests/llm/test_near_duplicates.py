@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows, frame, records
 from tidegauge.llm import near_duplicates, queries, queries_sql
 from tidegauge.llm.components import connected_components
-from tidegauge.llm.minhash import UNIVERSE_BITS, Similarity, permutations
+from tidegauge.llm.minhash import UNIVERSE_BITS, Similarity
 from tidegauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -61,7 +61,7 @@ def mutated(original, changes, draw):
 def test_a_signature_is_the_minimum_under_each_circular_shift():
     similarity = Similarity()
     (shingles,) = similarity.shingle_sets(pa.array([text(prose(1, 3000))]))
-    first, shifts = permutations(0, 205)
+    first, shifts = similarity.permutations
     second, places = shifts[:, 0], first[shingles >> (64 - UNIVERSE_BITS)]
     assert np.array_equal(np.sort(first), np.arange(len(first))) and np.array_equal(np.sort(second), np.sort(first))
     expected = [second[(places + shift) % len(second)].min() for shift in range(205)]

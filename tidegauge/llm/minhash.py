@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,14 +22,6 @@ UNIVERSE_BITS = 22
 _SHINGLES_AT_ONCE = 1024
 
 
-@lru_cache(maxsize=1)
-def permutations(seed: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and a view of the second whose column ``k`` is shifted circularly by ``k`` places."""
-    random = np.random.RandomState(seed)
-    first, second = (random.permutation(np.arange(1 << UNIVERSE_BITS, dtype=np.int32)) for _ in range(2))
-    return first, sliding_window_view(np.concatenate([second, second[: coordinates - 1]]), coordinates)
-
-
 @dataclass(frozen=True)
 class Similarity:
     """When two documents are linked, and how candidates are found.
@@ -61,6 +53,13 @@ class Similarity:
         band_fails = 1 - (self.min_percent / 100) ** self.band_size
         return math.ceil(math.log(self.miss_rate, band_fails)) if band_fails else 1
 
+    @cached_property
+    def permutations(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first permutation, and a view of the second whose column ``k`` is shifted circularly by ``k`` places."""
+        random, coordinates = np.random.RandomState(self.seed), self.bands * self.band_size
+        first, second = (random.permutation(np.arange(1 << UNIVERSE_BITS, dtype=np.int32)) for _ in range(2))
+        return first, sliding_window_view(np.concatenate([second, second[: coordinates - 1]]), coordinates)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted set of each text."""
         words, bounds = word_hashes(pc.ascii_lower(texts))
@@ -74,7 +73,7 @@ class Similarity:
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """Permute a set once, then take its minimum under each circular shift of the second permutation."""
-        first, shifts = permutations(self.seed, self.bands * self.band_size)
+        first, shifts = self.permutations
         places = first[shingles >> (64 - UNIVERSE_BITS)]
         minima = np.full(shifts.shape[1], 1 << UNIVERSE_BITS, np.int32)
         for start in range(0, len(places), _SHINGLES_AT_ONCE):

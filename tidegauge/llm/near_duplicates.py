@@ -11,6 +11,8 @@ No bucket is capped and none is expanded into all its pairs. Every link is confi
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -80,8 +82,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    # A worker draws the permutations once for its copy, and frees them with it when the step is over.
+    shared = texts.sparkSession.sparkContext.broadcast(replace(similarity))
+
     @batch_function(_SIGNED)
     def sign(batch: pa.Array) -> pa.Array:
+        similarity = shared.value
         sets = similarity.shingle_sets(batch)
         buckets = similarity.buckets(np.stack([similarity.signature(shingles) for shingles in sets]))
         fields = [

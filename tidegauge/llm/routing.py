@@ -35,8 +35,8 @@ from tidegauge.llm.columns import ROW_KEY, row_key, spark_type, text_of
 from tidegauge.llm.runtime import settle
 from tidegauge.operators.frames import task_count
 
-# The windows of this much text are compared at once, which takes a worker about 150 MB.
-_BUCKET_BYTES = 10 << 20
+# The windows of this much text are compared at once, which takes a worker about 80 MB.
+_BUCKET_BYTES = 5 << 20
 _MIN_TASK_BYTES = 128 << 10
 # A lead is the high half of a window's hash, then 31 bits for the shard, then whether it is for a reference passage.
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)

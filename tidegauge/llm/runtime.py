@@ -15,7 +15,7 @@ from tidegauge.session import materialize, scratch_folder
 from tidegauge.sources.folders import Location
 
 # A worker needs about twenty times the size of a batch of text while it works on it.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
