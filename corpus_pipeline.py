@@ -23,7 +23,8 @@ from tidegauge.llm.queries import MULTILINGUAL_RANKS, read_corpus_table, tokeniz
 from tidegauge.llm.substrings import remove_repeated_spans
 from tidegauge.session import build_session, scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below this, two languages are all but tied. A document that merely quotes another language scores higher.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
