@@ -75,6 +75,7 @@ def test_bootstrap_histograms_have_all_bins_and_follow_per_unit_weights(spark, a
         assert list(chart.bin) == list(range(50))
         assert chart.replicates.sum() == charts[experiment_id, "difference"].replicates.sum()
         assert list(charts[experiment_id, "control"].bin_low) == list(charts[experiment_id, "treatment"].bin_low)
+    assert list(charts[7, "difference"].query("replicates > 0").bin) == [49]
     control, treatment = (brute_force_ctrs(unit_counts(awkward_tables, AB_WEEK, group), group) for group in AB_ARMS)
     for series, truth in {"control": control, "treatment": treatment, "difference": treatment - control}.items():
         chart = charts[1, series]

@@ -74,8 +74,8 @@ def bootstrap_difference(replicates: DataFrame) -> DataFrame:
 def bootstrap_histograms(replicates: DataFrame, experiments: Registry, bins: int = 50) -> DataFrame:
     """All bins of the ``series`` ``control`` and ``treatment``, which share theirs, and of their ``difference``.
 
-    A replicate in which an arm has no views is left out of all three. This reads ``replicates`` twice, so materialize
-    it first.
+    Only the last bin includes its end. A replicate in which an arm has no views is left out of all three series. This
+    reads ``replicates`` twice, so materialize it first.
     """
     values = replicates.where("replicate > 0 AND difference IS NOT NULL").selectExpr(
         *EXPERIMENT,
@@ -83,5 +83,6 @@ def bootstrap_histograms(replicates: DataFrame, experiments: Registry, bins: int
             'arms', 'control', control_ctr, 'arms', 'treatment', treatment_ctr, 'difference', 'difference', difference
         ) AS (axis, series, value)""",
     )
-    counts = histogram(values, "value", [*EXPERIMENT, "axis"], ["series"], bins, 2 * experiments.size, keep_empty=True)
+    by, axes = [*EXPERIMENT, "axis"], 2 * experiments.size
+    counts = histogram(values, "value", by, ["series"], bins, axes, keep_empty=True, constant_bin=bins - 1)
     return counts.drop("axis").withColumnRenamed("count", "replicates")

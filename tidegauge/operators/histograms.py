@@ -19,17 +19,19 @@ def histogram(
     bins: int = 50,
     groups: int | None = None,
     keep_empty: bool = False,
+    constant_bin: int = 0,
 ) -> DataFrame:
     """Count the rows in each of ``bins`` equal bins between a group's least and greatest value.
 
     The subgroups of ``split_by`` are counted apart but share their bins, so they can be drawn on one axis.
     ``groups`` is an upper bound on the number of ``by`` groups, if one is known. Bins without rows are left out
-    unless ``keep_empty``.
+    unless ``keep_empty``. If a group has only one value, its bins have no width and all rows are in ``constant_bin``.
     """
     present = rows.where(f"{value} IS NOT NULL").select(*by, *split_by, value)
     bounds = present.groupBy(*by).agg(F.min(value).alias("least"), (F.max(value) - F.min(value)).alias("span"))
     # The nudge keeps a value that lies on an edge from being rounded into the bin below.
-    number = f"if(span = 0, 0, least(floor({bins:d} * ({value} - least) / span + 1e-9), {bins - 1:d}))"
+    position = f"least(floor({bins:d} * ({value} - least) / span + 1e-9), {bins - 1:d})"
+    number = f"if(span = 0, {constant_bin:d}, {position})"
     chart = [*by, *split_by, "least", "span"]
     counts = join_lookup(present, bounds, by, groups).groupBy(*chart, F.expr(f"int({number}) AS bin")).count()
     if keep_empty:
