@@ -33,7 +33,8 @@ def _campaign_kpis(spark: SparkSession, folder: str, *by: str) -> tuple[DataFram
 def flashmob_impact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the week-long flash mob changed five daily metrics, with intervals and a verdict."""
     output = scratch_folder(spark, "campaign-impact")
-    return measure_campaign(spark, Dataset(sf_dir).feed, BEFORE_FLASH_MOB, FLASH_MOB, output)
+    summary = measure_campaign(spark, Dataset(sf_dir).feed, BEFORE_FLASH_MOB, FLASH_MOB, output)
+    return summary.drop("total_low", "total_high", "relative_low", "relative_high")
 
 
 def campaign_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
