@@ -82,5 +82,12 @@ def test_a_huge_conversation_is_split_into_bounded_rows_and_stays_whole(spark):
     assert conversation_digests(formatted).first()[1:5] == digest_of(turns)
 
 
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark):
+    turns = [(1, 0, "a"), (1, 1, ""), (2, 0, "a"), (2, 4, ""), (3, 0, "a" * 30), (3, 1, ""), (4, 4, "a"), (4, 8, "")]
+    rows = frame(spark, [(conv_id, turn, "user", content) for conv_id, turn, content in turns], TURNS)
+    formatted = records(format_conversations(rows, part_turns=4, piece_chars=30), "conv_id")
+    assert [(row["conv_id"], row["is_whole"]) for row in formatted] == [(n, n == 1) for n in (1, 2, 2, 3, 3, 4, 4)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert records(conversation_digests(format_conversations(frame(spark, [], TURNS)))) == []

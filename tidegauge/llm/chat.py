@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +15,14 @@ from tidegauge.llm.batches import batches_of, rows_of
 from tidegauge.llm.chat_template import ChatTemplate, GrammarError
 from tidegauge.llm.columns import batch_function, spark_type, text_of, with_fields
 from tidegauge.llm.runtime import prepare_workers
+from tidegauge.operators.frames import union_all
 
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
         "piece": pa.int32(),
+        "is_whole": pa.bool_(),
         "n_turns": pa.int32(),
         "formatted": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
@@ -45,9 +47,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format conversations that are given as rows (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Gives ``conv_id``, ``part``, ``piece``, ``n_turns``, the ``formatted`` text, and its ``loss_spans``: the code points
-    (``start``, exclusive ``end``) of the texts to train on. An ordinary conversation is one row. A long one is several
-    of whole turns, to be read in the order of ``part`` and ``piece``, so that no task or row has to hold all of it.
+    Gives ``conv_id``, ``n_turns``, the ``formatted`` text, and its ``loss_spans``: the code points (``start``,
+    exclusive ``end``) of the texts to train on. An ordinary conversation is one row, which ``is_whole``. A long one is
+    cut between turns into several, to be read by ``part`` and ``piece``, so that no task or row has to hold all of it.
 
     A null role or text is empty, and texts may have any length. Turns without a number come last, and equal numbers are
     ordered by role and text. Repeated rows are turns of their own. Rows without an id form one conversation. Other
@@ -64,7 +66,10 @@ def format_conversations(
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    dealt = rows.withColumn("part", F.expr(f"turn DIV {part_turns:d}")).repartition("conv_id", "part")
+    parted = rows.withColumn("part", F.expr(f"turn DIV {part_turns:d}"))
+    # A row without a turn sorts first, and tells part 0 of a conversation that there are others.
+    notices = parted.where("part != 0").selectExpr("conv_id", "0L AS part").distinct()
+    dealt = union_all([parted, notices]).repartition("conv_id", "part")
     ordered = dealt.sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     render = partial(_format_parts, template=template, piece_chars=piece_chars)
     return ordered.select("conv_id", "part", "role", "text").mapInArrow(render, spark_type(_FORMATTED))
@@ -73,25 +78,29 @@ def format_conversations(
 def _format_parts(
     batches: Iterator[pa.RecordBatch], template: ChatTemplate, piece_chars: int
 ) -> Iterator[pa.RecordBatch]:
-    def pieces(rows: Iterable[tuple]) -> Iterator[tuple[list[tuple[str, str]], str]]:
+    def pieces(rows: Iterable[tuple]) -> Iterator[tuple[list[tuple[str, str]], str, bool]]:
         source, rendered, length = [], [], 0
         for _, _, role, text in rows:
             if length >= piece_chars:
-                yield source, "".join(rendered)
+                yield source, "".join(rendered), False
                 source, rendered, length = [], [], 0
             source.append((role, text))
             rendered.append(template.render(role, text))
             length += len(rendered[-1])
-        yield source, "".join(rendered)
+        if source:
+            yield source, "".join(rendered), True
 
     def formatted_rows() -> Iterator[tuple]:
-        for key, rows in groupby(rows_of(batches), lambda row: row[:2]):
-            for piece, (source, formatted) in enumerate(pieces(rows)):
+        for (conv_id, part), rows in groupby(rows_of(batches), lambda row: row[:2]):
+            first = next(rows)
+            has_notice = first[2] is None
+            for piece, (source, formatted, is_last) in enumerate(pieces(rows if has_notice else chain([first], rows))):
                 parsed = template.parse(formatted)
                 if [turn[:2] for turn in parsed] != source:
-                    raise GrammarError(f"conversation {key[0]} does not parse back to its turns")
+                    raise GrammarError(f"conversation {conv_id} does not parse back to its turns")
                 spans = [(turn.start, turn.end) for turn in parsed if turn.role in template.loss_roles]
-                yield *key, piece, len(parsed), formatted, spans
+                is_whole = part == piece == 0 and is_last and not has_notice
+                yield conv_id, part, piece, is_whole, len(parsed), formatted, spans
 
     return batches_of(formatted_rows(), _FORMATTED, 128)
 
@@ -121,16 +130,23 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     """A row per formatted conversation, from the formatted texts alone, to compare with its source.
 
     ``turns_sha256`` covers the role and the text of each turn, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss spans. Parsing happens wherever the rows are. SHA-256 cannot
-    be split, so the rows of a conversation then stream through one task, which holds a batch of them at a time.
+    ``loss_sha256`` cover the unescaped text under the loss spans. A conversation in one row is digested where it is.
+    SHA-256 cannot be split, so the rows of a longer one stream through one task, which holds a batch of them at a time.
     """
+
+    def digested_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    spoken = F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')")
     read = read_back(parts, template).select(
         "conv_id",
+        "is_whole",
         "part",
         "piece",
         F.size("turns").alias("n_turns"),
-        F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')").alias("spoken"),
-        "loss_text",
+        digested_if_whole(spoken).alias("spoken"),
+        F.length("loss_text").alias("loss_chars"),
+        digested_if_whole(F.col("loss_text")).alias("loss_text"),
         F.length("formatted").alias("formatted_chars"),
     )
     ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece").drop("part", "piece")
@@ -138,16 +154,20 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_pieces(pieces: Iterable[tuple]) -> tuple:
+        turns_digest, loss_digest = sha256(), sha256()
+        all_turns = all_loss_chars = all_chars = 0
+        for n_turns, spoken, loss_chars, loss_text, formatted_chars in pieces:
+            turns_digest.update(spoken.encode())
+            loss_digest.update(loss_text.encode())
+            all_turns += n_turns
+            all_loss_chars += loss_chars
+            all_chars += formatted_chars
+        return all_turns, turns_digest.hexdigest(), all_loss_chars, loss_digest.hexdigest(), all_chars
+
     def digests() -> Iterator[tuple]:
-        for conv_id, rows in groupby(rows_of(batches), lambda row: row[0]):
-            turns_digest, loss_digest = sha256(), sha256()
-            all_turns = loss_chars = all_chars = 0
-            for _, n_turns, spoken, loss_text, formatted_chars in rows:
-                turns_digest.update(spoken.encode())
-                loss_digest.update(loss_text.encode())
-                all_turns += n_turns
-                loss_chars += len(loss_text)
-                all_chars += formatted_chars
-            yield conv_id, all_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), all_chars
+        for (conv_id, is_whole), rows in groupby(rows_of(batches), lambda row: row[:2]):
+            pieces = (row[2:] for row in rows)
+            yield conv_id, *(next(pieces) if is_whole else of_pieces(pieces))
 
     return batches_of(digests(), _DIGESTS, 10_000)
