@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +68,6 @@ class Registry:
         """The part of a log that the periods can cover, as a filter on its column ``time`` that reaches the scan."""
         return filter_periods(log, self.ranges, time)
 
-    def covers(self, day: Column) -> Column:
-        """Whether a period can cover a day."""
-        return reduce(or_, (day.between(days.first, days.last) for days in self.ranges), F.lit(False))
-
     def match(self, rows: DataFrame) -> DataFrame:
         """Pair each row with every period that covers its ``event_date``.
 

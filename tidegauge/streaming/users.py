@@ -20,6 +20,7 @@ from tidegauge.operators.frames import sum_by, union_all
 from tidegauge.operators.joins import Registry
 from tidegauge.operators.significance import weighted_welch_ttest
 from tidegauge.operators.units import ARM, EXPERIMENT, IN_EITHER_ARM, UNIT
+from tidegauge.session import materialize
 from tidegauge.sources import schemas
 from tidegauge.sources.ledger import Ledger, Tally, signed
 from tidegauge.sources.readers import Source, scan, scan_stream
@@ -63,11 +64,10 @@ def follow_experiments(
     registry = Registry.measure(scan(spark, experiments, schemas.EXPERIMENTS))
 
     def add_batch(ledger: Ledger, batch: DataFrame) -> None:
-        in_periods = batch.where(registry.covers(F.col("event_date")))
-        unit_days = sum_by(in_periods, ["event_date", "exp_group", "user_id"], ["likes", "views"])
-        changes = ledger.add(_UNITS, registry.match(unit_days).where(IN_EITHER_ARM))
+        visits = materialize(sum_by(batch, ["event_date", "exp_group", "user_id"], ["likes", "views", "feed_rows"]))
+        changes = ledger.add(_UNITS, registry.match(visits).where(IN_EITHER_ARM))
         ledger.add(_COUNT_PAIRS, signed(changes, count="units"))
-        days = sum_by(batch, ["event_date"], ["feed_rows"])
+        days = sum_by(visits, ["event_date"], ["feed_rows"])
         ledger.add(_ROWS_SEEN, union_all([days, registry.match(days)]))
 
     def refresh(ledger: Ledger) -> None:
