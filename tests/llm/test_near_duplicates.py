@@ -1,7 +1,6 @@
 """Groups of near copies, against a comparison of all pairs."""
 
 import random
-import re
 from collections import Counter
 from itertools import combinations
 
@@ -152,7 +151,8 @@ def test_odd_rows_the_exact_threshold_and_clashing_columns(spark):
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     dropped = drop_near_duplicates(with_clutter(documents(spark, odd_rows()), "kept"))
-    assert len(re.findall(r"Exchange hashpartitioning\(.*xxhash64\(text", plan_of(dropped))) == 1
+    above_the_documents = plan_of(dropped).partition("Scan")[0]
+    assert above_the_documents.count("Exchange hashpartitioning") == 1
     kept = records(dropped)
     verdicts = (verdict for *_, verdict in groups_by_brute_force(odd_rows(), 5))
     expected = {row for row, verdict in zip(odd_rows(), verdicts) if verdict}

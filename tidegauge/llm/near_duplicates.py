@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.batches import as_lists, bounds_of
-from tidegauge.llm.columns import ROW_KEY, batch_function, row_key, text_of, unused_name, with_fields, with_findings
+from tidegauge.llm.columns import ROW_KEY, batch_function, row_key, text_of, unused_name, with_fields
 from tidegauge.llm.components import connected_components, relabel
 from tidegauge.llm.minhash import Similarity
 from tidegauge.llm.runtime import prepare_workers, settle
@@ -72,13 +72,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, one stays, and always the same one.
     """
-    is_copy, rank = unused_name(), unused_name()
-    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select(*ROW_KEY, F.lit(True).alias(is_copy))
-    other_columns = F.to_json(F.struct("*").dropFields("text"))
-    first_of_equals = F.row_number().over(Window.partitionBy(F.struct(*row_key())).orderBy(other_columns))
-    distinct = docs.withColumn(rank, first_of_equals).where(F.col(rank) == 1)
-    marked = with_findings(distinct, settle(copies.distinct()), [is_copy])
-    return marked.where(F.col(is_copy).isNull()).drop(is_copy, rank)
+    key, rank = unused_name(), unused_name()
+    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select(F.struct(*ROW_KEY).alias(key))
+    # With the key as a column, the window and the join share one shuffle of the texts.
+    keyed = docs.withColumn(key, F.struct(*row_key()))
+    among_equals = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
+    distinct = keyed.withColumn(rank, F.row_number().over(among_equals)).where(F.col(rank) == 1)
+    return distinct.join(settle(copies.distinct()), key, "anti").drop(key, rank)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
