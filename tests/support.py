@@ -80,10 +80,10 @@ def sql_records(folder: str | Path, statement: str) -> list[dict]:
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """How many rows each stage of the block wrote to a shuffle, read afterwards from an event log in ``folder``."""
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[dict[int, list[dict]]]:
+    """The metrics of the tasks of each stage of the block, read afterwards from an event log in ``folder``."""
     folder.mkdir()
-    jvm, context, by_stage = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    jvm, context, by_stage = spark._jvm, spark.sparkContext._jsc.sc(), {}
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     arguments = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments)
@@ -98,7 +98,17 @@ def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         log.stop()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if "Task Metrics" in event:
-            by_stage[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            by_stage.setdefault(event["Stage ID"], []).append(event["Task Metrics"])
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """How many rows each stage of the block wrote to a shuffle; see ``task_metrics``."""
+    by_stage = Counter()
+    with task_metrics(spark, folder) as stages:
+        yield by_stage
+    for stage, tasks in stages.items():
+        by_stage[stage] = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
 def _comparable(value: object) -> object:
