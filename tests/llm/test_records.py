@@ -1,5 +1,6 @@
 """Token records, against the tokenizers library and a reader that knows only the format."""
 
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -13,8 +14,9 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import AWKWARD_TEXTS, SPACES_AND_SIGNS, documents, prose, stored, text, with_clutter
 from tests.support import records
 from tidegauge.llm import queries
+from tidegauge.llm.checksums import crc32c
 from tidegauge.llm.library_tokenizer import LibraryTokenizer
-from tidegauge.llm.records import CorruptRecord, frame, read_token_records, unframe, write_token_records
+from tidegauge.llm.records import frame, read_token_records, unframe, write_token_records
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +36,15 @@ def encoders(request):
     return LibraryTokenizer(path), plain_encoder(path)
 
 
-def read_sequentially(folder):
+def java_crc32c(spark, content):
+    checksum = spark._jvm.java.util.zip.CRC32C()
+    checksum.update(content, 0, len(content))
+    return checksum.getValue()
+
+
+def read_sequentially(spark, folder):
     def masked(content):
-        crc = zlib.crc32(content)
+        crc = java_crc32c(spark, content)
         return (crc // 2**15 + crc % 2**15 * 2**17 + 0xA282EAD8) % 2**32
 
     for file in sorted((folder / "records").iterdir()):
@@ -56,14 +64,19 @@ def test_batches_are_encoded_as_whole_texts_would_be(encoders, texts):
     assert batched.encode(pa.array(texts)).to_pylist() == list(map(plain, texts))
 
 
+def test_checksums_equal_the_standard_check_value_and_those_of_java(spark):
+    assert crc32c([b"123456789"]).tolist() == [0xE3069283] and crc32c([]).tolist() == []
+    strings = [random.Random(size).randbytes(size) for size in (*range(260), 4092, 4093, 1_000_003)] + [bytes(500)]
+    assert crc32c(strings).tolist() == [java_crc32c(spark, string) for string in strings]
+
+
 def test_any_damaged_or_missing_byte_is_noticed():
-    record = frame(b"payload")
-    assert unframe(record) == b"payload" and unframe(frame(b"")) == b""
+    record, empty = frame([b"payload", b""])
+    assert unframe([record, empty]) == [b"payload", b""]
     for place in range(len(record)):
         # Deliberately corrupted copies of a made-up record.
-        for damaged in (record[:place], record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :]):
-            with pytest.raises(CorruptRecord):
-                unframe(damaged)
+        cut, flipped = record[:place], record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :]
+        assert unframe([cut, record, flipped]) == [None, b"payload", None]
 
 
 @pytest.mark.parametrize("end_id", [2, 70_000])
@@ -77,7 +90,7 @@ def test_odd_rows_are_stored_in_order_and_read_back(spark, tmp_path, tokenizer_f
         ([*encode(content), end_id], doc_id) for doc_id, content in rows
     )
     assert [row["start"] for row in found] == [0, *accumulate(len(row["ids"]) for row in found[:-1])]
-    assert list(read_sequentially(folder)) == [row["ids"] for row in found]
+    assert list(read_sequentially(spark, folder)) == [row["ids"] for row in found]
 
 
 @pytest.fixture
@@ -109,7 +122,7 @@ def test_a_stray_file_is_ignored_but_a_damaged_one_fails_the_read(spark, written
 
 def test_an_empty_table_gives_no_records(spark, tmp_path, tokenizer_file):
     write_token_records(documents(spark, []), str(tmp_path), tokenizer_file, 2)
-    assert records(read_token_records(spark, str(tmp_path))) == list(read_sequentially(tmp_path)) == []
+    assert records(read_token_records(spark, str(tmp_path))) == list(read_sequentially(spark, tmp_path)) == []
 
 
 def test_the_report_matches_the_library(spark, sample_tables, tokenizer_file):

@@ -5,8 +5,8 @@ all little-endian::
 
     uint64 length | uint32 masked CRC of the length | ids, `length` bytes | uint32 masked CRC of the ids
 
-Ids take two bytes in files named ``*.u2`` and four in ``*.u4``. The CRC is zlib's CRC-32. It is masked so that data
-which holds its own checksums cannot pass by accident.
+Ids take two bytes in files named ``*.u2`` and four in ``*.u4``. The CRC is CRC-32C, masked so that data which holds
+its own checksums cannot pass by accident. This is the framing of TFRecord files.
 
 Every task attempt writes a file of a new name, and Spark commits the index rows of one attempt per shard. A lost
 executor can thus leave a stray file, but nothing that the index leads to.
@@ -16,8 +16,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.batches import as_bytes, as_lists, bounds_of, pack, run_starts
+from tidegauge.llm.checksums import crc32c
 from tidegauge.llm.columns import ROW_KEY, row_key, text_of
 from tidegauge.llm.library_tokenizer import LibraryTokenizer
 from tidegauge.llm.runtime import BATCH_BYTES, prepare_workers
@@ -37,7 +37,7 @@ from tidegauge.sources.folders import Location
 
 _LENGTH, _CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
 _HEADER_BYTES = _LENGTH.size + _CHECKSUM.size
-_MASK_DELTA = 0xA282EAD8
+_MASK_DELTA = np.uint32(0xA282EAD8)
 _INDEX = "doc_id long, shard int, file string, offset long, n_bytes long, start_in_shard long, n_tokens long"
 
 
@@ -45,24 +45,22 @@ class CorruptRecord(ValueError):
     """A record does not agree with its length or checksums."""
 
 
-def masked_checksum(content: bytes) -> bytes:
-    """The CRC-32 of ``content``, rotated right by 15 bits and offset by a constant."""
-    crc = zlib.crc32(content)
-    return _CHECKSUM.pack(((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF)
+def masked_checksums(contents: Sequence[bytes]) -> list[bytes]:
+    """The CRC-32C of each string, rotated right by 15 bits and offset by a constant."""
+    crcs = crc32c(contents)
+    return list(map(_CHECKSUM.pack, ((crcs >> 15 | crcs << 17) + _MASK_DELTA).tolist()))
 
 
-def frame(payload: bytes) -> bytes:
-    """The record that holds ``payload``."""
-    length = _LENGTH.pack(len(payload))
-    return b"".join([length, masked_checksum(length), payload, masked_checksum(payload)])
+def frame(payloads: Sequence[bytes]) -> list[bytes]:
+    """The record that holds each payload."""
+    lengths = [_LENGTH.pack(len(payload)) for payload in payloads]
+    return list(map(b"".join, zip(lengths, masked_checksums(lengths), payloads, masked_checksums(payloads))))
 
 
-def unframe(record: bytes, where: str = "record") -> bytes:
-    """The payload of a record. Raises ``CorruptRecord`` unless the length and both checksums fit."""
-    payload = record[_HEADER_BYTES : -_CHECKSUM.size]
-    if frame(payload) != record:
-        raise CorruptRecord(f"{where}: the length or a checksum does not fit")
-    return payload
+def unframe(records: Sequence[bytes]) -> list[bytes | None]:
+    """The payload of each record; None unless its length and both checksums fit."""
+    payloads = [record[_HEADER_BYTES : -_CHECKSUM.size] for record in records]
+    return [payload if again == record else None for payload, again, record in zip(payloads, frame(payloads), records)]
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -104,7 +102,7 @@ def _write_shard(
             n_tokens = ids.value_lengths().to_numpy().astype(np.int64) + 1
             ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id).astype(f"<{id_type}")
             starts = bounds_of(n_tokens)
-            records = list(map(frame, as_bytes(pack(ended, starts))))
+            records = frame(as_bytes(pack(ended, starts)))
             file.write(b"".join(records))
             offsets = bounds_of(list(map(len, records)))
             yield pa.record_batch(
@@ -161,13 +159,16 @@ def _fetch(file_system: FileSystem, folder: str, entries: pa.RecordBatch) -> lis
     files = entries["file"].dictionary_encode()
     numbers, offsets, sizes = files.indices.to_numpy(), entries["offset"].to_numpy(), entries["n_bytes"].to_numpy()
     stored_order = np.lexsort((offsets, numbers))
-    sequences = [None] * len(entries)
+    records = [b""] * len(entries)
     for name, rows in zip(files.dictionary.to_pylist(), np.split(stored_order, run_starts(numbers[stored_order])[1:])):
         with file_system.open_input_file(f"{folder}/{name}") as file:
             for neighbours in np.split(rows, run_starts(offsets[rows] - bounds_of(sizes[rows])[:-1])[1:]):
                 first = offsets[neighbours[0]]
                 content = file.read_at(sizes[neighbours].sum(), first)
                 for row in neighbours:
-                    record = content[offsets[row] - first : offsets[row] - first + sizes[row]]
-                    sequences[row] = np.frombuffer(unframe(record, f"{name} at {offsets[row]}"), f"<{name[-2:]}")
-    return sequences
+                    records[row] = content[offsets[row] - first : offsets[row] - first + sizes[row]]
+    names, payloads = entries["file"].to_pylist(), unframe(records)
+    if None in payloads:
+        row = payloads.index(None)
+        raise CorruptRecord(f"{names[row]} at {offsets[row]}: the length or a checksum does not fit")
+    return [np.frombuffer(payload, f"<{name[-2:]}") for name, payload in zip(names, payloads)]
