@@ -55,10 +55,26 @@ def test_the_filter_loses_nothing_and_the_edits_are_exact(monkeypatch, tolerance
         copy = edited(item, draw.randrange(len(item) // 5 + 1), draw, kinds)
         texts.append(noise(draw.choice([0, 70])) + copy + noise(draw.choice([0, 33])))
     expected = [list(leaks_by_brute_force(content, items, tolerance)) for content in texts]
-    assert PassageIndex(items, tolerance).search(texts).to_pylist() == expected
+    index = PassageIndex(items, tolerance)
+    found = index.search(texts).to_pylist()
+    assert index.search(texts[::-1]).to_pylist() == found[::-1]
+    for content, leaks in zip(texts, found):
+        for leak in leaks:
+            span = content[leak.pop("start") : leak.pop("end")]
+            assert abs(len(span) - leak["passage_chars"]) <= leak["edits"]
+            assert list(leaks_by_brute_force(span, [items[leak["item_id"]]], tolerance)) == [leak]
+    assert found == expected
     assert any(expected) and not all(expected)
 
 
+def test_a_span_points_at_the_first_occurrence_in_the_text_as_it_was_written():
+    item, written = "welche strasse führt zum grossen fluss", "Welche  Straße -- führt\nzum GROßEN Fluß"
+    texts = [written, f"Maße 🙂 ﬁ İ: «{written}?» Noch einmal: {item}"]
+    found = PassageIndex([(1, item)], Tolerance()).search(texts).to_pylist()
+    spans = [(leak["start"], leak["end"]) for (leak,) in found]
+    assert spans == [(content.index(written), content.index(written) + len(written)) for content in texts]
+
+
 def test_a_passage_is_not_pieced_together_from_two_texts():
     item = text(prose(1, 20))
     assert PassageIndex([(1, item)], Tolerance()).search([item[:70], item[70:]]).to_pylist() == [[], []]

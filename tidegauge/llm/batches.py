@@ -62,18 +62,29 @@ def _folding(categories: str) -> np.ndarray:
     return table
 
 
+def _fold(text: str, categories: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = _folding(categories).take(np.frombuffer(f" {text.casefold()} ".encode("utf-32-le"), np.uint32))
+    kept = codes != SPACE
+    kept[1:] |= kept[:-1].copy()
+    kept[0] = True
+    return codes, kept
+
+
 def fold_characters(text: str, categories: str) -> np.ndarray:
     """The case-folded code points in the given Unicode categories, with one space for each run of any others.
 
     The result starts and ends with a space.
     """
-    codes = _folding(categories).take(np.frombuffer(f" {text.casefold()} ".encode("utf-32-le"), np.uint32))
-    kept = codes != SPACE
-    kept[1:] |= kept[:-1].copy()
-    kept[0] = True
+    codes, kept = _fold(text, categories)
     return codes[kept]
 
 
+def folded_from(text: str, categories: str) -> np.ndarray:
+    """The place in ``text`` from which each entry of ``fold_characters`` comes. One place can give several."""
+    widths = np.fromiter(map(len, map(str.casefold, f" {text} ")), np.int8)
+    return np.repeat(np.arange(-1, len(text) + 1, dtype=np.int32), widths)[_fold(text, categories)[1]]
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts."""
     changed = np.zeros(len(keys[0]), bool)

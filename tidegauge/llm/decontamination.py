@@ -18,12 +18,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.batches import as_lists, bounds_of, fold_characters, gram_hashes, ranges, run_starts, tally
+from tidegauge.llm.batches import (
+    as_lists,
+    bounds_of,
+    fold_characters,
+    folded_from,
+    gram_hashes,
+    ranges,
+    run_starts,
+    tally,
+)
 from tidegauge.llm.columns import ROW_KEY, batch_function, row_key, spark_type, text_of, with_findings
 from tidegauge.llm.runtime import prepare_workers, settle
 from tidegauge.operators.frames import union_all
 
-_LEAK = pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "passage_chars": pa.int32()})
+_LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(["edits", "passage_chars", "start", "end"], pa.int32())})
+# The Unicode categories that are compared: letters, marks and numbers.
+_COMPARED = "LMN"
 # These bound the arrays that one step of a search holds.
 _CHARS_AT_ONCE, _HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 16, 1 << 21, 1 << 11
 
@@ -66,7 +77,7 @@ class Tolerance:
 
 def normalize(text: str) -> np.ndarray:
     """The code points by which a text is compared."""
-    return fold_characters(text, "LMN")[1:-1]
+    return fold_characters(text, _COMPARED)[1:-1]
 
 
 class PassageIndex:
@@ -97,22 +108,24 @@ class PassageIndex:
         self._slot_start, self._slot_used = bounds_of(in_slot).astype(np.int32), in_slot > 0
 
     def search(self, texts: Sequence[str]) -> pa.ListArray:
-        """For each text, the items that it leaks, each with the edits and the length of its closest passage."""
+        """For each text, the items that it leaks, each with the edits, length and place of its closest passage."""
         # Gaps that match nothing, and are wider than a band is long, keep the texts apart.
         gap = np.zeros(self._reach + 2 * self._strip, np.uint32)
         parts = [part for text in texts for part in (gap, normalize(text))]
-        characters, text_ends = np.concatenate([*parts, gap]), bounds_of(list(map(len, parts)))[2::2]
+        characters, part_bounds = np.concatenate([*parts, gap]), bounds_of(list(map(len, parts)))
         passage, diagonal = np.hstack(list(self._bands(characters, 0, len(characters))))
-        edits = np.zeros(len(passage), np.int32)
+        aligned = np.zeros((len(passage), 3), np.int64)
         for some in (slice(first, first + _BANDS_AT_ONCE) for first in range(0, len(passage), _BANDS_AT_ONCE)):
-            edits[some] = self._align(characters, passage[some], diagonal[some])
-        found = edits <= self._budget[passage]
-        text, edits = np.searchsorted(text_ends, diagonal[found]), edits[found]
+            aligned[some] = self._align(characters, passage[some], diagonal[some])
+        found = aligned[:, 0] <= self._budget[passage]
+        text, (edits, start, end) = np.searchsorted(part_bounds[2::2], diagonal[found]), aligned[found].T
         item, length = self._item[passage[found]], self._length[passage[found]]
-        order = np.lexsort((-length, edits, item, text))
+        order = np.lexsort((end, start, -length, edits, item, text))
         best = order[run_starts(text[order], item[order])]
-        leaks = pa.StructArray.from_arrays([self._item_ids.take(item[best]), edits[best], length[best]], type=_LEAK)
-        return as_lists(leaks, np.searchsorted(text[best], np.arange(len(texts) + 1)))
+        bounds = np.searchsorted(text[best], np.arange(len(texts) + 1))
+        spans = _as_written(texts, np.stack([start[best], end[best]]) - part_bounds[1::2][text[best]], bounds)
+        fields = [self._item_ids.take(item[best]), edits[best].astype(np.int32), length[best], *spans]
+        return as_lists(pa.StructArray.from_arrays(fields, type=_LEAK), bounds)
 
     def _bands(self, characters: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
         """The passages and first diagonals of bands that may hold an occurrence which begins in ``start:end``."""
@@ -145,23 +158,38 @@ class PassageIndex:
         return bands >> 32, (bands & 0xFFFFFFFF) * self._strip - self._reach
 
     def _align(self, characters: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """The fewest edits with which each passage occurs within its band; over the budget if there is no such way."""
-        edits = np.full(len(passage), self._strip, np.int32)
-        across = np.arange(2 * self._strip, dtype=np.int32)
-        alive, costs = np.arange(len(passage)), np.zeros((len(passage), len(across)), np.int32)
+        """A row per band: the fewest edits with which its passage occurs in it, and where the first such occurrence
+        starts and ends. The edits are over the budget if there is none.
+        """
+        aligned = np.full((len(passage), 3), self._strip)
+        # An edit costs as much as the band is wide, so a cost's remainder can hold the diagonal on which it began.
+        edit = np.int32(2 * self._strip)
+        across = np.arange(edit, dtype=np.int32)
+        alive, costs = np.arange(len(passage)), np.tile(across, (len(passage), 1))
         for row in range(self._length[passage].max()):
             own = passage[alive]
             facing = characters.take(diagonal[alive, None] + row + across, mode="clip")
-            below = costs + (facing != self._characters[self._start[own] + row, None])
-            np.minimum(below[:, :-1], costs[:, 1:] + 1, out=below[:, :-1])
-            costs = np.minimum.accumulate(below - across, axis=1) + across
-            fewest, finished = costs.min(axis=1), self._length[own] == row + 1
-            edits[alive[finished]] = fewest[finished]
+            below = costs + edit * (facing != self._characters[self._start[own] + row, None])
+            np.minimum(below[:, :-1], costs[:, 1:] + edit, out=below[:, :-1])
+            costs = np.minimum.accumulate(below - edit * across, axis=1) + edit * across
+            (fewest, began), finished = np.divmod(costs.min(axis=1), edit), self._length[own] == row + 1
+            if len(done := alive[finished]):
+                end = diagonal[done] + row + 1 + costs[finished].argmin(axis=1)
+                aligned[done] = np.column_stack([fewest[finished], diagonal[done] + began[finished], end])
             going_on = ~finished & (fewest <= self._budget[own])
             alive, costs = alive[going_on], costs[going_on]
             if not len(alive):
                 break
-        return edits
+        return aligned
+
+
+def _as_written(texts: Sequence[str], spans: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Turn starts and ends in normalized texts into those in the originals. Text ``i`` has ``bounds[i:i + 2]``."""
+    written = np.zeros(spans.shape, np.int32)
+    for number in np.flatnonzero(np.diff(bounds)):
+        own, places = slice(*bounds[number : number + 2]), folded_from(texts[number], _COMPARED)[1:-1]
+        written[:, own] = places.take(spans[0, own], mode="clip"), places.take(spans[1, own] - 1, mode="clip") + 1
+    return written
 
 
 def with_leaks(
@@ -169,10 +197,11 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) of which a passage occurs in a row's ``text``.
 
-    Each entry has the ``item_id``, and the ``edits`` and ``passage_chars`` of the item's closest passage, the longest
-    of equally close ones. Entries are sorted. A null or empty text, or an empty benchmark, gives none. Texts and items
-    may have any length. Repeated items count once, and one without an id is reported with a null. Every row is kept,
-    repeated ones too, and a column named ``leaks`` is replaced. An empty table stays empty.
+    Each entry has the ``item_id``, and the ``edits``, ``passage_chars``, ``start`` and exclusive ``end`` (in code
+    points of the text, from 0) of the item's closest passage: the longest of equally close ones, then the first.
+    Entries are sorted. A null or empty text, or an empty benchmark, gives none. Texts and items may have any length.
+    Repeated items count once, and one without an id is reported with a null. Every row is kept, repeated ones too, and
+    a column named ``leaks`` is replaced. An empty table stays empty.
 
     Args:
         block_chars: The benchmark is indexed and broadcast in blocks of about this size, each of which takes some 50 MB
