@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -18,6 +20,9 @@ from tidegauge.sources.folders import Location
 BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_EXCLUDED_RULES_SETTING = "spark.sql.adaptive.optimizer.excludedRules"
+# Ends a query as soon as one side of a join is empty, and leaves the other side's stages running.
+_EARLY_END_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _lock = Lock()
@@ -46,18 +51,32 @@ def _zipped_library() -> bytes:
     return content.getvalue()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting for a block. Of threads that ask for the same value, only the first puts the old one back."""
+    with _lock:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _lock:
+            if before is None:
+                spark.conf.unset(name)
+            elif before != value:
+                spark.conf.set(name, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and let Spark release the shuffles that led to them at once.
 
-    Without this, every shuffle of a job with many steps stays on disk until the JVM happens to collect garbage.
+    Without this, every shuffle of a job with many steps stays on disk until the JVM happens to collect garbage. All
+    stages are awaited, since one that lost its input would make Spark distrust all shuffle files of that executor.
     """
-    settings = rows.sparkSession.conf
-    with _lock:
-        before = settings.get(_CLEANUP_SETTING)
-        settings.set(_CLEANUP_SETTING, "true")
-        try:
-            # A DataFrame reads the setting when it is made.
-            rows = rows.select("*")
-        finally:
-            settings.set(_CLEANUP_SETTING, before)
-    return materialize(rows)
+    spark = rows.sparkSession
+    with _setting(spark, _CLEANUP_SETTING, "true"):
+        # A DataFrame reads the setting when it is made.
+        rows = rows.select("*")
+    rules = {*filter(None, (spark.conf.get(_EXCLUDED_RULES_SETTING, None) or "").split(",")), _EARLY_END_RULE}
+    with _setting(spark, _EXCLUDED_RULES_SETTING, ",".join(sorted(rules))):
+        return materialize(rows)
