@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.columns import let, unused_name, words_of
+from tidegauge.operators.frames import task_count
 
 _LARGEST_HASH = 2**63 - 1
+# The largest limit on a rank that Spark applies before the shuffle. Beyond it, groups are trimmed in salted parts.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,16 @@ class BottomK:
 
         Each task passes on only its ``k`` smallest hashes per group, so a group may hold any share of the rows.
         """
-        rank = unused_name()
+        spark, rank = rows.sparkSession, unused_name()
+
+        def bottom(hashes: DataFrame, *keys: Column | str) -> DataFrame:
+            in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(sketch))
+            return hashes.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) <= self.k)
+
         hashes = rows.select(*by, F.explode_outer(sketch).alias(sketch)).distinct()
-        ranked = hashes.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(F.asc_nulls_last(sketch))))
-        return ranked.where(F.col(rank) <= self.k).groupBy(*by).agg(F.sort_array(F.collect_list(sketch)).alias(sketch))
+        if self.k > int(spark.conf.get(_EARLY_LIMIT_SETTING)):
+            hashes = bottom(hashes, *by, F.pmod(sketch, task_count(spark)))
+        return bottom(hashes, *by).groupBy(*by).agg(F.sort_array(F.collect_list(sketch)).alias(sketch))
 
     def distinct_count(self, sketch: Column | str) -> Column:
         """The estimated number of distinct shingles, with a relative standard error of ``1 / sqrt(k - 2)``."""
