@@ -54,7 +54,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     merged = connected_components(bridges.selectExpr("component_a AS a", "component_b AS b").distinct())
 
     grouped = relabel(relabel(candidates.withColumn("component", F.col("node")), components), merged)
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("first_near"))
+    # Spark splits the hot key of a join only if neither side is aggregated in the join's own stage.
+    smallest = settle(grouped.groupBy("component").agg(F.min("doc_id").alias("first_near")))
     grouped = settle(grouped.join(smallest, "component").select("digest", "first_near"))
     firsts = nodes.select("digest", F.col("doc_id").alias("first_equal")).join(grouped, "digest", "left")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_near", "first_equal", "doc_id"))
