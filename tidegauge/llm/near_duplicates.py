@@ -24,6 +24,7 @@ from tidegauge.llm.columns import ROW_KEY, batch_function, row_key, text_of, unu
 from tidegauge.llm.components import connected_components, relabel
 from tidegauge.llm.minhash import Similarity
 from tidegauge.llm.runtime import prepare_workers, settle
+from tidegauge.operators.frames import task_count
 
 _HASHES = pa.list_(pa.int64())
 _SIGNED = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": _HASHES})
@@ -39,10 +40,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(*row_key(), text_of().alias("text"))
-    signed = settle(_sign(texts, similarity))
-    nodes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
-    nodes = nodes.agg(F.min(F.struct(*ROW_KEY, "n_shingles", "buckets")).alias("first")).select("digest", "first.*")
-    nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()))
+    # Exact copies compress too well for Spark to notice their skew, so they get their answer back under a salt.
+    signed = settle(_sign(texts, similarity).withColumn("salt", F.spark_partition_id() % task_count(docs.sparkSession)))
+    nodes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min(F.struct(*ROW_KEY, "n_shingles", "buckets")).alias("first"), F.collect_set("salt").alias("salts")
+    )
+    nodes = settle(nodes.select("digest", "salts", "first.*", F.monotonically_increasing_id().alias("node")))
 
     members = settle(_shared_buckets(nodes))
     candidates = settle(nodes.join(members, "node", "semi").select("node", "digest", *ROW_KEY))
@@ -57,9 +60,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     # Spark splits the hot key of a join only if neither side is aggregated in the join's own stage.
     smallest = settle(grouped.groupBy("component").agg(F.min("doc_id").alias("first_near")))
     grouped = settle(grouped.join(smallest, "component").select("digest", "first_near"))
-    firsts = nodes.select("digest", F.col("doc_id").alias("first_equal")).join(grouped, "digest", "left")
+    firsts = nodes.selectExpr("digest", "doc_id AS first_equal", "salts").join(grouped, "digest", "left")
+    firsts = firsts.withColumn("salt", F.explode("salts")).drop("salts")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first_near", "first_equal", "doc_id"))
-    return signed.join(settle(firsts), "digest", "left").select(
+    return signed.join(settle(firsts), ["digest", "salt"], "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
