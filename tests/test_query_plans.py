@@ -8,10 +8,11 @@ import pytest
 from tidegauge.operators.contests import contest_registry
 from tidegauge.operators.kpis import kpi_report
 from tidegauge.operators.sketches import audience_sketches
+from tidegauge.operators.slices import daily_slices
 from tidegauge.periods import DateRange, covering_ranges
 from tidegauge.plans.catalog import QUERIES
 from tidegauge.plans.settings import RUN_DATE
-from tidegauge.sources.dataset import read_feed, read_table
+from tidegauge.sources.dataset import read_feed, read_logs, read_table
 
 ONE_PASS_QUERIES = (
     "segment_metric_series",
@@ -64,6 +65,11 @@ def test_audience_sketches_shuffle_no_users(spark, awkward_tables, capsys):
     assert "partial_hll_sketch_agg" in plan and not re.search(r"hashpartitioning\([^)]*user_id", plan)
 
 
+def test_slices_read_each_log_once(spark, awkward_tables, capsys):
+    plan = executed_plan(daily_slices(*read_logs(spark, awkward_tables)), capsys)
+    assert plan.partition("== Initial Plan ==")[0].count("Scan parquet") == 2
+
+
 @pytest.mark.parametrize("name", ONE_PASS_QUERIES)
 def test_the_feed_is_read_once_and_nothing_is_left_to_one_task(spark, awkward_tables, capsys, name):
     plan = executed_plan(QUERIES[name](spark, awkward_tables), capsys)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.operators.events import app_events, feed_events, message_events
+from tidegauge.operators.events import feed_events, message_events
 from tidegauge.operators.frames import sum_by, union_all
 
 USER_DAY = ("event_date", "user_id")
@@ -42,13 +42,15 @@ def messages_received(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def credit_pairs(pairs: DataFrame) -> DataFrame:
+def credit_pairs(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two rows for each row of ``messages`` and ``pairs`` per day, sender and receiver: one credited to each of them.
 
-    Distinct correspondents thereby become a plain sum, so an account that everybody writes to is no hot key.
+    Distinct correspondents thereby become a plain sum, so an account that everybody writes to is no hot key. Both
+    rows get the columns in ``keep``.
     """
     return pairs.selectExpr(
         "event_date",
+        *keep,
         f"""stack(2,
             user_id, if(receiver_id IS NULL, 0L, messages), if(receiver_id IS NULL, 0L, pairs), 0L, 0L,
             receiver_id, 0L, 0L, messages, pairs
@@ -56,13 +58,19 @@ def credit_pairs(pairs: DataFrame) -> DataFrame:
     ).where("user_id IS NOT NULL")
 
 
-def _correspondence(events: DataFrame) -> DataFrame:
-    return credit_pairs(sum_by(events.where("messages > 0"), PAIR, ["messages"]).selectExpr("*", "1L AS pairs"))
-
-
 def user_message_activity(messages: DataFrame) -> DataFrame:
     """Messages and distinct correspondents, sent and received, per day and user."""
-    return sum_by(_correspondence(message_events(messages)), USER_DAY, MESSAGE_MEASURES)
+    pairs = sum_by(message_events(messages), PAIR, ["messages"]).selectExpr("*", "1L AS pairs")
+    return sum_by(credit_pairs(pairs), USER_DAY, MESSAGE_MEASURES)
+
+
+def _message_parts(messages: DataFrame) -> DataFrame:
+    """The messenger's parts of user-days, from one scan: the credits of each pair, and each profile of each sender."""
+    grouped = message_events(messages).groupingSets([PAIR, (*USER_DAY, *PROFILE)], *PAIR, *PROFILE)
+    # A profile's row has no receiver, so it is credited with nothing. A pair's row has no time, so it sets no profile.
+    latest = F.when(F.grouping("receiver_id") == 1, F.max("time"))
+    summed = grouped.agg(F.count("*").alias("messages"), latest.alias("time")).selectExpr("*", "1L AS pairs")
+    return credit_pairs(summed, keep=[*PROFILE, "time"])
 
 
 def merge_user_days(parts: DataFrame) -> DataFrame:
@@ -80,18 +88,13 @@ def merge_user_days(parts: DataFrame) -> DataFrame:
     )
 
 
-def user_days(events: DataFrame) -> DataFrame:
+def user_daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """A row per day and user who acted or received a message, with one profile and the six measures.
 
     The profile is that of the user's latest own row; ties take the greatest gender, age and os. A user who only
     received has none.
     """
-    return merge_user_days(union_all([events.select(*OWN_ACTIVITY), _correspondence(events)])).drop("time")
-
-
-def user_daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The user-day fact table of both logs; see ``user_days``."""
-    return user_days(app_events(feed, messages))
+    return merge_user_days(union_all([feed_events(feed).select(*OWN_ACTIVITY), _message_parts(messages)])).drop("time")
 
 
 def legacy_user_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
