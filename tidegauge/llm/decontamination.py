@@ -4,6 +4,9 @@ If a passage of ``m`` characters occurs with at most ``k`` edits, then at least
 survive, all within ``k + 1`` neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals, wide
 enough for one of them to hold any such occurrence. Bands that reach the bound are verified by an alignment within the
 band, so the filter loses nothing and its false alarms cost only time.
+
+Most hits come from a few common q-grams. Each passage leaves its commonest out of the index and lowers its bound by
+as many, which loses nothing either.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,8 @@ _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(["edits", "passage_cha
 _COMPARED = "LMN"
 # These bound the arrays that one step of a search holds.
 _CHARS_AT_ONCE, _HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 16, 1 << 21, 1 << 11
+# Bands that are over their budget are given up after each this many characters of their passages.
+_ROWS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,9 @@ class PassageIndex:
         self._item = np.array([number for number, _ in numbered], np.int64)
         self._length = np.array([len(passage) for _, passage in numbered], np.int32)
         self._budget = np.array([tolerance.budget(length) for length in self._length.tolist()], np.int32)
-        self._needed = self._length + 1 - self._q * (self._budget + 1)
+        surviving = self._length + 1 - self._q * (self._budget + 1)
+        left_out = surviving // 3
+        self._needed = surviving - left_out
         self._characters = np.concatenate([np.zeros(0, np.uint32), *(passage for _, passage in numbered)])
         self._start = bounds_of(self._length)[:-1]
         # A band is two strips of diagonals, and a new one begins at every strip.
@@ -100,8 +108,11 @@ class PassageIndex:
         n_grams = self._length - self._q + 1
         places = ranges(self._start, n_grams)
         grams = gram_hashes(self._characters.astype(np.uint64), self._q)[places]
-        order = np.argsort(grams)
-        self._gram, self._passage = grams[order], np.repeat(np.arange(len(numbered)), n_grams)[order]
+        passage, (distinct, occurrences) = np.repeat(np.arange(len(numbered)), n_grams), tally(grams)
+        rarest_first = np.lexsort((occurrences[np.searchsorted(distinct, grams)], passage))
+        indexed = rarest_first[ranges(bounds_of(n_grams)[:-1], n_grams - left_out)]
+        order = indexed[np.argsort(grams[indexed])]
+        self._gram, self._passage = grams[order], passage[order]
         self._offset = places[order] - self._start[self._passage]
         self._shift = 64 - (16 * len(grams) + 1).bit_length()
         in_slot = np.bincount((self._gram >> self._shift).view(np.int64), minlength=1 << (64 - self._shift))
@@ -163,24 +174,31 @@ class PassageIndex:
         """
         aligned = np.full((len(passage), 3), self._strip)
         # An edit costs as much as the band is wide, so a cost's remainder can hold the diagonal on which it began.
-        edit = np.int32(2 * self._strip)
-        across = np.arange(edit, dtype=np.int32)
-        alive, costs = np.arange(len(passage)), np.tile(across, (len(passage), 1))
-        for row in range(self._length[passage].max()):
-            own = passage[alive]
-            facing = characters.take(diagonal[alive, None] + row + across, mode="clip")
-            below = costs + edit * (facing != self._characters[self._start[own] + row, None])
-            np.minimum(below[:, :-1], costs[:, 1:] + edit, out=below[:, :-1])
-            costs = np.minimum.accumulate(below - edit * across, axis=1) + edit * across
-            (fewest, began), finished = np.divmod(costs.min(axis=1), edit), self._length[own] == row + 1
-            if len(done := alive[finished]):
-                end = diagonal[done] + row + 1 + costs[finished].argmin(axis=1)
-                aligned[done] = np.column_stack([fewest[finished], diagonal[done] + began[finished], end])
-            going_on = ~finished & (fewest <= self._budget[own])
-            alive, costs = alive[going_on], costs[going_on]
+        width = 2 * self._strip
+        alive, costs = np.arange(len(passage)), np.tile(np.arange(width, dtype=np.int32)[:, None], len(passage))
+        for first in count(0, _ROWS_AT_ONCE):
+            own, ahead = passage[alive], np.arange(first, first + _ROWS_AT_ONCE + width)[:, None]
+            facing, left = characters.take(diagonal[alive] + ahead, mode="clip"), self._length[own] - first
+            for row, wanted in enumerate(self._characters.take(self._start[own] + ahead[:_ROWS_AT_ONCE], mode="clip")):
+                costs = _next_costs(costs, facing[row : row + width] != wanted)
+                if len(finished := np.flatnonzero(left == row + 1)):
+                    done, final = alive[finished], costs[:, finished]
+                    (fewest, start), end = np.divmod(final.min(axis=0), width), first + row + 1 + final.argmin(axis=0)
+                    aligned[done] = np.column_stack([fewest, diagonal[done] + start, diagonal[done] + end])
+            going_on = (left > _ROWS_AT_ONCE) & (costs.min(axis=0) // width <= self._budget[own])
+            alive, costs = alive[going_on], costs.compress(going_on, axis=1)
             if not len(alive):
-                break
-        return aligned
+                return aligned
+
+
+def _next_costs(costs: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """The costs per diagonal and band after one more character of the passages: matched, missing or added to."""
+    edit = np.int32(len(costs))
+    below = costs + edit * differs
+    np.minimum(below[:-1], costs[1:] + edit, out=below[:-1])
+    for added in (1 << power for power in range((len(costs) - 1).bit_length())):
+        np.minimum(below[added:], below[:-added] + edit * added, out=below[added:])
+    return below
 
 
 def _as_written(texts: Sequence[str], spans: np.ndarray, bounds: np.ndarray) -> np.ndarray:
