@@ -60,6 +60,17 @@ def test_new_and_disguised_insults_are_caught_and_clean_texts_are_not(spark, mod
     assert set(INSULTS) <= set(model.lexicon.terms) and not set(NEUTRAL) & set(model.lexicon.terms)
 
 
+def test_a_known_word_is_caught_without_any_example_of_it(spark, model):
+    rows = [(seed, comment(seed, INSULTS[:1] if seed % 5 == 0 else ())) for seed in range(300)]
+    labels = frame(spark, [(seed, int(seed % 5 == 0)) for seed, _ in rows], LABELS)
+    told = fit_toxicity(documents(spark, rows), labels, trees=3, known_words=["Drazzock"])
+    docs = documents(spark, [(1, comment(1000, ["dr4zzock!"])), (2, comment(1001))])
+    for fitted, expected in ((told, [True, False]), (model, [False, False])):
+        assert [row["score"] >= 0.7 for row in records(score_toxicity(docs, fitted), "doc_id")] == expected
+    with pytest.raises(ValueError, match="single words"):
+        fit_toxicity(docs, labels, known_words=["you drazzock"])
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, text(NEUTRAL * 300)]
     docs = with_clutter(documents(spark, [(None, content) for content in texts]), "score", "probability")

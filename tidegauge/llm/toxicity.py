@@ -7,6 +7,7 @@ fold, and the calibration is fitted on folds that the trees did not see.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +43,9 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, trees: int = 20) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, trees: int = 20, known_words: Sequence[str] = ()
+) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) judges.
 
     Null ids and labels are left out. A text counts once however often it repeats, as toxic if any of its labels says
@@ -52,7 +55,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     Args:
         max_examples: The bound on the training sample: the labelled documents whose ids have the smallest hashes.
         trees: The number of boosting steps.
+        known_words: At most ``MAX_TERMS`` single words that are offensive although the labels may not show it, such as
+            those of a language with few examples. They and their stems join the lexicons with the highest weight.
     """
+    if len(known_words) > MAX_TERMS or any(len(word.split()) != 1 for word in known_words):
+        raise ValueError(f"known_words must be at most {MAX_TERMS} single words")
     prepare_workers(docs.sparkSession)
     examples = settle(_sample(docs, labels, max_examples))
     counts = np.zeros((FOLDS, 2))
@@ -62,7 +69,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     if base_rate in (0, 1):
         return ToxicityModel(base_rate)
 
-    lexicon = _learn_lexicon(examples, base_rate)
+    lexicon = _learn_lexicon(examples, base_rate).with_words(known_words)
     described = examples.withColumn("features", _features(F.col("text"), F.col("fold"), lexicon)).drop("text")
     # A fixed layout makes the trees the same on any cluster.
     task = F.pmod(F.shiftright("draw", 32), _TRAINING_TASKS).cast("int")

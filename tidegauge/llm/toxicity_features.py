@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,12 @@ class Lexicon:
     terms: list[str]
     weights: np.ndarray
 
+    def with_words(self, words: Sequence[str]) -> Lexicon:
+        """This lexicon with weight 1, in every fold, for some words and their stems."""
+        (added,) = distinct_terms(pa.array([" ".join(words)])).to_pylist()
+        weights = dict(zip(self.terms, self.weights.T)) | dict.fromkeys(added, np.ones(len(self.weights)))
+        return Lexicon(list(weights), np.array(list(weights.values())).reshape(-1, len(self.weights)).T)
+
 
 class _Words:
     """The words of a batch. Their traits are worked out once per distinct spelling."""
