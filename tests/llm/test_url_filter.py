@@ -82,3 +82,13 @@ def test_the_verdicts_match_their_sql_without_a_shuffle_or_reading_the_pages(spa
     verdicts = queries.url_verdicts(spark, sample_tables)
     assert "Exchange" not in plan_of(verdicts) and "html" not in plan_of(verdicts)
     assert_same_rows(verdicts, sql_over(sample_tables, "pages", queries_sql.URL_VERDICTS))
+
+
+def test_bare_hosts_keep_ports_and_user_names_from_evading_a_rule(spark):
+    # The user name and the password are made up.
+    hosts = ["bad.example:8080", "me:x@y@BAD.example.:", "bad.example.", "bad.example@good.example", "[::1]:80", ""]
+    pages = frame(spark, enumerate(f"https://{host}/page" for host in hosts), "page_id long, url string")
+    index = index_rules(frame(spark, [("bad.example", "/", "block")], "host string, path string, verdict string"))
+    assert {row["verdict"] for row in records(judge_urls(pages, index))} == {"allow"}
+    judged = [(row["host"], row["verdict"]) for row in records(judge_urls(pages, index, bare_hosts=True), "page_id")]
+    assert judged == [*[("bad.example", "block")] * 3, ("good.example", "allow"), ("[::1]", "allow"), ("", "allow")]

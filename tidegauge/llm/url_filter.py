@@ -41,6 +41,11 @@ def url_host(url: Column | str) -> Column:
     return _lower(F.regexp_extract(text_of(url), _URL, 1))
 
 
+def bare_host(host: Column | str) -> Column:
+    """A host without the user name, port and final dot that it may be written with."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
+
+
 def url_path(url: Column | str) -> Column:
     """What follows the host up to ``?`` or ``#``; empty without ``://``."""
     return F.regexp_extract(text_of(url), _URL, 2)
@@ -88,13 +93,18 @@ def index_rules(rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> RuleIndex
     return RuleIndex(file.path.rpartition("/")[2], longest_host)
 
 
-def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, index: RuleIndex, url: str = "url", default: str = ALLOW, bare_hosts: bool = False
+) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to each row, without a shuffle.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule wins, and of two
     equally long ones that with the longer host. Where none fits, as for a null or empty URL, ``rule`` is null and the
     verdict is ``default``. URLs may have any length. Every row is kept, repeated ones too, and columns that have the
     new names are replaced. An empty table stays empty.
+
+    Args:
+        bare_hosts: Judges by ``bare_host``, so that writing a port or a user name does not get a URL past its rule.
     """
     prepare_workers(pages.sparkSession)
 
@@ -106,7 +116,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: st
             rules = entries.select(["key", "verdict"]).take(pa.array(chosen, mask=chosen < 0))
         return pa.StructArray.from_arrays([rules["key"], rules["verdict"].fill_null(default)], ["rule", "verdict"])
 
-    parsed = pages.withColumns({"host": url_host(url), "path": url_path(url)})
+    host = bare_host(url_host(url)) if bare_hosts else url_host(url)
+    parsed = pages.withColumns({"host": host, "path": url_path(url)})
     return with_fields(parsed, judge("host", "path"))
 
 
