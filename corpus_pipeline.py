@@ -4,12 +4,13 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 the columns that they were given, whatever their names. Every stage takes texts of any length, and gives an empty table
 for an empty one.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--progress FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tidegauge.llm.near_duplicates import drop_near_duplicates
 from tidegauge.llm.queries import MULTILINGUAL_RANKS, read_corpus_table, tokenizer_file
 from tidegauge.llm.substrings import remove_repeated_spans
 from tidegauge.session import build_session, scratch_folder
+from tidegauge.sources.snapshots import Snapshots
 
 # Below this, two languages are all but tied. A document that merely quotes another language scores higher.
 MIN_LANGUAGE_SCORE = 0.2
@@ -89,12 +91,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs, folder = read_corpus_table(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    Args:
+        progress: Where the results go; by default a new place in the shared folder. A stage is skipped if this holds
+            its finished result for input files of the same names, so a stopped run goes on where it was. Take a new
+            folder after changing the stages, the benchmark or the content of a file.
+    """
+    docs, progress = read_corpus_table(spark, sf_dir), progress or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        results = Snapshots(spark, f"{progress}/{name}")
+        files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+        if results.label() != files:
+            results.replace("rows", stage(spark, docs, sf_dir), label=files)
+        docs = results.read("rows")
     return docs
 
 
@@ -103,8 +114,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--progress", help="a folder for the stages' results; give it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.progress).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

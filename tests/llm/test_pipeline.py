@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage, on made-up documents with one planted case for each stage."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
@@ -64,6 +65,26 @@ def test_the_whole_run_gives_ids_that_spell_the_cleaned_texts(spark, folder):
     assert all(row["decodes_to_text"] and row["n_tokens"] == len(row["ids"]) for row in result)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage_unless_the_input_is_another(spark, folder, monkeypatch):
+    def stages_run(tables, *conditions):
+        started = []
+
+        def stage(number):
+            return str(number), lambda _, docs, __: started.append(number) or docs.where(conditions[number])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, range(len(conditions)))))
+        result = corpus_pipeline.run(spark, str(tables), str(folder / "progress"))
+        return started, [row["doc_id"] for row in records(result, "doc_id")]
+
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        stages_run(folder, "doc_id < 5", "raise_error('stopped') IS NULL", "doc_id != 3")
+    conditions = "doc_id < 5", "doc_id > 1", "doc_id != 3"
+    assert stages_run(folder, *conditions) == ([1, 2], [2, 4])
+    assert stages_run(folder, *conditions) == ([], [2, 4])
+    write_table(folder / "other" / "documents.parquet", rows()[:2], StructType.fromDDL(DOCUMENTS))
+    assert stages_run(folder / "other", *conditions) == ([0, 1, 2], [])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_an_empty_table_and_a_row_of_nulls(spark, folder, stage):
     assert records(stage(spark, frame(spark, [], DOCUMENTS), str(folder))) == []
