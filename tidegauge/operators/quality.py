Hold fewer rows in each task of event_log_audit

Symptom: event_log_audit spilled to disk on long logs, and its tasks grew with the input splits and with the log.
Evidence: Grouping by the whole row made each scan task hold its split, up to 168 MB on 0.12 GB of input, only to merge 8,446,876 rows into 8,404,595; the tasks after the shuffle held up to 218 MB.
Fix: Count the log first, shuffle it by user and quarter hour into tasks of about 500,000 rows, and number the copies there; only hot keys are still grouped before the shuffle, at the price of one more scan, so that they fill no task.
Effect: at 1 GB of input CPU 915 -> 592 s, shuffle 5.56 -> 2.48 GB, spill 1.57 -> 0.00 GB, read 1.25 -> 1.88 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 906 -> 218 MB; at 6 GB of input CPU 4585 -> 3010 s, shuffle 34.29 -> 14.63 GB, spill 9.52 -> 2.46 GB, read 7.49 -> 17.34 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 933 -> 680 s, shuffle 5.38 -> 2.80 GB, spill 1.89 -> 0.00 GB, read 1.23 -> 2.85 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 1074 -> 218 MB.

@@ -2,33 +2,64 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import event_date, load_delay, start_of_day
+from tidegauge.functions.clock import bucket_number, event_date, load_delay, start_of_day
 from tidegauge.operators.activity import PROFILE
 from tidegauge.operators.events import feed_events
 from tidegauge.operators.frames import sum_by, union_all
 
 _ROW_COUNTS = ("row_count", "repeated_rows", "late_rows", "unusable_rows", "incomplete_rows")
+# Sorting this many whole log rows takes about 100 MB.
+ROWS_PER_TASK = 500_000
+_SLOTS = 10_000
+
+
+def _measure(rows: DataFrame, key: Sequence[Column]) -> tuple[int, Column]:
+    """How many tasks a shuffle by ``key`` needs, and a condition for the rows of keys that would overfill one.
+
+    Keys are counted in a fixed number of hash slots, so the counts stay small however many keys there are.
+    """
+    slot = F.pmod(F.xxhash64(*key), _SLOTS)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    tasks = max(math.ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    # A hot slot has over twice its share of the rows, and enough of them to matter to a task.
+    limit = max(2 * total / _SLOTS, ROWS_PER_TASK / 10)
+    return tasks, slot.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _count_repeats(log: DataFrame, late_after: timedelta) -> DataFrame:
+    """Rows whose ``row_count``, ``late_rows`` and ``repeated_rows`` add up to those of the log."""
+    # Finding repeats has to shuffle whole rows. They are told apart by everything but their arrival time.
+    content = log.drop("loaded_at").columns
+    late = F.when(load_delay() > late_after.total_seconds(), 1).otherwise(0)
+    rows = log.select(*content, F.lit(1).alias("row_count"), late.alias("late_rows"))
+    # A visit is a user's quarter hour. It holds all copies of a row, and is summed before the next shuffle.
+    visit = [F.col("user_id"), bucket_number("time", 15 * 60)]
+    tasks, hot = _measure(rows, visit)
+    # Nearly all rows are unique, so grouping them would hold each input split in memory and merge almost nothing.
+    copy_number = F.row_number().over(Window.partitionBy(*visit, *content).orderBy("late_rows"))
+    numbered = rows.where(~hot).repartition(tasks, *visit).withColumn("repeated_rows", (copy_number > 1).cast("int"))
+    # Hot visits are grouped all the same: their copies merge before the shuffle, and their other rows spread out.
+    merged = sum_by(rows.where(hot), content, ["row_count", "late_rows"])
+    return union_all([numbered, merged.withColumn("repeated_rows", F.expr("row_count - 1"))])
 
 
 def _audit_log(log: DataFrame, usable: str, late_after: timedelta) -> DataFrame:
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PROFILE)
-    # Finding repeats has to shuffle whole rows. They are told apart by everything but their arrival time.
-    distinct_rows = log.groupBy(*log.drop("loaded_at").columns).agg(
-        F.count("*").alias("row_count"), F.count_if(load_delay() > late_after.total_seconds()).alias("late_rows")
-    )
     flaws = {
         "event_date": event_date(),
-        "repeated_rows": F.expr("row_count - 1"),
         "unusable_rows": F.expr(f"if({usable}, 0, row_count)"),
         "incomplete_rows": F.expr(f"if({complete}, 0, row_count)"),
     }
-    profiles = sum_by(distinct_rows.withColumns(flaws), ["event_date", "user_id", *PROFILE], _ROW_COUNTS)
+    counted = _count_repeats(log, late_after).withColumns(flaws)
+    profiles = sum_by(counted, ["event_date", "user_id", *PROFILE], _ROW_COUNTS)
     users = sum_by(profiles.withColumn("profiles", F.lit(1)), ["event_date", "user_id"], [*_ROW_COUNTS, "profiles"])
     flagged = users.withColumn("conflicting_users", F.expr("int(profiles > 1)"))
     return sum_by(flagged, ["event_date"], [*_ROW_COUNTS, "conflicting_users"])
